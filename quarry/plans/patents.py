@@ -94,7 +94,7 @@ def citation_pagerank(spark: SparkSession, data_dir: str, rounds: int = 10,
     Rounds are saved under ``store_path`` (a fresh folder below the checkpoint
     root by default); rerunning with the same path resumes.
     """
-    store = RoundStore(spark, store_path or scratch_path(spark, "citation-pagerank"))
+    store = RoundStore(spark, store_path or scratch_path(spark, "citation-pagerank"), fresh=store_path is None)
     edges = ops.citation_pairs(_cites(spark, data_dir)).select(
         F.col("citing").alias("src"), F.col("cited").alias("dst"))
     ranks = pagerank(edges, rounds, store)

@@ -90,7 +90,7 @@ PAGERANK_STEP_SQL = pagerank_sql(
 def _wiki_pagerank(spark: SparkSession, dump: DataFrame, rounds: int, store_path: str | None):
     pages = ops.parse_pages(dump)
     edges = ops.links(pages).select("src", "dst")
-    store = RoundStore(spark, store_path or scratch_path(spark, "wiki-pagerank"))
+    store = RoundStore(spark, store_path or scratch_path(spark, "wiki-pagerank"), fresh=store_path is None)
     return pagerank(edges, rounds, store)
 
 

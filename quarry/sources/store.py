@@ -17,14 +17,18 @@ from pyspark.sql import types as T
 
 
 class RoundStore:
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, fresh: bool = False):
+        """``fresh`` marks a folder this run has just named, so there is nothing to resume."""
         self.spark = spark
         self.base = base.rstrip("/")
+        self._fresh = fresh
 
     def round_path(self, n: int, part: str = "state") -> str:
         return f"{self.base}/{part}/round={n:05d}"
 
     def last_round(self) -> int | None:
+        if self._fresh:
+            return None
         try:
             row = self.spark.read.parquet(f"{self.base}/_progress").agg(F.max("round")).first()
         except AnalysisException:
@@ -36,6 +40,7 @@ class RoundStore:
         return self.load(n, part)
 
     def commit(self, n: int) -> None:
+        self._fresh = False
         schema = T.StructType([T.StructField("round", T.IntegerType(), False)])
         (self.spark.createDataFrame([(n,)], schema)
          .write.mode("append").parquet(f"{self.base}/_progress"))

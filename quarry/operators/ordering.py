@@ -37,3 +37,27 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     return (ranked.join(F.broadcast(starts), "_pid")
             .withColumn(name, F.col("_start") + F.col("_idx") + F.lit(1))
             .drop("_pid", "_idx", "_start"))
+
+
+def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out: str,
+                          partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = max of ``value_col`` over rows with a strictly smaller ``order_col``.
+
+    Distinct order values are range-partitioned; each partition's maximum
+    (one row per partition) gives the carry into the next partition, and a
+    window inside each range partition finishes the prefix. No step gathers
+    the table into one task.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    g = (df.groupBy(order_col).agg(F.max(value_col).alias("_m"))
+         .repartitionByRange(n, order_col)
+         .withColumn("_pid", F.spark_partition_id())
+         .persist())
+    carry = g.groupBy("_pid").agg(F.max("_m").alias("_pm")).select(
+        "_pid", F.max("_pm").over(Window.orderBy("_pid").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_carry"))
+    inner = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    pref = (g.withColumn("_in", F.max("_m").over(inner))
+            .join(F.broadcast(carry), "_pid")
+            .select(order_col, F.greatest("_in", "_carry").alias(out)))
+    return df.join(pref, order_col, "left")

@@ -42,6 +42,15 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
+def euclidean_fixed(a: Column, b: Column, width: int) -> Column:
+    """L2 distance of two arrays known to hold ``width`` elements, unrolled for code generation."""
+    total = None
+    for d in range(width):
+        diff = F.get(a, d) - F.get(b, d)
+        total = diff * diff if total is None else total + diff * diff
+    return F.sqrt(total)
+
+
 def hamming(cols_a: Sequence[Column], cols_b: Sequence[Column]) -> Column:
     """Number of positions whose values differ; two nulls are equal."""
     terms = [F.when(x.eqNullSafe(y), F.lit(0)).otherwise(F.lit(1)) for x, y in zip(cols_a, cols_b)]

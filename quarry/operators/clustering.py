@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +79,12 @@ def kmeans(points: DataFrame, centers: Centers, rounds: int, dim: int, store: Ro
     if last is not None:
         centers = centers_of(store.load(last))
     start = 0 if last is None else last
+    cached = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     for r in range(start + 1, rounds + 1):
-        saved = store.save(r, lloyd_step(points, centers, dim, features))
+        saved = store.save(r, lloyd_step(cached, centers, dim, features))
         centers = centers_of(saved)
         store.commit(r)
+    cached.unpersist()
     return centers
 
 
@@ -116,6 +119,7 @@ def cost_by_k(points: DataFrame, ks: Sequence[int], checkpoints: Sequence[int],
     spark = points.sparkSession
     init = first_rows_as_centers(points, max(ks), order_col, features)
     state = {k: init[:k] for k in ks}
+    points = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     for p in range(1, max(checkpoints) + 2):
         choice = F.array(*[F.struct(F.lit(k).alias("k"),
@@ -133,4 +137,5 @@ def cost_by_k(points: DataFrame, ks: Sequence[int], checkpoints: Sequence[int],
             rows = sorted((r for r in agg if r["k"] == k), key=lambda r: r["cluster_id"])
             state[k] = [(int(r["cluster_id"]), [r[f"_s{d}"] / r["n"] for d in range(dim)])
                         for r in rows]
+    points.unpersist()
     return spark.createDataFrame(results, "k int, rounds int, clusters int, cost double")

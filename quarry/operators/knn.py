@@ -1,8 +1,8 @@
 """Nearest neighbours through a grid index, without pairing every query with every point.
 
-Training points are bucketed into square cells over a few projected
-coordinates. A query first meets the points of its own cell, then of the
-rings of cells around it, one ring per round. After each round the query's
+Training points are bucketed into cubic cells over the few coordinates with
+the largest spread. A query first meets the points of its own cell, then of
+growing shells of cells around it, one shell per round. After each round the query's
 k-th best distance is compared with the distance from the query to the edge
 of the searched square: no unsearched point can be closer than that edge
 (distance in the projection never exceeds the full distance), so once the
@@ -14,112 +14,107 @@ that Spark trims inside each task before shuffling.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import euclidean
+from quarry.functions.vectors import euclidean, euclidean_fixed
 from quarry.sources.store import RoundStore
 
 
-def _ring(r: int, p: int) -> list[tuple[int, ...]]:
-    if r == 0:
-        return [tuple([0] * p)]
+def _shell(inner: int, outer: int, p: int) -> list[tuple[int, ...]]:
+    """Cell offsets with Chebyshev radius in (inner, outer]; (0,...,0) when outer is 0."""
     out = []
-    for off in _all_offsets(r, p):
-        if max(abs(x) for x in off) == r:
+    for off in itertools.product(range(-outer, outer + 1), repeat=p):
+        if outer == 0 or max(abs(x) for x in off) > inner:
             out.append(off)
     return out
 
 
-def _all_offsets(r: int, p: int):
-    if p == 0:
-        yield ()
-        return
-    for rest in _all_offsets(r, p - 1):
-        for x in range(-r, r + 1):
-            yield rest + (x,)
-
-
 def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: RoundStore,
-                      exact: bool = True, proj_dims: int = 2, per_cell: int = 64,
+                      exact: bool = True, proj_dims: int = 3, per_cell: int = 16,
                       features: str = "features") -> DataFrame:
     """The ``k`` nearest training rows of every query -> ``qid, rank, tid, label, dist``.
 
     ``queries`` has ``qid, features``; ``train`` has ``tid, features, label``.
-    Order is distance, then ``tid``. With ``exact=False`` a query stops as soon
-    as it has k candidates from its own cell and the ring around it, which
-    trades a small loss of recall for fewer rounds.
+    Order is distance, then ``tid``. The grid uses the ``proj_dims``
+    coordinates with the largest spread and cells holding about ``per_cell``
+    training points on average. The searched radius grows 0, 1, 3, 7, ...
+    cells, so a query needs few rounds. With ``exact=False`` a query stops as
+    soon as it has k candidates from its own cell and the ring around it,
+    trading a small loss of recall for fewer rounds.
     """
     spark = train.sparkSession
-    p = proj_dims
-    coord = [F.get(features, d) for d in range(p)]
-    st = train.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.min(coord[d]).alias(f"lo{d}") for d in range(p)],
-                   *[F.max(coord[d]).alias(f"hi{d}") for d in range(p)]).first()
-    n_train = st["n"]
+    wr = train.agg(F.min(F.size(features)), F.max(F.size(features))).first()
     schema = "qid long, rank int, tid long, label int, dist double"
-    if not n_train:
+    width = wr[1]
+    if not width:
         return spark.createDataFrame([], schema)
-    lo = [float(st[f"lo{d}"]) for d in range(p)]
-    hi = [float(st[f"hi{d}"]) for d in range(p)]
+    q_wr = queries.agg(F.min(F.size(features)), F.max(F.size(features))).first()
+    same_width = wr[0] == width and q_wr[0] in (None, width) and q_wr[1] in (None, width)
+    coords = [F.get(F.col(features), d) for d in range(width)]
+    st = train.agg(F.count(F.lit(1)).alias("n"),
+                   *[F.min(coords[d]).alias(f"lo{d}") for d in range(width)],
+                   *[F.max(coords[d]).alias(f"hi{d}") for d in range(width)],
+                   *[F.var_pop(coords[d]).alias(f"v{d}") for d in range(width)]).first()
+    n_train = st["n"]
+    p = min(proj_dims, width)
+    dims = sorted(range(width), key=lambda d: (-(st[f"v{d}"] or 0.0), d))[:p]
+    lo = [float(st[f"lo{d}"]) for d in dims]
+    hi = [float(st[f"hi{d}"]) for d in dims]
     extent = max(max(h - l for l, h in zip(lo, hi)), 1e-9)
     per_dim = max(1, int(math.floor((n_train / per_cell) ** (1.0 / p))))
     w = extent / per_dim
     top = [int(math.floor((h - l) / w)) for l, h in zip(lo, hi)]
+    coord = [coords[d] for d in dims]
+    cell_cols = [F.floor((coord[i] - F.lit(lo[i])) / F.lit(w)).cast("long").alias(f"c{i}")
+                 for i in range(p)]
+    keys = [f"c{i}" for i in range(p)]
 
-    def cells(df: DataFrame) -> list:
-        return [F.floor((coord[d] - F.lit(lo[d])) / F.lit(w)).cast("long").alias(f"c{d}")
-                for d in range(p)]
+    def dist(a, b):
+        return euclidean_fixed(a, b, width) if same_width else euclidean(a, b)
 
-    tr = (train.select("tid", F.col(features).alias("tf"), "label", *cells(train))
+    tr = (train.select("tid", F.col(features).alias("tf"), "label", *cell_cols)
           .persist(StorageLevel.MEMORY_AND_DISK))
-    q = queries.select("qid", F.col(features).alias("qf"), *cells(queries))
-    open_q = store.save(0, q.withColumn("best", F.array().cast(
-        "array<struct<dist:double,tid:bigint,label:int>>")), part="open")
+    empty_best = F.array().cast("array<struct<dist:double,tid:bigint,label:int>>")
+    open_q = queries.select("qid", F.col(features).alias("qf"), *cell_cols).withColumn("best", empty_best)
     done_parts = []
-    r = 0
+    inner, outer, r = -1, 0, 0
     while True:
-        offs = _ring(r, p)
+        offs = _shell(max(inner, 0), outer, p) if inner >= 0 else _shell(0, 0, p)
         off_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offs])
-        probe = open_q.select("qid", "qf", *[F.col(f"c{d}") for d in range(p)],
-                              F.explode(off_arr).alias("_o"))
-        probe = probe.select("qid", "qf", *[(F.col(f"c{d}") + F.col("_o")[d]).alias(f"c{d}")
-                                            for d in range(p)])
-        cand = (probe.join(tr, [f"c{d}" for d in range(p)])
-                .select("qid", F.struct(euclidean(F.col("qf"), F.col("tf")).alias("dist"),
+        probe = (open_q.select("qid", "qf", *keys, F.explode(off_arr).alias("_o"))
+                 .select("qid", "qf", *[(F.col(c) + F.col("_o")[i]).alias(c) for i, c in enumerate(keys)]))
+        cand = (probe.join(tr, keys)
+                .select("qid", F.struct(dist(F.col("qf"), F.col("tf")).alias("dist"),
                                         "tid", "label").alias("e")))
-        prev = open_q.select("qid", F.explode("best").alias("e"))
-        allc = cand.unionByName(prev)
+        allc = cand.unionByName(open_q.select("qid", F.explode("best").alias("e")))
         wnd = Window.partitionBy("qid").orderBy(F.col("e.dist"), F.col("e.tid"))
         best = (allc.withColumn("_rk", F.row_number().over(wnd)).filter(F.col("_rk") <= k)
                 .groupBy("qid").agg(F.sort_array(F.collect_list("e")).alias("new_best")))
         nxt = open_q.join(best, "qid", "left").withColumn(
             "best", F.coalesce("new_best", F.col("best"))).drop("new_best")
-        margin = None
-        covered = None
-        for d in range(p):
-            qd = F.get(F.col("qf"), d)
-            left = qd - (F.lit(lo[d]) + (F.col(f"c{d}") - F.lit(r)) * F.lit(w))
-            right = (F.lit(lo[d]) + (F.col(f"c{d}") + F.lit(r + 1)) * F.lit(w)) - qd
+        margin, covered = None, None
+        for i, c in enumerate(keys):
+            qd = F.get(F.col("qf"), dims[i])
+            left = qd - (F.lit(lo[i]) + (F.col(c) - F.lit(outer)) * F.lit(w))
+            right = (F.lit(lo[i]) + (F.col(c) + F.lit(outer + 1)) * F.lit(w)) - qd
             m = F.least(left, right)
             margin = m if margin is None else F.least(margin, m)
-            cv = (F.col(f"c{d}") - F.lit(r) <= F.lit(0)) & (F.col(f"c{d}") + F.lit(r) >= F.lit(top[d]))
+            cv = (F.col(c) - F.lit(outer) <= F.lit(0)) & (F.col(c) + F.lit(outer) >= F.lit(top[i]))
             covered = cv if covered is None else covered & cv
         full = F.size("best") >= F.lit(k)
         kth = F.get(F.col("best"), k - 1)["dist"]
-        if exact:
-            resolved = covered | (full & (kth < margin))
-        else:
-            resolved = covered | (full & F.lit(r >= 1))
-        nxt = store.save(r + 1, nxt.withColumn("_res", resolved), part="step")
-        done_parts.append(store.save(r + 1, nxt.filter("_res").select("qid", "best"), part="done"))
-        open_q = store.save(r + 1, nxt.filter(~F.col("_res")).drop("_res"), part="open")
+        resolved = covered | (full & ((kth < margin) if exact else F.lit(outer >= 1)))
+        step = store.save(r, nxt.withColumn("_res", resolved), part="step")
+        done_parts.append(step.filter("_res").select("qid", "best"))
+        open_q = step.filter(~F.col("_res")).drop("_res")
         if open_q.limit(1).count() == 0:
             break
-        r += 1
+        inner, outer, r = outer, 2 * outer + 1, r + 1
     tr.unpersist()
     done = done_parts[0]
     for d in done_parts[1:]:

@@ -1,20 +1,29 @@
 """Round-by-round state for iterative jobs, kept as Parquet under a shared folder.
 
-A job saves each finished round as ``<base>/round=<n>`` and then appends ``n``
-to ``<base>/_progress``. A restarted job reads the progress table, takes the
-last finished round and continues from its saved state. Because the progress
-row is written only after the round's data is complete, a crash mid-round
-leaves the previous round as the resume point. Reading the saved round back
-also cuts the lineage of the loop, so plans stay small however many rounds run.
+A job saves each finished round as ``<base>/<part>/round=<n>`` and then
+commits ``n`` by creating the marker ``<base>/_progress/round=<n>``. A restarted
+job takes the highest committed round and continues from its saved state.
+Because the marker is created only after the round's data is complete, a
+crash mid-round leaves the previous round as the resume point. Reading the
+saved round back also cuts the lineage of the loop, so plans stay small
+however many rounds run.
+
+Markers go through the Hadoop FileSystem of the session (no Spark job per
+round). Where the JVM is not reachable (a remote client session), the
+progress is kept as a small Parquet table instead.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_MARK = re.compile(r"round=(\d+)$")
+
 
 class RoundStore:
     def __init__(self, spark: SparkSession, base: str, fresh: bool = False):
@@ -22,6 +31,7 @@ class RoundStore:
         self.spark = spark
         self.base = base.rstrip("/")
         self._fresh = fresh
+        self._fs = _filesystem(spark, self.base)
 
     def round_path(self, n: int, part: str = "state") -> str:
         return f"{self.base}/{part}/round={n:05d}"
@@ -29,6 +39,14 @@ class RoundStore:
     def last_round(self) -> int | None:
         if self._fresh:
             return None
+        if self._fs is not None:
+            fs, path_cls = self._fs
+            marks = path_cls(f"{self.base}/_progress")
+            if not fs.exists(marks):
+                return None
+            found = [int(m.group(1)) for s in fs.listStatus(marks)
+                     if (m := _MARK.search(s.getPath().getName()))]
+            return max(found) if found else None
         try:
             row = self.spark.read.parquet(f"{self.base}/_progress").agg(F.max("round")).first()
         except AnalysisException:
@@ -41,9 +59,24 @@ class RoundStore:
 
     def commit(self, n: int) -> None:
         self._fresh = False
+        if self._fs is not None:
+            fs, path_cls = self._fs
+            fs.create(path_cls(f"{self.base}/_progress/round={n:05d}"), True).close()
+            return
         schema = T.StructType([T.StructField("round", T.IntegerType(), False)])
         (self.spark.createDataFrame([(n,)], schema)
          .write.mode("append").parquet(f"{self.base}/_progress"))
 
     def load(self, n: int, part: str = "state") -> DataFrame:
         return self.spark.read.parquet(self.round_path(n, part))
+
+
+def _filesystem(spark: SparkSession, base: str):
+    """(Hadoop FileSystem for ``base``, Path class), or None without a local JVM."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return None
+    path_cls = jvm.org.apache.hadoop.fs.Path
+    return path_cls(base).getFileSystem(conf), path_cls

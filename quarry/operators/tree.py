@@ -42,7 +42,8 @@ def node_statistics(data: DataFrame, attrs: Sequence[str], label: str = "label",
     With ``used`` (an array column of attribute names), attributes already used
     on the node's path are left out.
     """
-    u = unpivot(data, attrs, [node, label] + ([used] if used else []))
+    u = unpivot(data.withColumn(_NODE, F.lit(None).cast("string")) if _NODE in attrs else data,
+                attrs, [node, label] + ([used] if used else []))
     if used:
         u = u.filter(~F.array_contains(F.col(used), F.col("attr")))
     return (u.groupBy(node, "attr", "value", label).agg(F.count(F.lit(1)).alias("n"))
@@ -168,15 +169,7 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
             [(n, [a for a, _ in conds]) for n, conds in frontier.items()], "node long, used array<string>")
         cur = (data.join(F.broadcast(fr), "node")
                .persist(StorageLevel.MEMORY_AND_DISK))
-        stats = node_statistics(cur, attrs, "label", "node", "used").persist()
-        node_major = _node_majorities(cur)
-        best = {int(r["node"]): r["attr"] for r in
-                split_scores(stats, attrs).filter("best").select("node", "attr").collect()}
-        summ = {}
-        if best:
-            chosen = spark.createDataFrame(list(best.items()), "node long, attr string")
-            for r in child_summaries(stats).join(F.broadcast(chosen), ["node", "attr"]).collect():
-                summ[(int(r["node"]), r["value"])] = (int(r["n"]), int(r["labels"]), r["majority"])
+        node_major, best, summ = _level_decisions(cur, attrs)
         new_frontier: dict[int, list[tuple[str, str]]] = {}
         children = []
         for node, conds in frontier.items():
@@ -198,7 +191,6 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
                     new_frontier[next_id] = path
                     children.append((node, a, v, next_id))
                     next_id += 1
-        stats.unpersist()
         level += 1
         ch_df = spark.createDataFrame(children, "_parent long, _split string, _value string, _child long")
         store.save(level, ch_df, "children")
@@ -213,10 +205,32 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
     return store.load(level, "rules")
 
 
-def _node_majorities(cur: DataFrame) -> dict[int, str]:
-    counts = cur.groupBy("node", "label").agg(F.count(F.lit(1)).alias("_n"))
-    return {int(r["node"]): r["m"] for r in
-            counts.groupBy("node").agg(_majority(F.col("label"), F.col("_n")).alias("m")).collect()}
+def _level_decisions(cur: DataFrame, attrs: Sequence[str]):
+    """One pass over a level's rows -> (node majority, node's best split, child summaries).
+
+    Label counts per (node, attribute, value) are aggregated once; the node's
+    own label counts ride along as a pseudo attribute. Scores, the chosen
+    split and the chosen split's children are joined into one small result
+    that is collected in a single job.
+    """
+    stats = node_statistics(cur, list(attrs) + [_NODE], "label", "node", "used").persist()
+    stats.count()
+    real = stats.filter(F.col("attr") != _NODE)
+    major = (stats.filter(F.col("attr") == _NODE).groupBy("node")
+             .agg(_majority(F.col("label"), F.col("n")).alias("node_major")))
+    best = split_scores(real, attrs).filter("best").select("node", "attr")
+    kids = child_summaries(real).join(best, ["node", "attr"])
+    rows = (major.join(best, "node", "left").join(kids, ["node", "attr"], "left")
+            .select("node", "node_major", "attr", "value", "n", "labels", "majority").collect())
+    stats.unpersist()
+    node_major, chosen, summ = {}, {}, {}
+    for r in rows:
+        node = int(r["node"])
+        node_major[node] = r["node_major"]
+        if r["attr"] is not None:
+            chosen[node] = r["attr"]
+            summ[(node, r["value"])] = (int(r["n"]), int(r["labels"]), r["majority"])
+    return node_major, chosen, summ
 
 
 def _rules_df(spark, rules) -> DataFrame:

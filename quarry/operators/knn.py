@@ -86,11 +86,19 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: Round
     while True:
         offs = _shell(max(inner, 0), outer, p) if inner >= 0 else _shell(0, 0, p)
         off_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offs])
-        probe = (open_q.select("qid", "qf", *keys, F.explode(off_arr).alias("_o"))
-                 .select("qid", "qf", *[(F.col(c) + F.col("_o")[i]).alias(c) for i, c in enumerate(keys)]))
+        # A candidate must beat the query's current k-th best (dist, tid) to matter;
+        # dropping the others before the top-k shuffle keeps later rounds small.
+        bar = F.when(F.size("best") >= k, F.get(F.col("best"), k - 1))
+        probe = (open_q.select("qid", "qf", *keys, bar.alias("_bar"), F.explode(off_arr).alias("_o"))
+                 .select("qid", "qf", "_bar",
+                         *[(F.col(c) + F.col("_o")[i]).alias(c) for i, c in enumerate(keys)]))
         cand = (probe.join(tr, keys)
-                .select("qid", F.struct(dist(F.col("qf"), F.col("tf")).alias("dist"),
-                                        "tid", "label").alias("e")))
+                .select("qid", "_bar", F.struct(dist(F.col("qf"), F.col("tf")).alias("dist"),
+                                                "tid", "label").alias("e"))
+                .filter(F.col("_bar").isNull()
+                        | (F.struct(F.col("e.dist"), F.col("e.tid"))
+                           < F.struct(F.col("_bar.dist"), F.col("_bar.tid"))))
+                .drop("_bar"))
         allc = cand.unionByName(open_q.select("qid", F.explode("best").alias("e")))
         wnd = Window.partitionBy("qid").orderBy(F.col("e.dist"), F.col("e.tid"))
         best = (allc.withColumn("_rk", F.row_number().over(wnd)).filter(F.col("_rk") <= k)

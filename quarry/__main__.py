@@ -18,6 +18,11 @@ def _jobs():
                               text, vectors, wiki)
     return {
         "word-count": (text.run_word_count, ["input", "output"]),
+        "file-versions": (text.run_latest_file_versions, ["input", "table"]),
+        "wiki-pages": (wiki.run_wiki_pages, ["input", "output"]),
+        "wiki-upsert": (wiki.run_wiki_page_upsert, ["input", "table"]),
+        "link-graph": (wiki.run_link_graph, ["input", "output"]),
+        "friend-edges": (friends.run_friend_list_parse, ["input", "edges", "quarantine"]),
         "field-count": (text.run_field_count, ["input", "output"]),
         "inverted-index": (text.run_inverted_index, ["input", "output", "?stop_words"]),
         "positional-index": (text.run_positional_index, ["input", "output"]),
@@ -76,6 +81,8 @@ def main(argv: list[str] | None = None) -> None:
         values[0] = list(values[0])
     spark = build_session(args.master, f"quarry-{args.job}")
     result = fn(spark, *values)
+    if hasattr(result, "schema"):
+        result = {"rows": result.count()}
     print(json.dumps({"job": args.job, "result": result}, default=str))
 
 

@@ -56,7 +56,8 @@ SELECT person_id, name, age, weight FROM persons WHERE roster = 'r2'
 def relation_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of relation A in roster r1 and in neither r2 nor r3."""
     p = _persons(spark, data_dir)
-    return ops.difference(_roster(p, "r1"), _roster(p, "r2"), _roster(p, "r3"))
+    others = p.filter(F.col("roster").isin("r2", "r3")).select(*A_COLUMNS)
+    return ops.difference(_roster(p, "r1"), others)
 
 
 RELATION_DIFFERENCE_SQL = """
@@ -109,8 +110,8 @@ def run_intersect(spark: SparkSession, input_path: str, output_path: str,
 def run_difference(spark: SparkSession, input_path: str, output_path: str, keep: str) -> None:
     """Entry point: write ``id,name,age,weight`` rows found only in relation ``keep``."""
     p = _read_a(spark, input_path)
-    others = [r[0] for r in p.select("roster").distinct().collect() if r[0] != keep]
-    out = ops.difference(_roster(p, keep), *[_roster(p, o) for o in others])
+    others = p.filter(F.col("roster") != keep).select(*A_COLUMNS)
+    out = ops.difference(_roster(p, keep), others)
     write_lines(_csv_line(out), output_path)
 
 

@@ -236,3 +236,11 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent whitespace tokens with their counts and ranks."""
     return ops.top_words(_files(spark, data_dir), k=100)
+
+
+def run_latest_file_versions(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
+    """Entry point: upsert the file versions at ``input_path`` into the path-keyed table at ``table_path``."""
+    from quarry.sources.store import RoundStore, upsert_latest
+    rows = spark.read.schema(SCHEMAS["text_files"]).parquet(input_path)
+    return upsert_latest(RoundStore(spark, table_path), rows, "path", ["modified_at", "file_id"],
+                         ["file_id", "body", "modified_at"])

@@ -150,3 +150,36 @@ SELECT title, arg_max(dump_line_id, (captured_at, dump_line_id)) AS dump_line_id
        max(captured_at) AS captured_at, arg_max(body, (captured_at, dump_line_id)) AS body
 FROM pages GROUP BY title
 """
+
+
+def run_wiki_pages(spark: SparkSession, input_path: str, output_path: str) -> dict[str, int]:
+    """Entry point: parse a dump into a ``dump_line_id, title, body`` table; returns the malformed count."""
+    pages = ops.parse_pages(spark.read.schema(SCHEMAS["wiki_dump"]).parquet(input_path)).persist()
+    pages.filter("well_formed").select("dump_line_id", "title", "body").write.mode(
+        "overwrite").parquet(output_path)
+    malformed = pages.filter(~F.col("well_formed")).count()
+    pages.unpersist()
+    return {"malformed": malformed}
+
+
+def run_link_graph(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Entry point: write ``page<TAB>1.0<TAB>l1,l2,...`` adjacency lines."""
+    pages = ops.parse_pages(spark.read.schema(SCHEMAS["wiki_dump"]).parquet(input_path))
+    graph = ops.link_graph(pages, ops.links(pages))
+    write_lines(graph.select(F.concat_ws("\t", "page", F.format_string("%.1f", "rank"),
+                                         F.array_join("links", ","))), output_path)
+
+
+def run_wiki_page_upsert(spark: SparkSession, input_path: str, table_path: str) -> dict[str, int]:
+    """Entry point: merge the revisions at ``input_path`` into the title-keyed page table.
+
+    Malformed lines are skipped and counted. Merging the same revisions again,
+    or an older revision later, leaves the table unchanged.
+    """
+    from quarry.sources.store import upsert_latest
+    pages = ops.parse_pages(spark.read.schema(SCHEMAS["wiki_dump"]).parquet(input_path)).persist()
+    malformed = pages.filter(~F.col("well_formed")).count()
+    upsert_latest(RoundStore(spark, table_path), pages.filter("well_formed"), "title",
+                  ["captured_at", "dump_line_id"], ["dump_line_id", "captured_at", "body"])
+    pages.unpersist()
+    return {"malformed": malformed}

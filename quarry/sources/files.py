@@ -68,7 +68,8 @@ def read_adjacency(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def read_baskets(spark: SparkSession, path: str | list[str], sep: str = ",") -> DataFrame:
     """One basket per line -> ``basket_id, items``; ids follow file order within each file."""
-    items = F.filter(F.transform(F.split(F.col("line"), sep), F.trim), lambda x: x != F.lit(""))
+    items = F.filter(F.transform(F.split(F.col("line"), sep), lambda x: F.trim(x)),
+                     lambda x: x != F.lit(""))
     return (read_lines(spark, path)
             .select(F.monotonically_increasing_id().alias("basket_id"), items.alias("items"))
             .filter(F.size("items") > 0))

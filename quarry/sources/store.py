@@ -80,3 +80,26 @@ def _filesystem(spark: SparkSession, base: str):
         return None
     path_cls = jvm.org.apache.hadoop.fs.Path
     return path_cls(base).getFileSystem(conf), path_cls
+
+
+def upsert_latest(store: RoundStore, updates: DataFrame, key: str, order_cols: list[str],
+                  value_cols: list[str]) -> DataFrame:
+    """Merge ``updates`` into a keyed table that keeps, per key, the row with the greatest order.
+
+    The table lives in ``store`` as numbered snapshots; an upsert reads the
+    last committed snapshot, merges, writes the next one and commits it, so a
+    crash leaves the previous snapshot intact. The merge depends only on the
+    rows, not on their arrival order, so merging the same rows again changes
+    nothing. Each upsert rewrites the table; a table format with MERGE INTO
+    would rewrite only the touched files.
+    """
+    from quarry.operators.text import latest_versions
+    last = store.last_round()
+    rows = updates.select(key, *value_cols)
+    if last is not None:
+        rows = store.load(last).select(key, *value_cols).unionByName(rows)
+    merged = latest_versions(rows, key, order_cols, value_cols)
+    n = 1 if last is None else last + 1
+    out = store.save(n, merged)
+    store.commit(n)
+    return out

@@ -1,30 +1,47 @@
-"""Hidden Markov models over a table of symbol sequences.
-
-Sequences are assembled once with Spark (ordered arrays per ``seq_id``).
-The recurrences (forward, backward, Viterbi) run on executors inside
-``mapInPandas``: each Arrow batch of sequences is sorted by length and cut
-into blocks, and a block advances all its sequences one step at a time with
-NumPy, so Python work is per step and block, never per cell. The forward and
-backward passes are scaled (each step normalised, logs of the scales summed),
-so log-probabilities stay finite on sequences of any length. The model is a
-few dozen numbers; it travels to the executors inside the function closure.
-Training rounds emit per-batch partial sums that Spark adds up with a
-``groupBy``; only the summed statistics reach the driver.
+"""Hidden Markov models over a table of symbol steps, parallel within sequences too.
+
+Steps are numbered within their sequence (a range-partitioned global order,
+so no sequence is gathered by a window) and cut into pieces of at most
+``piece_len`` consecutive steps. A piece is the unit of work, so a sequence
+holding a third of all steps is spread over many tasks like any other data.
+
+The recurrences are products of small matrices, which compose across pieces:
+
+* forward: alpha at a piece's end = alpha before it x F, F = prod of A diag(B(o_t));
+* backward: beta before a piece = F x beta at its end;
+* Viterbi: the same product in the (max, +) semiring.
+
+For sequences longer than one piece, a first pass computes every piece's F
+(scaled, with its log scale) and max-plus V in parallel; a per-sequence scan
+over these few small matrices gives each piece its incoming forward vector,
+backward vector and Viterbi scores; a second parallel pass produces the
+per-step values. Viterbi paths need one more hop: the second pass reports,
+for each possible end state of a piece, the state it came from before the
+piece; a backward scan fixes every piece's end state, and a third pass writes
+the path. Sequences that fit in one piece skip the scans. Inside a task,
+pieces of similar length are stacked into blocks and advanced one step at a
+time with NumPy, with every step normalised so logs stay finite at any length.
+Training rounds emit per-piece partial sums that Spark adds up; only the
+summed statistics (a few dozen numbers) reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import with_global_position
+from quarry.operators.sizing import broadcast_if_small
 from quarry.sources.store import RoundStore
 
 MODEL_SCHEMA = "kind string, i int, j int, p double"
+PIECE_LEN = 4096
 _BLOCK_CELLS = 400_000
 
 
@@ -69,12 +86,13 @@ class HmmModel:
         return HmmModel(pi, A, B)
 
 
-# ---------------------------------------------------------------- sequences
+# ---------------------------------------------------------------- steps, sequences, pieces
 
 def sequences(steps: DataFrame) -> DataFrame:
     """Ordered ``obs`` per sequence, and ``states`` when every step has one -> ``seq_id, obs, states``.
 
-    Identical repeated step rows count once.
+    Identical repeated step rows count once. This is the array layout of a
+    sequence, so one sequence is one row.
     """
     d = steps.select("seq_id", "t", "symbol", "state").distinct()
     g = d.groupBy("seq_id").agg(
@@ -85,433 +103,737 @@ def sequences(steps: DataFrame) -> DataFrame:
                     states.alias("states"))
 
 
-def valid_sequences(seqs: DataFrame, symbols: int) -> DataFrame:
-    """Sequences whose symbols all lie in 0..symbols-1."""
-    return seqs.filter(F.forall("obs", lambda x: (x >= 0) & (x < symbols)))
+def positioned(steps: DataFrame) -> DataFrame:
+    """Distinct steps with ``pos``, their 0-based place in their sequence by ``t``.
 
+    Where a sequence's ``t`` values are exactly 0..n-1 (checked by one
+    aggregation), ``pos`` is ``t``. Other sequences are numbered from one
+    global order over ``(seq_id, t)`` minus each sequence's first position,
+    so even a long sequence is numbered by many tasks, never by a window.
+    """
+    d = steps.select("seq_id", "t", "symbol", "state").distinct()
+    shape = d.groupBy("seq_id").agg(F.min("t").alias("_t0"), F.max("t").alias("_t1"),
+                                    F.count(F.lit(1)).alias("_n"))
+    gappy = shape.filter((F.col("_t0") != 0) | (F.col("_t1") != F.col("_n") - 1)).select("seq_id")
+    if gappy.limit(1).count() == 0:
+        return d.select("seq_id", F.col("t").cast("long").alias("pos"), "symbol", "state")
+    gap = broadcast_if_small(gappy)
+    dense = d.join(gap, "seq_id", "left_anti").select(
+        "seq_id", F.col("t").cast("long").alias("pos"), "symbol", "state")
+    g = with_global_position(d.join(gap, "seq_id", "left_semi"), [F.col("seq_id"), F.col("t")], "_g")
+    first = g.groupBy("seq_id").agg(F.min("_g").alias("_g0"))
+    renum = (g.join(broadcast_if_small(first), "seq_id")
+             .select("seq_id", (F.col("_g") - F.col("_g0")).alias("pos"), "symbol", "state"))
+    return dense.unionByName(renum)
+
+
+def pieces(steps: DataFrame, states: int, symbols: int, piece_len: int = PIECE_LEN,
+           labelled_only: bool = False) -> DataFrame:
+    """Cut sequences into pieces of at most ``piece_len`` steps.
+
+    -> ``seq_id, piece, start, obs, states, n_pieces, seq_len``. Sequences
+    with a symbol outside 0..symbols-1 are skipped; with ``labelled_only``,
+    so are sequences where some step lacks a state in 0..states-1. Callers
+    that run several passes should persist the result.
+    """
+    pos = positioned(steps)
+    ok_sym = (F.col("symbol") >= 0) & (F.col("symbol") < symbols)
+    ok_state = F.col("state").isNotNull() & (F.col("state") >= 0) & (F.col("state") < states)
+    info = pos.groupBy("seq_id").agg(
+        F.max("pos").alias("_last"),
+        F.min(F.when(ok_sym, 1).otherwise(0)).alias("_ok"),
+        F.min(F.when(ok_state, 1).otherwise(0)).alias("_lab"))
+    keep = info.filter(F.col("_ok") == 1)
+    if labelled_only:
+        keep = keep.filter(F.col("_lab") == 1)
+    grp = (pos.withColumn("piece", (F.col("pos") / F.lit(piece_len)).cast("long"))
+           .groupBy("seq_id", "piece")
+           .agg(F.sort_array(F.collect_list(F.struct("pos", "symbol", "state"))).alias("_s")))
+    return (grp.join(broadcast_if_small(keep), "seq_id")
+            .select("seq_id", "piece", F.col("_s")[0]["pos"].alias("start"),
+                    F.transform("_s", lambda s: s["symbol"]).alias("obs"),
+                    F.transform("_s", lambda s: s["state"]).alias("states"),
+                    (F.floor(F.col("_last") / F.lit(piece_len)) + 1).cast("long").alias("n_pieces"),
+                    (F.col("_last") + 1).alias("seq_len")))
+
+
+# ---------------------------------------------------------------- NumPy kernels
+
+def _norm(x: np.ndarray, axes) -> tuple[np.ndarray, np.ndarray]:
+    """x / sum(x over axes) and log of the sum; an all-zero slice stays zero with log -inf."""
+    s = x.sum(axis=axes, keepdims=True)
+    ok = s > 0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        out = np.where(ok, x / np.where(ok, s, 1.0), 0.0)
+        logs = np.where(ok, np.log(np.where(ok, s, 1.0)), -np.inf)
+    return out, np.squeeze(logs, axis=axes)
 
-def labelled_sequences(seqs: DataFrame, states: int) -> DataFrame:
-    """Sequences whose every step has a hidden state in 0..states-1."""
-    return seqs.filter(F.col("states").isNotNull()
-                       & F.forall("states", lambda x: (x >= 0) & (x < states)))
 
+def _argmax_low(x: np.ndarray, axis: int) -> np.ndarray:
+    """Index of the maximum, taking values within 1e-9 (relative) of it as ties won by the lowest index.
 
-# ---------------------------------------------------------------- kernels
+    Equal path probabilities reached through differently ordered sums differ
+    in the last bits; the tolerance keeps "lowest state wins ties" stable.
+    """
+    best = x.max(axis=axis, keepdims=True)
+    with np.errstate(invalid="ignore"):
+        near = x >= best - 1e-9 * (np.abs(best) + 1.0)
+    near = near | np.isneginf(best)
+    return np.argmax(near, axis=axis)
 
-def _blocks(obs_list: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield (row indices, padded obs (n, T), lengths) blocks of similar length."""
-    lengths = np.array([len(o) for o in obs_list], dtype=np.int64)
-    order = np.argsort(lengths, kind="stable")
-    start = 0
-    while start < len(order):
-        longest = max(1, int(lengths[order[min(len(order) - 1, start)]]))
-        count = 1
-        while (start + count < len(order)
-               and (count + 1) * max(longest, int(lengths[order[start + count]])) <= _BLOCK_CELLS):
-            longest = max(longest, int(lengths[order[start + count]]))
-            count += 1
-        idx = order[start:start + count]
-        T = max(1, int(lengths[idx].max()))
-        O = np.zeros((len(idx), T), dtype=np.int64)
-        for r, i in enumerate(idx):
-            O[r, :lengths[i]] = obs_list[i]
-        yield idx, O, lengths[idx]
-        start += count
-
-
-def _forward(m: HmmModel, O: np.ndarray, L: np.ndarray):
-    """Scaled forward pass -> (ahat (n, T, S), cumulative log scale (n, T))."""
+
+def _logs(m: HmmModel):
+    with np.errstate(divide="ignore"):
+        return np.log(m.A), np.log(m.B.T), np.log(m.pi)
+
+
+def _first_mats(m: HmmModel, O: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Matrix of a piece's first step: diag(B(o)) for a sequence start, else A diag(B(o))."""
+    S = m.states
+    b0 = m.B.T[O[:, 0]]
+    diag = np.eye(S)[None] * b0[:, None, :]
+    trans = m.A[None] * b0[:, None, :]
+    return np.where(first[:, None, None], diag, trans)
+
+
+def _first_logmats(m: HmmModel, O: np.ndarray, first: np.ndarray) -> np.ndarray:
+    n, S = O.shape[0], m.states
+    lA, lB, _ = _logs(m)
+    lb0 = lB[O[:, 0]]
+    diag = np.full((n, S, S), -np.inf)
+    diag[:, np.arange(S), np.arange(S)] = lb0
+    return np.where(first[:, None, None], diag, lA[None] + lb0[:, None, :])
+
+
+def _operators(m: HmmModel, O, Lr, first):
+    """Per piece: scaled product F (n,S,S) with its log scale, and the max-plus product V."""
+    n, T = O.shape
+    Bt = m.B.T
+    lA, lB, _ = _logs(m)
+    P, logP = _norm(_first_mats(m, O, first), (1, 2))
+    V = _first_logmats(m, O, first)
+    for t in range(1, T):
+        act = t < Lr
+        Pn, ls = _norm(P @ (m.A[None] * Bt[O[:, t]][:, None, :]), (1, 2))
+        P = np.where(act[:, None, None], Pn, P)
+        logP = logP + np.where(act, ls, 0.0)
+        Vn = (V[:, :, :, None] + lA[None, None]).max(axis=2) + lB[O[:, t]][:, None, :]
+        V = np.where(act[:, None, None], Vn, V)
+    return P, logP, V
+
+
+def _alpha(m: HmmModel, O, Lr, first, u_in, L_in):
+    """Scaled forward values (n,T,S) and cumulative log scales (n,T) from incoming vectors."""
     n, T = O.shape
     Bt = m.B.T
     ahat = np.zeros((n, T, m.states))
-    logc = np.zeros((n, T))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        a = m.pi[None, :] * Bt[O[:, 0]]
-        for t in range(T):
-            if t > 0:
-                a = (ahat[:, t - 1] @ m.A) * Bt[O[:, t]]
-            c = a.sum(axis=1)
-            ok = c > 0
-            ahat[:, t] = np.where(ok[:, None], a / np.where(ok, c, 1.0)[:, None], 0.0)
-            logc[:, t] = np.where(ok, np.log(np.where(ok, c, 1.0)), -np.inf)
-    return ahat, np.cumsum(logc, axis=1)
-
-
-def _backward(m: HmmModel, O: np.ndarray, L: np.ndarray):
-    """Scaled backward pass -> (bhat (n, T, S), cumulative log scale from the end (n, T))."""
+    cum = np.zeros((n, T))
+    v = np.einsum("ns,nsj->nj", u_in, _first_mats(m, O, first))
+    a, ls = _norm(v, 1)
+    ahat[:, 0], cum[:, 0] = a, L_in + ls
+    for t in range(1, T):
+        a, ls = _norm((ahat[:, t - 1] @ m.A) * Bt[O[:, t]], 1)
+        ahat[:, t], cum[:, t] = a, cum[:, t - 1] + ls
+    return ahat, cum
+
+
+def _beta(m: HmmModel, O, Lr, w_in, M_in):
+    """Scaled backward values (n,T,S) and log scales (n,T), starting from each piece's last step."""
     n, T = O.shape
     Bt = m.B.T
     bhat = np.zeros((n, T, m.states))
     cum = np.zeros((n, T))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for t in range(T - 1, -1, -1):
-            last = (L - 1) == t
-            active = t < (L - 1)
-            if t < T - 1:
-                nb = (bhat[:, t + 1] * Bt[O[:, t + 1]]) @ m.A.T
-                d = nb.sum(axis=1)
-                ok = d > 0
-                nb = np.where(ok[:, None], nb / np.where(ok, d, 1.0)[:, None], 0.0)
-                nc = cum[:, t + 1] + np.where(ok, np.log(np.where(ok, d, 1.0)), -np.inf)
-            else:
-                nb = np.ones((n, m.states))
-                nc = np.zeros(n)
-            bhat[:, t] = np.where(last[:, None], 1.0, np.where(active[:, None], nb, 0.0))
-            cum[:, t] = np.where(last, 0.0, np.where(active, nc, 0.0))
+    for t in range(T - 1, -1, -1):
+        last = (Lr - 1) == t
+        active = t < (Lr - 1)
+        if t < T - 1:
+            nb, ls = _norm((bhat[:, t + 1] * Bt[O[:, t + 1]]) @ m.A.T, 1)
+            nc = cum[:, t + 1] + ls
+        else:
+            nb, nc = np.zeros((n, m.states)), np.zeros(n)
+        bhat[:, t] = np.where(last[:, None], w_in, np.where(active[:, None], nb, 0.0))
+        cum[:, t] = np.where(last, M_in, np.where(active, nc, 0.0))
     return bhat, cum
 
 
-def _posteriors(ahat: np.ndarray, bhat: np.ndarray) -> np.ndarray:
-    g = ahat * bhat
-    s = g.sum(axis=2, keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(s > 0, g / np.where(s > 0, s, 1.0), 0.0)
-
-
-def _transitions(m: HmmModel, O: np.ndarray, ahat: np.ndarray, bhat: np.ndarray) -> np.ndarray:
-    """xi (n, T-1, S, S), normalised per step."""
-    Bt = m.B.T
-    x = (ahat[:, :-1, :, None] * m.A[None, None]
-         * (Bt[O[:, 1:]] * bhat[:, 1:])[:, :, None, :])
-    s = x.sum(axis=(2, 3), keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(s > 0, x / np.where(s > 0, s, 1.0), 0.0)
-
+def _viterbi_inside(m: HmmModel, O, Lr, first, d_in):
+    """Stepwise Viterbi inside pieces from incoming scores -> (psi (n,T,S), final scores (n,S)).
 
-def _viterbi(m: HmmModel, O: np.ndarray, L: np.ndarray) -> np.ndarray:
-    """Most probable paths (n, T); ties go to the lowest state."""
+    psi[:, 0, j] is the best state before the piece for state j at its first
+    step (lowest state on ties); for a sequence start it is unused.
+    """
     n, T = O.shape
-    with np.errstate(divide="ignore"):
-        lA, lB, lpi = np.log(m.A), np.log(m.B.T), np.log(m.pi)
-    delta = lpi[None, :] + lB[O[:, 0]]
+    lA, lB, _ = _logs(m)
+    cand0 = d_in[:, :, None] + _first_logmats(m, O, first)
     psi = np.zeros((n, T, m.states), dtype=np.int64)
+    psi[:, 0] = _argmax_low(cand0, 1)
+    delta = cand0.max(axis=1)
     for t in range(1, T):
         cand = delta[:, :, None] + lA[None]
-        psi[:, t] = np.argmax(cand, axis=1)
+        psi[:, t] = _argmax_low(cand, 1)
         nd = cand.max(axis=1) + lB[O[:, t]]
-        delta = np.where((t < L)[:, None], nd, delta)
-    cur = np.argmax(delta, axis=1)
-    path = np.zeros((n, T), dtype=np.int64)
+        delta = np.where((t < Lr)[:, None], nd, delta)
+    return psi, delta
+
+
+def _backtrack(psi, Lr, end):
+    """Path (n,T) ending in ``end`` at each piece's last step, and the state before the piece."""
+    n, T, _ = psi.shape
     rows = np.arange(n)
+    path = np.zeros((n, T), dtype=np.int64)
     state = np.zeros(n, dtype=np.int64)
     for t in range(T - 1, -1, -1):
-        state = np.where(t == L - 1, cur, state)
+        state = np.where(t == Lr - 1, end, state)
         path[:, t] = state
         if t > 0:
-            state = np.where(t <= L - 1, psi[rows, t, state], state)
-    return path
+            state = np.where(t <= Lr - 1, psi[rows, t, state], state)
+    before = psi[rows, 0, path[:, 0]]
+    return path, before
 
 
-def _long_rows(ids, L, values):
-    """Flatten (n, T, S) values of the valid steps into long arrays."""
-    n, T, S = values.shape
-    tt = np.arange(T)
-    mask = tt[None, :] < L[:, None]
-    seq = np.repeat(np.asarray(ids)[:, None], T, axis=1)[mask]
-    t = np.broadcast_to(tt, (n, T))[mask]
-    v = values[mask]
-    return (np.repeat(seq, S), np.repeat(t, S).astype(np.int32),
-            np.tile(np.arange(S, dtype=np.int32), len(seq)), v.reshape(-1))
+def _blocks(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Row indices in blocks of similar length, at most about _BLOCK_CELLS padded steps each."""
+    order = np.argsort(lengths, kind="stable")
+    start = 0
+    while start < len(order):
+        end = start + 1
+        while end < len(order) and (end - start + 1) * max(1, int(lengths[order[end]])) <= _BLOCK_CELLS:
+            end += 1
+        yield order[start:end]
+        start = end
+
+
+def _pad(arrs, idx, T) -> np.ndarray:
+    out = np.zeros((len(idx), T), dtype=np.int64)
+    for r, i in enumerate(idx):
+        a = arrs[i]
+        out[r, :len(a)] = a
+    return out
+
+
+def _vec(col, idx, S, default):
+    if col is None:
+        return np.tile(default, (len(idx), 1))
+    return np.stack([np.asarray(col[i], dtype=float) if col[i] is not None else default for i in idx])
 
 
-# ---------------------------------------------------------------- per-step outputs
+# ---------------------------------------------------------------- per-piece passes
+
+_SCAN_SCHEMA = ("seq_id long, piece long, u_in array<double>, L_in double, w_in array<double>, "
+                "M_in double, d_in array<double>, loglik double, final int")
+
+
+def _scan_inputs(m: HmmModel, parts: DataFrame) -> DataFrame:
+    """Incoming forward, backward and Viterbi vectors for the pieces of multi-piece sequences."""
+    S = m.states
+    pi = m.pi
+
+    def ops(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            obs = [np.asarray(o, dtype=np.int64) for o in pdf["obs"]]
+            lengths = np.array([len(o) for o in obs])
+            first = (pdf["piece"].to_numpy() == 0)
+            for idx in _blocks(lengths):
+                O = _pad(obs, idx, max(1, int(lengths[idx].max())))
+                P, logP, V = _operators(m, O, lengths[idx], first[idx])
+                yield pd.DataFrame({"seq_id": pdf["seq_id"].to_numpy()[idx],
+                                    "piece": pdf["piece"].to_numpy()[idx],
+                                    "F": list(P.reshape(len(idx), S * S)), "logF": logP,
+                                    "V": list(V.reshape(len(idx), S * S))})
+
+    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("piece")
+        n = len(pdf)
+        Fm = np.stack(pdf["F"].to_numpy()).reshape(n, S, S)
+        Vm = np.stack(pdf["V"].to_numpy()).reshape(n, S, S)
+        logF = pdf["logF"].to_numpy()
+        u, Lc = pi.astype(float), 0.0
+        u_in, L_in = np.zeros((n, S)), np.zeros(n)
+        for p in range(n):
+            u_in[p], L_in[p] = u, Lc
+            v, ls = _norm(u @ Fm[p], 0)
+            u, Lc = v, Lc + float(ls) + logF[p]
+        w, Mc = np.full(S, 1.0 / S), float(np.log(S))
+        w_in, M_in = np.zeros((n, S)), np.zeros(n)
+        for p in range(n - 1, -1, -1):
+            w_in[p], M_in[p] = w, Mc
+            if p > 0:
+                v, ls = _norm(Fm[p] @ w, 0)
+                w, Mc = v, Mc + float(ls) + logF[p]
+        with np.errstate(divide="ignore"):
+            d = np.log(pi)
+        d_in = np.zeros((n, S))
+        for p in range(n):
+            d_in[p] = d
+            d = (d[:, None] + Vm[p]).max(axis=0)
+        return pd.DataFrame({"seq_id": pdf["seq_id"].to_numpy(), "piece": pdf["piece"].to_numpy(),
+                             "u_in": list(u_in), "L_in": L_in, "w_in": list(w_in), "M_in": M_in,
+                             "d_in": list(d_in), "loglik": Lc, "final": int(_argmax_low(d, 0))})
+
+    multi = parts.filter(F.col("n_pieces") > 1).select("seq_id", "piece", "obs")
+    op_rows = multi.mapInPandas(ops, "seq_id long, piece long, F array<double>, logF double, "
+                                     "V array<double>")
+    return op_rows.groupBy("seq_id").applyInPandas(scan, _SCAN_SCHEMA)
+
+
+def _with_inputs(m: HmmModel, parts: DataFrame) -> DataFrame:
+    """Pieces with their incoming vectors (null for single-piece sequences, meaning the defaults)."""
+    if parts.filter(F.col("n_pieces") > 1).limit(1).count() == 0:
+        return parts
+    multi = _scan_inputs(m, parts)
+    return parts.join(multi, ["seq_id", "piece"], "left")
+
+
+def _run_pieces(parts: DataFrame, schema: str, m: HmmModel,
+                fn: Callable[..., pd.DataFrame | None]) -> DataFrame:
+    """Apply ``fn(block)`` to blocks of pieces; a block is a dict of stacked arrays."""
+    S = m.states
+    pi = m.pi.astype(float)
+    with np.errstate(divide="ignore"):
+        log_pi = np.log(pi)
 
-def _map_blocks(seqs: DataFrame, schema: str, fn) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            ids = pdf["seq_id"].to_numpy()
             obs = [np.asarray(o, dtype=np.int64) for o in pdf["obs"]]
-            extra = pdf.drop(columns=["seq_id", "obs"])
-            for idx, O, L in _blocks(obs):
-                out = fn(ids[idx], O, L, extra.iloc[idx])
+            lengths = np.array([len(o) for o in obs])
+            for idx in _blocks(lengths):
+                T = max(1, int(lengths[idx].max()))
+                has = (pdf["u_in"].to_numpy()[idx] if "u_in" in pdf else np.full(len(idx), None))
+                blk = {
+                    "seq_id": pdf["seq_id"].to_numpy()[idx],
+                    "piece": pdf["piece"].to_numpy()[idx],
+                    "start": pdf["start"].to_numpy()[idx],
+                    "seq_len": pdf["seq_len"].to_numpy()[idx],
+                    "O": _pad(obs, idx, T), "Lr": lengths[idx],
+                    "first": pdf["piece"].to_numpy()[idx] == 0,
+                    "u_in": _vec(has, range(len(idx)), S, pi),
+                    "L_in": _fill(pdf, "L_in", idx, 0.0),
+                    "w_in": _vec(pdf["w_in"].to_numpy()[idx] if "w_in" in pdf else None,
+                                 range(len(idx)), S, np.full(S, 1.0 / S)),
+                    "M_in": _fill(pdf, "M_in", idx, float(np.log(S))),
+                    "d_in": _vec(pdf["d_in"].to_numpy()[idx] if "d_in" in pdf else None,
+                                 range(len(idx)), S, log_pi),
+                }
+                for extra in ("states", "end", "before_end"):
+                    if extra in pdf:
+                        blk[extra] = pdf[extra].to_numpy()[idx]
+                out = fn(blk)
                 if out is not None and len(out):
                     yield out
-    return seqs.mapInPandas(run, schema)
 
+    return parts.mapInPandas(run, schema)
+
+
+def _fill(pdf, col, idx, default):
+    if col not in pdf:
+        return np.full(len(idx), default)
+    v = pdf[col].to_numpy()[idx].astype(float)
+    return np.where(np.isnan(v), default, v)
 
-def forward(seqs: DataFrame, m: HmmModel) -> DataFrame:
+
+def _long(blk, values: np.ndarray, lengths: np.ndarray | None = None, offset: int = 0):
+    """Flatten per-step (n,T,S) values of valid steps -> seq_id, t, state, value arrays."""
+    n, T, S = values.shape
+    Lr = blk["Lr"] if lengths is None else lengths
+    tt = np.arange(T)
+    mask = tt[None, :] < Lr[:, None]
+    seq = np.repeat(blk["seq_id"][:, None], T, axis=1)[mask]
+    t = (blk["start"][:, None] + tt[None, :] + offset)[mask]
+    v = values[mask]
+    return (np.repeat(seq, S), np.repeat(t, S).astype(np.int32),
+            np.tile(np.arange(S, dtype=np.int32), len(seq)), v.reshape(-1))
+
+
+# ---------------------------------------------------------------- inference
+
+def forward(parts: DataFrame, m: HmmModel) -> DataFrame:
     """ln alpha_t(state) of every step -> ``seq_id, t, state, log_alpha``."""
-    def fn(ids, O, L, _):
-        ahat, cum = _forward(m, O, L)
+    def fn(b):
+        ahat, cum = _alpha(m, b["O"], b["Lr"], b["first"], b["u_in"], b["L_in"])
         with np.errstate(divide="ignore"):
             la = np.log(ahat) + cum[:, :, None]
-        s, t, st, v = _long_rows(ids, L, la)
+        s, t, st, v = _long(b, la)
         return pd.DataFrame({"seq_id": s, "t": t, "state": st, "log_alpha": v})
-    return _map_blocks(seqs.select("seq_id", "obs"), "seq_id long, t int, state int, log_alpha double", fn)
+    return _run_pieces(_with_inputs(m, parts), "seq_id long, t int, state int, log_alpha double", m, fn)
 
 
-def backward(seqs: DataFrame, m: HmmModel) -> DataFrame:
+def backward(parts: DataFrame, m: HmmModel) -> DataFrame:
     """ln beta_t(state) of every step (beta = 1 at the last step) -> ``seq_id, t, state, log_beta``."""
-    def fn(ids, O, L, _):
-        bhat, cum = _backward(m, O, L)
+    def fn(b):
+        bhat, cum = _beta(m, b["O"], b["Lr"], b["w_in"], b["M_in"])
         with np.errstate(divide="ignore"):
             lb = np.log(bhat) + cum[:, :, None]
-        s, t, st, v = _long_rows(ids, L, lb)
+        s, t, st, v = _long(b, lb)
         return pd.DataFrame({"seq_id": s, "t": t, "state": st, "log_beta": v})
-    return _map_blocks(seqs.select("seq_id", "obs"), "seq_id long, t int, state int, log_beta double", fn)
+    return _run_pieces(_with_inputs(m, parts), "seq_id long, t int, state int, log_beta double", m, fn)
 
 
-def log_likelihood(seqs: DataFrame, m: HmmModel) -> DataFrame:
+def log_likelihood(parts: DataFrame, m: HmmModel) -> DataFrame:
     """ln P(obs | model) of every sequence -> ``seq_id, log_likelihood``."""
-    def fn(ids, O, L, _):
-        _, cum = _forward(m, O, L)
-        return pd.DataFrame({"seq_id": ids, "log_likelihood": cum[np.arange(len(L)), L - 1]})
-    return _map_blocks(seqs.select("seq_id", "obs").filter(F.size("obs") > 0),
-                       "seq_id long, log_likelihood double", fn)
+    def fn(b):
+        one = b["piece"] == 0
+        if not one.any():
+            return None
+        _, cum = _alpha(m, b["O"], b["Lr"], b["first"], b["u_in"], b["L_in"])
+        return pd.DataFrame({"seq_id": b["seq_id"][one],
+                             "log_likelihood": cum[np.arange(len(b["Lr"])), b["Lr"] - 1][one]})
+    single = _run_pieces(parts.filter(F.col("n_pieces") == 1), "seq_id long, log_likelihood double", m, fn)
+    if parts.filter(F.col("n_pieces") > 1).limit(1).count() == 0:
+        return single
+    multi = (_scan_inputs(m, parts).filter(F.col("piece") == 0)
+             .select("seq_id", F.col("loglik").alias("log_likelihood")))
+    return single.unionByName(multi)
+
+
+def _posterior_parts(m: HmmModel, b):
+    ahat, _ = _alpha(m, b["O"], b["Lr"], b["first"], b["u_in"], b["L_in"])
+    bhat, _ = _beta(m, b["O"], b["Lr"], b["w_in"], b["M_in"])
+    gamma, _ = _norm(ahat * bhat, 2)
+    Bt = m.B.T
+    O = b["O"]
+    xi_in, _ = _norm(ahat[:, :-1, :, None] * m.A[None, None]
+                     * (Bt[O[:, 1:]] * bhat[:, 1:])[:, :, None, :], (2, 3))
+    xi_edge, _ = _norm(b["u_in"][:, :, None] * m.A[None] * (Bt[O[:, 0]] * bhat[:, 0])[:, None, :], (1, 2))
+    return gamma, xi_in, xi_edge
 
 
-def state_posteriors(seqs: DataFrame, m: HmmModel) -> DataFrame:
+def state_posteriors(parts: DataFrame, m: HmmModel) -> DataFrame:
     """gamma_t(state) of every step -> ``seq_id, t, state, p``."""
-    def fn(ids, O, L, _):
-        ahat, _c = _forward(m, O, L)
-        bhat, _d = _backward(m, O, L)
-        s, t, st, v = _long_rows(ids, L, _posteriors(ahat, bhat))
+    def fn(b):
+        ahat, _ = _alpha(m, b["O"], b["Lr"], b["first"], b["u_in"], b["L_in"])
+        bhat, _ = _beta(m, b["O"], b["Lr"], b["w_in"], b["M_in"])
+        gamma, _ = _norm(ahat * bhat, 2)
+        s, t, st, v = _long(b, gamma)
         return pd.DataFrame({"seq_id": s, "t": t, "state": st, "p": v})
-    return _map_blocks(seqs.select("seq_id", "obs"), "seq_id long, t int, state int, p double", fn)
+    return _run_pieces(_with_inputs(m, parts), "seq_id long, t int, state int, p double", m, fn)
 
 
-def transition_posteriors(seqs: DataFrame, m: HmmModel) -> DataFrame:
-    """xi_t(i, j) for t = 0..T-2 -> ``seq_id, t, i, j, p``."""
+def transition_posteriors(parts: DataFrame, m: HmmModel) -> DataFrame:
+    """xi_t(i, j) for t = 0..T-2 -> ``seq_id, t, i, j, p``; a piece also reports the step before it."""
     S = m.states
 
-    def fn(ids, O, L, _):
-        if O.shape[1] < 2:
-            return None
-        ahat, _c = _forward(m, O, L)
-        bhat, _d = _backward(m, O, L)
-        xi = _transitions(m, O, ahat, bhat).reshape(len(L), O.shape[1] - 1, S * S)
-        s, t, ij, v = _long_rows(ids, L - 1, xi)
-        return pd.DataFrame({"seq_id": s, "t": t, "i": ij // S, "j": ij % S, "p": v})
-    return _map_blocks(seqs.select("seq_id", "obs"), "seq_id long, t int, i int, j int, p double", fn)
-
-
-def decode(seqs: DataFrame, m: HmmModel) -> DataFrame:
-    """Viterbi path of every sequence -> ``seq_id, t, state``."""
-    def fn(ids, O, L, _):
-        path = _viterbi(m, O, L)
-        s, t, _st, v = _long_rows(ids, L, path[:, :, None])
+    def fn(b):
+        n, T = b["O"].shape
+        _, xi_in, xi_edge = _posterior_parts(m, b)
+        frames = []
+        if T > 1:
+            s, t, ij, v = _long(b, xi_in.reshape(n, T - 1, S * S), lengths=b["Lr"] - 1)
+            frames.append(pd.DataFrame({"seq_id": s, "t": t, "i": ij // S, "j": ij % S, "p": v}))
+        edge = ~b["first"]
+        if edge.any():
+            k = int(edge.sum())
+            frames.append(pd.DataFrame({
+                "seq_id": np.repeat(b["seq_id"][edge], S * S),
+                "t": np.repeat(b["start"][edge] - 1, S * S).astype(np.int32),
+                "i": np.tile(np.repeat(np.arange(S, dtype=np.int32), S), k),
+                "j": np.tile(np.tile(np.arange(S, dtype=np.int32), S), k),
+                "p": xi_edge[edge].reshape(-1)}))
+        return pd.concat(frames, ignore_index=True) if frames else None
+    return _run_pieces(_with_inputs(m, parts), "seq_id long, t int, i int, j int, p double", m, fn)
+
+
+def _paths(parts: DataFrame, m: HmmModel) -> DataFrame:
+    """Pieces with ``end`` (their last step's state on the best path) and ``before_end``.
+
+    ``before_end`` is the path's state just before the piece (null for a
+    sequence start), known once the next piece's choice is fixed.
+    """
+    S = m.states
+    inp = _with_inputs(m, parts)
+
+    def pred(b):
+        psi, delta = _viterbi_inside(m, b["O"], b["Lr"], b["first"], b["d_in"])
+        befores = np.stack([_backtrack(psi, b["Lr"], np.full(len(b["Lr"]), j))[1] for j in range(S)], 1)
+        return pd.DataFrame({"seq_id": b["seq_id"], "piece": b["piece"],
+                             "pred": list(befores.astype(np.int32)),
+                             "best_end": _argmax_low(delta, 1).astype(np.int32)})
+
+    preds = _run_pieces(inp, "seq_id long, piece long, pred array<int>, best_end int", m, pred)
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("piece")
+        n = len(pdf)
+        pred_m = np.stack(pdf["pred"].to_numpy())
+        end = np.zeros(n, dtype=np.int64)
+        end[n - 1] = int(pdf["best_end"].to_numpy()[n - 1])
+        for p in range(n - 1, 0, -1):
+            end[p - 1] = pred_m[p][end[p]]
+        before = np.concatenate([[-1], end[:-1]])
+        return pd.DataFrame({"seq_id": pdf["seq_id"].to_numpy(), "piece": pdf["piece"].to_numpy(),
+                             "end": end.astype(np.int32), "before_end": before.astype(np.int32)})
+
+    ends = preds.groupBy("seq_id").applyInPandas(
+        chain, "seq_id long, piece long, end int, before_end int")
+    return inp.join(ends, ["seq_id", "piece"])
+
+
+def _decoded(parts: DataFrame, m: HmmModel, fn, schema: str) -> DataFrame:
+    """Run ``fn(block, path)`` on every piece with its best path fixed."""
+    def run(b):
+        psi, delta = _viterbi_inside(m, b["O"], b["Lr"], b["first"], b["d_in"])
+        path, _ = _backtrack(psi, b["Lr"], b["end"].astype(np.int64))
+        return fn(b, path)
+    return _run_pieces(_paths(parts, m), schema, m, run)
+
+
+def decode(parts: DataFrame, m: HmmModel) -> DataFrame:
+    """Viterbi path of every sequence -> ``seq_id, t, state``; ties go to the lowest state."""
+    def fn(b, path):
+        s, t, _st, v = _long(b, path[:, :, None])
         return pd.DataFrame({"seq_id": s, "t": t, "state": v.astype(np.int32)})
-    return _map_blocks(seqs.select("seq_id", "obs"), "seq_id long, t int, state int", fn)
+    return _decoded(parts, m, fn, "seq_id long, t int, state int")
 
 
-def decoding_accuracy(seqs: DataFrame, m: HmmModel) -> DataFrame:
+def decoding_accuracy(parts: DataFrame, m: HmmModel) -> DataFrame:
     """Viterbi paths against the given states -> ``seq_id, steps, matches, accuracy``."""
-    def fn(ids, O, L, extra):
-        path = _viterbi(m, O, L)
-        matches = np.array([int((path[r, :L[r]] == np.asarray(st)).sum())
-                            for r, st in enumerate(extra["states"])], dtype=np.int64)
-        return pd.DataFrame({"seq_id": ids, "steps": L.astype(np.int64), "matches": matches,
-                             "accuracy": matches / L})
-    return _map_blocks(seqs.select("seq_id", "obs", "states"),
-                       "seq_id long, steps long, matches long, accuracy double", fn)
+    def fn(b, path):
+        matches = np.array([int((path[r, :b["Lr"][r]] == np.asarray(st, dtype=np.int64)).sum())
+                            for r, st in enumerate(b["states"])], dtype=np.int64)
+        return pd.DataFrame({"seq_id": b["seq_id"], "matches": matches, "steps": b["Lr"].astype(np.int64)})
+    per_piece = _decoded(parts, m, fn, "seq_id long, matches long, steps long")
+    return (per_piece.groupBy("seq_id").agg(F.sum("steps").alias("steps"), F.sum("matches").alias("matches"))
+            .select("seq_id", "steps", "matches", (F.col("matches") / F.col("steps")).alias("accuracy")))
 
 
 # ---------------------------------------------------------------- training statistics
 
-_STATS_SCHEMA = "kind string, i int, j int, v double"
+_STATS_SCHEMA = "seq_id long, kind string, i int, j int, v double"
 
 
-def _stats_frame(parts: dict[str, np.ndarray]) -> pd.DataFrame:
-    rows = []
+def _stat_rows(seq_ids, parts: dict[str, np.ndarray]) -> pd.DataFrame:
+    frames = []
     for kind, arr in parts.items():
-        if arr.ndim == 0:
-            rows.append(pd.DataFrame({"kind": [kind], "i": [0], "j": [0], "v": [float(arr)]}))
-            continue
-        a = arr[:, None] if arr.ndim == 1 else arr
-        ii, jj = np.meshgrid(np.arange(a.shape[0]), np.arange(a.shape[1]), indexing="ij")
-        rows.append(pd.DataFrame({"kind": kind, "i": ii.reshape(-1).astype(np.int32),
-                                  "j": jj.reshape(-1).astype(np.int32), "v": a.reshape(-1)}))
-    return pd.concat(rows, ignore_index=True)
-
-
-def _collect_stats(seqs: DataFrame, fn) -> dict[str, np.ndarray]:
-    part = _map_blocks(seqs.select("seq_id", "obs"), _STATS_SCHEMA, fn)
-    summed = part.groupBy("kind", "i", "j").agg(F.sum("v").alias("v")).collect()
+        a = arr[:, :, None] if arr.ndim == 2 else arr
+        n, I, J = a.shape
+        frames.append(pd.DataFrame({
+            "seq_id": np.repeat(seq_ids, I * J), "kind": kind,
+            "i": np.tile(np.repeat(np.arange(I, dtype=np.int32), J), n),
+            "j": np.tile(np.tile(np.arange(J, dtype=np.int32), I), n),
+            "v": a.reshape(-1)}))
+    return pd.concat(frames, ignore_index=True)
+
+
+def _expected_counts(parts: DataFrame, m: HmmModel) -> DataFrame:
+    """Per-sequence expected counts -> ``seq_id, kind, i, j, v`` with kinds pi, An, Ad, Bn, Bd."""
+    K = m.symbols
+
+    def fn(b):
+        n, T = b["O"].shape
+        gamma, xi_in, xi_edge = _posterior_parts(m, b)
+        tt = np.arange(T)
+        valid = (tt[None, :] < b["Lr"][:, None]).astype(float)
+        glob_t = b["start"][:, None] + tt[None, :]
+        not_final = valid * (glob_t < (b["seq_len"] - 1)[:, None])
+        # Transitions (t, t+1) inside the piece, plus the one entering it; the
+        # step before the piece is counted in A's denominator by its own piece.
+        a_num = ((xi_in * valid[:, 1:, None, None]).sum(axis=1) if T > 1
+                 else np.zeros((n, m.states, m.states)))
+        a_num = a_num + xi_edge * (~b["first"])[:, None, None]
+        a_den = (gamma * not_final[:, :, None]).sum(axis=1)
+        onehot = np.eye(K)[b["O"]] * valid[:, :, None]
+        b_num = np.einsum("nts,ntk->nsk", gamma, onehot)
+        b_den = (gamma * valid[:, :, None]).sum(axis=1)
+        g0 = gamma[:, 0] * b["first"][:, None]
+        return _stat_rows(b["seq_id"], {"pi": g0, "An": a_num, "Ad": a_den, "Bn": b_num, "Bd": b_den})
+
+    rows = _run_pieces(_with_inputs(m, parts), _STATS_SCHEMA, m, fn)
+    return rows.groupBy("seq_id", "kind", "i", "j").agg(F.sum("v").alias("v"))
+
+
+def _collect_matrix(df: DataFrame) -> dict[str, np.ndarray]:
     out: dict[str, dict] = {}
-    for r in summed:
+    for r in df.collect():
         out.setdefault(r["kind"], {})[(r["i"], r["j"])] = r["v"]
     res = {}
     for kind, cells in out.items():
-        ni = 1 + max(i for i, _ in cells)
-        nj = 1 + max(j for _, j in cells)
-        a = np.zeros((ni, nj))
+        a = np.zeros((1 + max(i for i, _ in cells), 1 + max(j for _, j in cells)))
         for (i, j), v in cells.items():
             a[i, j] = v
         res[kind] = a
     return res
 
 
-def _expected(m: HmmModel, O, L):
-    ahat, _c = _forward(m, O, L)
-    bhat, _d = _backward(m, O, L)
-    gamma = _posteriors(ahat, bhat)
-    T = O.shape[1]
-    tt = np.arange(T)
-    valid = (tt[None, :] < L[:, None]).astype(float)
-    inner = (tt[None, :] < (L - 1)[:, None]).astype(float)
-    if T > 1:
-        xi = _transitions(m, O, ahat, bhat) * inner[:, :-1, None, None]
-        a_num = xi.sum(axis=1)
-    else:
-        a_num = np.zeros((len(L), m.states, m.states))
-    a_den = (gamma * inner[:, :, None]).sum(axis=1)
-    onehot = np.eye(m.symbols)[O] * valid[:, :, None]
-    b_num = np.einsum("nts,ntk->nsk", gamma, onehot)
-    b_den = (gamma * valid[:, :, None]).sum(axis=1)
-    return gamma[:, 0], a_num, a_den, b_num, b_den
-
-
 def _safe_div(num, den):
     with np.errstate(divide="ignore", invalid="ignore"):
         return np.where(den > 0, num / np.where(den > 0, den, 1.0), 0.0)
 
 
-def baum_welch_round(seqs: DataFrame, m: HmmModel) -> HmmModel:
+def baum_welch_round(parts: DataFrame, m: HmmModel) -> HmmModel:
     """One soft-EM round pooling expected counts over all sequences; 0/0 keeps the old value."""
-    def fn(ids, O, L, _):
-        g0, an, ad, bn, bd = _expected(m, O, L)
-        return _stats_frame({"pi": g0.sum(0), "An": an.sum(0), "Ad": ad.sum(0),
-                             "Bn": bn.sum(0), "Bd": bd.sum(0), "n": np.array(float(len(L)))})
-    st = _collect_stats(seqs, fn)
-    if "n" not in st:
+    counts = _expected_counts(parts, m)
+    pooled = counts.groupBy("kind", "i", "j").agg(F.sum("v").alias("v"))
+    n_seq = counts.filter(F.col("kind") == "pi").select("seq_id").distinct()
+    st = _collect_matrix(pooled.unionByName(n_seq.agg(F.count(F.lit(1)).cast("double").alias("v")).select(
+        F.lit("n").alias("kind"), F.lit(0).alias("i"), F.lit(0).alias("j"), "v")))
+    n = st.get("n", np.zeros((1, 1)))[0, 0]
+    if n == 0:
         return m
-    n = st["n"][0, 0]
-    pi = st["pi"][:, 0] / n
-    ad, bd = st["Ad"][:, 0], st["Bd"][:, 0]
-    A = np.where(ad[:, None] > 0, _safe_div(st["An"], ad[:, None]), m.A)
-    B = np.where(bd[:, None] > 0, _safe_div(st["Bn"], bd[:, None]), m.B)
+    S, K = m.states, m.symbols
+    pi = _pad2(st["pi"], S, 1)[:, 0] / n
+    an, ad = _pad2(st["An"], S, S), _pad2(st["Ad"], S, 1)[:, 0]
+    bn, bd = _pad2(st["Bn"], S, K), _pad2(st["Bd"], S, 1)[:, 0]
+    A = np.where(ad[:, None] > 0, _safe_div(an, ad[:, None]), m.A)
+    B = np.where(bd[:, None] > 0, _safe_div(bn, bd[:, None]), m.B)
     return HmmModel(pi, A, B)
 
 
-def averaged_em_round(seqs: DataFrame, m: HmmModel) -> HmmModel:
+def _pad2(a: np.ndarray, r: int, c: int) -> np.ndarray:
+    out = np.zeros((r, c))
+    out[:a.shape[0], :a.shape[1]] = a[:r, :c]
+    return out
+
+
+def averaged_em_round(parts: DataFrame, m: HmmModel) -> HmmModel:
     """One round of per-sequence re-estimates, summed over sequences and renormalised per row."""
-    def fn(ids, O, L, _):
-        g0, an, ad, bn, bd = _expected(m, O, L)
-        a_est = _safe_div(an, ad[:, :, None])
-        b_est = _safe_div(bn, bd[:, :, None])
-        return _stats_frame({"pi": g0.sum(0), "A": a_est.sum(0), "B": b_est.sum(0)})
-    st = _collect_stats(seqs, fn)
+    S, K = m.states, m.symbols
+
+    def estimate(pdf: pd.DataFrame) -> pd.DataFrame:
+        cells = {(k, i, j): v for k, i, j, v in zip(pdf["kind"], pdf["i"], pdf["j"], pdf["v"])}
+        g = np.array([cells.get(("pi", i, 0), 0.0) for i in range(S)])
+        an = np.array([[cells.get(("An", i, j), 0.0) for j in range(S)] for i in range(S)])
+        ad = np.array([cells.get(("Ad", i, 0), 0.0) for i in range(S)])
+        bn = np.array([[cells.get(("Bn", i, k), 0.0) for k in range(K)] for i in range(S)])
+        bd = np.array([cells.get(("Bd", i, 0), 0.0) for i in range(S)])
+        parts_ = {"pi": g[:, None], "A": _safe_div(an, ad[:, None]), "B": _safe_div(bn, bd[:, None])}
+        return _stat_rows(np.array([0]), {k: v[None] for k, v in parts_.items()}).drop(columns="seq_id")
+
+    per_seq = _expected_counts(parts, m).groupBy("seq_id").applyInPandas(
+        estimate, "kind string, i int, j int, v double")
+    st = _collect_matrix(per_seq.groupBy("kind", "i", "j").agg(F.sum("v").alias("v")))
     if "pi" not in st:
         return m
-    pi_s = st["pi"][:, 0]
+    pi_s = _pad2(st["pi"], S, 1)[:, 0]
     pi = pi_s / pi_s.sum() if pi_s.sum() > 0 else m.pi
-    ra, rb = st["A"].sum(1), st["B"].sum(1)
-    A = np.where(ra[:, None] > 0, _safe_div(st["A"], ra[:, None]), m.A)
-    B = np.where(rb[:, None] > 0, _safe_div(st["B"], rb[:, None]), m.B)
+    a, b = _pad2(st["A"], S, S), _pad2(st["B"], S, K)
+    ra, rb = a.sum(1), b.sum(1)
+    A = np.where(ra[:, None] > 0, _safe_div(a, ra[:, None]), m.A)
+    B = np.where(rb[:, None] > 0, _safe_div(b, rb[:, None]), m.B)
     return HmmModel(pi, A, B)
 
 
-def viterbi_round(seqs: DataFrame, m: HmmModel, pseudo: float = 1.0) -> HmmModel:
+def viterbi_round(parts: DataFrame, m: HmmModel, pseudo: float = 1.0) -> HmmModel:
     """One hard-EM round: decode, then recount transitions and emissions (pi unchanged)."""
     S, K = m.states, m.symbols
 
-    def fn(ids, O, L, _):
-        path = _viterbi(m, O, L)
-        T = O.shape[1]
+    def fn(b, path):
+        n, T = b["O"].shape
         tt = np.arange(T)
-        valid = tt[None, :] < L[:, None]
-        inner = tt[None, :-1] < (L - 1)[:, None]
-        a = np.zeros((S, S))
-        np.add.at(a, (path[:, :-1][inner], path[:, 1:][inner]), 1.0)
-        b = np.zeros((S, K))
-        np.add.at(b, (path[valid], O[valid]), 1.0)
-        return _stats_frame({"A": a, "B": b})
-    st = _collect_stats(seqs, fn)
-    a = st.get("A", np.zeros((S, S)))
-    b = st.get("B", np.zeros((S, K)))
-    a = np.pad(a, ((0, S - a.shape[0]), (0, S - a.shape[1])))
-    b = np.pad(b, ((0, S - b.shape[0]), (0, K - b.shape[1])))
+        valid = tt[None, :] < b["Lr"][:, None]
+        inner = tt[None, 1:] < b["Lr"][:, None]
+        a = np.zeros((n, S, S))
+        rows = np.repeat(np.arange(n)[:, None], T - 1, axis=1)
+        if T > 1:
+            np.add.at(a, (rows[inner], path[:, :-1][inner], path[:, 1:][inner]), 1.0)
+        edge = ~b["first"]
+        np.add.at(a, (np.arange(n)[edge], b["before_end"][edge].astype(np.int64), path[edge, 0]), 1.0)
+        e = np.zeros((n, S, K))
+        rows2 = np.repeat(np.arange(n)[:, None], T, axis=1)
+        np.add.at(e, (rows2[valid], path[valid], b["O"][valid]), 1.0)
+        return _stat_rows(b["seq_id"], {"A": a, "B": e})
+
+    counts = _decoded(parts, m, fn, _STATS_SCHEMA)
+    st = _collect_matrix(counts.groupBy("kind", "i", "j").agg(F.sum("v").alias("v")))
+    a = _pad2(st.get("A", np.zeros((S, S))), S, S)
+    b = _pad2(st.get("B", np.zeros((S, K))), S, K)
     A = (a + pseudo) / (a.sum(1, keepdims=True) + S * pseudo)
     B = (b + pseudo) / (b.sum(1, keepdims=True) + K * pseudo)
     return HmmModel(m.pi.copy(), A, B)
 
 
-def train(seqs: DataFrame, start: HmmModel, rounds: int, step, store: RoundStore,
+def train(parts: DataFrame, start: HmmModel, rounds: int, step, store: RoundStore,
           tol: float | None = None) -> HmmModel:
     """Run ``step`` for up to ``rounds`` rounds, saving the model after each one.
 
     With ``tol``, stop once the Frobenius norms of the changes in A and B sum
     below it. A rerun with the same store resumes after the last saved round.
     """
-    spark = seqs.sparkSession
+    spark = parts.sparkSession
     m = start
     last = store.last_round()
     done = 0
     if last is not None:
         m = HmmModel.from_df(store.load(last))
         done = last
-    seqs = seqs.select("seq_id", "obs").persist()
+    cached = parts.persist(StorageLevel.MEMORY_AND_DISK)
     for r in range(done + 1, rounds + 1):
-        new = step(seqs, m)
+        new = step(cached, m)
         store.save(r, new.to_df(spark))
         store.commit(r)
         delta = np.linalg.norm(new.A - m.A) + np.linalg.norm(new.B - m.B)
         m = new
         if tol is not None and delta < tol:
             break
-    seqs.unpersist()
+    cached.unpersist()
     return m
 
 
 # ---------------------------------------------------------------- supervised counting (pure Spark)
 
-def _grid(spark, S: int, K: int) -> DataFrame:
+def _labelled_steps(parts: DataFrame) -> DataFrame:
+    """Long form ``seq_id, pos, symbol, state`` of the steps in ``parts``."""
+    z = parts.select("seq_id", "start", F.posexplode(F.arrays_zip(
+        F.col("obs").alias("symbol"), F.col("states").alias("state"))).alias("k", "z"))
+    return z.select("seq_id", (F.col("start") + F.col("k")).alias("pos"),
+                    F.col("z.symbol").alias("symbol"), F.col("z.state").alias("state"))
+
+
+def _counts(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """First states, transitions and emissions -> ``<keys>, kind, i, j, c``.
+
+    Transitions pair each step with the next position of its sequence through
+    an equi-join on ``(seq_id, pos)``, a key that is unique per step, so no
+    sequence is gathered in one task.
+    """
+    st = _labelled_steps(parts)
+    first = st.filter(F.col("pos") == 0).select(
+        *keys, F.lit("pi").alias("kind"), F.col("state").alias("i"), F.lit(None).cast("int").alias("j"))
+    nxt = st.select("seq_id", (F.col("pos") - 1).alias("pos"), F.col("state").alias("_next"))
+    trans = st.join(nxt, ["seq_id", "pos"]).select(
+        *keys, F.lit("A").alias("kind"), F.col("state").alias("i"), F.col("_next").alias("j"))
+    emis = st.select(*keys, F.lit("B").alias("kind"), F.col("state").alias("i"),
+                     F.col("symbol").alias("j"))
+    return (first.unionByName(trans).unionByName(emis)
+            .groupBy(*keys, "kind", "i", "j").agg(F.count(F.lit(1)).alias("c")))
+
+
+def fit_supervised(parts: DataFrame, S: int, K: int, pseudo: float = 1.0) -> DataFrame:
+    """pi, A and B from labelled sequences: (count + pseudo) / (row total + width * pseudo)."""
+    spark = parts.sparkSession
+    counts = _counts(parts, [])
     cells = ([("pi", i, None, S) for i in range(S)]
              + [("A", i, j, S) for i in range(S) for j in range(S)]
              + [("B", i, k, K) for i in range(S) for k in range(K)])
-    return spark.createDataFrame(cells, "kind string, i int, j int, width int")
-
-
-def _supervised_counts(labelled: DataFrame, keys: list[str]) -> DataFrame:
-    """Counts of first states, transitions and emissions -> ``<keys>, kind, i, j, c``."""
-    first = labelled.select(*keys, F.lit("pi").alias("kind"), F.get(F.col("states"), 0).alias("i"),
-                            F.lit(None).cast("int").alias("j"))
-    pairs = labelled.select(*keys, F.explode(F.arrays_zip(
-        F.slice("states", 1, F.greatest(F.size("states") - 1, F.lit(0))).alias("a"),
-        F.slice("states", 2, F.size("states")).alias("b"))).alias("p"))
-    trans = pairs.filter(F.col("p.a").isNotNull() & F.col("p.b").isNotNull()).select(
-        *keys, F.lit("A").alias("kind"), F.col("p.a").alias("i"), F.col("p.b").alias("j"))
-    emis = labelled.select(*keys, F.explode(F.arrays_zip(F.col("states").alias("s"),
-                                                         F.col("obs").alias("o"))).alias("p")).select(
-        *keys, F.lit("B").alias("kind"), F.col("p.s").alias("i"), F.col("p.o").alias("j"))
-    allc = first.unionByName(trans).unionByName(emis)
-    return allc.groupBy(*keys, "kind", "i", "j").agg(F.count(F.lit(1)).alias("c"))
-
-
-def fit_supervised(labelled: DataFrame, S: int, K: int, pseudo: float = 1.0) -> DataFrame:
-    """pi, A and B from labelled sequences: (count + pseudo) / (row total + width * pseudo)."""
-    spark = labelled.sparkSession
-    counts = _supervised_counts(labelled, [])
-    grid = _grid(spark, S, K)
+    grid = spark.createDataFrame(cells, "kind string, i int, j int, width int")
     cond = ((grid["kind"] == counts["kind"]) & (grid["i"] == counts["i"])
             & grid["j"].eqNullSafe(counts["j"]))
-    j = grid.join(counts, cond, "left").select(
+    j = grid.join(F.broadcast(counts), cond, "left").select(
         grid["kind"], grid["i"], grid["j"], "width", F.coalesce(counts["c"], F.lit(0)).alias("c"))
     row = Window.partitionBy(F.when(F.col("kind") == "pi", F.lit(-1)).otherwise(F.col("i")), "kind")
     p = (F.col("c") + F.lit(pseudo)) / (F.sum("c").over(row) + F.col("width") * F.lit(pseudo))
     return j.select("kind", "i", "j", p.alias("p"))
 
 
-def fit_per_sequence(labelled: DataFrame, S: int, K: int, pseudo: float = 1.0) -> DataFrame:
+def fit_per_sequence(parts: DataFrame, S: int, K: int, pseudo: float = 1.0) -> DataFrame:
     """A and B per labelled sequence with a uniform pi -> ``seq_id, kind, i, j, p``.
 
-    Each sequence's model cells are generated inside its row (a fixed grid of
-    S + S*S + S*K cells) and joined with its counts on (seq_id, cell).
+    Each sequence's model cells (a fixed grid of S*S + S*K) are generated in
+    its row and joined with its counts on (seq_id, cell).
     """
-    counts = _supervised_counts(labelled, ["seq_id"]).filter(F.col("kind") != "pi")
+    counts = _counts(parts, ["seq_id"]).filter(F.col("kind") != "pi")
+    seqs = parts.select("seq_id").distinct()
     cells = ([F.struct(F.lit("A").alias("kind"), F.lit(i).alias("i"), F.lit(j).alias("j"),
                        F.lit(S).alias("width")) for i in range(S) for j in range(S)]
              + [F.struct(F.lit("B").alias("kind"), F.lit(i).alias("i"), F.lit(k).alias("j"),
                          F.lit(K).alias("width")) for i in range(S) for k in range(K)])
-    grid = labelled.select("seq_id", F.explode(F.array(*cells)).alias("g")).select(
+    grid = seqs.select("seq_id", F.explode(F.array(*cells)).alias("g")).select(
         "seq_id", "g.kind", "g.i", "g.j", "g.width")
     j = grid.join(counts, ["seq_id", "kind", "i", "j"], "left").fillna(0, subset=["c"])
     row = Window.partitionBy("seq_id", "kind", "i")
     p = (F.col("c") + F.lit(pseudo)) / (F.sum("c").over(row) + F.col("width") * F.lit(pseudo))
     ab = j.select("seq_id", "kind", "i", "j", p.alias("p"))
-    pi_cells = F.array(*[F.lit(i) for i in range(S)])
-    pi = labelled.select("seq_id", F.lit("pi").alias("kind"), F.explode(pi_cells).alias("i"),
-                         F.lit(None).cast("int").alias("j"), F.lit(1.0 / S).alias("p"))
+    pi = seqs.select("seq_id", F.lit("pi").alias("kind"),
+                     F.explode(F.array(*[F.lit(i) for i in range(S)])).alias("i"),
+                     F.lit(None).cast("int").alias("j"), F.lit(1.0 / S).alias("p"))
     return ab.unionByName(pi)

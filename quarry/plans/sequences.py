@@ -26,17 +26,21 @@ def model_m0() -> hmm.HmmModel:
     return hmm.HmmModel(np.array(M0_PI), np.array(M0_A), np.array(M0_B))
 
 
-def _seqs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hmm.sequences(read_table(spark, data_dir, "symbol_steps"))
+def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "symbol_steps")
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hmm.valid_sequences(_seqs(spark, data_dir), SYMBOLS)
+def _valid(spark: SparkSession, data_dir: str, labelled: bool = False) -> DataFrame:
+    """Pieces of the sequences whose symbols are all in range (and fully labelled, if asked).
+
+    The pieces are cached: inference makes two or three passes over them.
+    """
+    return hmm.pieces(_steps(spark, data_dir), STATES, SYMBOLS, labelled_only=labelled).persist()
 
 
 def event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sequence's symbols, and its states when every step has one, ordered by step."""
-    return _seqs(spark, data_dir)
+    return hmm.sequences(_steps(spark, data_dir))
 
 
 EVENT_SEQUENCES_SQL = """
@@ -79,13 +83,20 @@ def hmm_transition_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hmm_decoding_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of steps where the decoded state equals the given one, per fully labelled sequence."""
-    labelled = _valid(spark, data_dir).filter(F.col("states").isNotNull())
+    labelled = _valid(spark, data_dir).join(_fully_labelled(spark, data_dir), "seq_id", "left_semi")
     return hmm.decoding_accuracy(labelled, model_m0())
 
 
+def _fully_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences in which every step has a state (any value)."""
+    steps = _steps(spark, data_dir).select("seq_id", "t", "state").distinct()
+    return (steps.groupBy("seq_id").agg(F.min(F.when(F.col("state").isNull(), 0).otherwise(1)).alias("_a"))
+            .filter(F.col("_a") == 1).select("seq_id"))
+
+
 def hmm_supervised_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """pi, A and B counted over the fully labelled sequences, pseudo-count 1; saved as a table."""
-    labelled = hmm.labelled_sequences(_valid(spark, data_dir), STATES)
+    labelled = _valid(spark, data_dir, labelled=True)
     model = hmm.fit_supervised(labelled, STATES, SYMBOLS, 1.0)
     path = model_path or scratch_path(spark, "hmm-supervised")
     model.write.mode("overwrite").parquet(path)
@@ -118,7 +129,7 @@ FROM g
 
 def hmm_per_sequence_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A and B per fully labelled sequence (pseudo-count 1) with a uniform pi."""
-    labelled = hmm.labelled_sequences(_valid(spark, data_dir), STATES)
+    labelled = _valid(spark, data_dir, labelled=True)
     return hmm.fit_per_sequence(labelled, STATES, SYMBOLS, 1.0)
 
 
@@ -164,6 +175,6 @@ def run_parallel_em(spark: SparkSession, input_path: str, output_path: str, roun
                     store_path: str) -> None:
     """Entry point: read step rows with a fixed schema, train, save each round, write the model."""
     steps = spark.read.schema(SCHEMAS["symbol_steps"]).parquet(input_path)
-    seqs = hmm.valid_sequences(hmm.sequences(steps), SYMBOLS)
-    m = hmm.train(seqs, model_m0(), rounds, hmm.averaged_em_round, RoundStore(spark, store_path))
+    parts = hmm.pieces(steps, STATES, SYMBOLS)
+    m = hmm.train(parts, model_m0(), rounds, hmm.averaged_em_round, RoundStore(spark, store_path))
     m.to_df(spark).write.mode("overwrite").parquet(output_path)

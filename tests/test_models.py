@@ -126,8 +126,15 @@ FIX = hmm.HmmModel(np.array([0.6, 0.4]), np.array([[0.7, 0.3], [0.4, 0.6]]),
                    np.array([[0.5, 0.4, 0.1], [0.1, 0.3, 0.6]]))
 
 
-def seq_df(spark, seqs):
-    return spark.createDataFrame([(i, list(map(int, s))) for i, s in enumerate(seqs)], "seq_id long, obs array<int>")
+def parts(spark, seqs, m, piece_len=4096, states=None):
+    """Pieces of made-up symbol sequences (given as lists), optionally with state lists."""
+    rows = []
+    for i, s in enumerate(seqs):
+        for t, o in enumerate(s):
+            rows.append((i, t * 2 + 1, int(o), None if states is None else int(states[i][t])))
+    steps = spark.createDataFrame(rows, "seq_id long, t int, symbol int, state int")
+    return hmm.pieces(steps, m.states, m.symbols, piece_len=piece_len,
+                      labelled_only=states is not None)
 
 
 def brute(m, obs):
@@ -164,17 +171,18 @@ def brute(m, obs):
 
 
 def test_hmm_sample_likelihood_and_path(spark):
-    s = seq_df(spark, [[0, 1, 2]])
+    s = parts(spark, [[0, 1, 2]], FIX)
     ll = hmm.log_likelihood(s, FIX).first()["log_likelihood"]
     assert math.exp(ll) == pytest.approx(0.03628, abs=1e-5)
     assert [r["state"] for r in hmm.decode(s, FIX).orderBy("t").collect()] == [0, 0, 1]
 
 
-def test_hmm_matches_enumeration(spark):
+@pytest.mark.parametrize("piece_len", [2, 3, 4096])
+def test_hmm_matches_enumeration(spark, piece_len):
     rng = np.random.default_rng(11)
     m = sequences.model_m0()
-    seqs = [rng.integers(0, 6, size=n).tolist() for n in [1, 2, 3, 5, 6, 4]]
-    s = seq_df(spark, seqs)
+    seqs = [rng.integers(0, 6, size=n).tolist() for n in [1, 2, 3, 5, 6, 4, 7]]
+    s = parts(spark, seqs, m, piece_len)
     fw = {(r["seq_id"], r["t"], r["state"]): r["log_alpha"] for r in hmm.forward(s, m).collect()}
     bw = {(r["seq_id"], r["t"], r["state"]): r["log_beta"] for r in hmm.backward(s, m).collect()}
     ga = {(r["seq_id"], r["t"], r["state"]): r["p"] for r in hmm.state_posteriors(s, m).collect()}
@@ -197,20 +205,40 @@ def test_hmm_matches_enumeration(spark):
     assert not any(key[0] == 0 for key in xi)
 
 
-def test_hmm_long_sequence_stays_finite(spark):
-    s = seq_df(spark, [[t % 6 for t in range(5000)]])
-    vals = [r["log_alpha"] for r in hmm.forward(s, sequences.model_m0()).filter("t = 4999").collect()]
-    assert all(math.isfinite(v) for v in vals)
+def test_hmm_long_sequence_stays_finite_and_pieces_agree(spark):
+    m = sequences.model_m0()
+    seq = [[(t * 7 + t // 5) % 6 for t in range(3000)], [1, 2]]
+    whole, split = parts(spark, seq, m), parts(spark, seq, m, piece_len=256)
+    assert split.filter("seq_id = 0").count() == 12
+    for fn, col in [(hmm.forward, "log_alpha"), (hmm.backward, "log_beta"), (hmm.state_posteriors, "p")]:
+        a = {(r[0], r[1], r[2]): r[3] for r in fn(whole, m).collect()}
+        b = {(r[0], r[1], r[2]): r[3] for r in fn(split, m).collect()}
+        assert a.keys() == b.keys() and all(math.isfinite(v) for v in a.values())
+        assert all(a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-9) for k in a)
+    la = {r[0]: r[1] for r in hmm.log_likelihood(whole, m).collect()}
+    lb = {r[0]: r[1] for r in hmm.log_likelihood(split, m).collect()}
+    assert la == pytest.approx(lb)
+    pa = sorted(tuple(r) for r in hmm.decode(whole, m).collect())
+    pb = sorted(tuple(r) for r in hmm.decode(split, m).collect())
+    assert pa == pb
+    xa = {tuple(r[:4]): r[4] for r in hmm.transition_posteriors(whole, m).collect()}
+    xb = {tuple(r[:4]): r[4] for r in hmm.transition_posteriors(split, m).collect()}
+    assert xa.keys() == xb.keys() and all(xa[k] == pytest.approx(xb[k], abs=1e-9) for k in xa)
 
 
 def test_em_variants(spark):
     rng = np.random.default_rng(2)
-    one = seq_df(spark, [rng.integers(0, 6, size=40).tolist()])
     m0 = sequences.model_m0()
+    one = parts(spark, [rng.integers(0, 6, size=40).tolist()], m0)
     bw = hmm.baum_welch_round(one, m0)
     avg = hmm.averaged_em_round(one, m0)
     assert np.allclose(bw.A, avg.A) and np.allclose(bw.B, avg.B) and np.allclose(bw.pi, avg.pi)
-    many = seq_df(spark, [rng.integers(0, 6, size=n).tolist() for n in [30, 12, 50, 1, 7]])
+    data = [rng.integers(0, 6, size=n).tolist() for n in [30, 12, 50, 1, 7]]
+    many = parts(spark, data, m0)
+    split = parts(spark, data, m0, piece_len=4)
+    for step in (hmm.baum_welch_round, hmm.averaged_em_round, hmm.viterbi_round):
+        x, y = step(many, m0), step(split, m0)
+        assert np.allclose(x.A, y.A) and np.allclose(x.B, y.B) and np.allclose(x.pi, y.pi)
     m, prev = m0, None
     for _ in range(4):
         total = hmm.log_likelihood(many, m).agg(F.sum("log_likelihood")).first()[0]

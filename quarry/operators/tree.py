@@ -11,6 +11,7 @@ rows that reach a leaf leave the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -128,6 +129,10 @@ def _move(data: DataFrame, children: DataFrame, attrs: Sequence[str]) -> DataFra
     return _step(data, children, attrs, keep_unsplit=False).filter(F.col("node").isNotNull())
 
 
+LEVEL_SCHEMA = ("kind string, node long, parent long, attr string, value string, "
+                "conditions array<struct<attr:string,value:string>>, label string")
+
+
 def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
              domains: dict[str, list] | None = None) -> DataFrame:
     """Grow the tree on rows with a label and return one rule per leaf -> ``conditions, label``.
@@ -135,46 +140,43 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
     ``domains`` lists each attribute's values (default: those seen in
     training, null included); every domain value of a split gets a child.
     Children are leaves when they have no rows (parent's majority), one label,
-    or no attributes left (their majority). Each level saves its new rules and
-    open nodes; a rerun with the same store resumes after the last level.
+    or no attributes left (their majority). Each level is saved as one small
+    table of its new rules, its open nodes and its (node, value) -> child
+    edges; a rerun with the same store resumes after the last saved level.
     """
     spark = df.sparkSession
     train = (df.filter(F.col(label).isNotNull())
              .select(F.col(label).cast("string").alias("label"),
                      *[F.col(a).cast("string").alias(a) for a in attrs]))
-    if domains is None:
-        dom_rows = unpivot(train, attrs, []).distinct().collect()
-        domains = {a: sorted({r["value"] for r in dom_rows if r["attr"] == a},
-                             key=lambda v: (v is not None, v)) for a in attrs}
-    rules: list[tuple[list[tuple[str, str]], str]] = []
     frontier: dict[int, list[tuple[str, str]]] = {0: []}
-    moves: list[DataFrame] = []
-    level = 0
+    data = train.withColumn("node", F.lit(0).cast("long"))
+    level, next_id = 0, 1
     last = store.last_round()
     if last is not None:
         for lv in range(1, last + 1):
-            moves.append(store.load(lv, "children"))
-        rules = [([(c["attr"], c["value"]) for c in r["conditions"]], r["label"])
-                 for r in store.load(last, "rules").collect()]
-        frontier = {int(r["node"]): [(c["attr"], c["value"]) for c in r["conditions"]]
-                    for r in store.load(last, "frontier").collect()}
+            rows = store.load(lv).collect()
+            if lv == 1 and domains is None:
+                domains = _domains_from(rows, attrs)
+            data = _move(data, _edges(store.load(lv)), attrs)
+            frontier = {int(r["node"]): [(c["attr"], c["value"]) for c in r["conditions"]]
+                        for r in rows if r["kind"] == "open"}
+            next_id = max([next_id] + [int(r["node"]) + 1 for r in rows if r["kind"] in ("open", "child")])
         level = last
-    data = train.withColumn("node", F.lit(0).cast("long"))
-    for mv in moves:
-        data = _move(data, mv, attrs)
-    next_id = max(frontier) + 1 if frontier else 1
-    next_id = max([next_id] + [int(r["_child"]) + 1 for mv in moves for r in mv.collect()])
     while frontier:
         fr = spark.createDataFrame(
             [(n, [a for a, _ in conds]) for n, conds in frontier.items()], "node long, used array<string>")
         cur = (data.join(F.broadcast(fr), "node")
                .persist(StorageLevel.MEMORY_AND_DISK))
-        node_major, best, summ = _level_decisions(cur, attrs)
+        node_major, best, summ, seen = _level_decisions(cur, attrs)
+        out: list[tuple] = []
+        if level == 0:
+            if domains is None:
+                domains = {a: sorted(seen.get(a, ()), key=lambda v: (v is not None, v)) for a in attrs}
+            out += [("domain", None, None, a, v, None, None) for a in attrs for v in domains[a]]
         new_frontier: dict[int, list[tuple[str, str]]] = {}
-        children = []
         for node, conds in frontier.items():
             if node not in best:
-                rules.append((conds, node_major[node]))
+                out.append(("rule", None, None, None, None, conds, node_major[node]))
                 continue
             a = best[node]
             used = {x for x, _ in conds} | {a}
@@ -182,59 +184,88 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
                 path = conds + [(a, v)]
                 n, labels, major = summ.get((node, v), (0, 0, None))
                 if n == 0:
-                    rules.append((path, node_major[node]))
-                elif labels == 1:
-                    rules.append((path, major))
-                elif len(used) == len(attrs):
-                    rules.append((path, major))
+                    out.append(("rule", None, None, None, None, path, node_major[node]))
+                elif labels == 1 or len(used) == len(attrs):
+                    out.append(("rule", None, None, None, None, path, major))
                 else:
                     new_frontier[next_id] = path
-                    children.append((node, a, v, next_id))
+                    out.append(("child", next_id, node, a, v, None, None))
+                    out.append(("open", next_id, None, None, None, path, None))
                     next_id += 1
         level += 1
-        ch_df = spark.createDataFrame(children, "_parent long, _split string, _value string, _child long")
-        store.save(level, ch_df, "children")
-        store.save(level, _rules_df(spark, rules), "rules")
-        store.save(level, spark.createDataFrame(
-            [(n, [(a, v) for a, v in c]) for n, c in new_frontier.items()],
-            "node long, conditions array<struct<attr:string,value:string>>"), "frontier")
+        saved = store.save(level, spark.createDataFrame(out, LEVEL_SCHEMA))
         store.commit(level)
-        data = _move(cur.drop("used"), store.load(level, "children"), attrs)
+        data = _move(cur.drop("used"), _edges(saved), attrs)
         cur.unpersist()
         frontier = new_frontier
-    return store.load(level, "rules")
+    paths = [store.round_path(lv) for lv in range(1, level + 1)]
+    return (spark.read.parquet(*paths).filter(F.col("kind") == "rule")
+            .select(F.col("conditions").cast(RULE_SCHEMA["conditions"].dataType), "label"))
+
+
+def _edges(level_table: DataFrame) -> DataFrame:
+    return level_table.filter(F.col("kind") == "child").select(
+        F.col("parent").alias("_parent"), F.col("attr").alias("_split"),
+        F.col("value").alias("_value"), F.col("node").alias("_child"))
+
+
+def _domains_from(rows, attrs) -> dict[str, list]:
+    dom: dict[str, list] = {a: [] for a in attrs}
+    for r in rows:
+        if r["kind"] == "domain":
+            dom[r["attr"]].append(r["value"])
+    return {a: sorted(v, key=lambda x: (x is not None, x)) for a, v in dom.items()}
 
 
 def _level_decisions(cur: DataFrame, attrs: Sequence[str]):
     """One pass over a level's rows -> (node majority, node's best split, child summaries).
 
-    Label counts per (node, attribute, value) are aggregated once; the node's
-    own label counts ride along as a pseudo attribute. Scores, the chosen
-    split and the chosen split's children are joined into one small result
-    that is collected in a single job.
+    Label counts per (node, unused attribute, value) are aggregated in one
+    job, with the node's own label counts riding along as a pseudo attribute.
+    They are model-sized (nodes x values x labels, independent of the row
+    count), so they are scored where they land: gain ratios, the chosen split
+    and its children's summaries follow the same rules as :func:`split_scores`.
     """
-    stats = node_statistics(cur, list(attrs) + [_NODE], "label", "node", "used").persist()
-    stats.count()
-    real = stats.filter(F.col("attr") != _NODE)
-    major = (stats.filter(F.col("attr") == _NODE).groupBy("node")
-             .agg(_majority(F.col("label"), F.col("n")).alias("node_major")))
-    best = split_scores(real, attrs).filter("best").select("node", "attr")
-    kids = child_summaries(real).join(best, ["node", "attr"])
-    rows = (major.join(best, "node", "left").join(kids, ["node", "attr"], "left")
-            .select("node", "node_major", "attr", "value", "n", "labels", "majority").collect())
-    stats.unpersist()
+    stats = node_statistics(cur, list(attrs) + [_NODE], "label", "node", "used").collect()
+    order = {a: i for i, a in enumerate(attrs)}
+    by_node: dict[int, dict] = {}
+    for r in stats:
+        node = by_node.setdefault(int(r["node"]), {})
+        node.setdefault(r["attr"], {}).setdefault(r["value"], {})[r["label"]] = int(r["n"])
     node_major, chosen, summ = {}, {}, {}
-    for r in rows:
-        node = int(r["node"])
-        node_major[node] = r["node_major"]
-        if r["attr"] is not None:
-            chosen[node] = r["attr"]
-            summ[(node, r["value"])] = (int(r["n"]), int(r["labels"]), r["majority"])
-    return node_major, chosen, summ
+    seen: dict[str, set] = {}
+    for node, per_attr in by_node.items():
+        for a, groups in per_attr.items():
+            if a != _NODE:
+                seen.setdefault(a, set()).update(groups)
+        labels = per_attr.pop(_NODE)[None]
+        node_major[node] = _py_majority(labels)
+        total = sum(labels.values())
+        h = _entropy(labels.values(), total)
+        best_key, best_attr = None, None
+        for a, groups in per_attr.items():
+            sizes = [sum(g.values()) for g in groups.values()]
+            split = -sum(sv / total * math.log2(sv / total) for sv in sizes)
+            if split == 0:
+                continue
+            cond = sum(sv / total * _entropy(g.values(), sv) for sv, g in zip(sizes, groups.values()))
+            ratio = round((h - cond) / split, 12)
+            key = (-ratio, order[a])
+            if ratio > 0 and (best_key is None or key < best_key):
+                best_key, best_attr = key, a
+        if best_attr is not None:
+            chosen[node] = best_attr
+            for v, g in per_attr[best_attr].items():
+                summ[(node, v)] = (sum(g.values()), len(g), _py_majority(g))
+    return node_major, chosen, summ, seen
+
+
+def _entropy(counts, total) -> float:
+    return -sum(c / total * math.log2(c / total) for c in counts if c)
 
 
-def _rules_df(spark, rules) -> DataFrame:
-    return spark.createDataFrame([([(a, v) for a, v in c], lab) for c, lab in rules], RULE_SCHEMA)
+def _py_majority(counts: dict) -> str:
+    return min(counts, key=lambda k: (-counts[k], k))
 
 
 def leaf_labels(stats: DataFrame, scores: DataFrame, node: int = 0) -> DataFrame:

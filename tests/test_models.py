@@ -250,3 +250,20 @@ def test_em_variants(spark):
     resumed = hmm.train(many, m0, 4, hmm.viterbi_round, RoundStore(spark, store.base))
     fresh = hmm.train(many, m0, 4, hmm.viterbi_round, RoundStore(spark, scratch_path(spark, "hmm-test")))
     assert np.allclose(resumed.A, fresh.A) and np.allclose(resumed.B, fresh.B)
+
+
+def test_tree_resumes_from_saved_levels(spark, tmp_path):
+    import shutil
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    df = responses._responses(spark, data_dir)
+    full = RoundStore(spark, str(tmp_path / "full"))
+    want = {tuple((c["attr"], c["value"]) for c in r["conditions"]): r["label"]
+            for r in tree.tree_fit(df, "answer", responses.ATTRS, full).collect()}
+    part = tmp_path / "part"
+    for lv in (1, 2):
+        shutil.copytree(tmp_path / "full" / "state" / f"round={lv:05d}", part / "state" / f"round={lv:05d}")
+        (part / "_progress").mkdir(parents=True, exist_ok=True)
+        (part / "_progress" / f"round={lv:05d}").touch()
+    got = {tuple((c["attr"], c["value"]) for c in r["conditions"]): r["label"]
+           for r in tree.tree_fit(df, "answer", responses.ATTRS, RoundStore(spark, str(part))).collect()}
+    assert got == want

@@ -1,4 +1,4 @@
-"""Classification jobs over categorical survey ``responses``: naive Bayes and decision trees."""
+"""Classification jobs over categorical questionnaire ``responses``: naive Bayes and decision trees."""
 
 from __future__ import annotations
 

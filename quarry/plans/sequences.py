@@ -11,7 +11,7 @@ from quarry.session import scratch_path
 from quarry.sources.store import RoundStore
 from quarry.sources.tables import SCHEMAS, read_table
 
-# The fixed reference model: 3 hidden states, 6 symbols.
+# The fixed starting model: 3 hidden states, 6 symbols.
 M0_PI = [0.6, 0.3, 0.1]
 M0_A = [[0.7, 0.2, 0.1],
         [0.2, 0.6, 0.2],

@@ -60,6 +60,13 @@ def hamming(cols_a: Sequence[Column], cols_b: Sequence[Column]) -> Column:
     return out
 
 
+def hamming_arrays(a: Column, b: Column) -> Column:
+    """Positions where two equal-length arrays differ (any element type; two nulls are equal)."""
+    checked = F.when(F.size(a) == F.size(b), a).otherwise(
+        F.raise_error(F.lit("arrays of different lengths")))
+    return F.size(F.filter(F.zip_with(checked, b, lambda x, y: ~x.eqNullSafe(y)), lambda d: d))
+
+
 def squared_distance_to(features: Column, center: Sequence[float]) -> Column:
     """Squared L2 distance to a fixed point, unrolled over its coordinates."""
     total = None

@@ -73,3 +73,18 @@ def pagerank(edges: DataFrame, rounds: int, store: RoundStore, damping: float =
     wedges.unpersist()
     vertices.unpersist()
     return ranks
+
+
+def ranked_pages(ranks: DataFrame, limit: int | None = None) -> DataFrame:
+    """Pages by rank descending, then page -> ``page, rank, position``.
+
+    With ``limit`` this is a bounded top-n (each task keeps its best n);
+    without, positions come from a range-partitioned global order.
+    """
+    from quarry.operators.ordering import with_global_position
+    if limit is not None:
+        top = ranks.orderBy(F.col("rank").desc(), F.col("page")).limit(limit)
+        from pyspark.sql import Window
+        w = Window.orderBy(F.col("rank").desc(), F.col("page"))
+        return top.withColumn("position", F.row_number().over(w).cast("long"))
+    return with_global_position(ranks, [F.col("rank").desc(), F.col("page").asc()])

@@ -470,8 +470,16 @@ def backward(parts: DataFrame, m: HmmModel) -> DataFrame:
     return _run_pieces(_with_inputs(m, parts), "seq_id long, t int, state int, log_beta double", m, fn)
 
 
-def log_likelihood(parts: DataFrame, m: HmmModel) -> DataFrame:
-    """ln P(obs | model) of every sequence -> ``seq_id, log_likelihood``."""
+def log_likelihood(parts: DataFrame, m: HmmModel, via: str = "alpha") -> DataFrame:
+    """ln P(obs | model) of every sequence -> ``seq_id, log_likelihood``.
+
+    ``via="alpha"`` sums the forward values at the last step; ``via="beta"``
+    computes ln sum_i pi_i B_i(o_0) beta_0(i) from the backward pass. Both give
+    the same value up to rounding.
+    """
+    if via == "beta":
+        return _likelihood_from_beta(parts, m)
+
     def fn(b):
         one = b["piece"] == 0
         if not one.any():
@@ -487,6 +495,17 @@ def log_likelihood(parts: DataFrame, m: HmmModel) -> DataFrame:
     return single.unionByName(multi)
 
 
+def _likelihood_from_beta(parts: DataFrame, m: HmmModel) -> DataFrame:
+    def fn(b):
+        bhat, cum = _beta(m, b["O"], b["Lr"], b["w_in"], b["M_in"])
+        start = m.pi[None, :] * m.B.T[b["O"][:, 0]] * bhat[:, 0]
+        with np.errstate(divide="ignore"):
+            ll = np.log(start.sum(axis=1)) + cum[:, 0]
+        return pd.DataFrame({"seq_id": b["seq_id"], "log_likelihood": ll})
+    return _run_pieces(_with_inputs(m, parts).filter(F.col("piece") == 0),
+                       "seq_id long, log_likelihood double", m, fn)
+
+
 def _posterior_parts(m: HmmModel, b):
     ahat, _ = _alpha(m, b["O"], b["Lr"], b["first"], b["u_in"], b["L_in"])
     bhat, _ = _beta(m, b["O"], b["Lr"], b["w_in"], b["M_in"])

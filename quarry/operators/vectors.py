@@ -49,3 +49,21 @@ def random_matrix(spark, rows: int, cols: int, seed: int, high: int = 100) -> Da
     j = F.pmod(F.col("id"), F.lit(cols)) + 1
     return (cells.select(i.alias("i"), j.alias("j"))
             .withColumn("v", F.pmod(F.xxhash64(F.lit(seed), "i", "j"), F.lit(high)).cast("bigint")))
+
+
+def pair_distances(pairs: DataFrame, left: DataFrame, right: DataFrame, metric: str = "euclidean",
+                   left_id: str = "a_id", right_id: str = "b_id",
+                   features: str = "features") -> DataFrame:
+    """Distances for candidate pairs ``left_id, right_id`` -> ``left_id, right_id, dist``.
+
+    ``metric`` is ``euclidean`` (L2 over numeric arrays) or ``hamming``
+    (unequal positions, any element type). Pairs come from an index or a
+    blocking key, never from pairing every row with every row; each side is
+    joined to the pairs on its id.
+    """
+    from quarry.functions.vectors import euclidean, hamming_arrays
+    fn = {"euclidean": euclidean, "hamming": hamming_arrays}[metric]
+    l = left.select(F.col(left_id), F.col(features).alias("_fa"))
+    r = right.select(F.col(right_id), F.col(features).alias("_fb"))
+    return (pairs.select(left_id, right_id).join(l, left_id).join(r, right_id)
+            .select(left_id, right_id, fn(F.col("_fa"), F.col("_fb")).alias("dist")))

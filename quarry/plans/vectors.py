@@ -113,6 +113,16 @@ def kmeans_clustering(spark: SparkSession, data_dir: str, k: int = 10, rounds: i
     return km.assign(pts, centers).select("vec_id", "cluster_id")
 
 
+def kmeans_seeded_clustering(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = 20,
+                             seed: int = 42, store_path: str | None = None) -> DataFrame:
+    """Twenty Lloyd rounds from ten seeded random centres; each point's final cluster."""
+    pts = _points(spark, data_dir)
+    init = km.centers_of(km.seed_centers(pts, k, seed))
+    store = RoundStore(spark, store_path or scratch_path(spark, "kmeans-seeded"), fresh=store_path is None)
+    centers = km.kmeans(pts, init, rounds, DIM, store)
+    return km.assign(pts, centers).select("vec_id", "cluster_id")
+
+
 def run_kmeans(spark: SparkSession, k: int, rounds: int, input_path: str, output_path: str,
                store_path: str) -> dict[str, int]:
     """Entry point: cluster valid vectors and write ``x1,...,x8<TAB>cluster_id`` lines.

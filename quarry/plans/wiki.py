@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import wiki as ops
-from quarry.operators.graph import pagerank, pagerank_round, vertices_of, weighted_edges
-from quarry.operators.ordering import with_global_position
+from quarry.operators.graph import (pagerank, pagerank_round, ranked_pages, vertices_of,
+                                   weighted_edges)
 from quarry.operators.text import latest_versions
 from quarry.plans.patents import pagerank_sql
 from quarry.session import scratch_path
@@ -98,7 +98,7 @@ def pagerank_wiki(spark: SparkSession, data_dir: str, rounds: int = 10,
                   store_path: str | None = None) -> DataFrame:
     """Ten PageRank rounds over the wiki link graph, with each page's place in the ranking."""
     ranks = _wiki_pagerank(spark, read_table(spark, data_dir, "wiki_dump"), rounds, store_path)
-    return with_global_position(ranks, [F.col("rank").desc(), F.col("page").asc()])
+    return ranked_pages(ranks)
 
 
 PAGERANK_WIKI_SQL = ("WITH pr AS (" + pagerank_sql(

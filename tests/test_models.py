@@ -217,7 +217,8 @@ def test_hmm_long_sequence_stays_finite_and_pieces_agree(spark):
         assert all(a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-9) for k in a)
     la = {r[0]: r[1] for r in hmm.log_likelihood(whole, m).collect()}
     lb = {r[0]: r[1] for r in hmm.log_likelihood(split, m).collect()}
-    assert la == pytest.approx(lb)
+    lc = {r[0]: r[1] for r in hmm.log_likelihood(split, m, via="beta").collect()}
+    assert la == pytest.approx(lb) and la == pytest.approx(lc)
     pa = sorted(tuple(r) for r in hmm.decode(whole, m).collect())
     pb = sorted(tuple(r) for r in hmm.decode(split, m).collect())
     assert pa == pb

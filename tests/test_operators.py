@@ -255,3 +255,19 @@ def test_global_position_and_running_max(spark):
         want[t] = seen
         seen = max(by_t[t]) if seen is None else max(seen, max(by_t[t]))
     assert got == want
+
+
+def test_pair_distances_and_ranking(spark):
+    from quarry.operators.graph import ranked_pages
+    from quarry.operators.vectors import pair_distances
+    a = spark.createDataFrame([(1, [0.0, 0.0]), (2, [3.0, 4.0])], "a_id long, features array<double>")
+    b = spark.createDataFrame([(7, [3.0, 0.0])], "b_id long, features array<double>")
+    pairs = spark.createDataFrame([(1, 7), (2, 7)], "a_id long, b_id long")
+    got = {r["a_id"]: r["dist"] for r in pair_distances(pairs, a, b).collect()}
+    assert got == pytest.approx({1: 3.0, 2: 4.0})
+    ca = spark.createDataFrame([(1, ["x", None, "z"])], "a_id long, features array<string>")
+    cb = spark.createDataFrame([(7, ["x", None, "y"])], "b_id long, features array<string>")
+    assert pair_distances(pairs.filter("a_id = 1"), ca, cb, "hamming").first()["dist"] == 1
+    r = spark.createDataFrame([("p", 1.0), ("q", 2.0), ("a", 1.0)], "page string, rank double")
+    assert [(x["page"], x["position"]) for x in ranked_pages(r, 2).collect()] == [("q", 1), ("a", 2)]
+    assert sorted((x["page"], x["position"]) for x in ranked_pages(r).collect()) == [("a", 2), ("p", 3), ("q", 1)]

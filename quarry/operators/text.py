@@ -212,13 +212,18 @@ def approx_distinct_terms(docs: DataFrame, group: F.Column, text_col: str = "bod
             .agg(F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms")))
 
 
-def top_words(docs: DataFrame, k: int = 100, text_col: str = "body") -> DataFrame:
-    """The ``k`` most frequent whitespace tokens -> ``word, n, rank``.
+def top_words(docs: DataFrame, k: int = 100, text_col: str = "body",
+              min_share: float = 0.0) -> DataFrame:
+    """The ``k`` most frequent whitespace tokens holding at least ``min_share`` of all tokens.
 
-    Counts come from a partial aggregate (exact, so within any error bound) and
-    the top-k is a bounded ``TakeOrderedAndProject``, never a global sort.
+    -> ``word, n, rank``. Counts come from a partial aggregate (exact, so
+    within any error bound); the total is one more aggregate over the counts,
+    and the top-k is a bounded ``TakeOrderedAndProject``, never a global sort.
     """
-    counts = word_count(docs, text_col)
+    counts = word_count(docs, text_col).persist()
+    if min_share > 0:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        counts = counts.filter(F.col("n") >= F.lit(min_share * total))
     top = counts.orderBy(F.col("n").desc(), F.col("word")).limit(k)
     from pyspark.sql import Window
     w = Window.orderBy(F.col("n").desc(), F.col("word"))

@@ -234,8 +234,8 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most frequent whitespace tokens with their counts and ranks."""
-    return ops.top_words(_files(spark, data_dir), k=100)
+    """The 100 most frequent whitespace tokens (each at least 0.1% of all tokens), counts and ranks."""
+    return ops.top_words(_files(spark, data_dir), k=100, min_share=0.001)
 
 
 def run_latest_file_versions(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:

@@ -4,8 +4,9 @@ The count model has one row per class and one per (class, attribute, value)
 that occurs. Scoring never crosses rows with the model: for each attribute
 the model is pivoted to one row per value holding the counts of every
 declared class, and rows look their value up with an equi-join (null is a
-value, so the join is null-safe). Small lookups are broadcast after a size
-check. Scores for all classes are then array arithmetic inside the row.
+value, so the join is null-safe). Lookups are tiny next to the rows, so
+adaptive execution broadcasts them at runtime. Scores for all classes are then
+array arithmetic inside the row.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.sizing import broadcast_if_small
 
 
 def unpivot(df: DataFrame, attrs: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -47,7 +47,6 @@ def _lookup(row: DataFrame, model: DataFrame, attr: str, classes: Sequence[str],
                  .groupBy("value")
                  .agg(F.array(*[F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(F.lit(0)))
                                 for c in classes]).alias(out)))
-    per_value = broadcast_if_small(per_value)
     zeros = F.array(*[F.lit(0).cast("bigint") for _ in classes])
     j = row.join(per_value, row[attr].cast("string").eqNullSafe(per_value["value"]), "left")
     return j.drop("value").withColumn(out, F.coalesce(F.col(out), zeros))

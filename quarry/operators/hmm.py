@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_global_position
-from quarry.operators.sizing import broadcast_if_small
+from quarry.operators.sizing import broadcast_built
 from quarry.sources.store import RoundStore
 
 MODEL_SCHEMA = "kind string, i int, j int, p double"
@@ -117,12 +117,12 @@ def positioned(steps: DataFrame) -> DataFrame:
     gappy = shape.filter((F.col("_t0") != 0) | (F.col("_t1") != F.col("_n") - 1)).select("seq_id")
     if gappy.limit(1).count() == 0:
         return d.select("seq_id", F.col("t").cast("long").alias("pos"), "symbol", "state")
-    gap = broadcast_if_small(gappy)
+    gap = gappy
     dense = d.join(gap, "seq_id", "left_anti").select(
         "seq_id", F.col("t").cast("long").alias("pos"), "symbol", "state")
     g = with_global_position(d.join(gap, "seq_id", "left_semi"), [F.col("seq_id"), F.col("t")], "_g")
     first = g.groupBy("seq_id").agg(F.min("_g").alias("_g0"))
-    renum = (g.join(broadcast_if_small(first), "seq_id")
+    renum = (g.join(first, "seq_id")
              .select("seq_id", (F.col("_g") - F.col("_g0")).alias("pos"), "symbol", "state"))
     return dense.unionByName(renum)
 
@@ -149,7 +149,7 @@ def pieces(steps: DataFrame, states: int, symbols: int, piece_len: int = PIECE_L
     grp = (pos.withColumn("piece", (F.col("pos") / F.lit(piece_len)).cast("long"))
            .groupBy("seq_id", "piece")
            .agg(F.sort_array(F.collect_list(F.struct("pos", "symbol", "state"))).alias("_s")))
-    return (grp.join(broadcast_if_small(keep), "seq_id")
+    return (grp.join(keep, "seq_id")
             .select("seq_id", "piece", F.col("_s")[0]["pos"].alias("start"),
                     F.transform("_s", lambda s: s["symbol"]).alias("obs"),
                     F.transform("_s", lambda s: s["state"]).alias("states"),
@@ -827,7 +827,8 @@ def fit_supervised(parts: DataFrame, S: int, K: int, pseudo: float = 1.0) -> Dat
     grid = spark.createDataFrame(cells, "kind string, i int, j int, width int")
     cond = ((grid["kind"] == counts["kind"]) & (grid["i"] == counts["i"])
             & grid["j"].eqNullSafe(counts["j"]))
-    j = grid.join(F.broadcast(counts), cond, "left").select(
+    # counts has at most one row per model cell (states and symbols are checked ranges).
+    j = grid.join(broadcast_built(counts, len(cells)), cond, "left").select(
         grid["kind"], grid["i"], grid["j"], "width", F.coalesce(counts["c"], F.lit(0)).alias("c"))
     row = Window.partitionBy(F.when(F.col("kind") == "pi", F.lit(-1)).otherwise(F.col("i")), "kind")
     p = (F.col("c") + F.lit(pseudo)) / (F.sum("c").over(row) + F.col("width") * F.lit(pseudo))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.sizing import broadcast_if_small
 
 
 def parse_items(raw: Column | str, sep: str = ",") -> Column:
@@ -58,7 +57,7 @@ def frequent_itemsets(baskets: DataFrame, k: int, support: int,
     exploded = baskets.select(id_col, F.explode("items").alias("item"))
     frequent = (exploded.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") > support).select("item"))
-    kept = exploded.join(broadcast_if_small(frequent), "item", "left_semi")
+    kept = exploded.join(frequent, "item", "left_semi")
     regrouped = kept.groupBy(id_col).agg(F.array_sort(F.collect_list("item")).alias("items"))
     subsets = regrouped.select(F.explode(k_subsets(F.col("items"), k)).alias("itemset"))
     return (subsets.groupBy("itemset").agg(F.count(F.lit(1)).alias("n"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.sizing import broadcast_if_small
 
 
 def unique_cells(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -21,14 +20,14 @@ def matmul(m: DataFrame, n: DataFrame) -> DataFrame:
     """Product of sparse M(i, j) and N(j, k) -> ``i, j, v`` (``j`` is the product column).
 
     A cell is produced when some inner index has both factors stored, even if
-    the sum is 0. The smaller factor is broadcast when its size allows, so the
-    larger one is never shuffled for the join; partial sums per output cell are
-    combined map-side before the final shuffle.
+    the sum is 0. When one factor is small (N has a fixed size here), adaptive
+    execution turns the join into a broadcast join at runtime, so the large
+    factor is never shuffled for it; partial sums per output cell are combined
+    map-side before the final shuffle.
     """
     m = unique_cells(m)
     n = unique_cells(n)
-    right = broadcast_if_small(n.select(F.col("i").alias("j"), F.col("j").alias("k"),
-                                        F.col("v").alias("nv")))
+    right = n.select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("v").alias("nv"))
     prod = m.join(right, "j").select("i", "k", (F.col("v") * F.col("nv")).alias("p"))
     return (prod.groupBy("i", "k").agg(F.sum("p").alias("v"))
             .select("i", F.col("k").alias("j"), "v"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.bayes import unpivot
-from quarry.operators.sizing import broadcast_if_small
+from quarry.operators.sizing import broadcast_built, broadcast_if_small
 from quarry.sources.store import RoundStore
 
 RULE_SCHEMA = T.StructType([
@@ -165,7 +165,7 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
     while frontier:
         fr = spark.createDataFrame(
             [(n, [a for a, _ in conds]) for n, conds in frontier.items()], "node long, used array<string>")
-        cur = (data.join(F.broadcast(fr), "node")
+        cur = (data.join(broadcast_built(fr, len(frontier)), "node")
                .persist(StorageLevel.MEMORY_AND_DISK))
         node_major, best, summ, seen = _level_decisions(cur, attrs)
         out: list[tuple] = []
@@ -300,8 +300,8 @@ def apply_rules(df: DataFrame, rules: DataFrame, attrs: Sequence[str]) -> DataFr
     if depth == 0:
         return df.withColumn("prediction", F.lit(leaf.get(0)).cast("string"))
     edge_df = spark.createDataFrame(edges, "_parent long, _split string, _value string, _child long")
-    leaf_df = broadcast_if_small(
-        spark.createDataFrame(list(leaf.items()), "node long, prediction string"))
+    leaf_df = broadcast_built(
+        spark.createDataFrame(list(leaf.items()), "node long, prediction string"), len(leaf))
     rows = df.withColumn("node", F.lit(0).cast("long"))
     for _ in range(depth):
         rows = _step(rows, edge_df, attrs, keep_unsplit=True)

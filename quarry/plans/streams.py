@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import STOP_WORDS, index_terms
+from quarry.functions.text import STOP_WORDS
 from quarry.operators.clustering import first_rows_as_centers
-from quarry.operators.ordering import exclusive_running_max
 from quarry.operators.vectors import valid_points
 from quarry.session import checkpoint_root, scratch_path
 from quarry.sources.tables import read_table, table_path
@@ -68,23 +67,14 @@ GROUP BY term, path
 
 
 def windowed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index-term counts per UTC day of modification, dropping versions behind a 24-hour watermark.
+    """Index-term counts per UTC day of modification from the file stream, behind a 24-hour watermark.
 
     A version's watermark is the latest modification time among versions that
-    arrived strictly before it, minus 24 hours. This batch form applies that
-    rule row by row (an exclusive running maximum in arrival order), which is
-    what the streaming job converges to when each micro-batch holds one
-    arrival instant.
+    arrived strictly before it, minus 24 hours; versions modified before it
+    are dropped. The stream applies this rule row by row in every micro-batch.
     """
-    files = read_table(spark, data_dir, "text_files")
-    wm = exclusive_running_max(files.select("ingested_at", "modified_at", "body"),
-                               "ingested_at", "modified_at", "_seen")
-    kept = wm.filter(F.col("_seen").isNull()
-                     | (F.col("modified_at") >= F.col("_seen") - F.expr("INTERVAL 24 HOURS")))
-    terms = kept.select(F.date_trunc("day", "modified_at").alias("window_start"),
-                        F.explode(index_terms("body")).alias("term"))
-    return (terms.filter(~F.col("term").isin(STOP_WORDS))
-            .groupBy("window_start", "term").agg(F.count(F.lit(1)).alias("n")))
+    table, ck = _folders(spark, "stream-daily-terms")
+    return jobs.daily_term_count_stream(spark, _source(data_dir, "text_files"), table, ck)
 
 
 WINDOWED_TERM_COUNTS_SQL = f"""

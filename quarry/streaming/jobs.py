@@ -95,29 +95,84 @@ def index_upsert_stream(spark: SparkSession, source: str, table: str, checkpoint
 
 
 def daily_term_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                            delay: str = "24 hours", stop_words: list[str] | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Index-term counts per UTC day of modification under an event-time watermark.
-
-    Append mode emits a day once the watermark (latest ``modified_at`` seen
-    minus ``delay``) has passed its end, so each day is written once, final.
-    Spark advances the watermark between micro-batches; a day still open when
-    the input ends is emitted by the next run that sees newer data.
-    -> ``window_start, term, n``.
+                            delay_hours: int = 24, stop_words: list[str] | None = None,
+                            max_files_per_trigger: int | None = None,
+                            final_only: bool = False) -> DataFrame:
+    """Index-term counts per UTC day of modification, dropping versions behind a watermark.
+
+    A version's watermark is the latest ``modified_at`` among versions that
+    arrived strictly earlier (``ingested_at``) minus ``delay_hours``; a version
+    modified before its watermark is dropped. Files must arrive in
+    ``ingested_at`` order. Each micro-batch applies the rule row by row: a
+    distributed running maximum inside the batch, combined with what earlier
+    batches carried over (the latest arrival instant seen, and the maximum
+    modification time before it and at it, so ties across batches stay
+    exact). Each batch's partial counts and carried marks are saved in its own
+    folder, so replays after a restart are idempotent.
+
+    -> ``window_start, term, n`` summed over all batches; with ``final_only``,
+    only the days the watermark has passed, whose counts can no longer change.
     """
+    from quarry.operators.ordering import exclusive_running_max
     stop = STOP_WORDS if stop_words is None else stop_words
+    delay = F.expr(f"INTERVAL {int(delay_hours)} HOURS")
     files = file_stream(spark, source, SCHEMAS["text_files"], max_files_per_trigger)
-    terms = (files.withWatermark("modified_at", delay)
-             .select(F.window("modified_at", "1 day").alias("w"),
-                     F.explode(index_terms("body")).alias("term"))
-             .filter(~F.col("term").isin(stop)))
-    counts = terms.groupBy("w", "term").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("w.start").alias("window_start"), "term", "n")
-    out = BatchTable(table)
-    out.run(counts, checkpoint, output_mode="append").awaitTermination()
-    return out.read_all(spark, T.StructType([
+    counts_t = BatchTable(f"{table}/counts")
+    marks_t = BatchTable(f"{table}/marks")
+    mark_schema = T.StructType([T.StructField("last_in", T.TimestampType()),
+                                T.StructField("max_before", T.TimestampType()),
+                                T.StructField("max_at", T.TimestampType())])
+
+    def carried(before: int) -> tuple:
+        marks = marks_t.read_all(spark, mark_schema).filter(F.col("batch") < before)
+        row = marks.orderBy(F.col("batch").desc()).limit(1).collect()
+        return (row[0]["last_in"], row[0]["max_before"], row[0]["max_at"]) if row else (None, None, None)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        last_in, max_before, max_at = carried(batch_id)
+        rows = batch.select("ingested_at", "modified_at", "body").persist()
+        inner = exclusive_running_max(rows, "ingested_at", "modified_at", "_in")
+        prev = F.lit(None).cast("timestamp")
+        if last_in is not None:
+            both = max_before if max_at is None else (max_at if max_before is None else max(max_before, max_at))
+            prev = F.when(F.col("ingested_at") > F.lit(last_in), F.lit(both)).otherwise(F.lit(max_before))
+        seen = F.greatest(F.col("_in"), prev)
+        kept = inner.filter(seen.isNull() | (F.col("modified_at") >= seen - delay))
+        terms = kept.select(F.date_trunc("day", "modified_at").alias("window_start"),
+                            F.explode(index_terms("body")).alias("term"))
+        counts_t.write_batch(terms.filter(~F.col("term").isin(stop))
+                             .groupBy("window_start", "term").agg(F.count(F.lit(1)).alias("n")), batch_id)
+        top = rows.agg(F.max("ingested_at")).first()[0]
+        if top is None:
+            mark = (last_in, max_before, max_at)
+        else:
+            m = rows.agg(F.max(F.when(F.col("ingested_at") < F.lit(top), F.col("modified_at"))),
+                         F.max(F.when(F.col("ingested_at") == F.lit(top), F.col("modified_at")))).first()
+            if last_in is not None and top == last_in:
+                mark = (top, max_before, _latest(max_at, m[1]))
+            else:
+                mark = (top, _latest(max_before, max_at, m[0]), m[1])
+        marks_t.write_batch(spark.createDataFrame([mark], mark_schema), batch_id)
+        rows.unpersist()
+
+    (files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+     .trigger(availableNow=True).start().awaitTermination())
+    counts = counts_t.read_all(spark, T.StructType([
         T.StructField("window_start", T.TimestampType()), T.StructField("term", T.StringType()),
-        T.StructField("n", T.LongType())])).drop("batch")
+        T.StructField("n", T.LongType())]))
+    out = counts.groupBy("window_start", "term").agg(F.sum("n").alias("n"))
+    if final_only:
+        last = carried(1 << 62)
+        top = _latest(last[1], last[2])
+        if top is None:
+            return out.limit(0)
+        out = out.filter(F.col("window_start") + F.expr("INTERVAL 1 DAY") <= F.lit(top) - delay)
+    return out
+
+
+def _latest(*values):
+    got = [v for v in values if v is not None]
+    return max(got) if got else None
 
 
 def incremental_kmeans_stream(spark: SparkSession, source: str, table: str, checkpoint: str,

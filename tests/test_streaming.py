@@ -76,3 +76,15 @@ def test_incremental_kmeans_counts_every_point(spark, sf01, dirs):
     out = jobs.incremental_kmeans_stream(spark, dirs["src"], dirs["table"], dirs["ck"], init, 8,
                                          max_files_per_trigger=1)
     assert sum(r["n"] for r in out.collect()) == pts.count()
+
+
+def test_daily_term_counts_stream_applies_the_row_rule_exactly(spark, sf01, dirs):
+    from quarry.plans.streams import WINDOWED_TERM_COUNTS_SQL
+    add = stage(table_path(sf01, "text_files"), dirs["src"], "ingested_at", 6)
+    add(4)
+    jobs.daily_term_count_stream(spark, dirs["src"], dirs["table"], dirs["ck"], max_files_per_trigger=1)
+    add(2)
+    out = jobs.daily_term_count_stream(spark, dirs["src"], dirs["table"], dirs["ck"], max_files_per_trigger=2)
+    assert_same(out, duck(sf01), WINDOWED_TERM_COUNTS_SQL)
+    final = jobs.daily_term_count_stream(spark, dirs["src"], dirs["table"], dirs["ck"], final_only=True)
+    assert 0 < final.count() <= out.count()

@@ -138,7 +138,9 @@ def daily_term_count_stream(spark: SparkSession, source: str, table: str, checkp
             prev = F.when(F.col("ingested_at") > F.lit(last_in), F.lit(both)).otherwise(F.lit(max_before))
         seen = F.greatest(F.col("_in"), prev)
         kept = inner.filter(seen.isNull() | (F.col("modified_at") >= seen - delay))
-        terms = kept.select(F.date_trunc("day", "modified_at").alias("window_start"),
+        # Midnight UTC of the modification day, whatever the session time zone.
+        day = F.timestamp_seconds(F.floor(F.unix_seconds("modified_at") / 86400) * 86400)
+        terms = kept.select(day.alias("window_start"),
                             F.explode(index_terms("body")).alias("term"))
         counts_t.write_batch(terms.filter(~F.col("term").isin(stop))
                              .groupBy("window_start", "term").agg(F.count(F.lit(1)).alias("n")), batch_id)

@@ -1,7 +1,7 @@
 """Nearest neighbours through a grid index, without pairing every query with every point.
 
-Training points are bucketed into cubic cells over the few coordinates with
-the largest spread. A query first meets the points of its own cell, then of
+Training points are bucketed into cells over the few coordinates with the
+largest spread, cut at equal-count quantiles so dense regions get narrow cells. A query first meets the points of its own cell, then of
 growing shells of cells around it, one shell per round. After each round the query's
 k-th best distance is compared with the distance from the query to the edge
 of the searched square: no unsearched point can be closer than that edge
@@ -18,7 +18,7 @@ import itertools
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import euclidean, euclidean_fixed
@@ -35,14 +35,14 @@ def _shell(inner: int, outer: int, p: int) -> list[tuple[int, ...]]:
 
 
 def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: RoundStore,
-                      exact: bool = True, proj_dims: int = 3, per_cell: int = 16,
+                      exact: bool = True, proj_dims: int = 3, per_cell: int = 64,
                       features: str = "features") -> DataFrame:
     """The ``k`` nearest training rows of every query -> ``qid, rank, tid, label, dist``.
 
     ``queries`` has ``qid, features``; ``train`` has ``tid, features, label``.
     Order is distance, then ``tid``. The grid uses the ``proj_dims``
-    coordinates with the largest spread and cells holding about ``per_cell``
-    training points on average. The searched radius grows 0, 1, 3, 7, ...
+    coordinates with the largest spread, each cut at equal-count quantiles so
+    a cell holds about ``per_cell`` training points even where points crowd. The searched radius grows 0, 1, 3, 7, ...
     cells, so a query needs few rounds. With ``exact=False`` a query stops as
     soon as it has k candidates from its own cell and the ring around it,
     trading a small loss of recall for fewer rounds.
@@ -63,15 +63,19 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: Round
     n_train = st["n"]
     p = min(proj_dims, width)
     dims = sorted(range(width), key=lambda d: (-(st[f"v{d}"] or 0.0), d))[:p]
-    lo = [float(st[f"lo{d}"]) for d in dims]
-    hi = [float(st[f"hi{d}"]) for d in dims]
-    extent = max(max(h - l for l, h in zip(lo, hi)), 1e-9)
-    per_dim = max(1, int(math.floor((n_train / per_cell) ** (1.0 / p))))
-    w = extent / per_dim
-    top = [int(math.floor((h - l) / w)) for l, h in zip(lo, hi)]
     coord = [coords[d] for d in dims]
-    cell_cols = [F.floor((coord[i] - F.lit(lo[i])) / F.lit(w)).cast("long").alias(f"c{i}")
-                 for i in range(p)]
+    # Equal-count cut points per projected coordinate: a dense region gets many
+    # narrow cells instead of a few crowded ones.
+    per_dim = max(1, int(math.ceil((n_train / per_cell) ** (1.0 / p))))
+    qs = [i / per_dim for i in range(1, per_dim)]
+    cuts_row = train.agg(*[F.percentile_approx(coord[i], qs, 10_000).alias(f"q{i}")
+                           for i in range(p)]).first() if qs else None
+    cuts = [sorted(set(float(x) for x in (cuts_row[f"q{i}"] or []))) if cuts_row else []
+            for i in range(p)]
+    top = [len(c) for c in cuts]
+    cut_lits = [F.array(*[F.lit(x) for x in c]) if c else F.array().cast("array<double>")
+                for c in cuts]
+    cell_cols = [_cells_below(cut_lits[i], coord[i]).alias(f"c{i}") for i in range(p)]
     keys = [f"c{i}" for i in range(p)]
 
     def dist(a, b):
@@ -105,12 +109,16 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: Round
                 .groupBy("qid").agg(F.sort_array(F.collect_list("e")).alias("new_best")))
         nxt = open_q.join(best, "qid", "left").withColumn(
             "best", F.coalesce("new_best", F.col("best"))).drop("new_best")
+        # Cell c spans [cut_c, cut_(c+1)) (cut_0 = -inf, cut_top+1 = +inf); the searched
+        # cells c-outer..c+outer end at the cuts below, which bound every unseen point.
         margin, covered = None, None
+        inf = F.lit(float("inf"))
         for i, c in enumerate(keys):
             qd = F.get(F.col("qf"), dims[i])
-            left = qd - (F.lit(lo[i]) + (F.col(c) - F.lit(outer)) * F.lit(w))
-            right = (F.lit(lo[i]) + (F.col(c) + F.lit(outer + 1)) * F.lit(w)) - qd
-            m = F.least(left, right)
+            low = F.coalesce(F.try_element_at(cut_lits[i], (F.col(c) - F.lit(outer)).cast("int")), -inf)
+            high = F.coalesce(F.try_element_at(cut_lits[i], (F.col(c) + F.lit(outer + 1)).cast("int")), inf)
+            low = F.when(F.col(c) - F.lit(outer) >= 1, low).otherwise(-inf)
+            m = F.least(qd - low, high - qd)
             margin = m if margin is None else F.least(margin, m)
             cv = (F.col(c) - F.lit(outer) <= F.lit(0)) & (F.col(c) + F.lit(outer) >= F.lit(top[i]))
             covered = cv if covered is None else covered & cv
@@ -132,6 +140,11 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: Round
         F.col("e.label").alias("label"), F.col("e.dist").alias("dist"))
 
 
+def _cells_below(cuts: Column, x: Column) -> Column:
+    """Index of the cell holding ``x``: the number of cut points at or below it."""
+    return F.size(F.filter(cuts, lambda b: b <= x)).cast("long")
+
+
 def majority_vote(neighbors: DataFrame) -> DataFrame:
     """Most frequent neighbour label per query, ties to the lowest label -> ``qid, label``."""
     votes = neighbors.groupBy("qid", "label").agg(F.count(F.lit(1)).alias("_v"))

@@ -271,3 +271,21 @@ def test_pair_distances_and_ranking(spark):
     r = spark.createDataFrame([("p", 1.0), ("q", 2.0), ("a", 1.0)], "page string, rank double")
     assert [(x["page"], x["position"]) for x in ranked_pages(r, 2).collect()] == [("q", 1), ("a", 2)]
     assert sorted((x["page"], x["position"]) for x in ranked_pages(r).collect()) == [("a", 2), ("p", 3), ("q", 1)]
+
+
+def test_knn_exact_on_a_crowded_cluster(spark):
+    rng = np.random.default_rng(8)
+    spread = rng.uniform(0, 100, size=(200, 4))
+    crowd = 50 + rng.normal(0, 0.01, size=(100, 4))
+    crowd[:10] = crowd[0]
+    pts = np.round(np.vstack([spread, crowd]), 4)
+    train = spark.createDataFrame([(i, [float(x) for x in p], 0) for i, p in enumerate(pts)],
+                                  "tid long, features array<double>, label int")
+    qs = np.vstack([pts[::37] + 0.001, [[50.0, 50.0, 50.0, 50.0]]])
+    q = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(qs)],
+                              "qid long, features array<double>")
+    got = knn.nearest_neighbors(q, train, 5, RoundStore(spark, scratch_path(spark, "knn-crowd")), per_cell=4)
+    got = {(r["qid"], r["rank"]): r["tid"] for r in got.collect()}
+    for i, p in enumerate(qs):
+        d = sorted((math.dist(p, t), j) for j, t in enumerate(pts))
+        assert [got[(i, r)] for r in range(1, 6)] == [j for _, j in d[:5]]

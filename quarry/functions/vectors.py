@@ -77,8 +77,20 @@ def squared_distance_to(features: Column, center: Sequence[float]) -> Column:
     return total
 
 
+# Above this many centre coordinates the assignment is one array expression
+# instead of unrolled arithmetic, keeping generated code small for large k.
+UNROLL_LIMIT = 4096
+
+
 def nearest_center(features: Column, centers: Sequence[tuple[int, Sequence[float]]]) -> Column:
     """Struct ``(dist2, id)`` of the nearest fixed centre; ties go to the lower id."""
+    if sum(len(c) for _, c in centers) > UNROLL_LIMIT:
+        table = F.array(*[F.struct(F.lit(i).alias("id"),
+                                   F.array(*[F.lit(float(x)) for x in c]).alias("c"))
+                          for i, c in centers])
+        dists = F.transform(table, lambda e: F.struct(
+            squared_distance(features, e["c"]).alias("dist2"), e["id"].alias("id")))
+        return F.array_min(dists)
     cands = [F.struct(squared_distance_to(features, c).alias("dist2"), F.lit(i).alias("id"))
              for i, c in centers]
     return cands[0] if len(cands) == 1 else F.least(*cands)

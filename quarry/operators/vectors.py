@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import elementwise_sums, vector_problem
+from quarry.functions.vectors import elementwise_sums, euclidean, hamming_arrays, vector_problem
 
 
 def validate_vectors(df: DataFrame, dim: int, features: str = "features") -> DataFrame:
@@ -61,7 +61,6 @@ def pair_distances(pairs: DataFrame, left: DataFrame, right: DataFrame, metric:
     blocking key, never from pairing every row with every row; each side is
     joined to the pairs on its id.
     """
-    from quarry.functions.vectors import euclidean, hamming_arrays
     fn = {"euclidean": euclidean, "hamming": hamming_arrays}[metric]
     l = left.select(F.col(left_id), F.col(features).alias("_fa"))
     r = right.select(F.col(right_id), F.col(features).alias("_fb"))

@@ -45,3 +45,14 @@ def test_cost_by_k_matches_numpy(spark, sf01):
             clusters, cost = len(set(a.tolist())), float(d[np.arange(len(X)), a].sum())
             assert got[(k, rounds)][0] == clusters
             assert got[(k, rounds)][1] == pytest.approx(cost, rel=1e-9)
+
+
+def test_assignment_is_the_same_for_many_centres(spark, sf01, monkeypatch):
+    from quarry.functions import vectors as vf
+    from quarry.operators import clustering as km
+    pts = valid_points(read_table(spark, sf01, "vectors"), 8)
+    centers = km.first_rows_as_centers(pts, 40)
+    small = {r["vec_id"]: r["cluster_id"] for r in km.assign(pts, centers).collect()}
+    monkeypatch.setattr(vf, "UNROLL_LIMIT", 10)
+    large = {r["vec_id"]: r["cluster_id"] for r in km.assign(pts, centers).collect()}
+    assert small == large

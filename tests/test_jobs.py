@@ -17,7 +17,7 @@ def read_out(path):
     lines = []
     for f in sorted(glob.glob(os.path.join(path, "part-*"))):
         with open(f, encoding="utf-8") as fh:
-            lines += fh.read().splitlines()
+            lines += fh.read().split("\n")[:-1]
     return lines
 
 

@@ -220,18 +220,22 @@ def incremental_pagerank_stream(spark: SparkSession, source: str, table: str, ch
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Wiki page ranks kept current as revisions arrive, warm-started from the last ranks.
 
-    Each micro-batch merges its revisions into the latest-revision page table,
-    rebuilds the link graph from it and runs a few PageRank rounds starting
-    from the previous ranks (new pages start at 1.0) instead of from scratch.
-    Pages and ranks after each batch are saved in that batch's folders.
-    -> ``page, rank``.
+    State is the link table (title, revision key, outgoing links) of the
+    latest revision of every page, not the page bodies. A micro-batch parses
+    only its own revisions, merges them into the link table (an older
+    revision arriving late loses to the stored one), and runs a few PageRank
+    rounds over the merged graph starting from the previous ranks (new pages
+    start at 1.0), so each batch refines the ranks instead of recomputing
+    them from 1.0. Link table and ranks are saved per batch; a replayed batch
+    reads only earlier batches' state. -> ``page, rank``.
     """
     dump = file_stream(spark, source, SCHEMAS["wiki_dump"], max_files_per_trigger)
-    pages_t = BatchTable(f"{table}/pages")
+    links_t = BatchTable(f"{table}/links")
     ranks_t = BatchTable(f"{table}/ranks")
-    page_schema = T.StructType([
-        T.StructField("title", T.StringType()), T.StructField("dump_line_id", T.LongType()),
-        T.StructField("captured_at", T.TimestampType()), T.StructField("body", T.StringType())])
+    link_schema = T.StructType([
+        T.StructField("title", T.StringType()), T.StructField("captured_at", T.TimestampType()),
+        T.StructField("dump_line_id", T.LongType()),
+        T.StructField("links", T.ArrayType(T.StringType()))])
     rank_schema = T.StructType([T.StructField("page", T.StringType()),
                                 T.StructField("rank", T.DoubleType())])
 
@@ -243,13 +247,14 @@ def incremental_pagerank_stream(spark: SparkSession, source: str, table: str, ch
         return df.filter(F.col("batch") == last).drop("batch") if last is not None else df.drop("batch")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = wiki.parse_pages(batch).filter("well_formed").select(
-            "title", "dump_line_id", "captured_at", "body")
-        merged = latest_versions(latest(pages_t, page_schema, batch_id).unionByName(new), "title",
-                                 ["captured_at", "dump_line_id"], ["dump_line_id", "captured_at", "body"])
-        pages_t.write_batch(merged, batch_id)
-        pages = pages_t.read_all(spark).filter(F.col("batch") == batch_id).drop("batch")
-        edges = wiki.links(pages.withColumn("well_formed", F.lit(True))).select("src", "dst")
+        pages = wiki.parse_pages(batch).filter("well_formed")
+        arrived = pages.select("title", "captured_at", "dump_line_id",
+                               wiki.link_targets(F.col("body")).alias("links"))
+        merged = latest_versions(latest(links_t, link_schema, batch_id).unionByName(arrived), "title",
+                                 ["captured_at", "dump_line_id"], ["captured_at", "dump_line_id", "links"])
+        links_t.write_batch(merged, batch_id)
+        current = links_t.read_all(spark, link_schema).filter(F.col("batch") == batch_id)
+        edges = current.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
         verts = vertices_of(edges)
         ranks = (verts.join(latest(ranks_t, rank_schema, batch_id), "page", "left")
                  .fillna(1.0, subset=["rank"]))

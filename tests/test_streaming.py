@@ -88,3 +88,25 @@ def test_daily_term_counts_stream_applies_the_row_rule_exactly(spark, sf01, dirs
     assert_same(out, duck(sf01), WINDOWED_TERM_COUNTS_SQL)
     final = jobs.daily_term_count_stream(spark, dirs["src"], dirs["table"], dirs["ck"], final_only=True)
     assert 0 < final.count() <= out.count()
+
+
+def test_incremental_pagerank_converges_to_batch_ranks(spark, sf01, dirs):
+    from quarry.operators import wiki
+    from quarry.operators.graph import pagerank_round, vertices_of, weighted_edges
+    from quarry.sources.tables import read_table
+    from pyspark.sql import functions as F
+    add = stage(table_path(sf01, "wiki_dump"), dirs["src"], "captured_at", 3)
+    add(3)
+    out = jobs.incremental_pagerank_stream(spark, dirs["src"], dirs["table"], dirs["ck"],
+                                           rounds_per_batch=40, max_files_per_trigger=1)
+    pages = wiki.parse_pages(read_table(spark, sf01, "wiki_dump"))
+    latest = pages.filter("well_formed").groupBy("title").agg(
+        F.max_by("dump_line_id", F.struct("captured_at", "dump_line_id")).alias("dump_line_id"))
+    edges = wiki.links(pages.join(latest, ["title", "dump_line_id"], "left_semi")).select("src", "dst")
+    ranks = vertices_of(edges).withColumn("rank", F.lit(1.0))
+    for _ in range(60):
+        ranks = pagerank_round(weighted_edges(edges), ranks, vertices_of(edges)).checkpoint(eager=True)
+    want = {r["page"]: r["rank"] for r in ranks.collect()}
+    got = {r["page"]: r["rank"] for r in out.collect()}
+    assert got.keys() == want.keys()
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-3

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -18,17 +20,19 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
                          partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``name`` column following ``order``, which must be a total order.
 
-    The ranked rows are cached so the counting pass and the numbering pass see
-    the same partitioning; callers that need to survive executor loss should
-    write the result out.
+    The ranked rows are checkpointed (reliably, under ``spark.checkpoint.dir``)
+    so the counting pass and the numbering pass read the same partitions even
+    if an executor is lost in between.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
     ranked = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
               .drop("_mid")
-              .persist())
+              .checkpoint(eager=True))
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
@@ -48,11 +52,13 @@ def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out: st
     window inside each range partition finishes the prefix. No step gathers
     the table into one task.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
     g = (df.groupBy(order_col).agg(F.max(value_col).alias("_m"))
          .repartitionByRange(n, order_col)
          .withColumn("_pid", F.spark_partition_id())
-         .persist())
+         .checkpoint(eager=True))
     carry = g.groupBy("_pid").agg(F.max("_m").alias("_pm")).select(
         "_pid", F.max("_pm").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1)).alias("_carry"))

@@ -103,6 +103,33 @@ def sequences(steps: DataFrame) -> DataFrame:
                     states.alias("states"))
 
 
+def to_steps(df: DataFrame, key: str, order: str, symbol: str,
+             state: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Turn any table of ordered events into HMM steps with integer symbols.
+
+    -> (steps ``seq_id, t, symbol, state``, vocabulary ``value, code``). Each
+    distinct ``symbol`` value gets a code 0, 1, ... in its sort order; codes
+    come from a range-partitioned global order over the distinct values, so
+    a large vocabulary is never numbered in one task.
+    """
+    vocab = with_global_position(df.select(F.col(symbol).alias("value")).distinct()
+                                 .filter(F.col("value").isNotNull()), [F.col("value")], "_k")
+    vocab = vocab.select("value", (F.col("_k") - 1).cast("int").alias("code"))
+    steps = (df.join(vocab, df[symbol] == vocab["value"])
+             .select(F.col(key).alias("seq_id"), F.col(order).alias("t"), F.col("code").alias("symbol"),
+                     (F.col(state).cast("int") if state else F.lit(None).cast("int")).alias("state")))
+    return steps, vocab
+
+
+def char_steps(lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """HMM steps from text: one sequence per row, the character codes of its text in order."""
+    chars = lines.select(F.col(id_col).alias("seq_id"),
+                         F.posexplode(F.split(F.col(text_col), "")).alias("t", "ch"))
+    return chars.filter(F.col("ch") != "").select(
+        "seq_id", F.col("t").cast("int").alias("t"), F.ascii("ch").alias("symbol"),
+        F.lit(None).cast("int").alias("state"))
+
+
 def positioned(steps: DataFrame) -> DataFrame:
     """Distinct steps with ``pos``, their 0-based place in their sequence by ``t``.
 

@@ -268,3 +268,13 @@ def test_tree_resumes_from_saved_levels(spark, tmp_path):
     got = {tuple((c["attr"], c["value"]) for c in r["conditions"]): r["label"]
            for r in tree.tree_fit(df, "answer", responses.ATTRS, RoundStore(spark, str(part))).collect()}
     assert got == want
+
+
+def test_steps_from_events_and_text(spark):
+    ev = spark.createDataFrame([(1, 10, "view"), (1, 5, "cart"), (2, 1, "view"), (2, 2, None)],
+                               "user long, ts long, kind string")
+    steps, vocab = hmm.to_steps(ev, "user", "ts", "kind")
+    assert {r["value"]: r["code"] for r in vocab.collect()} == {"cart": 0, "view": 1}
+    assert sorted(tuple(r[:3]) for r in steps.collect()) == [(1, 5, 0), (1, 10, 1), (2, 1, 1)]
+    txt = spark.createDataFrame([(7, "ab")], "id long, line string")
+    assert [tuple(r[:3]) for r in hmm.char_steps(txt, "id", "line").orderBy("t").collect()] == [(7, 0, 97), (7, 1, 98)]

@@ -35,6 +35,7 @@ def _jobs():
         "citation-counts": (patents.run_citation_counts, ["input", "output"]),
         "citation-lists": (patents.run_citation_lists, ["input", "output"]),
         "citation-histogram": (patents.run_citation_histogram, ["input", "output"]),
+        "citation-pagerank": (patents.run_citation_pagerank, ["input", "output", "#rounds", "state"]),
         "count-by": (patents.run_count_by, ["input", "output", "column"]),
         "common-friends": (friends.run_common_friends, ["+inputs", "temp", "output"]),
         "pagerank": (wiki.run_pagerank_wiki, ["input", "output", "#rounds", "state"]),
@@ -45,6 +46,8 @@ def _jobs():
         "decision-tree": (responses.run_decision_tree, ["!domains", "data", "temp", "model"]),
         "itemsets": (baskets.run_frequent_itemsets, ["input", "#k", "#support", "output"]),
         "hmm-em": (sequences.run_parallel_em, ["input", "output", "#rounds", "state"]),
+        "baum-welch": (sequences.run_baum_welch, ["input", "output", "#rounds", "state"]),
+        "viterbi-training": (sequences.run_viterbi_training, ["input", "output", "#rounds", "state"]),
     }
 
 

@@ -147,6 +147,20 @@ def run_count_by(spark: SparkSession, input_path: str, output_path: str, column:
                                        F.col("n").cast("string"))), output_path)
 
 
+def run_citation_pagerank(spark: SparkSession, input_path: str, output_path: str, rounds: int,
+                          store_path: str) -> None:
+    """Entry point: rank patents by PageRank over citation records, writing ``patent<TAB>rank`` lines.
+
+    The distinct edge table is saved once and every round's ranks are saved
+    under ``store_path``; rerunning resumes after the last finished round.
+    """
+    edges = ops.citation_pairs(_read_cites(spark, input_path)).select(
+        F.col("citing").alias("src"), F.col("cited").alias("dst"))
+    ranks = pagerank(edges, rounds, RoundStore(spark, store_path))
+    write_lines(ranks.select(F.concat_ws("\t", F.col("page").cast("string"),
+                                         F.col("rank").cast("string"))), output_path)
+
+
 def pagerank_sql(edges_sql: str, rounds: int, damping: float = 0.85) -> str:
     """Plain SQL for ``rounds`` PageRank rounds from 1.0 over the edge bag ``edges_sql(src, dst)``."""
     parts = [f"e AS ({edges_sql})",

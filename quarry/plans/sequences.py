@@ -178,3 +178,23 @@ def run_parallel_em(spark: SparkSession, input_path: str, output_path: str, roun
     parts = hmm.pieces(steps, STATES, SYMBOLS)
     m = hmm.train(parts, model_m0(), rounds, hmm.averaged_em_round, RoundStore(spark, store_path))
     m.to_df(spark).write.mode("overwrite").parquet(output_path)
+
+
+def _run_training(spark: SparkSession, input_path: str, output_path: str, rounds: int,
+                  store_path: str, step, tol: float | None = None) -> None:
+    steps = spark.read.schema(SCHEMAS["symbol_steps"]).parquet(input_path)
+    parts = hmm.pieces(steps, STATES, SYMBOLS)
+    m = hmm.train(parts, model_m0(), rounds, step, RoundStore(spark, store_path), tol)
+    m.to_df(spark).write.mode("overwrite").parquet(output_path)
+
+
+def run_baum_welch(spark: SparkSession, input_path: str, output_path: str, rounds: int,
+                   store_path: str) -> None:
+    """Entry point: Baum-Welch from the fixed starting model, saving each round; resumable."""
+    _run_training(spark, input_path, output_path, rounds, store_path, hmm.baum_welch_round)
+
+
+def run_viterbi_training(spark: SparkSession, input_path: str, output_path: str, rounds: int,
+                         store_path: str) -> None:
+    """Entry point: hard-EM (Viterbi) training, saving each round; stops early once converged."""
+    _run_training(spark, input_path, output_path, rounds, store_path, hmm.viterbi_round, tol=1e-9)

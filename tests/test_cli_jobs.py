@@ -62,6 +62,10 @@ def test_citation_jobs(spark, sf001, out):
     cli(["citation-histogram", t(sf001, "citations"), out("h")])
     got = {tuple(map(int, l.split("\t"))) for l in lines(out("h"))}
     assert got == {(r["n"], r["patents"]) for r in patents.citation_histogram(spark, sf001).collect()}
+    cli(["citation-pagerank", t(sf001, "citations"), out("cp"), "10", out("cp-state")])
+    want = {r["patent"]: r["rank"] for r in patents.citation_pagerank(spark, sf001).collect()}
+    got = {int(a): float(b) for a, b in (l.split("\t") for l in lines(out("cp")))}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
     cli(["count-by", t(sf001, "patents"), out("c"), "country"])
     assert len(lines(out("c"))) == patents.patent_count_by_attribute(spark, sf001).count()
 
@@ -92,6 +96,9 @@ def test_model_jobs(spark, sf001, out):
     assert spark.read.parquet(out("dt")).count() == responses.decision_tree_fit(spark, sf001).count()
     cli(["itemsets", t(sf001, "baskets"), "2", "1", out("fi")])
     assert all("\t" in l for l in lines(out("fi")))
+    for job in ("baum-welch", "viterbi-training"):
+        cli([job, t(sf001, "symbol_steps"), out(job), "2", out(job + "-state")])
+        assert spark.read.parquet(out(job)).count() == 3 + 9 + 18
     cli(["hmm-em", t(sf001, "symbol_steps"), out("hmm"), "2", out("hmm-state")])
     assert spark.read.parquet(out("hmm")).count() == 3 + 9 + 18
     want = {(r["kind"], r["i"], r["j"]) for r in sequences.hmm_parallel_em(spark, sf001, rounds=2).collect()}

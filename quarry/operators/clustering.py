@@ -71,22 +71,33 @@ def kmeans(points: DataFrame, centers: Centers, rounds: int, dim: int, store: Ro
            features: str = "features") -> Centers:
     """Run ``rounds`` Lloyd rounds from ``centers`` with no early stop; returns the final centres.
 
-    Each round's ``cluster_id, n, center`` table is saved and committed; a
-    rerun with the same store continues after the last saved round.
+    Each round's centres (``cluster_id, n, center``, k rows) are saved and
+    committed; a rerun with the same store continues after the last saved round.
     """
     last = store.last_round()
     if last is not None:
-        centers = centers_of(store.load(last))
+        centers = sorted((int(r["cluster_id"]), r["center"]) for r in store.load_rows(last))
     start = 0 if last is None else last
     cached = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     for r in range(start + 1, rounds + 1):
-        saved = store.save(r, lloyd_step(cached, centers, dim, features))
-        centers = centers_of(saved)
+        rows = lloyd_step(cached, centers, dim, features).collect()
+        store.save_rows(r, [{"cluster_id": int(x["cluster_id"]), "n": int(x["n"]),
+                             "center": [float(v) for v in x["center"]]} for x in rows])
         store.commit(r)
+        centers = sorted((int(x["cluster_id"]), [float(v) for v in x["center"]]) for x in rows)
     cached.unpersist()
     return centers
 
 
+def saved_centers(store: RoundStore, n: int | None = None) -> DataFrame:
+    """The centres saved after round ``n`` (default: the last) -> ``cluster_id, n, center``."""
+    last = store.last_round() if n is None else n
+    rows = store.load_rows(last) if last is not None else []
+    return store.spark.createDataFrame(
+        [(r["cluster_id"], r["n"], r["center"]) for r in rows],
+        "cluster_id int, n long, center array<double>")
+
+
 def update_clusters(clusters: DataFrame, new_points: DataFrame, dim: int,
                     features: str = "features") -> DataFrame:
     """Fold new points into running-mean clusters: (n0 * c + s) / (n0 + m).

@@ -72,7 +72,10 @@ class HmmModel:
 
     @staticmethod
     def from_df(df: DataFrame) -> "HmmModel":
-        rows = df.collect()
+        return HmmModel.from_rows([r.asDict() for r in df.collect()])
+
+    @staticmethod
+    def from_rows(rows: list[dict]) -> "HmmModel":
         s = 1 + max(r["i"] for r in rows)
         k = 1 + max(r["j"] for r in rows if r["kind"] == "B")
         pi, A, B = np.zeros(s), np.zeros((s, s)), np.zeros((s, k))
@@ -795,17 +798,16 @@ def train(parts: DataFrame, start: HmmModel, rounds: int, step, store: RoundStor
     With ``tol``, stop once the Frobenius norms of the changes in A and B sum
     below it. A rerun with the same store resumes after the last saved round.
     """
-    spark = parts.sparkSession
     m = start
     last = store.last_round()
     done = 0
     if last is not None:
-        m = HmmModel.from_df(store.load(last))
+        m = HmmModel.from_rows(store.load_rows(last))
         done = last
     cached = parts.persist(StorageLevel.MEMORY_AND_DISK)
     for r in range(done + 1, rounds + 1):
         new = step(cached, m)
-        store.save(r, new.to_df(spark))
+        store.save_rows(r, [dict(zip(("kind", "i", "j", "p"), row)) for row in new.rows()])
         store.commit(r)
         delta = np.linalg.norm(new.A - m.A) + np.linalg.norm(new.B - m.B)
         m = new

@@ -129,10 +129,6 @@ def _move(data: DataFrame, children: DataFrame, attrs: Sequence[str]) -> DataFra
     return _step(data, children, attrs, keep_unsplit=False).filter(F.col("node").isNotNull())
 
 
-LEVEL_SCHEMA = ("kind string, node long, parent long, attr string, value string, "
-                "conditions array<struct<attr:string,value:string>>, label string")
-
-
 def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
              domains: dict[str, list] | None = None) -> DataFrame:
     """Grow the tree on rows with a label and return one rule per leaf -> ``conditions, label``.
@@ -141,7 +137,7 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
     training, null included); every domain value of a split gets a child.
     Children are leaves when they have no rows (parent's majority), one label,
     or no attributes left (their majority). Each level is saved as one small
-    table of its new rules, its open nodes and its (node, value) -> child
+    record of its new rules, its open nodes and its (node, value) -> child
     edges; a rerun with the same store resumes after the last saved level.
     """
     spark = df.sparkSession
@@ -151,14 +147,16 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
     frontier: dict[int, list[tuple[str, str]]] = {0: []}
     data = train.withColumn("node", F.lit(0).cast("long"))
     level, next_id = 0, 1
+    saved: list[list[dict]] = []
     last = store.last_round()
     if last is not None:
         for lv in range(1, last + 1):
-            rows = store.load(lv).collect()
+            rows = store.load_rows(lv)
+            saved.append(rows)
             if lv == 1 and domains is None:
                 domains = _domains_from(rows, attrs)
-            data = _move(data, _edges(store.load(lv)), attrs)
-            frontier = {int(r["node"]): [(c["attr"], c["value"]) for c in r["conditions"]]
+            data = _move(data, _edges(spark, rows), attrs)
+            frontier = {int(r["node"]): [tuple(c) for c in r["conditions"]]
                         for r in rows if r["kind"] == "open"}
             next_id = max([next_id] + [int(r["node"]) + 1 for r in rows if r["kind"] in ("open", "child")])
         level = last
@@ -168,15 +166,15 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
         cur = (data.join(broadcast_built(fr, len(frontier)), "node")
                .persist(StorageLevel.MEMORY_AND_DISK))
         node_major, best, summ, seen = _level_decisions(cur, attrs)
-        out: list[tuple] = []
+        out: list[dict] = []
         if level == 0:
             if domains is None:
                 domains = {a: sorted(seen.get(a, ()), key=lambda v: (v is not None, v)) for a in attrs}
-            out += [("domain", None, None, a, v, None, None) for a in attrs for v in domains[a]]
+            out += [{"kind": "domain", "attr": a, "value": v} for a in attrs for v in domains[a]]
         new_frontier: dict[int, list[tuple[str, str]]] = {}
         for node, conds in frontier.items():
             if node not in best:
-                out.append(("rule", None, None, None, None, conds, node_major[node]))
+                out.append({"kind": "rule", "conditions": conds, "label": node_major[node]})
                 continue
             a = best[node]
             used = {x for x, _ in conds} | {a}
@@ -184,29 +182,30 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
                 path = conds + [(a, v)]
                 n, labels, major = summ.get((node, v), (0, 0, None))
                 if n == 0:
-                    out.append(("rule", None, None, None, None, path, node_major[node]))
+                    out.append({"kind": "rule", "conditions": path, "label": node_major[node]})
                 elif labels == 1 or len(used) == len(attrs):
-                    out.append(("rule", None, None, None, None, path, major))
+                    out.append({"kind": "rule", "conditions": path, "label": major})
                 else:
                     new_frontier[next_id] = path
-                    out.append(("child", next_id, node, a, v, None, None))
-                    out.append(("open", next_id, None, None, None, path, None))
+                    out.append({"kind": "child", "node": next_id, "parent": node, "attr": a, "value": v})
+                    out.append({"kind": "open", "node": next_id, "conditions": path})
                     next_id += 1
         level += 1
-        saved = store.save(level, spark.createDataFrame(out, LEVEL_SCHEMA))
+        store.save_rows(level, out)
         store.commit(level)
-        data = _move(cur.drop("used"), _edges(saved), attrs)
+        saved.append(out)
+        data = _move(cur.drop("used"), _edges(spark, out), attrs)
         cur.unpersist()
         frontier = new_frontier
-    paths = [store.round_path(lv) for lv in range(1, level + 1)]
-    return (spark.read.parquet(*paths).filter(F.col("kind") == "rule")
-            .select(F.col("conditions").cast(RULE_SCHEMA["conditions"].dataType), "label"))
+    rules = [([tuple(c) for c in r["conditions"]], r["label"])
+             for rows in saved for r in rows if r["kind"] == "rule"]
+    return spark.createDataFrame([([(a, v) for a, v in c], lab) for c, lab in rules], RULE_SCHEMA)
 
 
-def _edges(level_table: DataFrame) -> DataFrame:
-    return level_table.filter(F.col("kind") == "child").select(
-        F.col("parent").alias("_parent"), F.col("attr").alias("_split"),
-        F.col("value").alias("_value"), F.col("node").alias("_child"))
+def _edges(spark, rows: list[dict]) -> DataFrame:
+    """The (node, value) -> child edges of one saved level, as a small table."""
+    kids = [(r["parent"], r["attr"], r["value"], r["node"]) for r in rows if r["kind"] == "child"]
+    return spark.createDataFrame(kids, "_parent long, _split string, _value string, _child long")
 
 
 def _domains_from(rows, attrs) -> dict[str, list]:

@@ -15,6 +15,7 @@ progress is kept as a small Parquet table instead.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.errors import AnalysisException
@@ -72,6 +73,36 @@ class RoundStore:
     def load(self, n: int, part: str = "state") -> DataFrame:
         return self.spark.read.parquet(self.round_path(n, part))
 
+    def save_rows(self, n: int, rows: list[dict], part: str = "state") -> None:
+        """Save a model-sized result (a few rows built on the driver) as JSON lines.
+
+        Written straight through the Hadoop FileSystem, so saving a round's
+        centres or model costs no Spark job.
+        """
+        path = self.round_path(n, part) + ".json"
+        data = "".join(json.dumps(r) + "\n" for r in rows).encode("utf-8")
+        if self._fs is not None:
+            fs, path_cls = self._fs
+            out = fs.create(path_cls(path), True)
+            out.write(bytearray(data))
+            out.close()
+            return
+        (self.spark.createDataFrame([(data.decode("utf-8"),)], "value string")
+         .coalesce(1).write.mode("overwrite").text(path))
+
+    def load_rows(self, n: int, part: str = "state") -> list[dict]:
+        path = self.round_path(n, part) + ".json"
+        if self._fs is not None:
+            fs, path_cls = self._fs
+            stream = fs.open(path_cls(path))
+            try:
+                text = bytes(stream.readAllBytes()).decode("utf-8")
+            finally:
+                stream.close()
+        else:
+            text = "\n".join(r[0] for r in self.spark.read.text(path).collect())
+        return [json.loads(line) for line in text.splitlines() if line.strip()]
+
 
 def _filesystem(spark: SparkSession, base: str):
     """(Hadoop FileSystem for ``base``, Path class), or None without a local JVM."""

@@ -261,9 +261,10 @@ def test_tree_resumes_from_saved_levels(spark, tmp_path):
     want = {tuple((c["attr"], c["value"]) for c in r["conditions"]): r["label"]
             for r in tree.tree_fit(df, "answer", responses.ATTRS, full).collect()}
     part = tmp_path / "part"
+    (part / "state").mkdir(parents=True)
+    (part / "_progress").mkdir(parents=True)
     for lv in (1, 2):
-        shutil.copytree(tmp_path / "full" / "state" / f"round={lv:05d}", part / "state" / f"round={lv:05d}")
-        (part / "_progress").mkdir(parents=True, exist_ok=True)
+        shutil.copy(tmp_path / "full" / "state" / f"round={lv:05d}.json", part / "state" / f"round={lv:05d}.json")
         (part / "_progress" / f"round={lv:05d}").touch()
     got = {tuple((c["attr"], c["value"]) for c in r["conditions"]): r["label"]
            for r in tree.tree_fit(df, "answer", responses.ATTRS, RoundStore(spark, str(part))).collect()}

@@ -289,3 +289,18 @@ def test_knn_exact_on_a_crowded_cluster(spark):
     for i, p in enumerate(qs):
         d = sorted((math.dist(p, t), j) for j, t in enumerate(pts))
         assert [got[(i, r)] for r in range(1, 6)] == [j for _, j in d[:5]]
+
+
+def test_round_store_without_a_local_jvm(spark):
+    store = RoundStore(spark, scratch_path(spark, "store-test"))
+    store._fs = None
+    assert store.last_round() is None
+    store.save_rows(1, [{"a": 1, "b": [0.5, None]}, {"a": 2, "b": []}])
+    store.commit(1)
+    assert store.last_round() == 1
+    assert store.load_rows(1) == [{"a": 1, "b": [0.5, None]}, {"a": 2, "b": []}]
+    fs_store = RoundStore(spark, scratch_path(spark, "store-test"))
+    fs_store.save_rows(3, [{"x": "é"}])
+    fs_store.commit(3)
+    assert RoundStore(spark, fs_store.base).last_round() == 3
+    assert fs_store.load_rows(3) == [{"x": "é"}]

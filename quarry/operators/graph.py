@@ -58,8 +58,8 @@ def pagerank(edges: DataFrame, rounds: int, store: RoundStore, damping: float =
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     last = store.last_round()
     if last is None:
-        store.save(0, weighted_edges(edges), part="edges")
-        store.save(0, vertices_of(edges).withColumn("rank", F.lit(1.0)))
+        saved = store.save(0, weighted_edges(edges), part="edges")
+        store.save(0, vertices_of(saved).withColumn("rank", F.lit(1.0)))
         store.commit(0)
         last = 0
     wedges = (store.load(0, part="edges").repartition(n, "src")

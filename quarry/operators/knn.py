@@ -1,15 +1,17 @@
 """Nearest neighbours through a grid index, without pairing every query with every point.
 
 Training points are bucketed into cells over the few coordinates with the
-largest spread, cut at equal-count quantiles so dense regions get narrow cells. A query first meets the points of its own cell, then of
-growing shells of cells around it, one shell per round. After each round the query's
-k-th best distance is compared with the distance from the query to the edge
-of the searched square: no unsearched point can be closer than that edge
-(distance in the projection never exceeds the full distance), so once the
-k-th best is strictly closer the answer is exact and the query is done.
-Only unresolved queries go on to the next ring. Each round is an equi-join on
-the cell id (adaptive execution splits a crowded cell) and a per-query top-k
-that Spark trims inside each task before shuffling.
+largest spread, cut at equal-count quantiles so dense regions get narrow
+cells. A query first meets the points of its own cell, then growing shells of
+cells around it, one shell per round. After each round the query's k-th best
+distance is compared with the distance from the query to the nearest face of
+the searched box: no unsearched point can be closer than that face (distance
+in the projection never exceeds the full distance), so once the k-th best is
+strictly closer the answer is exact and the query is done. Only unresolved
+queries go on to the next shell. Each round is an equi-join on the cell id
+(adaptive execution splits a crowded cell) and a per-query top-k that Spark
+trims inside each task before shuffling; candidates that cannot beat a
+query's current k-th best are dropped before that shuffle.
 """
 
 from __future__ import annotations
@@ -42,10 +44,11 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: Round
     ``queries`` has ``qid, features``; ``train`` has ``tid, features, label``.
     Order is distance, then ``tid``. The grid uses the ``proj_dims``
     coordinates with the largest spread, each cut at equal-count quantiles so
-    a cell holds about ``per_cell`` training points even where points crowd. The searched radius grows 0, 1, 3, 7, ...
-    cells, so a query needs few rounds. With ``exact=False`` a query stops as
-    soon as it has k candidates from its own cell and the ring around it,
-    trading a small loss of recall for fewer rounds.
+    a cell holds about ``per_cell`` training points even where points crowd.
+    The searched radius grows 0, 1, 3, 7, ... cells, so a query needs few
+    rounds. With ``exact=False`` a query stops as soon as it has k candidates
+    from its own cell and the shell around it, trading a small loss of recall
+    for fewer rounds. Each round's state is saved in ``store``.
     """
     spark = train.sparkSession
     wr = train.agg(F.min(F.size(features)), F.max(F.size(features))).first()

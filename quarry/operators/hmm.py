@@ -341,10 +341,12 @@ def _pad(arrs, idx, T) -> np.ndarray:
     return out
 
 
-def _vec(col, idx, S, default):
-    if col is None:
+def _stack(pdf: pd.DataFrame, col: str, idx, default: np.ndarray) -> np.ndarray:
+    """Rows ``idx`` of an array column as an (n, S) matrix; missing or null rows take ``default``."""
+    if col not in pdf:
         return np.tile(default, (len(idx), 1))
-    return np.stack([np.asarray(col[i], dtype=float) if col[i] is not None else default for i in idx])
+    vals = pdf[col].to_numpy()[idx]
+    return np.stack([default if v is None else np.asarray(v, dtype=float) for v in vals])
 
 
 # ---------------------------------------------------------------- per-piece passes
@@ -430,7 +432,6 @@ def _run_pieces(parts: DataFrame, schema: str, m: HmmModel,
             lengths = np.array([len(o) for o in obs])
             for idx in _blocks(lengths):
                 T = max(1, int(lengths[idx].max()))
-                has = (pdf["u_in"].to_numpy()[idx] if "u_in" in pdf else np.full(len(idx), None))
                 blk = {
                     "seq_id": pdf["seq_id"].to_numpy()[idx],
                     "piece": pdf["piece"].to_numpy()[idx],
@@ -438,13 +439,12 @@ def _run_pieces(parts: DataFrame, schema: str, m: HmmModel,
                     "seq_len": pdf["seq_len"].to_numpy()[idx],
                     "O": _pad(obs, idx, T), "Lr": lengths[idx],
                     "first": pdf["piece"].to_numpy()[idx] == 0,
-                    "u_in": _vec(has, range(len(idx)), S, pi),
+                    # Incoming vectors; single-piece sequences (null) start from the defaults.
+                    "u_in": _stack(pdf, "u_in", idx, pi),
                     "L_in": _fill(pdf, "L_in", idx, 0.0),
-                    "w_in": _vec(pdf["w_in"].to_numpy()[idx] if "w_in" in pdf else None,
-                                 range(len(idx)), S, np.full(S, 1.0 / S)),
+                    "w_in": _stack(pdf, "w_in", idx, np.full(S, 1.0 / S)),
                     "M_in": _fill(pdf, "M_in", idx, float(np.log(S))),
-                    "d_in": _vec(pdf["d_in"].to_numpy()[idx] if "d_in" in pdf else None,
-                                 range(len(idx)), S, log_pi),
+                    "d_in": _stack(pdf, "d_in", idx, log_pi),
                 }
                 for extra in ("states", "end", "before_end"):
                     if extra in pdf:
@@ -463,14 +463,14 @@ def _fill(pdf, col, idx, default):
     return np.where(np.isnan(v), default, v)
 
 
-def _long(blk, values: np.ndarray, lengths: np.ndarray | None = None, offset: int = 0):
+def _long(blk, values: np.ndarray, lengths: np.ndarray | None = None):
     """Flatten per-step (n,T,S) values of valid steps -> seq_id, t, state, value arrays."""
     n, T, S = values.shape
     Lr = blk["Lr"] if lengths is None else lengths
     tt = np.arange(T)
     mask = tt[None, :] < Lr[:, None]
     seq = np.repeat(blk["seq_id"][:, None], T, axis=1)[mask]
-    t = (blk["start"][:, None] + tt[None, :] + offset)[mask]
+    t = (blk["start"][:, None] + tt[None, :])[mask]
     v = values[mask]
     return (np.repeat(seq, S), np.repeat(t, S).astype(np.int32),
             np.tile(np.arange(S, dtype=np.int32), len(seq)), v.reshape(-1))

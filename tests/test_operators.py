@@ -170,9 +170,8 @@ def test_pairs_in_groups_splits_hot_groups(spark):
 
 def test_recommendations_exclude_listed_and_self(spark):
     e = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (2, 11), (3, 10), (1, 2)], "user long, friend long")
-    owners = spark.createDataFrame([(1,), (2,), (3,)], "user long")
     got = sorted((r["user"], r["candidate"], r["common"], r["rank"])
-                 for r in friends.recommendations(e, owners, 10).collect())
+                 for r in friends.recommendations(e, 10).collect())
     assert got == [(1, 3, 1, 1), (2, 1, 2, 1), (2, 3, 1, 2), (3, 1, 1, 1), (3, 2, 1, 2)]
 
 

@@ -38,16 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     (and a restarted driver) sees the same files. Only a local-mode session
     without the setting gets a folder of its own; on a cluster it is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
         # A single-machine session: a local folder is visible to every task.
         root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,6 +1,7 @@
 """Operators on small tables built in the tests, including odd rows (nulls, repeats, edge text)."""
 
 import itertools
+import os
 import math
 
 import numpy as np
@@ -303,3 +304,36 @@ def test_round_store_without_a_local_jvm(spark):
     fs_store.commit(3)
     assert RoundStore(spark, fs_store.base).last_round() == 3
     assert fs_store.load_rows(3) == [{"x": "é"}]
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master, self.dir = master, None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, d):
+        self.dir = d
+
+
+class _Session:
+    """A stand-in session without a configured checkpoint folder."""
+
+    def __init__(self, master):
+        self.conf, self.sparkContext = _Conf(), _Context(master)
+
+
+def test_checkpoint_root_without_a_configured_folder():
+    from quarry.session import checkpoint_root
+    local = _Session("local[4]")
+    root = checkpoint_root(local)
+    assert local.sparkContext.dir == root and os.path.isdir(root)
+    assert checkpoint_root(local) == root
+    with pytest.raises(RuntimeError):
+        checkpoint_root(_Session("yarn"))

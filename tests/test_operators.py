@@ -1,8 +1,8 @@
 """Operators on small tables built in the tests, including odd rows (nulls, repeats, edge text)."""
 
 import itertools
-import os
 import math
+import os
 
 import numpy as np
 import pytest

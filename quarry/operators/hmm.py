@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_global_position
 from quarry.operators.sizing import broadcast_built
+from quarry.session import checkpoint_root
 from quarry.sources.store import RoundStore
 
 MODEL_SCHEMA = "kind string, i int, j int, p double"
@@ -353,12 +354,58 @@ def _stack(pdf: pd.DataFrame, col: str, idx, default: np.ndarray) -> np.ndarray:
 
 _SCAN_SCHEMA = ("seq_id long, piece long, u_in array<double>, L_in double, w_in array<double>, "
                 "M_in double, d_in array<double>, loglik double, final int")
+_OPS_SCHEMA = "seq_id long, grp long, piece long, F array<double>, logF double, V array<double>"
+# Pieces per scan group: a sequence's piece summaries are scanned in groups of
+# this many, and the groups' own summaries are scanned once per sequence, so
+# no task holds more than this many rows of one sequence (for sequences of up
+# to 4096 * 4096 * 4096 steps).
+SCAN_GROUP = 4096
+
+
+def _maxplus(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return (x[:, :, None] + y[None, :, :]).max(axis=1)
+
+
+def _scan_run(Fm, logF, Vm, u, Lc, w, Mc, d):
+    """Sequential scan over consecutive elements (pieces, or groups of pieces).
+
+    Forward: the vector before each element and its log scale; backward: the
+    vector at each element's end (element 0 never passes one further back);
+    Viterbi: the scores before each element. Also returns the final forward
+    log scale and Viterbi scores.
+    """
+    n, S = len(Fm), Fm.shape[1]
+    u_in, L_in = np.zeros((n, S)), np.zeros(n)
+    for p in range(n):
+        u_in[p], L_in[p] = u, Lc
+        v, ls = _norm(u @ Fm[p], 0)
+        u, Lc = v, Lc + float(ls) + logF[p]
+    w_in, M_in = np.zeros((n, S)), np.zeros(n)
+    for p in range(n - 1, -1, -1):
+        w_in[p], M_in[p] = w, Mc
+        if p > 0:
+            v, ls = _norm(Fm[p] @ w, 0)
+            w, Mc = v, Mc + float(ls) + logF[p]
+    d_in = np.zeros((n, S))
+    for p in range(n):
+        d_in[p] = d
+        d = (d[:, None] + Vm[p]).max(axis=0)
+    return u_in, L_in, w_in, M_in, d_in, Lc, d
 
 
 def _scan_inputs(m: HmmModel, parts: DataFrame) -> DataFrame:
-    """Incoming forward, backward and Viterbi vectors for the pieces of multi-piece sequences."""
+    """Incoming forward, backward and Viterbi vectors for the pieces of multi-piece sequences.
+
+    Per-piece operators are computed in parallel; groups of SCAN_GROUP pieces
+    are reduced to one product each; one scan per sequence over the group
+    products gives every group its incoming vectors; each group then scans its
+    own pieces from there.
+    """
     S = m.states
-    pi = m.pi
+    pi = m.pi.astype(float)
+    with np.errstate(divide="ignore"):
+        log_pi = np.log(pi)
+    group = SCAN_GROUP
 
     def ops(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -368,44 +415,57 @@ def _scan_inputs(m: HmmModel, parts: DataFrame) -> DataFrame:
             for idx in _blocks(lengths):
                 O = _pad(obs, idx, max(1, int(lengths[idx].max())))
                 P, logP, V = _operators(m, O, lengths[idx], first[idx])
-                yield pd.DataFrame({"seq_id": pdf["seq_id"].to_numpy()[idx],
-                                    "piece": pdf["piece"].to_numpy()[idx],
-                                    "F": list(P.reshape(len(idx), S * S)), "logF": logP,
-                                    "V": list(V.reshape(len(idx), S * S))})
+                piece = pdf["piece"].to_numpy()[idx]
+                yield pd.DataFrame({"seq_id": pdf["seq_id"].to_numpy()[idx], "grp": piece // group,
+                                    "piece": piece, "F": list(P.reshape(len(idx), S * S)),
+                                    "logF": logP, "V": list(V.reshape(len(idx), S * S))})
 
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("piece")
+    def matrices(pdf):
         n = len(pdf)
-        Fm = np.stack(pdf["F"].to_numpy()).reshape(n, S, S)
-        Vm = np.stack(pdf["V"].to_numpy()).reshape(n, S, S)
-        logF = pdf["logF"].to_numpy()
-        u, Lc = pi.astype(float), 0.0
-        u_in, L_in = np.zeros((n, S)), np.zeros(n)
-        for p in range(n):
-            u_in[p], L_in[p] = u, Lc
-            v, ls = _norm(u @ Fm[p], 0)
-            u, Lc = v, Lc + float(ls) + logF[p]
-        w, Mc = np.full(S, 1.0 / S), float(np.log(S))
-        w_in, M_in = np.zeros((n, S)), np.zeros(n)
-        for p in range(n - 1, -1, -1):
-            w_in[p], M_in[p] = w, Mc
-            if p > 0:
-                v, ls = _norm(Fm[p] @ w, 0)
-                w, Mc = v, Mc + float(ls) + logF[p]
-        with np.errstate(divide="ignore"):
-            d = np.log(pi)
-        d_in = np.zeros((n, S))
-        for p in range(n):
-            d_in[p] = d
-            d = (d[:, None] + Vm[p]).max(axis=0)
+        return (np.stack(pdf["F"].to_numpy()).reshape(n, S, S), pdf["logF"].to_numpy(),
+                np.stack(pdf["V"].to_numpy()).reshape(n, S, S))
+
+    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("piece")
+        Fm, logF, Vm = matrices(pdf)
+        P, logP, V = Fm[0], float(logF[0]), Vm[0]
+        for k in range(1, len(pdf)):
+            P, ls = _norm(P @ Fm[k], (0, 1))
+            logP += float(ls) + logF[k]
+            V = _maxplus(V, Vm[k])
+        return pd.DataFrame({"seq_id": [pdf["seq_id"].iloc[0]], "grp": [pdf["grp"].iloc[0]],
+                             "F": [P.reshape(-1)], "logF": [logP], "V": [V.reshape(-1)]})
+
+    def scan_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("grp")
+        Fm, logF, Vm = matrices(pdf)
+        u_in, L_in, w_in, M_in, d_in, Lc, d = _scan_run(
+            Fm, logF, Vm, pi, 0.0, np.full(S, 1.0 / S), float(np.log(S)), log_pi)
+        return pd.DataFrame({"seq_id": pdf["seq_id"].to_numpy(), "grp": pdf["grp"].to_numpy(),
+                             "u0": list(u_in), "L0": L_in, "wN": list(w_in), "MN": M_in,
+                             "d0": list(d_in), "loglik": Lc, "final": int(_argmax_low(d, 0))})
+
+    def scan_pieces(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("piece")
+        Fm, logF, Vm = matrices(pdf)
+        top = pdf.iloc[0]
+        u_in, L_in, w_in, M_in, d_in, _, _ = _scan_run(
+            Fm, logF, Vm, np.asarray(top["u0"], dtype=float), float(top["L0"]),
+            np.asarray(top["wN"], dtype=float), float(top["MN"]), np.asarray(top["d0"], dtype=float))
         return pd.DataFrame({"seq_id": pdf["seq_id"].to_numpy(), "piece": pdf["piece"].to_numpy(),
                              "u_in": list(u_in), "L_in": L_in, "w_in": list(w_in), "M_in": M_in,
-                             "d_in": list(d_in), "loglik": Lc, "final": int(_argmax_low(d, 0))})
+                             "d_in": list(d_in), "loglik": float(top["loglik"]),
+                             "final": int(top["final"])})
 
+    checkpoint_root(parts.sparkSession)
     multi = parts.filter(F.col("n_pieces") > 1).select("seq_id", "piece", "obs")
-    op_rows = multi.mapInPandas(ops, "seq_id long, piece long, F array<double>, logF double, "
-                                     "V array<double>")
-    return op_rows.groupBy("seq_id").applyInPandas(scan, _SCAN_SCHEMA)
+    op_rows = multi.mapInPandas(ops, _OPS_SCHEMA).checkpoint(eager=True)
+    sums = op_rows.groupBy("seq_id", "grp").applyInPandas(summarize, _OPS_SCHEMA.replace("piece long, ", ""))
+    starts = sums.groupBy("seq_id").applyInPandas(
+        scan_groups, "seq_id long, grp long, u0 array<double>, L0 double, wN array<double>, "
+                     "MN double, d0 array<double>, loglik double, final int")
+    return (op_rows.join(starts, ["seq_id", "grp"])
+            .groupBy("seq_id", "grp").applyInPandas(scan_pieces, _SCAN_SCHEMA))
 
 
 def _with_inputs(m: HmmModel, parts: DataFrame) -> DataFrame:
@@ -586,35 +646,68 @@ def transition_posteriors(parts: DataFrame, m: HmmModel) -> DataFrame:
 def _paths(parts: DataFrame, m: HmmModel) -> DataFrame:
     """Pieces with ``end`` (their last step's state on the best path) and ``before_end``.
 
-    ``before_end`` is the path's state just before the piece (null for a
-    sequence start), known once the next piece's choice is fixed.
+    Each piece reports, for every possible end state, the path's state just
+    before the piece. These small maps compose, so the chain from a
+    sequence's last piece back to its first runs in two levels like the
+    forward scan: maps of SCAN_GROUP pieces are composed in parallel, one
+    chain per sequence runs over the groups, and each group then walks its
+    own pieces. ``before_end`` is null-like (-1) for a sequence start.
     """
     S = m.states
+    group = SCAN_GROUP
     inp = _with_inputs(m, parts)
 
     def pred(b):
         psi, delta = _viterbi_inside(m, b["O"], b["Lr"], b["first"], b["d_in"])
         befores = np.stack([_backtrack(psi, b["Lr"], np.full(len(b["Lr"]), j))[1] for j in range(S)], 1)
-        return pd.DataFrame({"seq_id": b["seq_id"], "piece": b["piece"],
+        return pd.DataFrame({"seq_id": b["seq_id"], "grp": b["piece"] // group, "piece": b["piece"],
                              "pred": list(befores.astype(np.int32)),
                              "best_end": _argmax_low(delta, 1).astype(np.int32)})
 
-    preds = _run_pieces(inp, "seq_id long, piece long, pred array<int>, best_end int", m, pred)
+    checkpoint_root(parts.sparkSession)
+    preds = _run_pieces(inp, "seq_id long, grp long, piece long, pred array<int>, best_end int",
+                        m, pred).checkpoint(eager=True)
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("piece")
+        maps = np.stack(pdf["pred"].to_numpy())
+        c = np.arange(S)
+        for k in range(len(pdf) - 1, -1, -1):
+            c = maps[k][c]
+        return pd.DataFrame({"seq_id": [pdf["seq_id"].iloc[0]], "grp": [pdf["grp"].iloc[0]],
+                             "map": [c.astype(np.int32)],
+                             "best_end": [int(pdf["best_end"].iloc[-1])]})
+
+    def chain_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("grp")
+        n = len(pdf)
+        maps = np.stack(pdf["map"].to_numpy())
+        ends = np.zeros(n, dtype=np.int64)
+        ends[n - 1] = int(pdf["best_end"].iloc[-1])
+        for k in range(n - 1, 0, -1):
+            ends[k - 1] = maps[k][ends[k]]
+        return pd.DataFrame({"seq_id": pdf["seq_id"].to_numpy(), "grp": pdf["grp"].to_numpy(),
+                             "grp_end": ends.astype(np.int32)})
+
+    def chain_pieces(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("piece")
         n = len(pdf)
-        pred_m = np.stack(pdf["pred"].to_numpy())
+        maps = np.stack(pdf["pred"].to_numpy())
         end = np.zeros(n, dtype=np.int64)
-        end[n - 1] = int(pdf["best_end"].to_numpy()[n - 1])
+        end[n - 1] = int(pdf["grp_end"].iloc[0])
         for p in range(n - 1, 0, -1):
-            end[p - 1] = pred_m[p][end[p]]
-        before = np.concatenate([[-1], end[:-1]])
-        return pd.DataFrame({"seq_id": pdf["seq_id"].to_numpy(), "piece": pdf["piece"].to_numpy(),
+            end[p - 1] = maps[p][end[p]]
+        pieces_ = pdf["piece"].to_numpy()
+        before = np.concatenate([[maps[0][end[0]]], end[:-1]])
+        before = np.where(pieces_ == 0, -1, before)
+        return pd.DataFrame({"seq_id": pdf["seq_id"].to_numpy(), "piece": pieces_,
                              "end": end.astype(np.int32), "before_end": before.astype(np.int32)})
 
-    ends = preds.groupBy("seq_id").applyInPandas(
-        chain, "seq_id long, piece long, end int, before_end int")
+    group_ends = (preds.groupBy("seq_id", "grp")
+                  .applyInPandas(compose, "seq_id long, grp long, map array<int>, best_end int")
+                  .groupBy("seq_id").applyInPandas(chain_groups, "seq_id long, grp long, grp_end int"))
+    ends = (preds.join(group_ends, ["seq_id", "grp"]).groupBy("seq_id", "grp")
+            .applyInPandas(chain_pieces, "seq_id long, piece long, end int, before_end int"))
     return inp.join(ends, ["seq_id", "piece"])
 
 

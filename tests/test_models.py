@@ -279,3 +279,24 @@ def test_steps_from_events_and_text(spark):
     assert sorted(tuple(r[:3]) for r in steps.collect()) == [(1, 5, 0), (1, 10, 1), (2, 1, 1)]
     txt = spark.createDataFrame([(7, "ab")], "id long, line string")
     assert [tuple(r[:3]) for r in hmm.char_steps(txt, "id", "line").orderBy("t").collect()] == [(7, 0, 97), (7, 1, 98)]
+
+
+def test_hmm_two_level_scan_matches_whole_sequences(spark, monkeypatch):
+    m = sequences.model_m0()
+    rng = np.random.default_rng(4)
+    seq = [rng.integers(0, 6, size=n).tolist() for n in (57, 23, 9)]
+    whole = parts(spark, seq, m)
+    monkeypatch.setattr(hmm, "SCAN_GROUP", 3)
+    split = parts(spark, seq, m, piece_len=4)
+    a = {(r[0], r[1], r[2]): r[3] for r in hmm.forward(whole, m).collect()}
+    b = {(r[0], r[1], r[2]): r[3] for r in hmm.forward(split, m).collect()}
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], rel=1e-9) for k in a)
+    c = {(r[0], r[1], r[2]): r[3] for r in hmm.backward(whole, m).collect()}
+    d = {(r[0], r[1], r[2]): r[3] for r in hmm.backward(split, m).collect()}
+    assert all(c[k] == pytest.approx(d[k], rel=1e-9) for k in c)
+    la = {r[0]: r[1] for r in hmm.log_likelihood(whole, m).collect()}
+    lb = {r[0]: r[1] for r in hmm.log_likelihood(split, m).collect()}
+    assert la == pytest.approx(lb)
+    assert sorted(map(tuple, hmm.decode(whole, m).collect())) == sorted(map(tuple, hmm.decode(split, m).collect()))
+    x, y = hmm.viterbi_round(whole, m), hmm.viterbi_round(split, m)
+    assert np.allclose(x.A, y.A) and np.allclose(x.B, y.B)

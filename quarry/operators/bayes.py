@@ -11,11 +11,14 @@ array arithmetic inside the row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 
 
 def unpivot(df: DataFrame, attrs: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -36,27 +39,34 @@ def bayes_fit(df: DataFrame, label: str, attrs: Sequence[str]) -> DataFrame:
     return classes.unionByName(triples)
 
 
-def _class_counts(model: DataFrame, classes: Sequence[str]) -> list[int]:
-    got = {r["label"]: int(r["n"]) for r in model.filter(F.col("attr").isNull()).collect()}
-    return [got.get(c, 0) for c in classes]
+def lookup_table(model: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """The count model pivoted by class -> ``attr, value, counts`` (counts in ``classes`` order).
 
+    Class totals are the row with a null ``attr``. The table is model-sized;
+    it is checkpointed so the lookups, class totals and value counts that
+    follow read it instead of aggregating the training rows again.
+    """
+    checkpoint_root(model.sparkSession)
+    counts = F.array(*[F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(F.lit(0))).cast("bigint")
+                       for c in classes])
+    return model.groupBy("attr", "value").agg(counts.alias("counts")).checkpoint(eager=True)
 
-def _lookup(row: DataFrame, model: DataFrame, attr: str, classes: Sequence[str],
-            out: str) -> DataFrame:
-    per_value = (model.filter(F.col("attr") == attr)
-                 .groupBy("value")
-                 .agg(F.array(*[F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(F.lit(0)))
-                                for c in classes]).alias(out)))
-    zeros = F.array(*[F.lit(0).cast("bigint") for _ in classes])
-    j = row.join(per_value, row[attr].cast("string").eqNullSafe(per_value["value"]), "left")
-    return j.drop("value").withColumn(out, F.coalesce(F.col(out), zeros))
 
+def _class_counts(table: DataFrame, classes: Sequence[str]) -> list[int]:
+    row = table.filter(F.col("attr").isNull()).select("counts").first()
+    return [int(x) for x in row[0]] if row else [0] * len(classes)
 
-def _with_counts(rows: DataFrame, model: DataFrame, attrs: Sequence[str],
+
+def _with_counts(rows: DataFrame, table: DataFrame, attrs: Sequence[str],
                  classes: Sequence[str]) -> DataFrame:
+    """Add ``_c<k>``: the per-class counts of the row's value of the k-th attribute (zeros if unseen)."""
+    zeros = F.array(*[F.lit(0).cast("bigint") for _ in classes])
     out = rows
     for k, a in enumerate(attrs):
-        out = _lookup(out, model, a, classes, f"_c{k}")
+        per_value = table.filter(F.col("attr") == a).select(
+            F.col("value").alias("_v"), F.col("counts").alias(f"_c{k}"))
+        out = (out.join(per_value, out[a].cast("string").eqNullSafe(per_value["_v"]), "left")
+               .drop("_v").withColumn(f"_c{k}", F.coalesce(F.col(f"_c{k}"), zeros)))
     return out
 
 
@@ -68,8 +78,9 @@ def bayes_scores(rows: DataFrame, model: DataFrame, attrs: Sequence[str],
     or smoothing; ``exact`` is the product as decimal(38, 0) (null if it does
     not fit) and ``score`` the same value as a double.
     """
-    n_c = _class_counts(model, classes)
-    looked = _with_counts(rows.select(id_col, *attrs), model, attrs, classes)
+    table = lookup_table(model, classes)
+    n_c = _class_counts(table, classes)
+    looked = _with_counts(rows.select(id_col, *attrs), table, attrs, classes)
     per_class = []
     for i, c in enumerate(classes):
         exact: Column = F.lit(n_c[i]).cast("decimal(38,0)")
@@ -93,7 +104,7 @@ def bayes_predict(scores: DataFrame, id_col: str) -> DataFrame:
         id_col, F.col("_b.label").alias("label"), F.col("_b.score").alias("score"))
 
 
-def smoothed_predict(rows: DataFrame, model: DataFrame, train: DataFrame, attrs: Sequence[str],
+def smoothed_predict(rows: DataFrame, model: DataFrame, attrs: Sequence[str],
                      classes: Sequence[str], id_col: str) -> DataFrame:
     """Textbook naive Bayes with add-one smoothing in log space -> ``<id_col>, label, log_score``.
 
@@ -101,15 +112,15 @@ def smoothed_predict(rows: DataFrame, model: DataFrame, train: DataFrame, attrs:
     ln((count(c, a, v) + 1) / (N(c) + V(a))), with C declared classes and V(a)
     the distinct values (null included) of a among training rows.
     """
-    n_c = _class_counts(model, classes)
+    table = lookup_table(model, classes)
+    n_c = _class_counts(table, classes)
     total = sum(n_c)
-    v_a = {r["attr"]: int(r["v"]) for r in model.filter(F.col("attr").isNotNull())
-           .groupBy("attr").agg(F.count_distinct(F.coalesce("value", F.lit("\u0000null"))).alias("v"))
-           .collect()}
-    looked = _with_counts(rows.select(id_col, *attrs), model, attrs, classes)
+    v_a = {r["attr"]: int(r["v"]) for r in table.filter(F.col("attr").isNotNull())
+           .groupBy("attr").agg(F.count(F.lit(1)).alias("v")).collect()}
+    looked = _with_counts(rows.select(id_col, *attrs), table, attrs, classes)
     per_class = []
     for i, c in enumerate(classes):
-        s: Column = F.lit(float(_ln((n_c[i] + 1) / (total + len(classes)))))
+        s: Column = F.lit(math.log((n_c[i] + 1) / (total + len(classes))))
         for k, a in enumerate(attrs):
             cnt = F.get(F.col(f"_c{k}"), i).cast("double")
             s = s + F.ln((cnt + F.lit(1.0)) / F.lit(float(n_c[i] + v_a.get(a, 0))))
@@ -118,7 +129,3 @@ def smoothed_predict(rows: DataFrame, model: DataFrame, train: DataFrame, attrs:
     best = F.array_min(F.array(*per_class))
     return looked.select(id_col, best["label"].alias("label"), best["log_score"].alias("log_score"))
 
-
-def _ln(x: float) -> float:
-    import math
-    return math.log(x)

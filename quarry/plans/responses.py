@@ -97,8 +97,7 @@ def smoothed_bayes_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook naive Bayes with add-one smoothing in log space."""
     df = _responses(spark, data_dir)
     model = bayes.bayes_fit(df, "answer", ATTRS)
-    return bayes.smoothed_predict(_to_predict(df), model, df.filter(F.col("answer").isNotNull()),
-                                  ATTRS, CLASSES, "response_id")
+    return bayes.smoothed_predict(_to_predict(df), model, ATTRS, CLASSES, "response_id")
 
 
 SMOOTHED_BAYES_CLASSIFY_SQL = f"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.skew import pairs_in_groups
+from quarry.session import checkpoint_root
 
 
 def citation_pairs(cites: DataFrame) -> DataFrame:
@@ -75,8 +76,12 @@ def heavy_hitters(counts: DataFrame, key: str, share: float) -> DataFrame:
     """Keys whose count is at least ``share`` of the total -> ``<key>, n``.
 
     The counts are exact (partial aggregation), so the result has no false
-    positives or misses; only the one-number total reaches the driver.
+    positives or misses; only the one-number total reaches the driver. The
+    counts are checkpointed first, so the total and the filter read them
+    instead of aggregating the records twice.
     """
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     total = counts.agg(F.sum("n")).first()[0] or 0
     return (counts.filter(F.col("n") >= F.lit(share * total))
             .select(key, F.col("n").cast("double").alias("n")))

@@ -92,8 +92,20 @@ def link_graph(pages: DataFrame, edges: DataFrame, id_col: str = "dump_line_id")
                     F.coalesce("links", F.array().cast("array<string>")).alias("links")))
 
 
-def dangling(pages: DataFrame, edges: DataFrame) -> DataFrame:
-    """Link targets without a page of their own -> ``dst, links, pages``."""
-    titles = pages.filter("well_formed").select(F.col("title").alias("dst")).distinct()
-    return (edges.join(titles, "dst", "left_anti").groupBy("dst")
-            .agg(F.count(F.lit(1)).alias("links"), F.count_distinct("src").alias("pages")))
+def dangling(pages: DataFrame) -> DataFrame:
+    """Link targets without a page of their own -> ``dst, links, pages``.
+
+    One pass over the pages: every well-formed page contributes a marker row
+    for its own title next to its link rows, and one aggregation per target
+    keeps the targets that never got a marker.
+    """
+    good = pages.filter("well_formed")
+    own = F.array(F.struct(F.lit(True).alias("own"), F.col("title").alias("dst")))
+    linked = F.transform(link_targets(F.col("body")),
+                         lambda t: F.struct(F.lit(False).alias("own"), t.alias("dst")))
+    rows = good.select(F.col("title").alias("src"), F.explode(F.concat(own, linked)).alias("r"))
+    return (rows.groupBy(F.col("r.dst").alias("dst"))
+            .agg(F.max("r.own").alias("_own"),
+                 F.count(F.when(~F.col("r.own"), F.lit(1))).alias("links"),
+                 F.count_distinct(F.when(~F.col("r.own"), F.col("src"))).alias("pages"))
+            .filter(~F.col("_own")).drop("_own"))

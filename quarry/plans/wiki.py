@@ -124,8 +124,7 @@ def run_pagerank_wiki(spark: SparkSession, input_path: str, output_path: str,
 
 def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link targets with no page of their own, with link and source-page counts."""
-    pages = _pages(spark, data_dir)
-    return ops.dangling(pages, ops.links(pages))
+    return ops.dangling(_pages(spark, data_dir))
 
 
 DANGLING_LINKS_SQL = "WITH " + _LINKS_SQL + """

@@ -77,19 +77,19 @@ def links(pages: DataFrame, id_col: str = "dump_line_id") -> DataFrame:
             .select(id_col, F.col("pos").cast("int"), "src", "dst"))
 
 
-def link_graph(pages: DataFrame, edges: DataFrame, id_col: str = "dump_line_id") -> DataFrame:
+def link_graph(pages: DataFrame, id_col: str = "dump_line_id") -> DataFrame:
     """Adjacency list of every distinct title with rank 1.0 -> ``page, rank, links``.
 
-    Links follow line order, then text order; repeats and self-links stay;
-    pages without links get an empty list.
+    One pass: each well-formed line contributes its link array, and the
+    arrays of a title's lines are joined in line order. Repeats and
+    self-links stay; pages without links get an empty list.
     """
-    adj = (edges.groupBy("src")
-           .agg(F.sort_array(F.collect_list(F.struct(id_col, "pos", "dst"))).alias("_l"))
-           .select(F.col("src").alias("page"), F.transform("_l", lambda x: x["dst"]).alias("links")))
-    titles = pages.filter("well_formed").select(F.col("title").alias("page")).distinct()
-    return (titles.join(adj, "page", "left")
+    per_line = pages.filter("well_formed").select(
+        F.col("title").alias("page"), F.struct(F.col(id_col).alias("id"),
+                                               link_targets(F.col("body")).alias("l")).alias("x"))
+    return (per_line.groupBy("page").agg(F.sort_array(F.collect_list("x")).alias("_x"))
             .select("page", F.lit(1.0).alias("rank"),
-                    F.coalesce("links", F.array().cast("array<string>")).alias("links")))
+                    F.flatten(F.transform("_x", lambda x: x["l"])).alias("links")))
 
 
 def dangling(pages: DataFrame) -> DataFrame:

@@ -64,8 +64,7 @@ WIKI_LINKS_SQL = "WITH " + _LINKS_SQL + "SELECT dump_line_id, pos, src, dst FROM
 
 def link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency list of every page title with starting rank 1.0."""
-    pages = _pages(spark, data_dir)
-    return ops.link_graph(pages, ops.links(pages))
+    return ops.link_graph(_pages(spark, data_dir))
 
 
 LINK_GRAPH_SQL = "WITH " + _LINKS_SQL + """
@@ -164,7 +163,7 @@ def run_wiki_pages(spark: SparkSession, input_path: str, output_path: str) -> di
 def run_link_graph(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Entry point: write ``page<TAB>1.0<TAB>l1,l2,...`` adjacency lines."""
     pages = ops.parse_pages(spark.read.schema(SCHEMAS["wiki_dump"]).parquet(input_path))
-    graph = ops.link_graph(pages, ops.links(pages))
+    graph = ops.link_graph(pages)
     write_lines(graph.select(F.concat_ws("\t", "page", F.format_string("%.1f", "rank"),
                                          F.array_join("links", ","))), output_path)
 

@@ -7,7 +7,7 @@ INTERSECT and EXCEPT.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,33 @@ def difference(a: DataFrame, *others: DataFrame) -> DataFrame:
 def natural_join(a: DataFrame, b: DataFrame, on: str) -> DataFrame:
     """Inner equi-join on one column, which appears once; duplicates multiply."""
     return a.join(b, on=on, how="inner")
+
+
+def set_op_by_tag(df: DataFrame, columns: list[str], tag: str, all_of: list[str],
+                  none_of: list[str] | None = ()) -> DataFrame:
+    """Distinct rows (on ``columns``) present under every tag in ``all_of`` and under none in ``none_of``.
+
+    ``none_of=None`` means under no tag outside ``all_of``.
+
+    For relations stored in one table with a tag column (rosters, sources),
+    intersection and difference become one scan and one aggregation: each
+    distinct row records which tags it appears under. Grouping treats nulls
+    as equal, and repeated rows collapse in the map-side partial aggregation.
+    """
+    def seen(c) -> Column:
+        return F.max(F.when(c, F.lit(1)).otherwise(F.lit(0)))
+
+    flags = [seen(F.col(tag) == t).alias(f"_a{k}") for k, t in enumerate(all_of)]
+    cond = F.lit(True)
+    for k in range(len(all_of)):
+        cond = cond & (F.col(f"_a{k}") == 1)
+    if none_of is None:
+        flags.append(seen(~F.col(tag).isin(list(all_of))).alias("_other"))
+        cond = cond & (F.col("_other") == 0)
+        source = df
+    else:
+        flags += [seen(F.col(tag) == t).alias(f"_n{k}") for k, t in enumerate(none_of)]
+        for k in range(len(none_of)):
+            cond = cond & (F.col(f"_n{k}") == 0)
+        source = df.filter(F.col(tag).isin(list(all_of) + list(none_of)))
+    return source.groupBy(*columns).agg(*flags).filter(cond).select(*columns)

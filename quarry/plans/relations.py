@@ -16,10 +16,6 @@ def _persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "persons")
 
 
-def _roster(df: DataFrame, name: str) -> DataFrame:
-    return df.filter(F.col("roster") == name).select(*A_COLUMNS)
-
-
 def relation_select(spark: SparkSession, data_dir: str, age: int = 40) -> DataFrame:
     """Rows of relation A whose age equals ``age``; duplicates kept."""
     return ops.select_rows(_persons(spark, data_dir), "age", age)
@@ -42,8 +38,7 @@ SELECT DISTINCT person_id, name, age FROM persons
 
 def relation_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of relation A present in both roster r1 and roster r2."""
-    p = _persons(spark, data_dir)
-    return ops.intersect(_roster(p, "r1"), _roster(p, "r2"))
+    return ops.set_op_by_tag(_persons(spark, data_dir), A_COLUMNS, "roster", ["r1", "r2"])
 
 
 RELATION_INTERSECT_SQL = """
@@ -55,9 +50,7 @@ SELECT person_id, name, age, weight FROM persons WHERE roster = 'r2'
 
 def relation_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of relation A in roster r1 and in neither r2 nor r3."""
-    p = _persons(spark, data_dir)
-    others = p.filter(F.col("roster").isin("r2", "r3")).select(*A_COLUMNS)
-    return ops.difference(_roster(p, "r1"), others)
+    return ops.set_op_by_tag(_persons(spark, data_dir), A_COLUMNS, "roster", ["r1"], ["r2", "r3"])
 
 
 RELATION_DIFFERENCE_SQL = """
@@ -104,15 +97,13 @@ def run_intersect(spark: SparkSession, input_path: str, output_path: str,
                   first: str, second: str) -> None:
     """Entry point: write rows present in both named relations (rosters)."""
     p = _read_a(spark, input_path)
-    write_lines(_csv_line(ops.intersect(_roster(p, first), _roster(p, second))), output_path)
+    write_lines(_csv_line(ops.set_op_by_tag(p, A_COLUMNS, "roster", [first, second])), output_path)
 
 
 def run_difference(spark: SparkSession, input_path: str, output_path: str, keep: str) -> None:
     """Entry point: write ``id,name,age,weight`` rows found only in relation ``keep``."""
     p = _read_a(spark, input_path)
-    others = p.filter(F.col("roster") != keep).select(*A_COLUMNS)
-    out = ops.difference(_roster(p, keep), others)
-    write_lines(_csv_line(out), output_path)
+    write_lines(_csv_line(ops.set_op_by_tag(p, A_COLUMNS, "roster", [keep], None)), output_path)
 
 
 def run_natural_join(spark: SparkSession, a_path: str, b_path: str, output_path: str,

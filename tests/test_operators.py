@@ -337,3 +337,16 @@ def test_checkpoint_root_without_a_configured_folder():
     assert checkpoint_root(local) == root
     with pytest.raises(RuntimeError):
         checkpoint_root(_Session("yarn"))
+
+
+def test_set_operations_by_tag_match_the_join_forms(spark):
+    schema = "id int, name string, tag string"
+    df = spark.createDataFrame([(1, "x", "a"), (1, "x", "a"), (2, "y", "a"), (3, None, "a"), (3, None, "b"),
+                                (1, "x", "c"), (4, "z", "b")], schema)
+    a, b, c = (df.filter(F.col("tag") == t).select("id", "name") for t in "abc")
+    got = sorted(map(tuple, relational.set_op_by_tag(df, ["id", "name"], "tag", ["a", "b"]).collect()), key=str)
+    assert got == sorted(map(tuple, relational.intersect(a, b).collect()), key=str)
+    got = sorted(map(tuple, relational.set_op_by_tag(df, ["id", "name"], "tag", ["a"], ["b", "c"]).collect()), key=str)
+    assert got == sorted(map(tuple, relational.difference(a, b, c).collect()), key=str) == [(2, "y")]
+    got = sorted(map(tuple, relational.set_op_by_tag(df, ["id", "name"], "tag", ["a"], None).collect()), key=str)
+    assert got == [(2, "y")]

@@ -68,7 +68,9 @@ def pagerank(edges: DataFrame, rounds: int, store: RoundStore, damping: float =
         StorageLevel.MEMORY_AND_DISK)
     ranks = store.load(last)
     for r in range(last + 1, rounds + 1):
-        nxt = pagerank_round(wedges, ranks.repartition(n, "page"), vertices, damping)
+        # The ranks meet the edges on the source: a shuffle join reuses the cached
+        # edges' partitioning, and small ranks are broadcast by adaptive execution.
+        nxt = pagerank_round(wedges, ranks, vertices, damping)
         ranks = store.save(r, nxt)
         store.commit(r)
     wedges.unpersist()

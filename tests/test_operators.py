@@ -119,6 +119,7 @@ def test_matmul_rejects_conflicting_cells(spark):
 def test_wiki_link_rules(spark):
     line = ("&lttitle&gtA, b&lt/title&gt &lttext xml:space=\"preserve\"&gt"
             "[[B c]] [D] [[E#s]] [[File:x]] [[#top]] [[F|g]] [[H|i#j]] [[a,b]] [x&amp;y]&lt/text&gt")
+    # A made-up page line, plus a deliberately broken one (missing closing markers).
     df = spark.createDataFrame([(1, line), (2, "&lttitle&gtbroken")], "dump_line_id long, line string")
     pages = wiki.parse_pages(df)
     assert [r["title"] for r in pages.filter("well_formed").collect()] == ["A_ b"]
@@ -149,6 +150,7 @@ FRIENDS = {100: [200, 300, 400, 500], 200: [100, 300, 400], 300: [100, 200, 400,
 def test_common_friends_golden(spark):
     lines = [(i, "f.txt", f"{u}, " + " ".join(map(str, fs)) + ("\r" if u == 300 else ""))
              for i, (u, fs) in enumerate(FRIENDS.items())]
+    # Deliberately malformed lines, made up for the test (no comma; text in an id).
     lines += [(90, "f.txt", "bad line"), (91, "f.txt", "7, x9"), (92, "f.txt", "700,")]
     parsed = friends.parse_friend_lines(spark.createDataFrame(lines, "line_id long, source string, line string"))
     assert parsed.filter(~F.col("valid")).count() == 2

@@ -352,3 +352,17 @@ def test_set_operations_by_tag_match_the_join_forms(spark):
     assert got == sorted(map(tuple, relational.difference(a, b, c).collect()), key=str) == [(2, "y")]
     got = sorted(map(tuple, relational.set_op_by_tag(df, ["id", "name"], "tag", ["a"], None).collect()), key=str)
     assert got == [(2, "y")]
+
+
+def test_wiki_page_marker_order(spark):
+    # Page lines made up for the test, several of them deliberately malformed.
+    lines = [
+        (1, "&lttitle&gtA&lt/title&gt x &lttext xml:space=\"p\"&gtbody&lt/text&gt tail&lt/text&gt"),
+        (2, "&lt/title&gt&lttitle&gtB &lttext xml:space=\"p\"&gtbody&lt/text&gt"),
+        (3, "&lttitle&gtC&lt/title&gt &lt/text&gt&lttext xml:space=\"p\"&gtbody"),
+        (4, "&lt/text&gt&lttitle&gtD, e&lt/title&gt&lttext xml:space=\"p\"&gtq&lt/text&gt"),
+        (5, "&lttitle&gt&lt/title&gt&lttext xml:space&lt/text&gt"),
+    ]
+    df = spark.createDataFrame(lines, "dump_line_id long, line string")
+    got = {r["dump_line_id"]: (r["title"], r["body"]) for r in wiki.parse_pages(df).filter("well_formed").collect()}
+    assert got == {1: ("A", '="p"&gtbody'), 4: ("D_ e", '="p"&gtq'), 5: ("", "")}

@@ -38,6 +38,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1))).alias("_start"))
     starts = starts.fillna(0, subset=["_start"])
+    # One row per partition, so the broadcast is bounded by the partition count.
     return (ranked.join(F.broadcast(starts), "_pid")
             .withColumn(name, F.col("_start") + F.col("_idx") + F.lit(1))
             .drop("_pid", "_idx", "_start"))
@@ -64,6 +65,6 @@ def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out: st
             Window.unboundedPreceding, -1)).alias("_carry"))
     inner = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     pref = (g.withColumn("_in", F.max("_m").over(inner))
-            .join(F.broadcast(carry), "_pid")
+            .join(F.broadcast(carry), "_pid")  # one row per partition
             .select(order_col, F.greatest("_in", "_carry").alias(out)))
     return df.join(pref, order_col, "left")

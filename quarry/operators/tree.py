@@ -174,7 +174,8 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
         new_frontier: dict[int, list[tuple[str, str]]] = {}
         for node, conds in frontier.items():
             if node not in best:
-                out.append({"kind": "rule", "conditions": conds, "label": node_major[node]})
+                # A node without rows (only the root of an empty training set) has no label.
+                out.append({"kind": "rule", "conditions": conds, "label": node_major.get(node)})
                 continue
             a = best[node]
             used = {x for x, _ in conds} | {a}

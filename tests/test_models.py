@@ -300,3 +300,9 @@ def test_hmm_two_level_scan_matches_whole_sequences(spark, monkeypatch):
     assert sorted(map(tuple, hmm.decode(whole, m).collect())) == sorted(map(tuple, hmm.decode(split, m).collect()))
     x, y = hmm.viterbi_round(whole, m), hmm.viterbi_round(split, m)
     assert np.allclose(x.A, y.A) and np.allclose(x.B, y.B)
+
+
+def test_tree_on_no_training_rows_is_one_empty_rule(spark, tmp_path):
+    df = spark.createDataFrame([("x", "y", None)], "a string, b string, label string")
+    rules = tree.tree_fit(df, "label", ["a", "b"], RoundStore(spark, str(tmp_path / "t"))).collect()
+    assert [(list(r["conditions"]), r["label"]) for r in rules] == [([], None)]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.bayes import unpivot
-from quarry.operators.sizing import broadcast_built, broadcast_if_small
+from quarry.operators.sizing import broadcast_built
 from quarry.sources.store import RoundStore
 
 RULE_SCHEMA = T.StructType([
@@ -105,17 +105,19 @@ def _value_of(attrs: Sequence[str], attr_col: str = "_split") -> Column:
     return expr
 
 
-def _step(rows: DataFrame, edges: DataFrame, attrs: Sequence[str], keep_unsplit: bool) -> DataFrame:
+def _step(rows: DataFrame, edges: DataFrame, n_edges: int, attrs: Sequence[str],
+          keep_unsplit: bool) -> DataFrame:
     """Move rows one level down a tree given as ``_parent, _split, _value, _child`` edges.
 
     Two equi-joins: node -> split attribute, then (node, value) -> child, both
-    with tables of model size (broadcast after a size check). Rows whose value
-    has no child get a null node. Rows at a node without a split keep their
+    with tables of model size (``n_edges`` rows, built on the driver and
+    broadcast when within the limit). Rows whose value has no child get a
+    null node. Rows at a node without a split keep their
     node when ``keep_unsplit``, else they are dropped.
     """
-    splits = broadcast_if_small(edges.select(F.col("_parent").alias("node"), "_split").distinct())
-    kids = broadcast_if_small(edges.select(F.col("_parent").alias("_kn"),
-                                           F.col("_value").alias("_kv"), "_child"))
+    splits = broadcast_built(edges.select(F.col("_parent").alias("node"), "_split").distinct(), n_edges)
+    kids = broadcast_built(edges.select(F.col("_parent").alias("_kn"),
+                                        F.col("_value").alias("_kv"), "_child"), n_edges)
     how = "left" if keep_unsplit else "inner"
     r = rows.join(splits, "node", how).withColumn("_v", _value_of(attrs))
     r = r.join(kids, (F.col("node") == F.col("_kn")) & F.col("_v").eqNullSafe(F.col("_kv")), "left")
@@ -124,9 +126,10 @@ def _step(rows: DataFrame, edges: DataFrame, attrs: Sequence[str], keep_unsplit:
     return r.select(*cols, nxt.alias("node"))
 
 
-def _move(data: DataFrame, children: DataFrame, attrs: Sequence[str]) -> DataFrame:
+def _move(data: DataFrame, children: tuple[DataFrame, int], attrs: Sequence[str]) -> DataFrame:
     """Send training rows to their open child node; rows reaching a leaf are dropped."""
-    return _step(data, children, attrs, keep_unsplit=False).filter(F.col("node").isNotNull())
+    edges, n = children
+    return _step(data, edges, n, attrs, keep_unsplit=False).filter(F.col("node").isNotNull())
 
 
 def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
@@ -203,10 +206,10 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
     return spark.createDataFrame([([(a, v) for a, v in c], lab) for c, lab in rules], RULE_SCHEMA)
 
 
-def _edges(spark, rows: list[dict]) -> DataFrame:
-    """The (node, value) -> child edges of one saved level, as a small table."""
+def _edges(spark, rows: list[dict]) -> tuple[DataFrame, int]:
+    """The (node, value) -> child edges of one saved level, as a small table, and their number."""
     kids = [(r["parent"], r["attr"], r["value"], r["node"]) for r in rows if r["kind"] == "child"]
-    return spark.createDataFrame(kids, "_parent long, _split string, _value string, _child long")
+    return spark.createDataFrame(kids, "_parent long, _split string, _value string, _child long"), len(kids)
 
 
 def _domains_from(rows, attrs) -> dict[str, list]:
@@ -304,5 +307,5 @@ def apply_rules(df: DataFrame, rules: DataFrame, attrs: Sequence[str]) -> DataFr
         spark.createDataFrame(list(leaf.items()), "node long, prediction string"), len(leaf))
     rows = df.withColumn("node", F.lit(0).cast("long"))
     for _ in range(depth):
-        rows = _step(rows, edge_df, attrs, keep_unsplit=True)
+        rows = _step(rows, edge_df, len(edges), attrs, keep_unsplit=True)
     return rows.join(leaf_df, "node", "left").drop("node")

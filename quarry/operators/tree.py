@@ -220,16 +220,28 @@ def _domains_from(rows, attrs) -> dict[str, list]:
     return {a: sorted(v, key=lambda x: (x is not None, x)) for a, v in dom.items()}
 
 
+# Label-count rows a level may send to the driver; wider levels are scored in Spark.
+DRIVER_STATS_LIMIT = 200_000
+
+
 def _level_decisions(cur: DataFrame, attrs: Sequence[str]):
-    """One pass over a level's rows -> (node majority, node's best split, child summaries).
+    """One pass over a level's rows -> (node majority, node's best split, child summaries, values seen).
 
     Label counts per (node, unused attribute, value) are aggregated in one
     job, with the node's own label counts riding along as a pseudo attribute.
-    They are model-sized (nodes x values x labels, independent of the row
-    count), so they are scored where they land: gain ratios, the chosen split
-    and its children's summaries follow the same rules as :func:`split_scores`.
+    Their number depends on the tree (nodes x values x labels), not on the
+    rows. Up to DRIVER_STATS_LIMIT of them are scored where they land; a
+    wider level is scored in Spark with :func:`split_scores` and
+    :func:`child_summaries`, and only the decisions are collected. Both
+    follow the same rules.
     """
-    stats = node_statistics(cur, list(attrs) + [_NODE], "label", "node", "used").collect()
+    stats_df = node_statistics(cur, list(attrs) + [_NODE], "label", "node", "used").persist()
+    if stats_df.limit(DRIVER_STATS_LIMIT + 1).count() > DRIVER_STATS_LIMIT:
+        out = _level_decisions_in_spark(stats_df, attrs)
+        stats_df.unpersist()
+        return out
+    stats = stats_df.collect()
+    stats_df.unpersist()
     order = {a: i for i, a in enumerate(attrs)}
     by_node: dict[int, dict] = {}
     for r in stats:
@@ -263,6 +275,27 @@ def _level_decisions(cur: DataFrame, attrs: Sequence[str]):
     return node_major, chosen, summ, seen
 
 
+def _level_decisions_in_spark(stats: DataFrame, attrs: Sequence[str]):
+    real = stats.filter(F.col("attr") != _NODE)
+    major = (stats.filter(F.col("attr") == _NODE).groupBy("node")
+             .agg(_majority(F.col("label"), F.col("n")).alias("node_major")))
+    best = split_scores(real, attrs).filter("best").select("node", "attr")
+    kids = child_summaries(real).join(best, ["node", "attr"])
+    rows = (major.join(best, "node", "left").join(kids, ["node", "attr"], "left")
+            .select("node", "node_major", "attr", "value", "n", "labels", "majority").collect())
+    seen_rows = real.select("attr", "value").distinct().collect()
+    node_major, chosen, summ, seen = {}, {}, {}, {}
+    for r in rows:
+        node = int(r["node"])
+        node_major[node] = r["node_major"]
+        if r["attr"] is not None:
+            chosen[node] = r["attr"]
+            summ[(node, r["value"])] = (int(r["n"]), int(r["labels"]), r["majority"])
+    for r in seen_rows:
+        seen.setdefault(r["attr"], set()).add(r["value"])
+    return node_major, chosen, summ, seen
+
+
 def _entropy(counts, total) -> float:
     return -sum(c / total * math.log2(c / total) for c in counts if c)
 

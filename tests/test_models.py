@@ -306,3 +306,13 @@ def test_tree_on_no_training_rows_is_one_empty_rule(spark, tmp_path):
     df = spark.createDataFrame([("x", "y", None)], "a string, b string, label string")
     rules = tree.tree_fit(df, "label", ["a", "b"], RoundStore(spark, str(tmp_path / "t"))).collect()
     assert [(list(r["conditions"]), r["label"]) for r in rules] == [([], None)]
+
+
+def test_tree_scored_in_spark_matches_driver_scoring(spark, tmp_path, monkeypatch):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    df = responses._responses(spark, data_dir)
+    on_driver = tree.tree_fit(df, "answer", responses.ATTRS, RoundStore(spark, str(tmp_path / "a")))
+    monkeypatch.setattr(tree, "DRIVER_STATS_LIMIT", 0)
+    in_spark = tree.tree_fit(df, "answer", responses.ATTRS, RoundStore(spark, str(tmp_path / "b")))
+    key = lambda r: (tuple((c["attr"], c["value"]) for c in r["conditions"]), r["label"])
+    assert sorted(map(key, on_driver.collect()), key=str) == sorted(map(key, in_spark.collect()), key=str)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from quarry.functions.text import (
     STOP_WORDS, base_name, fields_of_lines, index_terms, lines_lf, whitespace_tokens)
 from quarry.operators.sizing import broadcast_if_small
+from quarry.session import checkpoint_root
 
 
 def word_count(docs: DataFrame, text_col: str = "body") -> DataFrame:
@@ -220,8 +221,10 @@ def top_words(docs: DataFrame, k: int = 100, text_col: str = "body",
     within any error bound); the total is one more aggregate over the counts,
     and the top-k is a bounded ``TakeOrderedAndProject``, never a global sort.
     """
-    counts = word_count(docs, text_col).persist()
+    counts = word_count(docs, text_col)
     if min_share > 0:
+        checkpoint_root(docs.sparkSession)
+        counts = counts.checkpoint(eager=True)
         total = counts.agg(F.sum("n")).first()[0] or 0
         counts = counts.filter(F.col("n") >= F.lit(min_share * total))
     top = counts.orderBy(F.col("n").desc(), F.col("word")).limit(k)

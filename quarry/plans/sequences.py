@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import hmm
-from quarry.session import scratch_path
+from quarry.session import checkpoint_root, scratch_path
 from quarry.sources.store import RoundStore
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -33,9 +33,10 @@ def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def _valid(spark: SparkSession, data_dir: str, labelled: bool = False) -> DataFrame:
     """Pieces of the sequences whose symbols are all in range (and fully labelled, if asked).
 
-    The pieces are cached: inference makes two or three passes over them.
+    The pieces are checkpointed: inference makes two or three passes over them.
     """
-    return hmm.pieces(_steps(spark, data_dir), STATES, SYMBOLS, labelled_only=labelled).persist()
+    checkpoint_root(spark)
+    return hmm.pieces(_steps(spark, data_dir), STATES, SYMBOLS, labelled_only=labelled).checkpoint(eager=True)
 
 
 def event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,7 +198,7 @@ def latest_versions(df: DataFrame, key: str, order_cols: list[str],
 def folder_of(path_col: str = "path", root: str = "corpus/") -> F.Column:
     """Folder of a path: the path without a leading ``root`` and without its last component."""
     p = F.regexp_replace(F.col(path_col), "^" + root.replace("/", r"\/"), "")
-    return F.regexp_replace(p, r"/[^/]*$", "")
+    return F.regexp_replace(p, r"/[^/]*\z", "")
 
 
 def approx_distinct_terms(docs: DataFrame, group: F.Column, text_col: str = "body",

@@ -58,3 +58,44 @@ def test_friend_lines_match_python(spark):
     got = {r["line_id"]: (r["user"], list(r["friends"])) if r["valid"] else None
            for r in friends.parse_friend_lines(df).collect()}
     assert got == {i: py_friend_line(l) for i, l in enumerate(lines)}
+
+
+def py_items(s):
+    if s is None:
+        return []
+    return sorted({p.strip(" ") for p in s.split(",")} - {""})
+
+
+def test_basket_items_match_python(spark):
+    from quarry.operators import itemsets
+    rng = random.Random(21)
+    chars = ["sku-1", "SKU-1", "sku-22", ",", ", ", " ", "\t", "\r", ",,"]
+    raw = [None, ""] + ["".join(rng.choice(chars) for _ in range(rng.randint(0, 7))) for _ in range(400)]
+    df = spark.createDataFrame(list(enumerate(raw)), "basket_id long, items string")
+    got = {r["basket_id"]: list(r["i"]) for r in df.select("basket_id", itemsets.parse_items("items").alias("i")).collect()}
+    assert got == {i: py_items(s) for i, s in enumerate(raw)}
+
+
+def py_page(line):
+    t1 = line.find("&lttitle&gt")
+    if t1 < 0:
+        return None
+    t2 = line.find("&lt/title&gt", t1 + 11)
+    x1 = line.find("&lttext xml:space")
+    if t2 < 0 or x1 < 0:
+        return None
+    x2 = line.find("&lt/text&gt", x1 + 17)
+    if x2 < 0:
+        return None
+    return line[t1 + 11:t2].replace(",", "_"), line[x1 + 17:x2]
+
+
+def test_wiki_pages_match_python(spark):
+    # Dump lines made up for the test from shuffled marker pieces, most of them malformed.
+    rng = random.Random(13)
+    parts = ["&lttitle&gt", "&lt/title&gt", "&lttext xml:space", "&lt/text&gt", "a", "B,c", " ", "=\"p\"&gt", "[[x]]"]
+    lines = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 9))) for _ in range(600)]
+    df = spark.createDataFrame(list(enumerate(lines)), "dump_line_id long, line string")
+    got = {r["dump_line_id"]: (r["title"], r["body"]) if r["well_formed"] else None
+           for r in wiki.parse_pages(df).collect()}
+    assert got == {i: py_page(l) for i, l in enumerate(lines)}

@@ -1,6 +1,7 @@
 """Streaming jobs fed file by file, stopped and restarted, compared with the batch results."""
 
 import os
+import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -21,10 +22,15 @@ def stage(src_table, folder, order_col, parts):
     chunks = [t.slice(i * step, step) for i in range(parts)]
     state = {"next": 0}
 
+    base = time.time() - 3600
+
     def add(count):
         for _ in range(count):
             i = state["next"]
-            pq.write_table(chunks[i], os.path.join(folder, f"part-{i:03d}.parquet"))
+            path = os.path.join(folder, f"part-{i:03d}.parquet")
+            pq.write_table(chunks[i], path)
+            # Files are picked up in modification-time order; make arrival order explicit.
+            os.utime(path, (base + i, base + i))
             state["next"] += 1
     return add
 

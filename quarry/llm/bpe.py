@@ -201,4 +201,5 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
         tokenizer = load(path)
         return pa.array([tokenizer.decode(row or ()) for row in ids.to_pylist()], pa.string())
 
-    return decoded(ids)
+    # The coalesce also keeps Spark from encoding again when ids come from encode().
+    return decoded(F.coalesce(ids, F.array().cast("array<int>")))

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, piece_counts, secrets, token_files
+from quarry.llm import (bpe, decontamination, page_text, piece_counts, secrets, token_files,
+                        toxicity)
 from quarry.session import scratch_path
 
 
@@ -77,3 +78,34 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(number(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels outside the held-out fifth.
+
+    Columns: doc_id, held_out, score (0 to 1), predicted (1 from a score of 0.5), and the nearest
+    labelled examples as evidence.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    # A null id belongs to no fold and counts as not held out.
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(docs, table(spark, data_dir, "labels").where(~held_out), "doc_id", "text",
+                         "toxic")
+    return (docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("found"))
+            .select("doc_id", "held_out", "found.score",
+                    (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items: doc_id, item_id, at, n_windows."""
+    return decontamination.contaminated(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"),
+        "doc_id", "text", "item_id", "text",
+    ).withColumnsRenamed({"doc": "doc_id", "item": "item_id"})
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page: page_id, url, text, n_chars."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract(pages, "url", "html", "text").select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

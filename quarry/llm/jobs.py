@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (bpe, decontamination, page_text, piece_counts, secrets, token_files,
-                        toxicity)
+from quarry.llm import (bpe, decontamination, neighbours, page_text, piece_counts, repeats,
+                        secret_scan, shingle_join, token_files, toxicity)
 from quarry.session import scratch_path
 
 
@@ -67,8 +67,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     the SHA-256 of that.
     """
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    findings = secrets.scan(docs, "text", scratch_path(spark, "secret-ledger"))
-    found = secrets.join_back(docs, "text", findings, "found").drop("text")
+    findings = secret_scan.scan(docs, "text", scratch_path(spark, "secret-ledger"))
+    found = secret_scan.join_back(docs, "text", findings, "found").drop("text")
 
     def number(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
@@ -109,3 +109,29 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     return page_text.extract(pages, "url", "html", "text").select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by 4-word shingles at a Jaccard similarity of 0.85 or more.
+
+    Columns: doc_id, n_shingles, component_id (the smallest doc_id reachable by links).
+    """
+    return shingle_join.link(table(spark, data_dir, "documents"), "doc_id", "text", size=4,
+                             percent=85).select("doc_id", "n_shingles",
+                                             F.col("component").alias("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest rows, by inner product, of every row whose vec_id is divisible by 20.
+
+    Columns: query_id, rank (from 1), vec_id, score.
+    """
+    return neighbours.search(
+        table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0,
+    ).withColumnsRenamed({"query": "query_id", "key": "vec_id"})
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 or more words that other documents have too: doc_id, start, n_words."""
+    return repeats.passages(table(spark, data_dir, "documents"), "doc_id", "text",
+                            ).withColumnRenamed("doc", "doc_id")

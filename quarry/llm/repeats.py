@@ -17,17 +17,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.memo import Memo
 from quarry.session import scratch_path
 
 WORDS = re.compile(r"\S+")
 GRAM = 5  # words that are hashed to select positions
 
 
-def word_hashes() -> Memo:
-    return Memo(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")))
-
-
 def rolling(words: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every ``size`` words in a row.
 
@@ -82,14 +77,14 @@ def passages(docs: DataFrame, key: str, text: str, least: int = 50) -> DataFrame
     half = least // 2
     window = half - GRAM + 1
 
-    def hashed(t: str, hashes: Memo) -> np.ndarray:
-        return np.array([hashes[w] for w in WORDS.findall(t)], np.uint64)
+    def hashed(t: str) -> np.ndarray:
+        return np.array(list(map(xxhash.xxh3_64_intdigest, WORDS.findall(t))), np.uint64)
 
     @F.arrow_udf("array<struct<begins:long,at:int>>")
     def suffixes(texts: pa.Array) -> pa.Array:
-        hashes, begins, ats, n = word_hashes(), [], [], [0]
+        begins, ats, n = [], [], [0]
         for t in texts.to_pylist():
-            words = hashed(t, hashes)
+            words = hashed(t)
             following = rolling(words, half)
             at = minimisers(words, window)
             at = at[at < len(following)]
@@ -106,9 +101,9 @@ def passages(docs: DataFrame, key: str, text: str, least: int = 50) -> DataFrame
 
     @F.arrow_udf("array<struct<stretch:long,at:int>>")
     def stretches(texts: pa.Array, places: pa.Array) -> pa.Array:
-        hashes, found, ats, n = word_hashes(), [], [], [0]
+        found, ats, n = [], [], [0]
         for t, places in zip(texts.to_pylist(), places.to_pylist()):
-            full = rolling(hashed(t, hashes), least)
+            full = rolling(hashed(t), least)
             at = np.unique(np.add.outer(np.array(places), np.arange(-half, 1)))
             at = at[(at >= 0) & (at < len(full))]
             found.append(full[at])
@@ -124,7 +119,7 @@ def passages(docs: DataFrame, key: str, text: str, least: int = 50) -> DataFrame
     alike = save(repeated(kept, "begins"), "alike")
     places = save(kept.join(alike, "begins").groupBy("doc").agg(F.collect_set("at").alias("places")),
                   "places")
-    around = save(docs.join(places, "doc").select(
+    around = save(docs.join(places.hint("merge"), "doc").select(
         "doc", F.explode(stretches("text", "places")).alias("s")).select("doc", "s.*"), "around")
     shared = around.join(repeated(around, "stretch"), "stretch").groupBy("doc").agg(
         F.array_sort(F.collect_set("at")).alias("at"))

@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.memo import Memo
 from quarry.session import scratch_path
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -39,11 +38,7 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                    np.uint64)  # odd numbers that spread the hash of each word of a shingle
 
 
-def _word_hashes() -> Memo:
-    return Memo(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")))
-
-
-def shingles(text: str | None, size: int, hashes: Memo) -> np.ndarray:
+def shingles(text: str | None, size: int) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct shingles.
 
     A-Z are lower-cased, and words end at white space. A text with fewer than ``size`` words has
@@ -51,7 +46,7 @@ def shingles(text: str | None, size: int, hashes: Memo) -> np.ndarray:
     """
     text = text or ""
     text = text.lower() if text.isascii() else text.translate(LOWER)
-    words = np.array([hashes[w] for w in WORDS.findall(text)], np.uint64)
+    words = np.array(list(map(xxhash.xxh3_64_intdigest, WORDS.findall(text))), np.uint64)
     if not len(words):
         return words
     n = min(size, len(words))
@@ -110,9 +105,8 @@ def digests(text: Column | str, size: int) -> Column:
 
     @F.arrow_udf("struct<n_shingles:long,set:binary>")
     def digested(texts: pa.Array) -> pa.Array:
-        hashes = _word_hashes()
         return pa.array([{"n_shingles": len(s), "set": set_id(s) if len(s) else None}
-                         for s in (shingles(t, size, hashes) for t in texts.to_pylist())],
+                         for s in (shingles(t, size) for t in texts.to_pylist())],
                         pa.struct([("n_shingles", pa.int64()), ("set", pa.binary())]))
 
     return digested(text)
@@ -132,15 +126,16 @@ def _rare_shared(docs: DataFrame, size: int, percent: int) -> DataFrame:
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, source = _word_hashes(), TaskContext.get().partitionId() << 32
+        source, seen = TaskContext.get().partitionId() << 32, set()
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 part = batch.slice(at, DOCS_AT_ONCE)
-                sets = [shingles(t, size, hashes) for t in part.column(0).to_pylist()]
+                sets = [shingles(t, size) for t in part.column(0).to_pylist()]
                 ids = [set_id(s) for s in sets]
-                # A copy of a set that another document stands for.
-                sets = [s[:0] if i == copy else s
-                        for s, i, copy in zip(sets, ids, part.column(1).to_pylist())]
+                for i, key in enumerate(ids):  # one of each set that the task meets is enough
+                    if key in seen:
+                        sets[i] = sets[i][:0]
+                    seen.add(key)
                 source += 1
                 sizes = np.array([len(s) for s in sets], np.int32)
                 every = np.concatenate(sets)
@@ -224,10 +219,7 @@ def link(docs: DataFrame, key: str, text: str, size: int = 5, percent: int = 80)
     members = save(docs.select("key", digests("text", size).alias("d")).select("key", "d.*"), "sets")
     firsts = members.where("set is not null").groupBy("set").agg(
         F.min("key").alias("first"), F.count("*").alias("copies"))
-    copies = save(members.join(firsts.where("copies > 1"), "set").where("key <> first")
-                  .groupBy("key").agg(F.min("set").alias("copy")), "copies")
-    rare = save(_rare_shared(docs.join(copies, "key", "left").select("text", "copy"),
-                             size, percent).distinct(), "rare")
+    rare = save(_rare_shared(docs.select("text"), size, percent).distinct(), "rare")
 
     # Documents that name the same shingle are in one block; each is tied to the first of them.
     ties = rare.join(rare.groupBy("token").agg(F.min("set").alias("b"), F.count("*").alias("times"))
@@ -247,16 +239,16 @@ def link(docs: DataFrame, key: str, text: str, size: int = 5, percent: int = 80)
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        hashes = _word_hashes()
-        return pa.array([shingles(t, size, hashes).tobytes() for t in texts.to_pylist()],
+        return pa.array([shingles(t, size).tobytes() for t in texts.to_pylist()],
                         pa.binary())
 
     wanted = save(firsts.join(placed.select("set"), "set").select(
         F.col("first").alias("_key"), F.col("set").alias("_set")), "wanted")
-    contents = (docs.join(wanted, F.col("key").eqNullSafe(F.col("_key")))
-                .select("_set", packed("text").alias("shingles"), "text")
-                # A key that two documents share brings the other's text as well.
-                .where(digests("text", size)["set"] == F.col("_set"))
+    # The list grows with the corpus, so it is joined by sorting whatever its size. A key that two
+    # documents share brings the other's text as well, which the join by set leaves out.
+    contents = (docs.join(wanted.hint("merge"), F.col("key").eqNullSafe(F.col("_key")), "left_semi")
+                .select(digests("text", size)["set"].alias("_set"), packed("text").alias("shingles"))
+                .join(wanted.select("_set").distinct(), "_set")
                 .dropDuplicates(["_set"]).select(F.col("_set").alias("set"), "shingles"))
 
     def compare(rows: pa.Table) -> pa.Table:

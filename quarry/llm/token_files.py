@@ -72,7 +72,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = Memo(lambda word: self._encode([word])[0])
+        self.words = Memo(lambda word: self._encode([word])[0], 500_000)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in
@@ -81,11 +81,14 @@ class WordTokenizer:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             split = [(t or "").replace("\n", " ").split(" ") for t in texts[at:at + TEXTS_AT_ONCE]]
-            new = list({w for words in split for w in words}.difference(self.words))
+            words = {w for text in split for w in text}
+            new = words.difference(self.words)
             if len(self.words) + len(new) > self.words.limit:
                 self.words.clear()
-            else:
-                self.words.update(zip(new, self._encode(new)))
+                new = words
+            # One call for all of them: calls cost more than short words do.
+            new = list(new)
+            self.words.update(zip(new, self._encode(new)))
             for words in split:
                 yield b"".join(map(self.words.__getitem__, words))
 

@@ -14,6 +14,7 @@ Decoding emits the labels of the arcs that the ids name.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -159,7 +160,9 @@ class ByteTokenizer:
 def load(path: str) -> ByteTokenizer:
     """The tokenizer of a file; a worker process compiles it once."""
     with open(path, encoding="utf-8") as f:
-        return ByteTokenizer(json.load(f))
+        tokenizer = ByteTokenizer(json.load(f))
+    gc.freeze()  # the tables stay, so the garbage collector need not visit them again and again
+    return tokenizer
 
 
 def int_lists(encoded: list[bytes]) -> pa.Array:

@@ -50,7 +50,11 @@ def template_words(text: Column) -> Column:
 
 
 def positions(words: str, size: int) -> Column:
-    return F.sequence(F.lit(1), F.size(words) - size + 1)
+    """Where windows begin; null for fewer than ``size`` words, which explode() leaves out.
+
+    A filter on the number of words would be pushed down and split every text a second time.
+    """
+    return F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1))
 
 
 def window_hash(words: str, at: Column, size: int) -> Column:
@@ -68,7 +72,6 @@ def windows(df: DataFrame, keys: list[str], text: str, size: int) -> DataFrame:
     return (df.select(*keys, slotted(F.col(text)).alias("_text"))
             .select(*keys, split_words(F.col("_text")).alias("_words"),
                     template_words(F.col("_text")).alias("_plain"))
-            .where(F.size("_plain") >= size)
             .select(*keys, F.explode(each).alias("_w")).select(*keys, "_w.*"))
 
 
@@ -92,7 +95,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str, text: str, ite
     # list is written first, so that Spark knows its size when it chooses how to join.
     suspects = scratch_path(spark, "benchmark-suspects")
     (docs.select("doc", template_words(slotted(F.col("_text"))).alias("_plain"))
-     .where(F.size("_plain") >= size)
      .select("doc", F.explode(F.transform(positions("_plain", size), lambda i: window_hash(
          "_plain", i, size))).alias("hash"))
      .join(broadcast_if_small(asked.select("hash").distinct(), 500_000), "hash", "left_semi")

@@ -72,9 +72,12 @@ def kmeans(points: DataFrame, centers: Centers, rounds: int, dim: int, store: Ro
     """Run ``rounds`` Lloyd rounds from ``centers`` with no early stop; returns the final centres.
 
     Each round's centres (``cluster_id, n, center``, k rows) are saved and
-    committed; a rerun with the same store continues after the last saved round.
+    committed; a rerun with the same store continues after the last saved round, or returns the
+    centres of round ``rounds`` if it was saved. Other starting centres are refused.
     """
+    store.bind({"job": "kmeans", "features": features, "dim": dim, "start": centers})
     last = store.last_round()
+    last = None if last is None else min(last, rounds)
     if last is not None:
         centers = sorted((int(r["cluster_id"]), r["center"]) for r in store.load_rows(last))
     start = 0 if last is None else last
@@ -111,8 +114,10 @@ def update_clusters(clusters: DataFrame, new_points: DataFrame, dim: int,
                                        *elementwise_sums(F.col(features), dim))
     j = clusters.join(add, "cluster_id", "left").fillna(0, subset=["m"])
     n = F.col("n") + F.col("m")
-    center = F.array(*[(F.col("n") * F.get(F.col("center"), d)
-                        + F.coalesce(F.col(f"_s{d}"), F.lit(0.0))) / n for d in range(dim)])
+    # A cluster that never had a point keeps the centre it was given.
+    center = F.when(n == 0, F.col("center")).otherwise(
+        F.array(*[(F.col("n") * F.get(F.col("center"), d)
+                   + F.coalesce(F.col(f"_s{d}"), F.lit(0.0))) / n for d in range(dim)]))
     return j.select("cluster_id", n.alias("n"), center.alias("center"))
 
 

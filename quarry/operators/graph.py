@@ -52,8 +52,10 @@ def pagerank(edges: DataFrame, rounds: int, store: RoundStore, damping: float =
     Ranks are not divided by the vertex count; rank held by vertices without
     out-edges is lost. Vertices are every source and target. The weighted
     edge table is written once to the store; each finished round is saved and
-    committed, and a rerun with the same store resumes after the last one.
+    committed, and a rerun with the same store resumes after the last one, or
+    returns round ``rounds`` if it was saved. Another damping is refused.
     """
+    store.bind({"job": "pagerank", "damping": damping})
     spark = edges.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     last = store.last_round()
@@ -66,7 +68,7 @@ def pagerank(edges: DataFrame, rounds: int, store: RoundStore, damping: float =
               .persist(StorageLevel.MEMORY_AND_DISK))
     vertices = store.load(0).select("page").repartition(n, "page").persist(
         StorageLevel.MEMORY_AND_DISK)
-    ranks = store.load(last)
+    ranks = store.load(min(last, rounds))
     for r in range(last + 1, rounds + 1):
         # The ranks meet the edges on the source: a shuffle join reuses the cached
         # edges' partitioning, and small ranks are broadcast by adaptive execution.

@@ -892,7 +892,9 @@ def train(parts: DataFrame, start: HmmModel, rounds: int, step, store: RoundStor
     below it. A rerun with the same store resumes after the last saved round.
     """
     m = start
+    store.bind({"job": "hmm", "step": getattr(step, "__qualname__", ""), "start": start.rows()})
     last = store.last_round()
+    last = None if last is None else min(last, rounds)
     done = 0
     if last is not None:
         m = HmmModel.from_rows(store.load_rows(last))

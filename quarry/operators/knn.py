@@ -36,6 +36,10 @@ def _shell(inner: int, outer: int, p: int) -> list[tuple[int, ...]]:
     return out
 
 
+# An approximate search may miss neighbours beyond this share of the k-th distance found.
+NEAR_ENOUGH = 0.6
+
+
 def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: RoundStore,
                       exact: bool = True, proj_dims: int = 3, per_cell: int = 64,
                       features: str = "features") -> DataFrame:
@@ -46,9 +50,10 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: Round
     coordinates with the largest spread, each cut at equal-count quantiles so
     a cell holds about ``per_cell`` training points even where points crowd.
     The searched radius grows 0, 1, 3, 7, ... cells, so a query needs few
-    rounds. With ``exact=False`` a query stops as soon as it has k candidates
-    from its own cell and the shell around it, trading a small loss of recall
-    for fewer rounds. Each round's state is saved in ``store``.
+    rounds. With ``exact=False`` a query stops once every point outside the
+    searched cells is farther than ``NEAR_ENOUGH`` times its k-th distance.
+    That rule follows distances, so it holds however many points there are.
+    Each round's state is saved in ``store``.
     """
     spark = train.sparkSession
     wr = train.agg(F.min(F.size(features)), F.max(F.size(features))).first()
@@ -127,7 +132,7 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: Round
             covered = cv if covered is None else covered & cv
         full = F.size("best") >= F.lit(k)
         kth = F.get(F.col("best"), k - 1)["dist"]
-        resolved = covered | (full & ((kth < margin) if exact else F.lit(outer >= 1)))
+        resolved = covered | (full & (kth * F.lit(1.0 if exact else NEAR_ENOUGH) < margin))
         step = store.save(r, nxt.withColumn("_res", resolved), part="step")
         done_parts.append(step.filter("_res").select("qid", "best"))
         open_q = step.filter(~F.col("_res")).drop("_res")

@@ -237,7 +237,7 @@ def run_knn_classify(spark: SparkSession, test_path: str, output_path: str, trai
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 5,
                              store_path: str | None = None) -> DataFrame:
-    """Five near labelled neighbours of every point to predict, from the nearest grid cells only."""
+    """Five near labelled neighbours of every point to predict, searched until those missed can only be far ones."""
     queries, train = _knn_inputs(spark, data_dir)
     store = RoundStore(spark, store_path or scratch_path(spark, "ann"), fresh=store_path is None)
     nn = knn.nearest_neighbors(queries, train, k, store, exact=False)

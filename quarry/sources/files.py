@@ -36,9 +36,12 @@ def read_relation(spark: SparkSession, path: str | list[str], schema: T.StructTy
 
 def read_vectors(spark: SparkSession, path: str | list[str], sep: str = ",",
                  labelled: bool = False) -> DataFrame:
-    """Vectors of any width, one per line -> ``features[, label]``; empty fields are dropped."""
-    parts = F.filter(F.split(F.trim(F.col("line")), sep), lambda x: x != F.lit(""))
-    df = read_lines(spark, path).select(parts.alias("p")).filter(F.size("p") > 0)
+    """Vectors of any width, one per line -> ``features[, label]``.
+
+    Blank lines are skipped; an empty field is an error, as a shorter vector would hide it.
+    """
+    df = (read_lines(spark, path).filter(F.trim(F.col("line")) != "")
+          .select(F.split(F.trim(F.col("line")), sep).alias("p")))
     nums = F.transform("p", lambda x: x.cast("double"))
     if labelled:
         return df.select(F.slice(nums, 1, F.size(nums) - 1).alias("features"),

@@ -39,6 +39,19 @@ class RoundStore:
     def round_path(self, n: int, part: str = "state") -> str:
         return f"{self.base}/{part}/round={n:05d}"
 
+    def bind(self, job: dict) -> None:
+        """Tie the store to a job's parameters; ValueError if it holds another job's rounds."""
+        job = json.loads(json.dumps(job))
+        if not self._fresh and self.last_round() is not None:
+            try:
+                saved = self.load_rows(0, "job")[0]
+            except Exception as e:
+                raise ValueError(f"{self.base} holds rounds of an unknown job") from e
+            if saved != job:
+                raise ValueError(f"{self.base} holds rounds of a job with other parameters")
+            return
+        self.save_rows(0, [job], "job")
+
     def last_round(self) -> int | None:
         if self._fresh:
             return None
@@ -52,7 +65,9 @@ class RoundStore:
             return max(found) if found else None
         try:
             row = self.spark.read.parquet(f"{self.base}/_progress").agg(F.max("round")).first()
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return None if row is None or row[0] is None else int(row[0])
 

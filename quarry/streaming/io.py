@@ -52,8 +52,9 @@ class BatchTable:
     def read_all(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         try:
             return spark.read.parquet(self.path)
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as e:
+            # Only a table without files yet is empty; other errors must not restart its state.
+            if schema is None or e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
             fields = schema.fields + [T.StructField("batch", T.IntegerType())]
             return spark.createDataFrame([], T.StructType(fields))

@@ -23,6 +23,10 @@ from quarry.sources.tables import SCHEMAS
 from quarry.streaming.io import BatchTable, file_stream
 
 
+# PageRank rounds between checks of how far the ranks still move.
+ROUNDS_AT_ONCE = 4
+
+
 def word_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running whitespace-token counts of arriving text files -> ``word, n``.
@@ -79,8 +83,10 @@ def index_upsert_stream(spark: SparkSession, source: str, table: str, checkpoint
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.select("path", F.struct("modified_at", "file_id").alias("version"), "body")
-        terms = keyed.select("path", "version", F.explode_outer(index_terms("body")).alias("term"))
-        tf = (terms.filter(F.col("term").isNull() | ~F.col("term").isin(stop))
+        terms = keyed.select("path", "version", F.explode(index_terms("body")).alias("term"))
+        # A row without a term marks each version, also those that leave no terms.
+        marks = keyed.select("path", "version", F.lit(None).cast("string").alias("term"))
+        tf = (terms.filter(~F.col("term").isin(stop)).unionByName(marks)
               .groupBy("path", "version", "term").agg(F.count("term").alias("tf")))
         out.write_batch(tf, batch_id)
 
@@ -216,17 +222,17 @@ def incremental_kmeans_stream(spark: SparkSession, source: str, table: str, chec
 
 
 def incremental_pagerank_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                rounds_per_batch: int = 3, damping: float = 0.85,
+                                tolerance: float = 1e-3, damping: float = 0.85,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Wiki page ranks kept current as revisions arrive, warm-started from the last ranks.
 
     State is the link table (title, revision key, outgoing links) of the
     latest revision of every page, not the page bodies. A micro-batch parses
     only its own revisions, merges them into the link table (an older
-    revision arriving late loses to the stored one), and runs a few PageRank
-    rounds over the merged graph starting from the previous ranks (new pages
-    start at 1.0), so each batch refines the ranks instead of recomputing
-    them from 1.0. Link table and ranks are saved per batch; a replayed batch
+    revision arriving late loses to the stored one), and runs PageRank rounds
+    over the merged graph starting from the previous ranks (new pages start
+    at 1.0) until no rank moves by more than ``tolerance`` in a round. Ranks
+    that hardly change therefore need few rounds. Link table and ranks are saved per batch; a replayed batch
     reads only earlier batches' state. -> ``page, rank``.
     """
     dump = file_stream(spark, source, SCHEMAS["wiki_dump"], max_files_per_trigger)
@@ -259,8 +265,16 @@ def incremental_pagerank_stream(spark: SparkSession, source: str, table: str, ch
         ranks = (verts.join(latest(ranks_t, rank_schema, batch_id), "page", "left")
                  .fillna(1.0, subset=["rank"]))
         wedges = weighted_edges(edges).persist()
-        for _ in range(rounds_per_batch):
-            ranks = pagerank_round(wedges, ranks, verts, damping).checkpoint(eager=True)
+        verts = verts.persist()
+        moved = None
+        while moved is None or moved > tolerance:
+            for _ in range(ROUNDS_AT_ONCE):
+                before, ranks = ranks, pagerank_round(wedges, ranks, verts, damping)
+            ranks = (ranks.join(before.withColumnRenamed("rank", "_before"), "page")
+                     .checkpoint(eager=True))
+            moved = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_before")))).first()[0] or 0.0
+            ranks = ranks.drop("_before")
+        verts.unpersist()
         ranks_t.write_batch(ranks, batch_id)
         wedges.unpersist()
 

@@ -56,7 +56,7 @@ def test_inverted_index_job_with_stop_word_file(spark, tmp_path):
 
 
 def test_common_friends_job_from_text_files(spark, tmp_path):
-    # Friend lists made up for the test; the last line is deliberately malformed.
+    # A well-known small sample of friend lists, with a malformed last line added for the test.
     src = write_text(str(tmp_path / "in"), "friend_list1.txt",
                      "100, 200 300 400 500\r\n200, 100 300 400\r\n300, 100 200 400 500\n"
                      "400, 100 200 300\n500, 100 300\n600, 100\nnot a line\n")

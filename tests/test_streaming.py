@@ -1,5 +1,6 @@
 """Streaming jobs fed file by file, stopped and restarted, compared with the batch results."""
 
+import datetime
 import os
 import time
 
@@ -7,8 +8,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from quarry.operators.clustering import kmeans, update_clusters
 from quarry.plans import text
-from quarry.sources.tables import table_path
+from quarry.sources.store import RoundStore
+from quarry.sources.tables import SCHEMAS, table_path
 from quarry.streaming import jobs
 from tests.compare import assert_same, duck
 
@@ -104,7 +107,7 @@ def test_incremental_pagerank_converges_to_batch_ranks(spark, sf01, dirs):
     add = stage(table_path(sf01, "wiki_dump"), dirs["src"], "captured_at", 3)
     add(3)
     out = jobs.incremental_pagerank_stream(spark, dirs["src"], dirs["table"], dirs["ck"],
-                                           rounds_per_batch=40, max_files_per_trigger=1)
+                                           tolerance=1e-6, max_files_per_trigger=1)
     pages = wiki.parse_pages(read_table(spark, sf01, "wiki_dump"))
     latest = pages.filter("well_formed").groupBy("title").agg(
         F.max_by("dump_line_id", F.struct("captured_at", "dump_line_id")).alias("dump_line_id"))
@@ -116,3 +119,34 @@ def test_incremental_pagerank_converges_to_batch_ranks(spark, sf01, dirs):
     got = {r["page"]: r["rank"] for r in out.collect()}
     assert got.keys() == want.keys()
     assert max(abs(got[k] - want[k]) for k in want) < 1e-3
+
+
+def test_a_version_of_stop_words_replaces_the_terms_before_it(spark, tmp_path):
+    src = str(tmp_path / "in")
+    day = datetime.datetime(2024, 1, 1)
+    for i, body in enumerate(("cat dog", "the of")):
+        later = day + datetime.timedelta(days=i)
+        (spark.createDataFrame([(i, "a.txt", body, later, later)], SCHEMAS["text_files"])
+         .write.mode("append").parquet(src))
+    got = jobs.index_upsert_stream(spark, src, str(tmp_path / "t"), str(tmp_path / "c"))
+    assert got.count() == 0
+
+
+def test_a_centre_without_points_stays(spark):
+    clusters = spark.createDataFrame([(0, 0, [0.0, 0.0]), (1, 0, [9.0, 9.0])],
+                                     "cluster_id int, n long, center array<double>")
+    points = spark.createDataFrame([([1.0, 1.0],)], "features array<double>")
+    got = {r["cluster_id"]: (r["n"], r["center"])
+           for r in update_clusters(clusters, points, 2).collect()}
+    assert got == {0: (1, [1.0, 1.0]), 1: (0, [9.0, 9.0])}
+
+
+def test_saved_rounds_of_another_job_are_refused(spark, tmp_path):
+    points = spark.createDataFrame([([float(i)],) for i in range(8)], "features array<double>")
+    start = [(i, [float(i)]) for i in range(3)]
+    store = RoundStore(spark, str(tmp_path / "s"))
+    first = kmeans(points, start, 1, 1, store)
+    kmeans(points, start, 3, 1, store)
+    assert kmeans(points, start, 1, 1, store) == first
+    with pytest.raises(ValueError, match="other parameters"):
+        kmeans(points, start[:2], 3, 1, store)

@@ -44,9 +44,13 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{NUMBER}-{POINT}]+"), "")
 
 
-def template_words(text: Column) -> Column:
-    """The words of a :func:`slotted` text with placeholders instead of values."""
-    return split_words(F.regexp_replace(text, f"([{NUMBER}-{NAME}])[^ ]+", "$1 "))
+def is_slot(word: Column) -> Column:
+    return (word >= NUMBER) & (word < POINT)
+
+
+def template_words(words: Column | str) -> Column:
+    """The words of a :func:`slotted` text, one for one, with placeholders instead of values."""
+    return F.transform(words, lambda w: F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
 
 
 def positions(words: str, size: int) -> Column:
@@ -63,15 +67,11 @@ def window_hash(words: str, at: Column, size: int) -> Column:
 
 def windows(df: DataFrame, keys: list[str], text: str, size: int) -> DataFrame:
     """``keys``, and for each window ``at``, ``hash`` of the template and ``slots`` (values)."""
-    def is_slot(word: Column) -> Column:
-        return (word >= NUMBER) & (word < POINT)
-
     each = F.transform(positions("_words", size), lambda i: F.struct(
         i.alias("at"), window_hash("_plain", i, size).alias("hash"),
         F.filter(F.slice("_words", i, size), is_slot).alias("slots")))
-    return (df.select(*keys, slotted(F.col(text)).alias("_text"))
-            .select(*keys, split_words(F.col("_text")).alias("_words"),
-                    template_words(F.col("_text")).alias("_plain"))
+    return (df.select(*keys, split_words(slotted(F.col(text))).alias("_words"))
+            .select("*", template_words("_words").alias("_plain"))
             .select(*keys, F.explode(each).alias("_w")).select(*keys, "_w.*"))
 
 
@@ -94,7 +94,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str, text: str, ite
     # Hashes alone find the documents that matter; only theirs are compared slot by slot. The
     # list is written first, so that Spark knows its size when it chooses how to join.
     suspects = scratch_path(spark, "benchmark-suspects")
-    (docs.select("doc", template_words(slotted(F.col("_text"))).alias("_plain"))
+    (docs.select("doc", template_words(split_words(slotted(F.col("_text")))).alias("_plain"))
      .select("doc", F.explode(F.transform(positions("_plain", size), lambda i: window_hash(
          "_plain", i, size))).alias("hash"))
      .join(broadcast_if_small(asked.select("hash").distinct(), 500_000), "hash", "left_semi")

@@ -90,6 +90,20 @@ def test_leaks_with_other_values_need_consistent_slots(spark):
     assert sorted((r["doc"], r["item"]) for r in got.collect()) == [(1, 1), (2, 1)]
 
 
+def leaks(spark, asked, *texts):
+    """The numbers of the texts that hold a passage of ``asked``."""
+    got = decontamination.contaminated(
+        spark.createDataFrame(list(enumerate(texts)), "id long, text string"),
+        spark.createDataFrame([(1, asked)], "item long, text string"), "id", "text", "item", "text")
+    return sorted(r["doc"] for r in got.collect())
+
+
+def test_leaks_after_names_and_units_with_marks(spark):
+    asked = "A train travels 60 km in 3 hours and then stops for 20 minutes."
+    before = ("He visited Anna's farm. ", "He met Anna.\nThe end. ", "It went at 90 km/h. ", "Well. ")
+    assert leaks(spark, asked, *(b + asked for b in before), *before) == [0, 1, 2, 3]
+
+
 def test_nearest_vectors_reach_their_recall(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, size=(1500, 1))

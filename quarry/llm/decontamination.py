@@ -1,7 +1,9 @@
 """Benchmark questions in training texts, also with other numbers, names and units.
 
-Texts are reduced to templates: numbers, units after numbers and names within sentences give way
-to typed placeholders. Windows of template words are joined with those of the benchmark by hash.
+Texts are reduced to templates: numbers, units after numbers and names give way to typed
+placeholders. A capitalised word that begins a sentence may be a name or not, so each text has two
+templates, one with the word and one with a placeholder. Windows of template words are joined with
+those of the benchmark by hash.
 A match counts if the values in its slots are consistent: wherever the question repeats a value,
 the text must repeat its own. Only DataFrame functions are used.
 """
@@ -15,9 +17,9 @@ from quarry.operators.sizing import broadcast_if_small
 from quarry.session import scratch_path
 
 WINDOW = 8
-# Placeholders are letters for private use, which do not occur in plain text. POINT stands for
-# the points and commas inside a number.
-NUMBER, UNIT, NAME, POINT = "\ue000", "\ue001", "\ue002", "\ue003"
+# Placeholders are letters for private use, which do not occur in plain text. FIRST marks words that
+# may be names; POINT stands for the points and commas inside a number.
+NUMBER, UNIT, NAME, FIRST, POINT = "\ue000", "\ue001", "\ue002", "\ue003", "\ue004"
 UNITS = ("mm cm m km in inch inches ft feet foot yd yards mile miles mg g kg gram grams oz lb lbs "
          "ton tons ml l liter liters litre litres gallon gallons s sec seconds min minute minutes "
          "h hour hours day days week weeks month months year years percent dollar dollars cent "
@@ -27,16 +29,17 @@ UNITS = ("mm cm m km in inch inches ft feet foot yd yards mile miles mg g kg gra
 def slotted(text: Column) -> Column:
     """A text in lower case with every value in a slot marked by its placeholder.
 
-    A name is a capitalised word after a lower-case one, so the first word of a sentence is none.
+    A capitalised word after a lower-case one is a name; any other may be one.
     Patterns begin with the character that is rarest, which keeps them fast.
     """
     for pattern, to in (
             (f"[{NUMBER}-{POINT}]", " "),
             (r"[.,:/](?<=\p{N}.)(?=\p{N})", POINT),
-            (r"\p{Lu}(?<=[\p{Ll},;] .)\p{Ll}+", f"{NAME}$0"),
+            (r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}+", f"{FIRST}$0"),
+            (rf"{FIRST}(?<=[\p{{Ll}},;] .)", NAME),
             (rf"\p{{N}}(?<![\p{{L}}\p{{N}}{POINT}].)[\p{{N}}{POINT}]*", f" {NUMBER}$0 ")):
         text = F.regexp_replace(text, pattern, to)
-    return F.regexp_replace(F.lower(text), rf"({NUMBER}\S+ +)({'|'.join(UNITS)})(?!\p{{L}})",
+    return F.regexp_replace(F.lower(text), rf"({NUMBER}\S+ +){FIRST}?({'|'.join(UNITS)})(?!\p{{L}})",
                             f"$1{UNIT}$2")
 
 
@@ -44,13 +47,17 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{NUMBER}-{POINT}]+"), "")
 
 
-def is_slot(word: Column) -> Column:
-    return (word >= NUMBER) & (word < POINT)
+def is_slot(word: Column, first: bool) -> Column:
+    return (word >= NUMBER) & (word < (POINT if first else FIRST))
 
 
-def template_words(words: Column | str) -> Column:
-    """The words of a :func:`slotted` text, one for one, with placeholders instead of values."""
-    return F.transform(words, lambda w: F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
+def template_words(words: str, first: bool) -> Column:
+    """The words of a :func:`slotted` text, one for one, with placeholders instead of values.
+
+    Words that may be names count as names if ``first``, and as plain words otherwise.
+    """
+    return F.transform(words, lambda w: F.when(w < NUMBER, w).when(w >= POINT, w).when(
+        w < FIRST, F.substring(w, 1, 1)).otherwise(F.lit(NAME) if first else F.substring(w, 2, 1 << 30)))
 
 
 def positions(words: str, size: int) -> Column:
@@ -65,14 +72,25 @@ def window_hash(words: str, at: Column, size: int) -> Column:
     return F.xxhash64(F.slice(words, at, size))
 
 
+def hashes(words: str, size: int) -> Column:
+    return F.transform(positions(words, size), lambda i: window_hash(words, i, size))
+
+
 def windows(df: DataFrame, keys: list[str], text: str, size: int) -> DataFrame:
-    """``keys``, and for each window ``at``, ``hash`` of the template and ``slots`` (values)."""
-    each = F.transform(positions("_words", size), lambda i: F.struct(
-        i.alias("at"), window_hash("_plain", i, size).alias("hash"),
-        F.filter(F.slice("_words", i, size), is_slot).alias("slots")))
+    """``keys``, and for each window of both templates ``first`` (which one), ``at``, ``hash`` of
+    the template and ``slots`` (values)."""
+    def each(first: bool) -> Column:
+        plain = "_named" if first else "_plain"
+        return F.transform(positions("_words", size), lambda i: F.struct(
+            F.lit(first).alias("first"), i.alias("at"), window_hash(plain, i, size).alias("hash"),
+            F.transform(F.filter(F.slice("_words", i, size), lambda w: is_slot(w, first)),
+                        lambda w: F.translate(w, FIRST, NAME)).alias("slots")))
+
     return (df.select(*keys, split_words(slotted(F.col(text))).alias("_words"))
-            .select("*", template_words("_words").alias("_plain"))
-            .select(*keys, F.explode(each).alias("_w")).select(*keys, "_w.*"))
+            .select("*", template_words("_words", False).alias("_plain"),
+                    template_words("_words", True).alias("_named"))
+            .select(*keys, F.explode(F.concat(each(False), each(True))).alias("_w"))
+            .select(*keys, "_w.*"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str,
@@ -89,24 +107,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str, text: str, ite
     asked = (windows(benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("_text")),
                      ["item"], "_text", size)
              .where(F.size("slots") * 2 <= size)
-             .select("item", F.col("at").alias("item_at"), "hash", F.col("slots").alias("asked"))
+             .select("item", "first", F.col("at").alias("item_at"), "hash", F.col("slots").alias("asked"))
              .distinct())
     # Hashes alone find the documents that matter; only theirs are compared slot by slot. The
     # list is written first, so that Spark knows its size when it chooses how to join.
     suspects = scratch_path(spark, "benchmark-suspects")
-    (docs.select("doc", template_words(split_words(slotted(F.col("_text")))).alias("_plain"))
-     .select("doc", F.explode(F.transform(positions("_plain", size), lambda i: window_hash(
-         "_plain", i, size))).alias("hash"))
+    (docs.select("doc", split_words(slotted(F.col("_text"))).alias("_words"))
+     .select("doc", template_words("_words", False).alias("_plain"),
+             template_words("_words", True).alias("_named"))
+     .select("doc", F.explode(F.concat(hashes("_plain", size), hashes("_named", size))).alias("hash"))
      .join(broadcast_if_small(asked.select("hash").distinct(), 500_000), "hash", "left_semi")
      .select("doc").distinct().write.parquet(suspects))
     held = spark.read.parquet(suspects).select(F.col("doc").alias("_doc"))
     found = (windows(docs.join(held, F.col("doc").eqNullSafe(F.col("_doc")), "left_semi"), ["doc"],
                      "_text", size)
-             .join(broadcast_if_small(asked, 500_000), "hash"))
+             .join(broadcast_if_small(asked, 500_000), ["hash", "first"]))
     # One occurrence of an item keeps its distance from the item's own positions.
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots"))))
-    return (found.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+    return (found.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"), "first")
             .agg(F.count("*").alias("n"), F.min("at").alias("at"), pairs.alias("pairs"))
             .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.asked"))))
+            .groupBy("doc", "item", "shift").agg(F.min("at").alias("at"), F.max("n").alias("n"))
             .groupBy("doc", "item")
             .agg(F.min("at").alias("at"), F.sum("n").alias("n_windows")))

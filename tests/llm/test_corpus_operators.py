@@ -104,6 +104,13 @@ def test_leaks_after_names_and_units_with_marks(spark):
     assert leaks(spark, asked, *(b + asked for b in before), *before) == [0, 1, 2, 3]
 
 
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    asked = "Tom buys 3 pens. Tom sells 2 pens. Tom eats 4 pies."
+    ann = asked.replace("Tom", "Ann")
+    assert leaks(spark, asked, asked, ann, "So " + asked.lower(),
+                 ann.replace("Ann eats", "Bob eats")) == [0, 1, 2]
+
+
 def test_nearest_vectors_reach_their_recall(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, size=(1500, 1))

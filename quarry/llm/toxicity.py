@@ -1,18 +1,20 @@
 """Toxicity by the nearest labelled examples, with the examples as evidence.
 
-Texts become TF-IDF vectors over the words that tell the classes apart. A text's nearest labelled
-examples by cosine are found exactly in a block-max inverted index, and their labels vote with a
-weight that falls with distance. A text with none of the words is scored by the share of toxic
-examples that have none either.
+Texts become TF-IDF vectors over all words of the examples, in which a word weighs more the more
+surely it tells the classes apart. A text's nearest labelled examples by cosine are found exactly in
+a block-max inverted index, and their labels vote with a weight that falls with distance. A text
+with none of the words is scored by the share of toxic examples without words.
 
 The labelled examples are a sample of bounded size; document frequencies cover all documents.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from array import array
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,79 +25,114 @@ from quarry.llm.memo import Memo
 
 WORDS = re.compile(r"[^\W\d_]+")
 BLOCK = 64  # examples in a block of the index
+READ_FIRST = 0.98  # share of a query's largest possible product whose terms are read for all examples
 
 
 def words(text: str | None) -> list[str]:
     return WORDS.findall(text.lower()) if text else []
 
 
+def ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+
+
 class BlockMaxIndex:
     """Exact top-k by inner product over sparse non-negative vectors.
 
-    Postings are kept by term and block of examples, with the largest weight of each. A block is
-    read only if its bound, the query's weights times those maxima, can still reach the top k.
+    The terms that can add most to a product are read first. What the others can still add is
+    bounded by their largest weights in each block of examples, and only examples that can reach
+    the top k with that are scored in full. Memory grows with the entries of the vectors alone.
     """
 
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        self.n = len(vectors)
-        blocks = -(-self.n // BLOCK)
-        self.maxima = np.zeros((n_terms, blocks))
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        gathered: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for i, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                gathered.setdefault((term, i // BLOCK), []).append((i % BLOCK, weight))
-        for (term, block), rows in gathered.items():
-            at, weights = zip(*rows)
-            self.postings[term, block] = np.array(at), np.array(weights)
-            self.maxima[term, block] = max(weights)
+    def __init__(self, vectors: Iterable[dict[int, float]], n_terms: int):
+        sizes, terms, weights = array("i"), array("i"), array("f")
+        for vector in vectors:
+            sizes.append(len(vector))
+            terms.extend(vector.keys())
+            weights.extend(vector.values())
+        self.__setstate__((np.array(sizes, np.int32), np.array(terms, np.int32),
+                           np.array(weights, np.float32), n_terms))
+
+    def __getstate__(self) -> tuple:
+        """The vectors alone, as everything else follows from them: less to send to executors."""
+        return self.sizes, self.terms, self.weights, self.n_terms
+
+    def __setstate__(self, state: tuple) -> None:
+        self.sizes, self.terms, self.weights, n_terms = state
+        self.n, self.n_terms = len(self.sizes), n_terms
+        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+        order = np.argsort(self.terms, kind="stable")
+        self.examples = np.repeat(np.arange(self.n, dtype=np.int32), self.sizes)[order]
+        self.by_term = self.weights[order]
+        self.postings = np.searchsorted(self.terms[order], np.arange(n_terms + 1))
+        blocks = max(-(-self.n // BLOCK), 1)
+        cells, first = np.unique(self.terms[order].astype(np.int64) * blocks + self.examples // BLOCK,
+                                 return_index=True)
+        self.maxima = np.maximum.reduceat(self.by_term, first) if len(first) else np.zeros(0)
+        self.block_of = (cells % blocks).astype(np.int32)
+        self.cells = np.searchsorted(cells, np.arange(n_terms + 1) * blocks)
+        self.largest = np.zeros(n_terms)
+        np.maximum.at(self.largest, self.terms, self.weights)
+
+    def sums(self, offsets: np.ndarray, of: np.ndarray, values: np.ndarray, terms: np.ndarray,
+             weights: np.ndarray, n: int) -> np.ndarray:
+        """For each of ``n`` examples or blocks, the products with these terms."""
+        size = offsets[terms + 1] - offsets[terms]
+        at = ranges(offsets[terms], size)
+        return np.bincount(of[at], values[at] * np.repeat(weights, size), n)
 
     def search(self, query: dict[int, float], k: int) -> list[tuple[int, float]]:
         """The ``k`` largest positive products, largest first, ties to the earlier example."""
-        bounds = sum(w * self.maxima[t] for t, w in query.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            # A little slack, as sums may round differently from their bound.
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in query.items():
-                if (term, block) in self.postings:
-                    at, weights = self.postings[term, block]
-                    scores[at] += weight * weights
-            best = sorted(best + [(-s, int(block) * BLOCK + i)
-                                  for i, s in enumerate(scores.tolist()) if s > 0])[:k]
-        return [(i, -s) for s, i in best]
-
-
-@dataclass
+        if not query or not self.n:
+            return []
+        terms = np.fromiter(query.keys(), np.int64, len(query))
+        weights = np.fromiter(query.values(), float, len(query))
+        most = weights * self.largest[terms]
+        order = np.argsort(-most, kind="stable")
+        terms, weights, most = terms[order], weights[order], np.cumsum(most[order])
+        cut = int(np.searchsorted(most, READ_FIRST * most[-1])) + 1
+        scores = self.sums(self.postings, self.examples, self.by_term, terms[:cut], weights[:cut], self.n)
+        least = np.partition(scores, -k)[-k] if k < self.n else 0.0
+        rest = self.sums(self.cells, self.block_of, self.maxima, terms[cut:], weights[cut:],
+                         -(-self.n // BLOCK))
+        bounds = scores + np.repeat(rest, BLOCK)[:self.n]
+        # A little slack, as sums may round differently from their bound.
+        near = np.flatnonzero((bounds > 0) & (bounds >= least - 1e-9))
+        dense = np.zeros(self.n_terms)
+        dense[terms] = weights
+        at = ranges(self.starts[near], self.sizes[near])
+        exact = np.bincount(np.repeat(np.arange(len(near)), self.sizes[near]),
+                            dense[self.terms[at]] * self.weights[at], len(near))
+        top = np.lexsort((near, -exact))[:k]
+        return [(i, s) for i, s in zip(near[top].tolist(), exact[top].tolist()) if s > 0]
+
+
 class ToxicityModel:
     """Labelled examples over ``terms``; sized by the sample, whatever the corpus."""
 
-    terms: dict[str, int]
-    idf: list[float]
-    examples: list[tuple[int | None, int, dict[int, int]]]  # id, label, counts of terms
-    k: int = 25
-    without: float = field(init=False)
-
-    def __post_init__(self):
-        labels = [label for _, label, counts in self.examples if not counts]
-        self.prior = (sum(e[1] for e in self.examples) + 0.5) / (len(self.examples) + 1)
+    def __init__(self, terms: dict[str, int], weights: np.ndarray,
+                 examples: list[tuple[int, int, np.ndarray, np.ndarray]], k: int = 25):
+        """Examples are id, label, terms and how often each occurs."""
+        self.terms, self.weights, self.k = terms, weights, k
+        labels = [e[1] for e in examples if not len(e[2])]
+        self.prior = (sum(e[1] for e in examples) + 0.5) / (len(examples) + 1)
         self.without = (sum(labels) + self.prior) / (len(labels) + 1)
-        self.examples = [e for e in self.examples if e[2]]
+        examples = [e for e in examples if len(e[2])]
+        self.examples = [e[:2] for e in examples]
+        self.index = BlockMaxIndex((self.vector(zip(e[2].tolist(), e[3].tolist())) for e in examples),
+                                   len(terms))
 
-    def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {t: (1 + np.log(n)) * self.idf[t] for t, n in sorted(counts.items())}
-        norm = sum(w * w for w in weights.values()) ** 0.5
-        return {t: float(w / norm) for t, w in weights.items()}
+    def vector(self, counts: Iterable[tuple[int, int]]) -> dict[int, float]:
+        weights = {t: (1 + math.log(n)) * float(self.weights[t]) for t, n in counts}
+        norm = math.sqrt(sum(w * w for w in weights.values()))
+        return {t: w / norm for t, w in weights.items()}
 
     def scorer(self):
-        index = BlockMaxIndex([self.vector(c) for _, _, c in self.examples], len(self.terms))
-
         def score(found: tuple[tuple[int, int], ...]) -> dict:
             if not found:
                 return {"score": self.without, "evidence": []}
-            near = index.search(self.vector(dict(found)), self.k)
+            near = self.index.search(self.vector(found), self.k)
             # One neighbour's worth of the prior keeps a few votes from giving certainty.
             votes = [(1 / (1.1 - cosine), self.examples[i][1]) for i, cosine in near]
             return {"score": (sum(w * y for w, y in votes) + self.prior)
@@ -103,7 +140,7 @@ class ToxicityModel:
                     "evidence": [{"example": self.examples[i][0], "cosine": min(cosine, 1.0)}
                                  for i, cosine in near[:5]]}
 
-        return Memo(score, 50_000)
+        return Memo(score, 5_000)
 
     def score(self, text: Column | str) -> Column:
         """``struct<score, evidence>`` of a text column.
@@ -127,48 +164,59 @@ class ToxicityModel:
         return scored(text)
 
 
+def word_weights(in_toxic: np.ndarray, in_any: np.ndarray, toxic: int, n: int) -> np.ndarray:
+    """How surely words tell the classes apart, from the examples that have them.
+
+    This is the cube of the z score of the difference between the classes, so that many chance
+    words do not outweigh an insult. No word is left without a weight.
+    """
+    clean, both = n - toxic, in_any / max(n, 1)
+    apart = np.abs(in_toxic / max(toxic, 1) - (in_any - in_toxic) / max(clean, 1))
+    spread = np.sqrt(both * (1 - both) * (1 / max(toxic, 1) + 1 / max(clean, 1)))
+    z = np.divide(apart, spread, out=np.zeros(len(in_any)), where=spread > 0)
+    return np.maximum(z if toxic and clean else 0.0 * z, 0.1) ** 3
+
+
 def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
-        max_examples: int = 10_000, max_terms: int = 128) -> ToxicityModel:
+        max_examples: int = 10_000) -> ToxicityModel:
     """Learn from at most ``max_examples`` rows of ``labels`` (``key``, ``label`` 0 or 1).
 
     The sample is drawn by a hash of the key, so it is the same on every run. Rows without a key,
     a label or a text are no examples; a key with both labels counts as toxic. Document
     frequencies are counted over all of ``docs``. Without examples every score is 0.5.
     """
-    @F.arrow_udf("array<string>")
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(set(words(t))) for t in texts.to_pylist()], pa.list_(pa.string()))
-
     picked = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
               .groupBy(F.col(key).alias("_key")).agg(F.max(label).alias("_label"))
               .orderBy(F.xxhash64("_key"), "_key").limit(max_examples))
     # At most max_examples rows of two numbers: safe to send to every executor.
     sample = (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
               .where(F.col("_text").isNotNull()).join(F.broadcast(picked), "_key")
-              .dropDuplicates(["_key"])
-              .select("_key", "_label", distinct_words("_text").alias("_words"), "_text").cache())
-    n = {row[0]: row[1] for row in sample.groupBy("_label").count().collect()}
-    toxic, clean = n.get(1, 0), n.get(0, 0)
-    # How much likelier a word is in one class than in the other, if that is no chance.
-    in_toxic = F.sum(F.col("_label").cast("double"))
-    p, q = (in_toxic + 0.5) / (toxic + 1), (F.count("*") - in_toxic + 0.5) / (clean + 1)
-    both = F.count("*") / (toxic + clean or 1)
-    spread = F.sqrt(both * (1 - both) * (1 / (toxic or 1) + 1 / (clean or 1)))
-    chosen = (sample.select("_label", F.explode("_words").alias("word")).groupBy("word")
-              .agg(F.abs(F.log(p / q)).alias("odds"), (F.abs(p - q) / spread).alias("z"))
-              .where("z > 5 and odds > 1").orderBy(F.desc("odds"), "word").limit(max_terms))
-    terms = {row["word"]: i for i, row in enumerate(chosen.collect())}
-
-    @F.arrow_udf("array<int>")
-    def present(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted({terms[w] for w in words(t) if w in terms})
-                         for t in texts.to_pylist()], pa.list_(pa.int32()))
+              .dropDuplicates(["_key"]).select("_key", "_label", "_text"))
+    terms: dict[str, int] = {}
+    examples = []
+    for example, toxic, said in sample.toLocalIterator():
+        counts = Counter(words(said))
+        examples.append((example, int(toxic),
+                         np.array([terms.setdefault(w, len(terms)) for w in counts], np.int32),
+                         np.array(list(counts.values()), np.int32)))
+    in_any, in_toxic, frequency = (np.zeros(len(terms)) for _ in range(3))
+    for _, toxic, found, _ in examples:
+        in_any[found] += 1
+        in_toxic[found] += toxic
+
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[int] = Counter()
+        for batch in batches:
+            for said in batch.column(0).to_pylist():
+                counts.update(terms[w] for w in set(words(said)) if w in terms)
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int32()),
+                                          pa.array(counts.values(), pa.int64())], ["term", "n"])
 
     total = docs.count()
-    frequency = dict(docs.select(F.explode(present(F.col(text))).alias("term"))
-                     .groupBy("term").count().collect()) if terms else {}
-    examples = [(row[0], int(row[1]), dict(Counter(terms[w] for w in words(row[2]) if w in terms)))
-                for row in sample.select("_key", "_label", "_text").toLocalIterator()]
-    sample.unpersist()
-    return ToxicityModel(terms, [float(np.log(1 + total / (1 + frequency.get(i, 0))))
-                                 for i in range(len(terms))], examples)
+    if terms:
+        counted = (docs.select(F.col(text)).mapInArrow(frequencies, "term int, n long")
+                   .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+        frequency[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    weights = np.log(1 + total / (1 + frequency)) * word_weights(
+        in_toxic, in_any, sum(e[1] for e in examples), len(examples))
+    return ToxicityModel(terms, weights, examples)

@@ -147,3 +147,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert 0 <= scores[900] == scores[901] < 0.5
     unlearnt = toxicity.fit(docs.select("id", "text"), docs.limit(0), "id", "text", "toxic")
     assert docs.select(unlearnt.score("text")["score"]).first()[0] == 0.5
+
+
+def test_toxicity_of_texts_with_rarer_insults(spark):
+    # Texts and insults made up for the test: 200 insults, each in three toxic examples.
+    rng = random.Random(6)
+    words = [a + b for a in "abcdefghij" for b in "klmnop"]
+    insults = [f"grumble{a}{b}" for a in "abcdefghijklmnopqrst" for b in "abcdefghij"]
+    rows = [(i, " ".join(rng.choices(words, k=30) + ([insults[i // 5 % 200]] if i % 5 == 0 else [])),
+             int(i % 5 == 0)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.where("id < 3000"), "id", "text", "toxic")
+    scores = dict(docs.where("id >= 3000").select("id", model.score("text")["score"]).collect())
+    right = [(scores[i] >= 0.5) == bool(label) for i, _, label in rows[3000:]]
+    assert sum(right) >= 0.99 * len(right)

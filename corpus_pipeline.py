@@ -52,10 +52,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without a passage of the benchmark.
+
+    A stock phrase is no passage: a document goes if it has half of an item with six words in
+    common, which is more than slots leave of one phrase, or any 13 words in common at one place.
+    """
     folder = scratch_path(spark, "leaks")
     (decontamination.contaminated(docs, table(spark, data_dir, "benchmark"), "doc_id", "text",
                                   "item_id", "text")
+     .where("n_same >= 13 or n_same >= 6 and share >= 0.5")
      .select(F.col("doc").alias("_id")).distinct().write.parquet(folder))
     return docs.join(spark.read.parquet(folder), F.col("doc_id").eqNullSafe(F.col("_id")),
                      "left_anti")

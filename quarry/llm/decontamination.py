@@ -10,7 +10,7 @@ the text must repeat its own. Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.sizing import broadcast_if_small
@@ -78,13 +78,15 @@ def hashes(words: str, size: int) -> Column:
 
 def windows(df: DataFrame, keys: list[str], text: str, size: int) -> DataFrame:
     """``keys``, and for each window of both templates ``first`` (which one), ``at``, ``hash`` of
-    the template and ``slots`` (values)."""
+    the template, ``slots`` (values) and ``words`` (without marks)."""
     def each(first: bool) -> Column:
         plain = "_named" if first else "_plain"
         return F.transform(positions("_words", size), lambda i: F.struct(
             F.lit(first).alias("first"), i.alias("at"), window_hash(plain, i, size).alias("hash"),
             F.transform(F.filter(F.slice("_words", i, size), lambda w: is_slot(w, first)),
-                        lambda w: F.translate(w, FIRST, NAME)).alias("slots")))
+                        lambda w: F.translate(w, FIRST, NAME)).alias("slots"),
+            F.transform(F.slice("_words", i, size), lambda w: F.translate(
+                w, NUMBER + UNIT + NAME + FIRST, "")).alias("words")))
 
     return (df.select(*keys, split_words(slotted(F.col(text))).alias("_words"))
             .select("*", template_words("_words", False).alias("_plain"),
@@ -97,8 +99,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str, text: str, ite
                  item_text: str, size: int = WINDOW) -> DataFrame:
     """Documents that hold a passage of a benchmark item.
 
-    Result: ``doc`` (the value of ``key``), ``item``, ``at`` (first matching word, from 1) and
-    ``n_windows`` (matching windows of ``size`` words), one row for each pair. Rows that share a
+    Result: ``doc`` (the value of ``key``), ``item``, ``at`` (first matching word, from 1),
+    ``n_windows`` (matching windows of ``size`` words), and for the occurrence with most words in
+    common ``n_same`` (how many) and ``share`` (of the item's windows), one row for each pair. Rows that share a
     key count as one document. Items of fewer than ``size`` words are too short to tell and match
     nothing, as are windows of which over half are slots. Null texts hold nothing.
     """
@@ -107,8 +110,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str, text: str, ite
     asked = (windows(benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("_text")),
                      ["item"], "_text", size)
              .where(F.size("slots") * 2 <= size)
-             .select("item", "first", F.col("at").alias("item_at"), "hash", F.col("slots").alias("asked"))
-             .distinct())
+             .select("item", "first", F.col("at").alias("item_at"), "hash", F.col("slots").alias("asked"),
+                     F.col("words").alias("asked_words"))
+             .distinct()
+             .withColumn("n_item", F.count("*").over(Window.partitionBy("item", "first"))))
     # Hashes alone find the documents that matter; only theirs are compared slot by slot. The
     # list is written first, so that Spark knows its size when it chooses how to join.
     suspects = scratch_path(spark, "benchmark-suspects")
@@ -124,9 +129,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str, text: str, ite
              .join(broadcast_if_small(asked, 500_000), ["hash", "first"]))
     # One occurrence of an item keeps its distance from the item's own positions.
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots"))))
+    same = F.filter(F.sequence(F.lit(0), F.lit(size - 1)),
+                    lambda j: F.get("asked_words", j) == F.get("words", j))
+    n_same = F.size(F.array_distinct(F.flatten(F.collect_set(
+        F.transform(same, lambda j: j + F.col("item_at"))))))
+    share = F.size(F.collect_set("item_at")) / F.max("n_item")
     return (found.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"), "first")
-            .agg(F.count("*").alias("n"), F.min("at").alias("at"), pairs.alias("pairs"))
+            .agg(F.count("*").alias("n"), F.min("at").alias("at"), pairs.alias("pairs"),
+                 F.struct(n_same.alias("n_same"), share.alias("share")).alias("most"))
             .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.asked"))))
-            .groupBy("doc", "item", "shift").agg(F.min("at").alias("at"), F.max("n").alias("n"))
+            .groupBy("doc", "item", "shift").agg(F.min("at").alias("at"), F.max("n").alias("n"),
+                                            F.max("most").alias("most"))
             .groupBy("doc", "item")
-            .agg(F.min("at").alias("at"), F.sum("n").alias("n_windows")))
+            .agg(F.min("at").alias("at"), F.sum("n").alias("n_windows"), F.max("most").alias("most"))
+            .select("doc", "item", "at", "n_windows", "most.*"))

@@ -101,7 +101,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contaminated(
         table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"),
         "doc_id", "text", "item_id", "text",
-    ).withColumnsRenamed({"doc": "doc_id", "item": "item_id"})
+    ).select("doc", "item", "at", "n_windows").withColumnsRenamed({"doc": "doc_id", "item": "item_id"})
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

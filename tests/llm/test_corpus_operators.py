@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import decontamination, neighbours, repeats, shingle_join, toxicity
 from quarry.llm.components import connected_components
 
@@ -111,6 +112,18 @@ def test_leaks_with_other_names_at_sentence_starts(spark):
                  ann.replace("Ann eats", "Bob eats")) == [0, 1, 2]
 
 
+def test_stock_phrases_are_no_leaks(spark, tmp_path):
+    asked = ("A runner covers 5 km in 20 minutes and then he rests on a bench near the old river "
+             "until his friend arrives with water and fruit")
+    docs = [(1, "We drove 3 miles in 30 minutes and then he slept"), (2, "So. " + asked),
+            (3, asked.replace("5 km in 20", "7 km in 40")), (4, asked[asked.index("rests"):])]
+    spark.createDataFrame([(1, asked)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(
+        spark, spark.createDataFrame(docs, "doc_id long, text string"), str(tmp_path))
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_nearest_vectors_reach_their_recall(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, size=(1500, 1))

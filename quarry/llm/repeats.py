@@ -1,8 +1,8 @@
-"""Passages that repeat across documents, found with sparse suffix arrays.
+"""Passages that repeat across documents, found by how suffixes begin.
 
 Only suffixes that begin at minimisers are kept: positions whose words have the smallest hash in
-some window, so equal passages keep equal positions. Suffixes are sorted by how they begin;
-neighbours that begin alike in different documents mark the places where a repeat may lie. There
+some window, so equal passages keep equal positions. Suffixes are grouped by a hash of the
+words they begin with; groups with different documents mark the places where a repeat may lie. There
 the match is extended to the left and right, to every stretch of the full length around the place,
 and stretches that other documents have too are merged into passages.
 """
@@ -55,8 +55,8 @@ def minimisers(words: np.ndarray, window: int) -> np.ndarray:
 def repeated(rows: DataFrame, key: str) -> DataFrame:
     """Values of ``key`` that more than one document has.
 
-    This compares neighbours in the sorted order of ``key``, by the first and last document of
-    each run of equal values, so a long run is never in one task.
+    This compares the first and last document of each group of equal values, so a large group is
+    never in one task.
     """
     return (rows.groupBy(key).agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
             .where("a <> b").select(key))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (bpe, decontamination, neighbours, page_text, piece_counts, repeats,
-                        secret_scan, shingle_join, token_files, toxicity)
+                        secret_scan, shingle_join, token_alignment, token_files, toxicity, url_rules)
 from quarry.session import scratch_path
 
 
@@ -135,3 +135,37 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 or more words that other documents have too: doc_id, start, n_words."""
     return repeats.passages(table(spark, data_dir, "documents"), "doc_id", "text",
                             ).withColumnRenamed("doc", "doc_id")
+
+
+# Allow and block rules by host and beginning of the path.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's address judged by the rules above: page_id, host, path, rule, verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return url_rules.judge(pages, "url", rules).select("page_id", "judged.*")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of two tokenizers over the same text, for every document.
+
+    Columns: doc_id, n_a, n_b (tokens), n_groups, n_links (overlapping tokens), n_best (links that
+    are the most frequent of their b id), count_sum (how often the links' id pairs occur in the whole
+    corpus) and groups_sha256.
+    """
+    folder = scratch_path(spark, "token-alignment")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    (token_alignment.align(docs, "text", tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+     # Documents can share an id, so each gets a number that stays once it is written.
+     .select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "n_links",
+             F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+             "links").write.parquet(f"{folder}/aligned"))
+    aligned = spark.read.parquet(f"{folder}/aligned")
+    token_alignment.link_counts(aligned).write.parquet(f"{folder}/counts")
+    agreed = token_alignment.agreement(aligned, spark.read.parquet(f"{folder}/counts"), "row")
+    return aligned.join(agreed, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (bpe, decontamination, neighbours, page_text, piece_counts, repeats,
+from quarry.llm import (bpe, collocations, decontamination, neighbours, page_text, piece_counts, repeats,
                         secret_scan, shingle_join, token_alignment, token_files, toxicity, url_rules)
 from quarry.session import scratch_path
 
@@ -169,3 +169,10 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned.join(agreed, "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language: lang, rank, phrase, a, l, r, n, score."""
+    return collocations.collocations(
+        table(spark, data_dir, "documents"), "text", "lang", scratch_path(spark, "collocations"),
+    ).withColumnRenamed("grp", "lang")

@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.token_alignment import runs
+
 LONGEST = 5  # words of a phrase
 CHUNK = 32  # words from one beginning of a chunk to the next, on average
 SLOTS = 1 << 27  # bits of the map of frequent phrases: 16 MB
@@ -51,11 +53,6 @@ def word_ids(words: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return encoded.indices.to_numpy(), distinct, hashes
 
 
-def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The places ``start, start + 1, ...`` of each run, one run after the other."""
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
 def chunks(texts: list[str]) -> pa.RecordBatch:
     """The chunks of some texts: ``chunk``, ``own`` (places in which a phrase of it may begin) and
     ``words`` (how many of these are words, not stops)."""

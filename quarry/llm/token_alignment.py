@@ -153,7 +153,8 @@ class Aligner:
         """Encode words as one text; words that tokens don't spell are found by halving."""
         text = "".join(words)
         a = self.encoder.encode(text, add_special_tokens=False).ids
-        b = self.pieces.encode(text[1:])
+        # The second tokenizer adds no space to an empty text.
+        b = self.pieces.encode(text[1:]) if text != " " else [self.pieces.piece_to_id("▁")]
         ends = np.cumsum([len(w.encode()) for w in words])
         a_ends, b_ends = self.a.split(a, text.encode(), ends), self.b.split(b, text.encode(), ends)
         faithful = a_ends is not None and b_ends is not None

@@ -34,17 +34,24 @@ def _jobs():
         "natural-join": (relations.run_natural_join, ["a", "b", "output", "column"]),
         "citation-counts": (patents.run_citation_counts, ["input", "output"]),
         "citation-lists": (patents.run_citation_lists, ["input", "output"]),
+        "citation-list-pieces": (patents.run_citation_lists_export, ["input", "output", "#size"]),
         "citation-histogram": (patents.run_citation_histogram, ["input", "output"]),
         "citation-pagerank": (patents.run_citation_pagerank, ["input", "output", "#rounds", "state"]),
         "count-by": (patents.run_count_by, ["input", "output", "column"]),
         "common-friends": (friends.run_common_friends, ["+inputs", "temp", "output"]),
         "pagerank": (wiki.run_pagerank_wiki, ["input", "output", "#rounds", "state"]),
         "matrix-multiply": (matrices.run_matrix_multiply, ["m", "n", "output"]),
+        "matrix-multiply-full": (matrices.run_matrix_multiply_full_grid, ["m", "n", "output"]),
+        "saved-tree": (responses.run_saved_tree, ["rules", "input", "output"]),
+        "pagerank-resume": (wiki.run_pagerank_resume, ["lists", "output", "#rounds", "state"]),
         "kmeans": (vectors.run_kmeans, ["#k", "#rounds", "input", "output", "state"]),
         "knn": (vectors.run_knn_classify, ["test", "output", "train", "#k", "state"]),
-        "naive-bayes": (responses.run_naive_bayes, ["+classes", "train", "test", "output", "model"]),
+        "naive-bayes": (responses.run_naive_bayes, ["+classes", "train", "test", "output", "model",
+                                                    "?id_col", "?label", "%attrs"]),
         "decision-tree": (responses.run_decision_tree, ["!domains", "data", "temp", "model"]),
         "itemsets": (baskets.run_frequent_itemsets, ["input", "#k", "#support", "output"]),
+        "rules": (baskets.run_association_rules, ["input", "#support", "output"]),
+        "close-vectors": (vectors.run_vectors_within_radius, ["input", "output", "#dim", "radius"]),
         "hmm-em": (sequences.run_parallel_em, ["input", "output", "#rounds", "state"]),
         "baum-welch": (sequences.run_baum_welch, ["input", "output", "#rounds", "state"]),
         "viterbi-training": (sequences.run_viterbi_training, ["input", "output", "#rounds", "state"]),
@@ -59,9 +66,12 @@ def main(argv: list[str] | None = None) -> None:
     for name, (_, params) in jobs.items():
         p = sub.add_parser(name)
         for spec in params:
-            key = spec.lstrip("?#*+!")
+            key = spec.lstrip("?#*+!%")
             if spec.startswith("?"):
                 p.add_argument(f"--{key.replace('_', '-')}", dest=key, default=None)
+            elif spec.startswith("%"):
+                p.add_argument(f"--{key}", type=lambda names: names.split(","), default=None,
+                               help="names separated by commas")
             elif spec.startswith("#"):
                 p.add_argument(key, type=int)
             elif spec.startswith(("*", "+")):
@@ -75,7 +85,7 @@ def main(argv: list[str] | None = None) -> None:
     fn, params = jobs[args.job]
     values = []
     for spec in params:
-        key = spec.lstrip("?#*+!")
+        key = spec.lstrip("?#*+!%")
         v = getattr(args, key)
         if spec.startswith("!") and v is not None:
             v = json.loads(v)

@@ -13,12 +13,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.sizing import broadcast_if_small
 from quarry.session import checkpoint_root
 
+# Size up to which the counts of one attribute's values are copied to every executor.
+LOOKUP_BYTES = 64 << 20
+DIGITS = 10**18  # base of products beyond 64 bits
 
 
 def unpivot(df: DataFrame, attrs: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -39,6 +45,11 @@ def bayes_fit(df: DataFrame, label: str, attrs: Sequence[str]) -> DataFrame:
     return classes.unionByName(triples)
 
 
+def classes_of(model: DataFrame) -> list[str]:
+    """The classes of a count model in code-point order."""
+    return sorted(r[0] for r in model.where("attr is null").select("label").collect())
+
+
 def lookup_table(model: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The count model pivoted by class -> ``attr, value, counts`` (counts in ``classes`` order).
 
@@ -65,6 +76,8 @@ def _with_counts(rows: DataFrame, table: DataFrame, attrs: Sequence[str],
     for k, a in enumerate(attrs):
         per_value = table.filter(F.col("attr") == a).select(
             F.col("value").alias("_v"), F.col("counts").alias(f"_c{k}"))
+        # Few values stand for many rows, so a shuffle on them would leave most tasks idle.
+        per_value = broadcast_if_small(per_value, LOOKUP_BYTES // (8 * len(classes) + 64))
         out = (out.join(per_value, out[a].cast("string").eqNullSafe(per_value["_v"]), "left")
                .drop("_v").withColumn(f"_c{k}", F.coalesce(F.col(f"_c{k}"), zeros)))
     return out
@@ -96,12 +109,50 @@ def bayes_scores(rows: DataFrame, model: DataFrame, attrs: Sequence[str],
         id_col, "_s.label", "_s.pos", "_s.score", "_s.exact")
 
 
-def bayes_predict(scores: DataFrame, id_col: str) -> DataFrame:
-    """Highest score per row; ties (all-zero included) go to the earlier declared class."""
-    key = F.struct(-F.col("score"), F.coalesce(-F.col("exact"), F.lit(0).cast("decimal(38,0)")),
-                   F.col("pos"))
-    return scores.groupBy(id_col).agg(F.min_by(F.struct("label", "score"), key).alias("_b")).select(
-        id_col, F.col("_b.label").alias("label"), F.col("_b.score").alias("score"))
+def exact_product(factors: Column) -> Column:
+    """The product of an array of non-negative longs, as digits to the base 10^18, greatest first.
+
+    Products of equally many factors have equally many digits and so compare like numbers.
+    """
+    def times(digits: Column, factor: Column) -> Column:
+        def step(state: Column, digit: Column) -> Column:
+            whole = digit.cast("decimal(18,0)") * factor.cast("decimal(19,0)") + state["carry"]
+            return F.struct(F.call_function("div", whole, F.lit(DIGITS)).alias("carry"),
+                            F.concat(state["digits"], F.array((whole % DIGITS).cast("long"))).alias("digits"))
+
+        start = F.struct(F.lit(0).cast("long").alias("carry"), F.array().cast("array<long>").alias("digits"))
+        return F.aggregate(digits, start, step, lambda end: F.concat(end["digits"], F.array(end["carry"])))
+
+    return F.reverse(F.aggregate(factors, F.array(F.lit(1).cast("long")), times))
+
+
+def bayes_predict(rows: DataFrame, model: DataFrame, attrs: Sequence[str], classes: Sequence[str],
+                  id_col: str) -> DataFrame:
+    """The class with the highest count-based score of every row -> ``<id_col>, label, score``.
+
+    Ties (all-zero included) go to the earlier declared class. The best class is chosen inside the
+    row. Scores of any size are compared exactly: where doubles are too close to tell, the whole
+    products decide.
+    """
+    table = lookup_table(model, classes)
+    n_c = F.array(*[F.lit(n).cast("long") for n in _class_counts(table, classes)])
+    looked = _with_counts(rows.select(id_col, *attrs), table, attrs, classes)
+
+    def factors(i: Column) -> list[Column]:
+        return [F.get(n_c, i), *(F.get(F.col(f"_c{k}"), i) for k in range(len(attrs)))]
+
+    every = F.sequence(F.lit(0), F.lit(len(classes) - 1))
+    scores = F.transform(every, lambda i: reduce(mul, [f.cast("double") for f in factors(i)]))
+    scored = looked.withColumn("_scores", scores).withColumn("_top", F.array_max("_scores"))
+    close = scored.withColumn("_close", F.filter(
+        every, lambda i: F.get("_scores", i) >= F.col("_top") * (1 - 1e-9)))
+    exact = F.array_max(F.transform("_close", lambda i: F.struct(
+        exact_product(F.array(*factors(i))).alias("product"), (-i).alias("place"))))
+    best = (F.when((F.size("_close") == 1) | (F.col("_top") == 0), F.get("_close", 0))
+            .otherwise(-exact["place"]))
+    names = F.array(*map(F.lit, classes))
+    return close.withColumn("_best", best).select(
+        id_col, F.get(names, F.col("_best")).alias("label"), F.get("_scores", F.col("_best")).alias("score"))
 
 
 def smoothed_predict(rows: DataFrame, model: DataFrame, attrs: Sequence[str],

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import with_global_position
 from quarry.operators.skew import pairs_in_groups
 from quarry.session import checkpoint_root
 
@@ -25,6 +26,19 @@ def citation_lists(cites: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("citing")).alias("citing")))
 
 
+def list_pieces(pairs: DataFrame, key: str, member: str, size: int) -> DataFrame:
+    """Each key's sorted members, cut from the start into pieces of ``size`` -> ``<key>, piece, members``.
+
+    Pairs must be distinct. Members get their numbers from a global order that is spread over all
+    tasks, so the list of one very frequent key is neither sorted nor gathered in a single task.
+    """
+    placed = with_global_position(pairs.select(key, member), [F.col(key), F.col(member)], "_at")
+    starts = placed.groupBy(key).agg(F.min("_at").alias("_start"))
+    piece = F.floor((F.col("_at") - F.col("_start")) / size) + 1
+    return (placed.join(starts, key).groupBy(key, piece.alias("piece"))
+            .agg(F.sort_array(F.collect_list(member)).alias("members")))
+
+
 def citation_counts(cites: DataFrame) -> DataFrame:
     """Distinct citing patents per cited patent -> ``cited, n``; uncited patents are absent."""
     return citation_pairs(cites).groupBy("cited").agg(F.count(F.lit(1)).alias("n"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_global_position
+from quarry.session import checkpoint_root
 from quarry.sources.store import RoundStore
 
 
@@ -46,10 +47,10 @@ def pagerank_round(wedges: DataFrame, ranks: DataFrame, vertices: DataFrame,
 
 
 def pagerank(edges: DataFrame, rounds: int, store: RoundStore, damping: float = 0.85,
-             partitions: int | None = None) -> DataFrame:
+             partitions: int | None = None, start: DataFrame | None = None) -> DataFrame:
     """``rounds`` PageRank rounds from rank 1.0 over the bag of edges ``src, dst``.
 
-    Ranks are not divided by the vertex count; rank held by vertices without
+    ``start`` gives other ranks to begin with, as ``page, rank`` for every vertex. Ranks are not divided by the vertex count; rank held by vertices without
     out-edges is lost. Vertices are every source and target. The weighted
     edge table is written once to the store; each finished round is saved and
     committed, and a rerun with the same store resumes after the last one, or
@@ -61,7 +62,7 @@ def pagerank(edges: DataFrame, rounds: int, store: RoundStore, damping: float =
     last = store.last_round()
     if last is None:
         saved = store.save(0, weighted_edges(edges), part="edges")
-        store.save(0, vertices_of(saved).withColumn("rank", F.lit(1.0)))
+        store.save(0, start or vertices_of(saved).withColumn("rank", F.lit(1.0)))
         store.commit(0)
         last = 0
     wedges = (store.load(0, part="edges").repartition(n, "src")
@@ -80,6 +81,58 @@ def pagerank(edges: DataFrame, rounds: int, store: RoundStore, damping: float =
     return ranks
 
 
+# PageRank rounds between checks of how far the ranks still move.
+ROUNDS_AT_ONCE = 8
+
+
+def exact_pagerank(edges: DataFrame, error: float, damping: float = 0.85) -> DataFrame:
+    """Ranks within a share ``error`` of their limits over many rounds -> ``page, rank, left``.
+
+    ``left`` is what one more round would add to a rank. The limit lies within ``error`` of every
+    rank as soon as no ``left`` exceeds ``(1 - damping) * error``.
+    """
+    checkpoint_root(edges.sparkSession)
+    wedges = weighted_edges(edges).repartition("src").persist()
+    vertices = vertices_of(edges).persist()
+    ranks = vertices.withColumn("rank", F.lit(1.0))
+    while True:
+        for _ in range(ROUNDS_AT_ONCE):
+            before, ranks = ranks, pagerank_round(wedges, ranks, vertices, damping)
+        both = (before.join(ranks.withColumnRenamed("rank", "_next"), "page")
+                .select("page", "rank", (F.col("_next") - F.col("rank")).alias("left"))
+                .checkpoint(eager=True))
+        if both.where(F.abs("left") > (1 - damping) * error).isEmpty():
+            wedges.unpersist()
+            vertices.unpersist()
+            return both
+        ranks = both.select("page", (F.col("rank") + F.col("left")).alias("rank"))
+
+
+def push_changes(changes: DataFrame, links: DataFrame, least: float,
+                 damping: float = 0.85) -> DataFrame:
+    """Carry changes of rank along the links until each is at most ``least`` -> ``page, gained, left``.
+
+    ``changes`` has ``page, left``: rank that a page has yet to take up. A page takes up all of it at
+    once and passes ``damping`` times as much on, in equal parts to its links. ``gained`` sums what a
+    page took up and ``left`` what remains. Only pages that changes reach are shuffled; ``links``
+    (``title, links``) is scanned once a round.
+    """
+    checkpoint_root(changes.sparkSession)
+    work = changes.select("page", F.lit(0.0).alias("gained"), "left").checkpoint(eager=True)
+    moving = F.abs("left") > least
+    while not work.where(moving).isEmpty():
+        # Both uses of ``work`` share one computation, as they begin at the same shuffle.
+        for _ in range(2):
+            taken = F.when(moving, F.col("left")).otherwise(0.0)
+            kept = work.select("page", F.col("gained") + taken, F.col("left") - taken)
+            passed = (work.where(moving).join(links, F.col("page") == F.col("title"))
+                      .select(F.explode("links"), F.lit(0.0), F.col("left") * damping / F.size("links")))
+            work = (kept.union(passed).toDF("page", "gained", "left").groupBy("page")
+                    .agg(F.sum("gained").alias("gained"), F.sum("left").alias("left")))
+        work = work.checkpoint(eager=True)
+    return work
+
+
 def ranked_pages(ranks: DataFrame, limit: int | None = None) -> DataFrame:
     """Pages by rank descending, then page -> ``page, rank, position``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_COLUMNS = 1000  # columns whose numbers are held in one row
 
 
 def unique_cells(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -31,3 +32,22 @@ def matmul(m: DataFrame, n: DataFrame) -> DataFrame:
     prod = m.join(right, "j").select("i", "k", (F.col("v") * F.col("nv")).alias("p"))
     return (prod.groupBy("i", "k").agg(F.sum("p").alias("v"))
             .select("i", F.col("k").alias("j"), "v"))
+
+
+def matmul_full(m: DataFrame, n: DataFrame) -> DataFrame:
+    """The product of M and N with a cell for every row of M and column of N, 0 where no cells meet.
+
+    Every row of M asks for the blocks of column numbers, and the zeros this gives are added to the
+    sums of the sparse product.
+    """
+    product = matmul(m, n)
+    columns = n.select(F.col("j")).distinct()
+    blocks = -(-columns.count() // BLOCK_COLUMNS)
+    if not blocks:
+        return product
+    held = columns.groupBy(F.pmod(F.xxhash64("j"), F.lit(blocks)).alias("_block")).agg(
+        F.collect_list("j").alias("_columns"))
+    zeros = (m.select("i").distinct()
+             .select("i", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("_block"))
+             .join(held, "_block").select("i", F.explode("_columns").alias("j"), F.lit(0).cast("long").alias("v")))
+    return product.unionByName(zeros).groupBy("i", "j").agg(F.sum("v").alias("v"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.bayes import unpivot
-from quarry.operators.sizing import broadcast_built
+from quarry.operators.sizing import broadcast_built, broadcast_if_small
 from quarry.sources.store import RoundStore
 
 RULE_SCHEMA = T.StructType([
@@ -342,3 +344,45 @@ def apply_rules(df: DataFrame, rules: DataFrame, attrs: Sequence[str]) -> DataFr
     for _ in range(depth):
         rows = _step(rows, edge_df, len(edges), attrs, keep_unsplit=True)
     return rows.join(leaf_df, "node", "left").drop("node")
+
+
+def parse_rules(lines: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """Rules from text lines like ``3,medium&4,no:defer`` -> ``values, label``.
+
+    A line holds conditions joined by ``&``, each an attribute's number (from 1) and its value, and
+    the label after the last colon. ``values`` maps attribute names to values. Blank lines are
+    skipped; any other line that is no rule raises an error.
+    """
+    line = F.regexp_replace("line", r"\r\z", "")
+    conditions = F.filter(F.split(F.regexp_extract(line, r"(?s)\A(.*):", 1), "&"), lambda c: c != "")
+    number = r"\A(\d+),"
+    names = F.array(*map(F.lit, attrs))
+    values = F.map_from_entries(F.transform(conditions, lambda c: F.struct(
+        F.get(names, F.try_to_number(F.regexp_extract(c, number, 1), F.lit("999999999")).cast("int") - 1),
+        F.regexp_replace(c, number, ""))))
+    known = F.forall(conditions, lambda c: F.regexp_extract(c, number, 1).try_cast("int").between(1, len(attrs)))
+    values = F.when(F.trim(line) == "", None).when(line.contains(":") & known, values).otherwise(
+        F.raise_error(F.concat(F.lit("not a rule: "), line)))
+    return lines.select(values.alias("values"), F.substring_index(line, ":", -1).alias("label")).where(
+        "values is not null")
+
+
+def match_rules(df: DataFrame, rules: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """Add ``prediction``: the label of the rule whose values the row has, or null.
+
+    Rules need not form a tree, and neither their order nor that of their conditions matters. Those
+    on the same attributes are joined at once on all these values; a null in a row equals no value.
+    Should several rules hold, the smallest label wins.
+    """
+    used = F.array_sort(F.map_keys("values"))
+    groups = [r[0] for r in rules.select(used.alias("used")).distinct().collect()]
+    found, labels = df, []
+    for i, names in enumerate(groups):
+        same = rules.where(used == F.array(*map(F.lit, names)).cast("array<string>"))
+        table = same.groupBy(*[F.col("values")[n].alias(f"_{n}") for n in names]).agg(
+            F.min("label").alias(f"_label{i}"))
+        held = [df[n].cast("string") == table[f"_{n}"] for n in names] or [F.lit(True)]
+        found = found.join(broadcast_if_small(table), reduce(and_, held), "left").drop(*(f"_{n}" for n in names))
+        labels.append(f"_label{i}")
+    best = F.array_min(F.array(*labels)) if labels else F.lit(None).cast("string")
+    return found.withColumn("prediction", best).drop(*labels)

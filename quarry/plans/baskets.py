@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as ops
+from quarry.operators import rules
 from quarry.sources.files import write_lines
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -75,3 +76,38 @@ def run_frequent_itemsets(spark: SparkSession, input_path: str, k: int, support:
     out = ops.frequent_itemsets(good, k, support)
     write_lines(out.select(F.concat(F.array_join("itemset", ","), F.lit("\t"),
                                     F.col("n").cast("string"))), output_path)
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules from item pairs and triples in more than floor(baskets / 1000) baskets, with confidence and lift."""
+    raw = _baskets(spark, data_dir)
+    total = raw.count()
+    good, _ = ops.basket_items(raw)
+    return rules.association_rules(good, total, total // 1000)
+
+
+ASSOCIATION_RULES_SQL = "WITH " + _ITEMS_SQL + """,
+e AS (SELECT basket_id, unnest(items) AS item FROM items),
+b AS (SELECT count(*) AS total FROM baskets),
+s AS (SELECT [item] AS itemset, count(*) AS n FROM e GROUP BY item
+      UNION ALL
+      SELECT [x.item, y.item], count(*) FROM e x JOIN e y ON x.basket_id = y.basket_id AND x.item < y.item
+      GROUP BY x.item, y.item
+      UNION ALL
+      SELECT [x.item, y.item, z.item], count(*) FROM e x JOIN e y ON x.basket_id = y.basket_id AND x.item < y.item
+      JOIN e z ON y.basket_id = z.basket_id AND y.item < z.item GROUP BY x.item, y.item, z.item),
+r AS (SELECT itemset, n, unnest(itemset) AS consequent FROM s
+      WHERE len(itemset) > 1 AND n > (SELECT total FROM b) // 1000)
+SELECT g.itemset AS antecedent, r.consequent, CAST(r.n AS BIGINT) AS n, r.n / g.n AS confidence,
+       r.n / g.n * (SELECT total FROM b) / o.n AS lift
+FROM r JOIN s g ON g.itemset = list_filter(r.itemset, lambda x: x <> r.consequent)
+JOIN s o ON o.itemset = [r.consequent]
+"""
+
+
+def run_association_rules(spark: SparkSession, input_path: str, support: int, output_path: str) -> None:
+    """Entry point: write ``a,b<TAB>consequent<TAB>n<TAB>confidence<TAB>lift`` lines."""
+    raw = spark.read.schema(SCHEMAS["baskets"]).parquet(input_path)
+    found = rules.association_rules(ops.basket_items(raw)[0], raw.count(), support)
+    write_lines(found.select(F.concat_ws("\t", F.array_join("antecedent", ","), "consequent", "n",
+                                         "confidence", "lift")), output_path)

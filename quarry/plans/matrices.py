@@ -35,6 +35,25 @@ def run_matrix_multiply(spark: SparkSession, m_path: str, n_path: str, output_pa
     write_lines(prod.select(F.format_string("%d,%d\t%d", "i", "j", "v")), output_path)
 
 
+def matrix_multiply_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product of M and N with every cell of the grid, zeros included."""
+    return linalg.matmul_full(_cells(spark, data_dir, "M"), _cells(spark, data_dir, "N"))
+
+
+MATRIX_MULTIPLY_FULL_GRID_SQL = f"""
+WITH p AS ({MATRIX_MULTIPLY_SQL}),
+r AS (SELECT DISTINCT i FROM matrix_cells WHERE matrix = 'M'),
+c AS (SELECT DISTINCT j FROM matrix_cells WHERE matrix = 'N')
+SELECT r.i, c.j, coalesce(p.v, 0) AS v FROM r CROSS JOIN c LEFT JOIN p ON p.i = r.i AND p.j = c.j
+"""
+
+
+def run_matrix_multiply_full_grid(spark: SparkSession, m_path: str, n_path: str, output_path: str) -> None:
+    """Entry point: like :func:`run_matrix_multiply`, with a line for every cell of the product."""
+    prod = linalg.matmul_full(read_matrix(spark, m_path), read_matrix(spark, n_path))
+    write_lines(prod.select(F.format_string("%d,%d\t%d", "i", "j", "v")), output_path)
+
+
 def random_matrix(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
     """A dense random matrix of integers 0-99 with the shape of M (largest i by largest j)."""
     shape = _cells(spark, data_dir, "M").agg(F.max("i"), F.max("j")).first()

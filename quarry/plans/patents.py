@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import bayes
 from quarry.operators import citations as ops
 from quarry.operators.graph import pagerank
 from quarry.session import scratch_path
@@ -27,6 +28,25 @@ SELECT cited, list(DISTINCT citing ORDER BY citing) AS citing FROM citations GRO
 """
 
 
+def _piece_lines(cites: DataFrame, size: int) -> DataFrame:
+    pieces = ops.list_pieces(ops.citation_pairs(cites), "cited", "citing", size)
+    return pieces.select("cited", "piece", F.concat(
+        F.col("cited").cast("string"), F.lit("\t"), F.array_join("members", ",")).alias("line"))
+
+
+def citation_lists_export(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
+    """Citation lists as ``cited<TAB>c1,c2,...`` lines in numbered pieces of at most ``size`` patents."""
+    return _piece_lines(_cites(spark, data_dir), size)
+
+
+CITATION_LISTS_EXPORT_SQL = """
+WITH r AS (SELECT cited, citing, row_number() OVER (PARTITION BY cited ORDER BY citing) - 1 AS k
+           FROM (SELECT DISTINCT cited, citing FROM citations))
+SELECT cited, k // 1000 + 1 AS piece, cited || chr(9) || string_agg(citing, ',' ORDER BY citing) AS line
+FROM r GROUP BY 1, 2
+"""
+
+
 def citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct citing patents per cited patent."""
     return ops.citation_counts(_cites(spark, data_dir))
@@ -87,6 +107,34 @@ GROUP BY 1, 2
 """
 
 
+STATE_ATTRS = ["assignee_id", "nclass", "category"]
+
+
+def missing_state_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest state of every US patent without one, by naive Bayes over ``STATE_ATTRS``."""
+    known = read_table(spark, data_dir, "patents").where("country = 'US'").select(
+        "patent_id", "state", *STATE_ATTRS).dropDuplicates(["patent_id"])
+    path = scratch_path(spark, "state-model")
+    bayes.bayes_fit(known, "state", STATE_ATTRS).write.parquet(path)
+    model = spark.read.parquet(path)
+    return bayes.bayes_predict(known.where("state is null"), model, STATE_ATTRS, bayes.classes_of(model),
+                               "patent_id").withColumnRenamed("label", "state")
+
+
+MISSING_STATE_FILL_SQL = f"""
+WITH p AS (SELECT DISTINCT patent_id, state, {', '.join(STATE_ATTRS)} FROM patents WHERE country = 'US'),
+t AS (SELECT * FROM p WHERE state IS NOT NULL),
+c AS (SELECT state, count(*) AS n FROM t GROUP BY state),
+{', '.join(f"m{i} AS (SELECT state, {a} AS v, count(*) AS n FROM t GROUP BY ALL)" for i, a in enumerate(STATE_ATTRS))},
+s AS (SELECT q.patent_id, c.state, CAST(c.n AS HUGEINT) {' '.join(f'* coalesce(m{i}.n, 0)' for i in range(3))} AS score
+      FROM p q CROSS JOIN c
+      {' '.join(f"LEFT JOIN m{i} ON m{i}.state = c.state AND m{i}.v IS NOT DISTINCT FROM q.{a}" for i, a in enumerate(STATE_ATTRS))}
+      WHERE q.state IS NULL)
+SELECT patent_id, arg_min(state, (-score, state)) AS state, CAST(max(score) AS DOUBLE) AS score
+FROM s GROUP BY patent_id
+"""
+
+
 def citation_pagerank(spark: SparkSession, data_dir: str, rounds: int = 10,
                       store_path: str | None = None) -> DataFrame:
     """Ten PageRank rounds over distinct citation pairs -> ``patent, rank``.
@@ -132,6 +180,16 @@ def run_citation_lists(spark: SparkSession, input_path: str, output_path: str) -
                 output_path)
 
 
+def run_citation_lists_export(spark: SparkSession, input_path: str, output_path: str,
+                              size: int = 1000) -> None:
+    """Entry point: write ``cited<TAB>c1,c2,...`` lines with at most ``size`` citing patents each.
+
+    Lines come in order of the cited patent and piece.
+    """
+    lines = _piece_lines(_read_cites(spark, input_path), size)
+    write_lines(lines.orderBy("cited", "piece").select("line"), output_path)
+
+
 def run_citation_histogram(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Entry point: write ``n<TAB>patents`` lines."""
     out = ops.citation_histogram(ops.citation_counts(_read_cites(spark, input_path)))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes, tree
+from quarry.operators.similar import similar_groups
 from quarry.session import scratch_path
-from quarry.sources.files import write_lines
+from quarry.sources.files import read_lines, write_lines
 from quarry.sources.store import RoundStore
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -70,8 +71,7 @@ def naive_bayes_classify(spark: SparkSession, data_dir: str,
     path = model_path or scratch_path(spark, "bayes-model")
     bayes.bayes_fit(df, "answer", ATTRS).write.mode("overwrite").parquet(path)
     model = spark.read.parquet(path)
-    return bayes.bayes_predict(bayes.bayes_scores(_to_predict(df), model, ATTRS, CLASSES,
-                                                  "response_id"), "response_id")
+    return bayes.bayes_predict(_to_predict(df), model, ATTRS, CLASSES, "response_id")
 
 
 NAIVE_BAYES_CLASSIFY_SQL = "WITH " + _SCORES_SQL + """
@@ -80,17 +80,21 @@ FROM s GROUP BY response_id
 """
 
 
-def run_naive_bayes(spark: SparkSession, classes: list[str], train_path: str, test_path: str,
-                    output_path: str, model_path: str) -> None:
-    """Entry point: train on ``train_path``, save the model, predict ``test_path``, write ``id<TAB>label``."""
-    train = spark.read.schema(SCHEMAS["responses"]).parquet(train_path)
-    bayes.bayes_fit(train, "answer", ATTRS).write.mode("overwrite").parquet(model_path)
+def run_naive_bayes(spark: SparkSession, classes: list[str] | None, train_path: str, test_path: str,
+                    output_path: str, model_path: str, id_col: str | None = None,
+                    label: str | None = None, attrs: list[str] | None = None) -> None:
+    """Entry point: train on ``train_path``, save the model, predict ``test_path``, write ``id<TAB>label``.
+
+    ``id_col``, ``label`` and ``attrs`` name the columns of any Parquet tables; by default those of the
+    questionnaire. Without ``classes``,
+    the labels of the training rows are the classes, in code-point order.
+    """
+    id_col, label, attrs = id_col or "response_id", label or "answer", attrs or ATTRS
+    bayes.bayes_fit(spark.read.parquet(train_path), label, attrs).write.mode("overwrite").parquet(model_path)
     model = spark.read.parquet(model_path)
-    test = spark.read.schema(SCHEMAS["responses"]).parquet(test_path)
-    pred = bayes.bayes_predict(bayes.bayes_scores(test, model, ATTRS, classes, "response_id"),
-                               "response_id")
-    write_lines(pred.select(F.concat_ws("\t", F.col("response_id").cast("string"), "label")),
-                output_path)
+    pred = bayes.bayes_predict(spark.read.parquet(test_path), model, attrs,
+                               classes or bayes.classes_of(model), id_col)
+    write_lines(pred.select(F.concat_ws("\t", F.col(id_col).cast("string"), "label")), output_path)
 
 
 def smoothed_bayes_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,3 +205,32 @@ def tree_apply_rules(spark: SparkSession, data_dir: str, store_path: str | None
     rules = decision_tree_fit(spark, data_dir, store_path)
     pred = tree.apply_rules(_to_predict(_responses(spark, data_dir)), rules, ATTRS)
     return pred.select("response_id", "prediction")
+
+
+def similar_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equal unlabelled responses with the labelled groups that differ in at most one attribute."""
+    df = _responses(spark, data_dir)
+    return similar_groups(_to_predict(df), df.where("answer is not null"), ATTRS, "answer")
+
+
+SIMILAR_RESPONSES_SQL = f"""
+WITH r AS (SELECT [{', '.join(ATTRS)}] AS p, answer, CAST(count(*) AS BIGINT) AS n FROM responses GROUP BY ALL),
+d AS (SELECT q.p AS profile, l.p AS similar, l.answer,
+             {' + '.join(f'CAST(q.p[{i}] IS DISTINCT FROM l.p[{i}] AS INTEGER)' for i in range(1, len(ATTRS) + 1))} AS dist,
+             q.n AS to_predict, l.n AS labelled
+      FROM r q JOIN r l ON q.answer IS NULL AND l.answer IS NOT NULL)
+SELECT * FROM d WHERE dist <= 1
+"""
+
+
+def predict_from_rule_file(df: DataFrame, rule_file: str) -> DataFrame:
+    """Answers of unlabelled responses by the saved rules, whose attributes count from 1 in ``ATTRS``."""
+    rules = tree.parse_rules(read_lines(df.sparkSession, rule_file), ATTRS)
+    return tree.match_rules(_to_predict(df), rules, ATTRS).select("response_id", "prediction")
+
+
+def run_saved_tree(spark: SparkSession, rule_file: str, input_path: str, output_path: str) -> None:
+    """Entry point: write ``id<TAB>prediction`` lines; the second field is empty where no rule holds."""
+    df = spark.read.schema(SCHEMAS["responses"]).parquet(input_path)
+    write_lines(predict_from_rule_file(df, rule_file).select(F.concat(
+        F.col("response_id").cast("string"), F.lit("\t"), F.coalesce("prediction", F.lit("")))), output_path)

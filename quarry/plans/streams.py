@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import STOP_WORDS
 from quarry.operators.clustering import first_rows_as_centers
+from quarry.operators.graph import exact_pagerank
 from quarry.operators.vectors import valid_points
-from quarry.session import checkpoint_root, scratch_path
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table, table_path
 from quarry.streaming import jobs
 from quarry.streaming.io import exact_file_glob
@@ -98,7 +99,29 @@ def incremental_kmeans_stream(spark: SparkSession, data_dir: str, k: int = 10) -
 
 
 def incremental_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wiki page ranks maintained from the revision stream with warm-started rounds."""
-    checkpoint_root(spark)
+    """Wiki page ranks maintained from the revision stream by pushing only their changes."""
     table, ck = _folders(spark, "stream-pagerank")
     return jobs.incremental_pagerank_stream(spark, _source(data_dir, "wiki_dump"), table, ck)
+
+
+def incremental_pagerank_batches(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Page ranks after the dump arrived in several batches, beside a full recomputation.
+
+    The dump is delivered in order of ``captured_at``, and the saved ranks are brought up to date
+    after each delivery. -> ``page, rank, full_rank``.
+    """
+    dump = read_table(spark, data_dir, "wiki_dump")
+    captured = F.unix_micros("captured_at")
+    cuts = dump.select(captured.cast("double").alias("t")).approxQuantile(
+        "t", [i / batches for i in range(1, batches)], 0.01)
+    table, ck = _folders(spark, "stream-pagerank-batches")
+    source = scratch_path(spark, "wiki-deliveries")
+    delivery = F.lit(0)
+    for cut in cuts:
+        delivery = delivery + (captured > cut).cast("int")
+    for i in range(batches):
+        dump.where(delivery == i).write.mode("append").parquet(source)
+        ranks = jobs.incremental_pagerank_stream(spark, source, table, ck)
+    edges = jobs.current_links(spark, table).select(F.explode("links").alias("dst"), F.col("title").alias("src"))
+    full = exact_pagerank(edges, 5e-5).select("page", F.col("rank").alias("full_rank"))
+    return ranks.join(full, "page", "full")

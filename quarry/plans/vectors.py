@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import clustering as km
 from quarry.operators import knn
 from quarry.operators import vectors as vec
+from quarry.operators.similar import pairs_within
 from quarry.session import scratch_path
 from quarry.sources.files import write_lines
 from quarry.sources.store import RoundStore
@@ -244,6 +245,27 @@ def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 5,
     return nn.select(F.col("qid").alias("vec_id"), "rank", F.col("tid").alias("train_id"), "dist")
 
 
+def vectors_within_radius(spark: SparkSession, data_dir: str, radius: float = 10.0) -> DataFrame:
+    """All pairs of valid vectors at most ``radius`` apart, with their distance."""
+    return pairs_within(_vectors(spark, data_dir), "vec_id", "features", DIM, radius)
+
+
+VECTORS_WITHIN_RADIUS_SQL = """
+WITH v AS (SELECT vec_id, features AS f FROM vectors WHERE len(features) = 8 AND list_count(features) = 8
+           AND len(list_filter(features, lambda x: isfinite(x))) = 8),
+d AS (SELECT a.vec_id AS a, b.vec_id AS b, list_distance(a.f, b.f) AS dist
+      FROM v a JOIN v b ON a.vec_id < b.vec_id)
+SELECT * FROM d WHERE round(dist, 9) <= 10
+"""
+
+
+def run_vectors_within_radius(spark: SparkSession, input_path: str, output_path: str, dim: int,
+                              radius: str) -> None:
+    """Entry point: write ``a<TAB>b<TAB>distance`` lines for vectors of ``dim`` elements."""
+    pairs = pairs_within(spark.read.parquet(input_path), "vec_id", "features", dim, float(radius))
+    write_lines(pairs.select(F.concat_ws("\t", "a", "b", "dist")), output_path)
+
+
 def random_vectors(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """A stand-in table with one random 8-vector of values round(5u) per vectors row."""
     return vec.random_vectors(_vectors(spark, data_dir).select("vec_id"), DIM, seed)

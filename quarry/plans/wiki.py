@@ -11,7 +11,7 @@ from quarry.operators.graph import (pagerank, pagerank_round, ranked_pages, vert
 from quarry.operators.text import latest_versions
 from quarry.plans.patents import pagerank_sql
 from quarry.session import scratch_path
-from quarry.sources.files import write_lines
+from quarry.sources.files import read_ranked_lists, write_lines, write_ranked_lists
 from quarry.sources.store import RoundStore, upsert_latest
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -121,6 +121,23 @@ def run_pagerank_wiki(spark: SparkSession, input_path: str, output_path: str,
     return {"malformed": malformed}
 
 
+def resume_pagerank(lists: DataFrame, rounds: int, store: RoundStore) -> DataFrame:
+    """``rounds`` more PageRank rounds from saved ``page, rank, links`` rows, one for each vertex."""
+    edges = lists.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
+    ranks = pagerank(edges, rounds, store, start=lists.select("page", "rank"))
+    return ranks.join(lists.select("page", "links"), "page")
+
+
+def run_pagerank_resume(spark: SparkSession, lists_path: str, output_path: str, rounds: int,
+                        store_path: str) -> None:
+    """Entry point: continue PageRank from saved link lists and write them again with their new ranks.
+
+    The output has the layout of the input, ``page<TAB>rank<TAB>l1,l2,...``, so it can be loaded again.
+    """
+    lists = resume_pagerank(read_ranked_lists(spark, lists_path), rounds, RoundStore(spark, store_path))
+    write_ranked_lists(lists, output_path)
+
+
 def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link targets with no page of their own, with link and source-page counts."""
     return ops.dangling(_pages(spark, data_dir))

@@ -9,7 +9,7 @@ in the operators and quarantine them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +69,43 @@ def read_adjacency(spark: SparkSession, path: str | list[str]) -> DataFrame:
             .select(src.alias("src"), F.explode(dst).alias("dst")))
 
 
+# Characters that part fields, lists or lines, and how they are written inside a name. The backslash
+# comes first when writing and last when reading.
+ESCAPES = [("\\", "\\b"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"), (",", "\\c")]
+
+
+def _escaped(name: Column) -> Column:
+    for plain, written in ESCAPES:
+        name = F.replace(name, F.lit(plain), F.lit(written))
+    return name
+
+
+def _unescaped(name: Column) -> Column:
+    for plain, written in reversed(ESCAPES):
+        name = F.replace(name, F.lit(written), F.lit(plain))
+    return name
+
+
+def write_ranked_lists(lists: DataFrame, path: str) -> None:
+    """Write ``page, rank, links`` as lines ``page<TAB>rank<TAB>l1,l2,...``.
+
+    A page without links has no third field. Tabs, commas, line ends and backslashes in names are
+    written as escapes, and ranks with all their digits, so :func:`read_ranked_lists` gets back
+    exactly what was written.
+    """
+    links = F.when(F.size("links") > 0, F.array_join(F.transform("links", _escaped), ","))
+    write_lines(lists.select(F.concat_ws("\t", _escaped(F.col("page")), F.col("rank").cast("string"), links)), path)
+
+
+def read_ranked_lists(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of :func:`write_ranked_lists` -> ``page, rank, links``; a line without a rank is an error."""
+    field = F.split("line", "\t")
+    links = F.when(F.size(field) > 2, F.transform(F.split(field[2], ","), _unescaped))
+    return read_lines(spark, path).select(
+        _unescaped(field[0]).alias("page"), field[1].cast("double").alias("rank"),
+        F.coalesce(links, F.array().cast("array<string>")).alias("links"))
+
+
 def read_baskets(spark: SparkSession, path: str | list[str], sep: str = ",") -> DataFrame:
     """One basket per line -> ``basket_id, items``; ids follow file order within each file."""
     items = F.filter(F.transform(F.split(F.col("line"), sep), lambda x: F.trim(x)),

@@ -8,7 +8,7 @@ and restarting never counts a record twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,17 +16,14 @@ from quarry.functions.text import STOP_WORDS, index_terms, whitespace_tokens
 from quarry.functions.vectors import is_valid_vector
 from quarry.operators import clustering as km
 from quarry.operators import wiki
-from quarry.operators.graph import pagerank_round, vertices_of, weighted_edges
+from quarry.operators.graph import exact_pagerank, push_changes
 from quarry.operators.ordering import exclusive_running_max
 from quarry.operators.text import latest_versions
+from quarry.session import checkpoint_root
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming.io import BatchTable, file_stream
 
 
-# PageRank rounds between checks of how far the ranks still move.
-ROUNDS_AT_ONCE = 4
-
-
 def word_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running whitespace-token counts of arriving text files -> ``word, n``.
@@ -222,62 +219,119 @@ def incremental_kmeans_stream(spark: SparkSession, source: str, table: str, chec
 
 
 def incremental_pagerank_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                tolerance: float = 1e-3, damping: float = 0.85,
+                                error: float = 5e-5, damping: float = 0.85,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Wiki page ranks kept current as revisions arrive, warm-started from the last ranks.
-
-    State is the link table (title, revision key, outgoing links) of the
-    latest revision of every page, not the page bodies. A micro-batch parses
-    only its own revisions, merges them into the link table (an older
-    revision arriving late loses to the stored one), and runs PageRank rounds
-    over the merged graph starting from the previous ranks (new pages start
-    at 1.0) until no rank moves by more than ``tolerance`` in a round. Ranks
-    that hardly change therefore need few rounds. Link table and ranks are saved per batch; a replayed batch
-    reads only earlier batches' state. -> ``page, rank``.
+    """Wiki page ranks kept current as revisions arrive -> ``page, rank``.
+
+    Every rank stays within a share ``error`` of what endless rounds over the current links would
+    give, however the revisions are batched. The first batch is computed in full. A later one
+    compares the new links of each changed page with its old ones, which tells how much rank other
+    pages gain or lose, and pushes only these changes through the graph
+    (:func:`~quarry.operators.graph.push_changes`). What is too small to push on is saved with the
+    ranks and counts again when more comes.
+
+    Three tables are only ever appended to, one folder a batch: link lists, the ids of lists that a
+    newer revision replaced, and the ranks that changed. A batch thus scans the saved tables, but
+    shuffles and writes no more than it changes. A replayed batch reads only what earlier ones wrote.
     """
     dump = file_stream(spark, source, SCHEMAS["wiki_dump"], max_files_per_trigger)
-    links_t = BatchTable(f"{table}/links")
-    ranks_t = BatchTable(f"{table}/ranks")
-    link_schema = T.StructType([
-        T.StructField("title", T.StringType()), T.StructField("captured_at", T.TimestampType()),
-        T.StructField("dump_line_id", T.LongType()),
-        T.StructField("links", T.ArrayType(T.StringType()))])
-    rank_schema = T.StructType([T.StructField("page", T.StringType()),
-                                T.StructField("rank", T.DoubleType())])
-
-    def latest(t: BatchTable, schema, before: int | None = None) -> DataFrame:
-        df = t.read_all(spark, schema)
-        if before is not None:
-            df = df.filter(F.col("batch") < before)
-        last = df.agg(F.max("batch")).first()[0]
-        return df.filter(F.col("batch") == last).drop("batch") if last is not None else df.drop("batch")
+    least = (1 - damping) * error
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pages = wiki.parse_pages(batch).filter("well_formed")
-        arrived = pages.select("title", "captured_at", "dump_line_id",
-                               wiki.link_targets(F.col("body")).alias("links"))
-        merged = latest_versions(latest(links_t, link_schema, batch_id).unionByName(arrived), "title",
-                                 ["captured_at", "dump_line_id"], ["captured_at", "dump_line_id", "links"])
-        links_t.write_batch(merged, batch_id)
-        current = links_t.read_all(spark, link_schema).filter(F.col("batch") == batch_id)
-        edges = current.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
-        verts = vertices_of(edges)
-        ranks = (verts.join(latest(ranks_t, rank_schema, batch_id), "page", "left")
-                 .fillna(1.0, subset=["rank"]))
-        wedges = weighted_edges(edges).persist()
-        verts = verts.persist()
-        moved = None
-        while moved is None or moved > tolerance:
-            for _ in range(ROUNDS_AT_ONCE):
-                before, ranks = ranks, pagerank_round(wedges, ranks, verts, damping)
-            ranks = (ranks.join(before.withColumnRenamed("rank", "_before"), "page")
-                     .checkpoint(eager=True))
-            moved = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_before")))).first()[0] or 0.0
-            ranks = ranks.drop("_before")
-        verts.unpersist()
-        ranks_t.write_batch(ranks, batch_id)
-        wedges.unpersist()
-
+        pages = wiki.parse_pages(batch).filter("well_formed").select(
+            "title", "captured_at", "dump_line_id", wiki.link_targets(F.col("body")).alias("links"))
+        arrived = latest_versions(pages, "title", ["captured_at", "dump_line_id"],
+                                  ["captured_at", "dump_line_id", "links"])
+        before = current_links(spark, table, batch_id).select(
+            "title", F.struct("captured_at", "dump_line_id").alias("_old"), F.col("links").alias("_links"))
+        newer = F.col("_old").isNull() | (F.struct("captured_at", "dump_line_id") > F.col("_old"))
+        changed = arrived.join(before, "title", "left").where(newer).checkpoint(eager=True)
+        BatchTable(f"{table}/links").write_batch(
+            changed.select("title", "captured_at", "dump_line_id", "links"), batch_id)
+        BatchTable(f"{table}/replaced").write_batch(
+            changed.where("_old is not null").select("_old.dump_line_id"), batch_id)
+        links = current_links(spark, table, batch_id + 1).select("title", "links").persist()
+        ranks = BatchTable(f"{table}/ranks").read_all(spark, RANK_SCHEMA).where(F.col("batch") < batch_id)
+        updated = (_first_ranks(links, error, damping) if ranks.isEmpty()
+                   else _updated_ranks(changed, links, ranks, least, damping))
+        BatchTable(f"{table}/ranks").write_batch(updated, batch_id)
+        links.unpersist()
+
+    checkpoint_root(spark)
     (dump.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
      .trigger(availableNow=True).start().awaitTermination())
-    return latest(ranks_t, rank_schema)
+    return BatchTable(f"{table}/ranks").read_latest(spark, ["page"], RANK_SCHEMA).where(
+        "uses > 0").select("page", "rank")
+
+
+LINK_SCHEMA = (T.StructType().add("title", "string").add("captured_at", "timestamp")
+               .add("dump_line_id", "long").add("links", T.ArrayType(T.StringType())))
+REPLACED_SCHEMA = T.StructType().add("dump_line_id", "long")
+# ``uses`` counts the links that a page takes part in, on either side. Without any, it has no rank.
+RANK_SCHEMA = (T.StructType().add("page", "string").add("rank", "double").add("left", "double")
+               .add("uses", "long"))
+
+
+def current_links(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The link list of every page's newest revision, after the batches before ``before``."""
+    def rows(name: str, schema: T.StructType) -> DataFrame:
+        saved = BatchTable(f"{table}/{name}").read_all(spark, schema)
+        return saved if before is None else saved.where(F.col("batch") < before)
+
+    replaced = rows("replaced", REPLACED_SCHEMA).select("dump_line_id")
+    return rows("links", LINK_SCHEMA).drop("batch").join(replaced, "dump_line_id", "left_anti")
+
+
+def _uses(title: str, links: str, sign: int, left: Column) -> Column:
+    """For one link list: ``page, left, uses`` of the page itself and of each page it links to."""
+    def row(page: Column, left: Column, uses: Column) -> Column:
+        return F.struct(page.alias("page"), left.alias("left"), (uses * sign).cast("long").alias("uses"))
+
+    return F.concat(F.array(row(F.col(title), F.lit(0.0), F.size(links))),
+                    F.transform(links, lambda dst: row(dst, left * sign / F.size(links), F.lit(1))))
+
+
+def _first_ranks(links: DataFrame, error: float, damping: float) -> DataFrame:
+    edges = links.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
+    uses = (links.select(F.explode(_uses("title", "links", 1, F.lit(0.0))).alias("u"))
+            .groupBy("u.page").agg(F.sum("u.uses").alias("uses")))
+    return exact_pagerank(edges, error, damping).join(uses, "page").select("page", "rank", "left", "uses")
+
+
+def _updated_ranks(changed: DataFrame, links: DataFrame, ranks: DataFrame, least: float,
+                   damping: float) -> DataFrame:
+    """The rows of ``ranks`` that ``changed`` link lists alter, with their new values."""
+    def known(pages: DataFrame) -> DataFrame:
+        """The latest saved ranks of some pages; those without links count as unknown."""
+        return (ranks.join(pages.select("page"), "page", "left_semi").groupBy("page")
+                .agg(F.max_by(F.struct("rank", "left", "uses"), "batch").alias("_r"))
+                .where("_r.uses > 0").select("page", "_r.*"))
+
+    old = known(changed.select(F.col("title").alias("page"))).select(
+        F.col("page").alias("title"), (F.col("rank") * damping).alias("_given"))
+    given = F.coalesce("_given", F.lit(0.0))
+    none = F.array().cast("array<string>")
+    moved = (changed.join(old, "title", "left").withColumn("_links", F.coalesce("_links", none))
+             .select(F.explode(F.concat(_uses("title", "_links", -1, given),
+                                        _uses("title", "links", 1, given))).alias("u"))
+             .groupBy("u.page").agg(F.sum("u.left").alias("_left"), F.sum("u.uses").alias("_uses"))
+             .checkpoint(eager=True))
+    # A page that takes part in links for the first time has its basic rank yet to take up.
+    work = (moved.join(known(moved), "page", "left")
+            .select("page", F.coalesce("rank", F.lit(0.0)).alias("rank"),
+                    (F.coalesce("left", F.lit(1 - damping)) + F.col("_left")).alias("left"),
+                    (F.coalesce("uses", F.lit(0)) + F.col("_uses")).alias("uses"))
+            .select("page", *(F.when(F.col("uses") > 0, F.col(c)).otherwise(0.0).alias(c)
+                              for c in ("rank", "left")), "uses")
+            .checkpoint(eager=True))
+    moving = F.abs("left") > least
+    while not work.where(moving).isEmpty():
+        pushed = push_changes(work.where(moving).select("page", "left"), links, least, damping)
+        # Pages that only the changes reached bring along what was saved with them.
+        reached = known(pushed.join(work, "page", "left_anti"))
+        resting = work.withColumn("left", F.when(moving, 0.0).otherwise(F.col("left")))
+        work = (resting.unionByName(reached).join(pushed.withColumnRenamed("left", "_left"), "page", "left")
+                .select("page", (F.col("rank") + F.coalesce("gained", F.lit(0.0))).alias("rank"),
+                        (F.col("left") + F.coalesce("_left", F.lit(0.0))).alias("left"), "uses")
+                .checkpoint(eager=True))
+    return work

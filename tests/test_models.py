@@ -27,7 +27,8 @@ def test_count_bayes_sample(spark):
                                  "id string, p1 string, p2 string, p3 string")
     model = bayes.bayes_fit(train, "label", ["p1", "p2", "p3"])
     scores = bayes.bayes_scores(test, model, ["p1", "p2", "p3"], ["cl1", "cl2", "cl3", "cl4"], "id")
-    pred = {r["id"]: (r["label"], r["score"]) for r in bayes.bayes_predict(scores, "id").collect()}
+    pred = {r["id"]: (r["label"], r["score"]) for r in bayes.bayes_predict(
+        test, model, ["p1", "p2", "p3"], ["cl1", "cl2", "cl3", "cl4"], "id").collect()}
     want_cls = "cl1 cl2 cl1 cl3 cl1 cl2 cl1 cl3 cl4 cl4 cl3".split()
     want_score = [3, 4, 0, 3, 6, 4, 6, 6, 2, 2, 6]
     assert pred == {str(i + 1): (c, float(s)) for i, (c, s) in enumerate(zip(want_cls, want_score))}

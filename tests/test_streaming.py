@@ -107,7 +107,7 @@ def test_incremental_pagerank_converges_to_batch_ranks(spark, sf01, dirs):
     add = stage(table_path(sf01, "wiki_dump"), dirs["src"], "captured_at", 3)
     add(3)
     out = jobs.incremental_pagerank_stream(spark, dirs["src"], dirs["table"], dirs["ck"],
-                                           tolerance=1e-6, max_files_per_trigger=1)
+                                           error=1e-6, max_files_per_trigger=1)
     pages = wiki.parse_pages(read_table(spark, sf01, "wiki_dump"))
     latest = pages.filter("well_formed").groupBy("title").agg(
         F.max_by("dump_line_id", F.struct("captured_at", "dump_line_id")).alias("dump_line_id"))
@@ -150,3 +150,35 @@ def test_saved_rounds_of_another_job_are_refused(spark, tmp_path):
     assert kmeans(points, start, 1, 1, store) == first
     with pytest.raises(ValueError, match="other parameters"):
         kmeans(points, start[:2], 3, 1, store)
+
+
+def test_ranks_follow_changed_and_vanished_links(spark, dirs):
+    """Revisions made up for the test: links move, vanish, come back, and an old revision arrives late."""
+    def line(title, links):
+        body = " ".join(f"[[{x}]]" for x in links)
+        return f'&lttitle&gt{title}&lt/title&gt&lttext xml:space="preserve"&gt{body}&lt/text&gt'
+
+    batches = [[("A", "BCC"), ("B", "A"), ("C", "C"), ("D", "ABE")],
+               [("A", "D"), ("D", ""), ("F", "GA")],  # E and its rank vanish
+               [("D", "E"), ("B", "AF"), ("F", "")],
+               [("Z", "Z")]]
+    day = datetime.datetime(2024, 1, 1)
+    current, n = {}, 0
+    os.makedirs(dirs["src"])
+    for i, batch in enumerate(batches):
+        rows = []
+        for title, links in batch:
+            n += 1
+            rows.append((n, line(title, links), day + datetime.timedelta(days=n)))
+            current[title] = links
+        rows += [(100 + i, line("A", "XYZ"), day - datetime.timedelta(days=i)), (200 + i, "malformed", day)]
+        if i == 0:
+            current["A"] = "BCC"
+        spark.createDataFrame(rows, SCHEMAS["wiki_dump"]).write.mode("append").parquet(dirs["src"])
+        got = {r["page"]: r["rank"] for r in jobs.incremental_pagerank_stream(
+            spark, dirs["src"], dirs["table"], dirs["ck"]).collect()}
+        ranks = dict.fromkeys({x for t, links in current.items() for x in links + t * bool(links)}, 1.0)
+        for _ in range(300):
+            ranks = {v: 0.15 + 0.85 * sum(ranks[u] * links.count(v) / len(links)
+                                          for u, links in current.items() if links) for v in ranks}
+        assert got == pytest.approx(ranks, rel=1e-4)

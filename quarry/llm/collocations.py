@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.token_alignment import runs
+from quarry.operators.sizing import broadcast_if_small
 
 LONGEST = 5  # words of a phrase
 CHUNK = 32  # words from one beginning of a chunk to the next, on average
 SLOTS = 1 << 27  # bits of the map of frequent phrases: 16 MB
-GATHERED = 8_000_000  # bytes of chunks whose phrases are counted together
+GATHERED = 2_000_000  # bytes of chunks whose phrases are counted together
 
 # Stops end a phrase. They, and END between texts, never occur inside words.
 STOPS, STOP, END = b".,;:!?\n\v\f\r", b".", b";"
@@ -93,7 +94,7 @@ def parse(df: DataFrame, text: str, group: str) -> DataFrame:
 
 
 def phrases(batch: pa.Table, size: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """Phrases of ``size`` words in some chunks: ``grp``, ``phrase``, ``slot`` and ``n``.
+    """Phrases of ``size`` words in some chunks: ``grp``, ``phrase`` and ``n``.
 
     ``frequent`` is the map of phrases one word shorter.
     """
@@ -107,11 +108,10 @@ def phrases(batch: pa.Table, size: int, frequent: np.ndarray | None) -> pa.Recor
     stop = pc.index(distinct, pa.scalar(STOP.decode())).as_py()
     stops = np.append(0, np.cumsum(ids == stop))
     grp = batch["grp"].chunk(0).dictionary_encode()
-    seeds = np.fromiter((crc32(g.encode()) for g in grp.dictionary.to_pylist()), np.uint64)
-    seed = np.repeat(seeds[grp.indices.to_numpy()], lengths)
     chunk = np.repeat(np.arange(len(own)), own)
     keep = stops[at + size] == stops[at]
     if frequent is not None:
+        seed = np.repeat(group_seeds(batch["grp"].chunk(0)), lengths)
         shorter = slots(rolling_hash(hashes[ids], size - 1, seed))
         known = frequent[shorter >> 3] >> (shorter & 7) & 1
         keep &= (known[at] & known[at + 1]).astype(bool)
@@ -125,11 +125,15 @@ def phrases(batch: pa.Table, size: int, frequent: np.ndarray | None) -> pa.Recor
     np.add.at(n, number, batch["times"].to_numpy()[chunk])
     where = at[first] if len(at) else at
     spelled = [distinct.take(pa.array(ids[where + i])) for i in range(size)]
-    slot = slots(rolling_hash(hashes[ids], size, seed))[where]
     return pa.RecordBatch.from_arrays(
         [grp.dictionary.take(pa.array(grp.indices.to_numpy()[chunk[first]] if len(at) else chunk)),
-         pc.binary_join_element_wise(*spelled, " "), pa.array(slot.astype(np.int32)), pa.array(n)],
-        ["grp", "phrase", "slot", "n"])
+         pc.binary_join_element_wise(*spelled, " "), pa.array(n)], ["grp", "phrase", "n"])
+
+
+def group_seeds(groups: pa.Array) -> np.ndarray:
+    encoded = groups.dictionary_encode()
+    seeds = np.fromiter((crc32(g.encode()) for g in encoded.dictionary.to_pylist()), np.uint64)
+    return seeds[encoded.indices.to_numpy()]
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
@@ -148,14 +152,21 @@ def count_phrases(dictionary: DataFrame, size: int, frequent: np.ndarray | None)
             yield phrases(pa.Table.from_batches(held), size, frequent)
 
     return (dictionary.select("grp", "chunk", "own", "times")
-            .mapInArrow(counted, "grp string, phrase string, slot int, n long")
-            .groupBy("grp", "phrase", "slot").agg(F.sum("n").alias("n")))
+            .mapInArrow(counted, "grp string, phrase string, n long")
+            .groupBy("grp", "phrase").agg(F.sum("n").alias("n")))
 
 
-def bitmap(counts: DataFrame) -> np.ndarray:
-    """The slots of ``counts`` as bits. Its size is fixed, so it may pass through the driver."""
-    number = F.col("slot").cast("long") + 1  # Spark's bitmaps count from 1
-    rows = (counts.groupBy(F.bitmap_bucket_number(number).alias("part"))
+def bitmap(counts: DataFrame, size: int) -> np.ndarray:
+    """The slots of some phrases as bits. The size is fixed, so they may pass through the driver."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, _, hashes = word_ids(pc.split_pattern(batch["phrase"], " ").flatten())
+            seeds = np.repeat(group_seeds(batch["grp"]), size)
+            slot = slots(rolling_hash(hashes[ids], size, seeds)[::size])
+            yield pa.RecordBatch.from_arrays([pa.array(slot)], ["slot"])
+
+    number = F.col("slot") + 1  # Spark's bitmaps count from 1
+    rows = (counts.select("grp", "phrase").mapInArrow(hashed, "slot long").groupBy(F.bitmap_bucket_number(number).alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect())
     bits = np.zeros((SLOTS // 32768, 4096), np.uint8)
     for part, data in rows:
@@ -174,7 +185,7 @@ def frequent_phrases(dictionary: DataFrame, least: int, folder: str) -> DataFram
         path = f"{folder}/size={size}"
         count_phrases(dictionary, size, known).where(F.col("n") >= least).write.parquet(path)
         if size < LONGEST:
-            known = bitmap(spark.read.parquet(path))
+            known = bitmap(spark.read.parquet(path), size)
     return spark.read.parquet(folder).select("grp", "phrase", "n", "size")
 
 
@@ -220,11 +231,16 @@ def collocations(df: DataFrame, text: str, group: str, folder: str, least: int =
     # Products need more than 64 bits.
     score = F.expr("(cast(1000 * a as decimal(19, 0)) * cast(total as decimal(18, 0)))"
                    " div (cast(l as decimal(19, 0)) * cast(r as decimal(18, 0)))")
-    order = Window.partitionBy("grp").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (cuts.join(F.broadcast(totals) if totals.count() <= 10_000 else totals, "grp")
+    order = F.desc("score"), F.desc("a"), "phrase"
+    # A group's best phrases are among the best of its shares, so no task sorts a whole group.
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = Window.partitionBy("grp", F.pmod(F.hash("phrase"), F.lit(shares))).orderBy(*order)
+    return (cuts.join(broadcast_if_small(totals, 10_000), "grp")
             .withColumn("score", score)
             .groupBy("grp", "phrase", "a", F.col("total").alias("n"))
             .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
             .select("grp", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-            .withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+            .withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= top)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("grp").orderBy(*order)).cast("long"))
+            .where(F.col("rank") <= top)
             .select("grp", "rank", "phrase", "a", "l", "r", "n", "score"))

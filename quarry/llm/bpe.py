@@ -19,6 +19,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -152,9 +153,16 @@ class ByteTokenizer:
             else b"".join(map(self._pieces.__getitem__, PIECES.findall(part)))
             for part in self._special_split.split(text))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
+    def decode_all(self, rows: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids; a null list gives an empty text."""
+        ids, ends = rows.values.to_numpy(), rows.offsets.to_pylist()
+        return pa.array([self.decode(ids[at:end].tolist()) if known else ""
+                         for at, end, known in zip(ends, ends[1:], rows.is_valid().to_pylist())],
+                        pa.string())
+
 
 @lru_cache(maxsize=2)
 def load(path: str) -> ByteTokenizer:
@@ -201,8 +209,23 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        tokenizer = load(path)
-        return pa.array([tokenizer.decode(row or ()) for row in ids.to_pylist()], pa.string())
+        return load(path).decode_all(ids)
 
     # The coalesce also keeps Spark from encoding again when ids come from encode().
     return decoded(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column | str, tokenizer_file: str) -> Column:
+    """What :func:`encode` gives, and what :func:`decode` makes of it, as ``struct<ids,text>``.
+
+    Both run in one Python process per task, which halves the memory of two steps.
+    """
+    path = os.fspath(tokenizer_file)
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        tokenizer = load(path)
+        ids = int_lists([tokenizer.encode(t or "") for t in texts.to_pylist()])
+        return pa.StructArray.from_arrays([ids, tokenizer.decode_all(ids)], ["ids", "text"])
+
+    return both(text)

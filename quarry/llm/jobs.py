@@ -31,11 +31,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     A null text counts as empty.
     """
     file = tokenizer("byte_bpe_50k.json")
-    ids = table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", file).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", file), 256).alias("decoded_sha256"))
+    both = table(spark, data_dir, "documents").select(
+        "doc_id", bpe.round_trip("text", file).alias("both"))
+    return both.select(
+        "doc_id", F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("both.ids", ","), 256).alias("ids_sha256"),
+        F.sha2("both.text", 256).alias("decoded_sha256"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:
@@ -53,9 +54,9 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: doc_id, start (ids of all documents before it), n_tokens (with the end id 1),
     ids_crc32 (of the ids as 32-bit little-endian integers).
     """
-    ids = token_files.encode("text", tokenizer("word_bpe_49k.json"), end_id=1)
     files = token_files.write(table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id",
-                              ids, [F.col("text")], scratch_path(spark, "token-ids"), width=2)
+                              "text", token_files.encoder(tokenizer("word_bpe_49k.json"), end_id=1),
+                              scratch_path(spark, "token-ids"), width=2)
     return token_files.read(files).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("data").alias("ids_crc32"))
 

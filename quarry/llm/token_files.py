@@ -16,7 +16,8 @@ lists the files that count; files left by a task that was lost are not in it.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -25,7 +26,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -72,23 +73,17 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = Memo(lambda word: self._encode([word])[0], 500_000)
+        self.words = Memo(lambda word: self._encode([word])[0])
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in
+        return [array("I", e.ids).tobytes() for e in
                 self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             split = [(t or "").replace("\n", " ").split(" ") for t in texts[at:at + TEXTS_AT_ONCE]]
-            words = {w for text in split for w in text}
-            new = words.difference(self.words)
-            if len(self.words) + len(new) > self.words.limit:
-                self.words.clear()
-                new = words
-            # One call for all of them: calls cost more than short words do.
-            new = list(new)
-            self.words.update(zip(new, self._encode(new)))
+            # One call for all new words: calls cost more than short words do.
+            self.words.learn({w for text in split for w in text}, self._encode)
             for words in split:
                 yield b"".join(map(self.words.__getitem__, words))
 
@@ -98,27 +93,21 @@ def load(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def encode(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
-    """Ids of each whole text, ended by ``end_id``, as a binary of 32-bit little-endian integers.
+def encoder(tokenizer_file: str, end_id: int) -> Callable[[list[str | None]], Iterator[bytes]]:
+    """Gives the ids of whole texts, each ended by ``end_id``, as 32-bit little-endian integers.
 
     A null text counts as empty. The tokenizer must split at white space and drop it.
     """
     end = struct.pack("<I", end_id)
+    return lambda texts: (ids + end for ids in load(tokenizer_file).encode(texts))
 
-    @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in load(tokenizer_file).encode(texts.to_pylist())],
-                        pa.binary())
 
-    return encoded(text)
-
-
-def write(docs: DataFrame, key: str, ids: Column, order: list[Column], folder: str, width: int = 4,
-          partitions: int | None = None) -> DataFrame:
+def write(docs: DataFrame, key: str, text: str, encode: Callable[[list], Iterable[bytes]],
+          folder: str, width: int = 4, partitions: int | None = None) -> DataFrame:
     """Write one record a row, in the order of ``key``, and return the manifest.
 
-    ``ids`` gives binaries as :func:`encode` does; ``order`` settles the order of rows that share
-    a key. Rows are split into ranges of the key, one file each, so files follow one another in
+    ``encode`` turns values of ``text`` into ids as :func:`encoder` does. It runs in the task that
+    writes, so a task needs one Python process. Rows that share a key go by ``text``. Rows are split into ranges of the key, one file each, so files follow one another in
     key order. ``folder`` must be storage that all executors share. ``width`` of 2 halves the
     files of a vocabulary below 65,536. Null keys come first; an empty table gives no files.
     """
@@ -137,7 +126,7 @@ def write(docs: DataFrame, key: str, ids: Column, order: list[Column], folder: s
                 out = fs.open_output_stream(f"{base}/{name}.records")
                 index = pq.ParquetWriter(f"{base}/{name}.index", INDEX, filesystem=fs)
             offsets, counts = [], []
-            for data in batch.column(1).to_pylist():
+            for data in encode(batch.column(1).to_pylist()):
                 if width < 4:
                     values = np.frombuffer(data, "<u4")
                     if values.max(initial=0) >= 256 ** width:
@@ -161,8 +150,8 @@ def write(docs: DataFrame, key: str, ids: Column, order: list[Column], folder: s
                     ("part", pa.int32()), ("path", pa.string()), ("width", pa.int32()),
                     ("n_records", pa.int64()), ("n_tokens", pa.int64())]))
 
-    (docs.repartitionByRange(n, F.col(key)).sortWithinPartitions(F.col(key), *order)
-     .select(F.col(key).cast("long"), ids).mapInArrow(save, MANIFEST)
+    (docs.repartitionByRange(n, F.col(key)).sortWithinPartitions(key, text)
+     .select(F.col(key).cast("long"), text).mapInArrow(save, MANIFEST)
      .write.parquet(f"{folder}/manifest"))
     return manifest(spark, folder)
 

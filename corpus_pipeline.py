@@ -81,9 +81,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     file = tokenizer("byte_bpe_50k.json")
     text = F.coalesce("text", F.lit(""))
     return (docs.select("doc_id", "lang", "source", text.alias("text"),
-                        bpe.encode("text", file).alias("token_ids"))
-            .select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-                    (bpe.decode("token_ids", file) == F.col("text")).alias("exact")))
+                        bpe.round_trip("text", file).alias("both"))
+            .select("doc_id", "lang", "source", F.col("both.ids").alias("token_ids"),
+                    F.size("both.ids").alias("n_tokens"),
+                    (F.col("both.text") == F.col("text")).alias("exact")))
 
 
 STAGES = [

@@ -4,8 +4,9 @@ Texts are reduced to templates: numbers, units after numbers and names give way
 placeholders. A capitalised word that begins a sentence may be a name or not, so each text has two
 templates, one with the word and one with a placeholder. Windows of template words are joined with
 those of the benchmark by hash.
-A match counts if the values in its slots are consistent: wherever the question repeats a value,
-the text must repeat its own. Only DataFrame functions are used.
+A window counts if the values in its slots are consistent: where the question repeats a value
+within it, the text must repeat its own. Further apart, equal values need not be the same quantity,
+so a clash costs a match only the windows that hold it. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -126,18 +127,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str, text: str, ite
     held = spark.read.parquet(suspects).select(F.col("doc").alias("_doc"))
     found = (windows(docs.join(held, F.col("doc").eqNullSafe(F.col("_doc")), "left_semi"), ["doc"],
                      "_text", size)
-             .join(broadcast_if_small(asked, 500_000), ["hash", "first"]))
-    # One occurrence of an item keeps its distance from the item's own positions.
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots"))))
+             .join(broadcast_if_small(asked, 500_000), ["hash", "first"])
+             .where(F.size(F.array_distinct(F.arrays_zip("asked", "slots")))
+                    == F.size(F.array_distinct("asked"))))
     same = F.filter(F.sequence(F.lit(0), F.lit(size - 1)),
                     lambda j: F.get("asked_words", j) == F.get("words", j))
     n_same = F.size(F.array_distinct(F.flatten(F.collect_set(
         F.transform(same, lambda j: j + F.col("item_at"))))))
-    share = F.size(F.collect_set("item_at")) / F.max("n_item")
+    n = F.size(F.collect_set("item_at"))
+    # One occurrence of an item keeps its distance from the item's own positions.
     return (found.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"), "first")
-            .agg(F.count("*").alias("n"), F.min("at").alias("at"), pairs.alias("pairs"),
-                 F.struct(n_same.alias("n_same"), share.alias("share")).alias("most"))
-            .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.asked"))))
+            .agg(n.alias("n"), F.min("at").alias("at"),
+                 F.struct(n_same.alias("n_same"), (n / F.max("n_item")).alias("share")).alias("most"))
             .groupBy("doc", "item", "shift").agg(F.min("at").alias("at"), F.max("n").alias("n"),
                                             F.max("most").alias("most"))
             .groupBy("doc", "item")

@@ -88,7 +88,8 @@ def test_leaks_with_other_values_need_consistent_slots(spark):
         spark.createDataFrame(docs, "id long, text string"),
         spark.createDataFrame([(1, asked), (2, "too short"), (3, None)], "item long, text string"),
         "id", "text", "item", "text")
-    assert sorted((r["doc"], r["item"]) for r in got.collect()) == [(1, 1), (2, 1)]
+    # The two mentions of Oslo are further apart than a window, so document 3 has the question too.
+    assert sorted((r["doc"], r["item"]) for r in got.collect()) == [(1, 1), (2, 1), (3, 1)]
 
 
 def leaks(spark, asked, *texts):
@@ -109,7 +110,57 @@ def test_leaks_with_other_names_at_sentence_starts(spark):
     asked = "Tom buys 3 pens. Tom sells 2 pens. Tom eats 4 pies."
     ann = asked.replace("Tom", "Ann")
     assert leaks(spark, asked, asked, ann, "So " + asked.lower(),
-                 ann.replace("Ann eats", "Bob eats")) == [0, 1, 2]
+                 ann.replace("Ann sells", "Bob sells"), ann.replace("Ann eats", "Bob eats"),
+                 ) == [0, 1, 2, 4]  # in the last, only the windows with Bob clash
+
+
+def test_leaks_with_one_of_two_equal_numbers_changed(spark):
+    asked = ("every morning the baker at the corner takes 12 loaves and 12 rolls out of the oven and "
+             "then carries all of them over the bridge to the market where people wait in a long "
+             "line for fresh bread before they go to work")
+    assert leaks(spark, asked, asked, asked.replace("12 rolls", "15 rolls"),
+                 asked.replace("12 loaves", "20 loaves").replace("12 rolls", "30 rolls")) == [0, 1, 2]
+
+
+def test_leaks_in_two_rows_of_one_key(spark):
+    asked = "she buys 4 pens and then sells 9 of the 30 books she has at home"
+    rows = [(1, asked), (1, asked.replace("4", "5").replace("30", "50"))]
+    got = decontamination.contaminated(
+        spark.createDataFrame(rows, "id long, text string"),
+        spark.createDataFrame([(1, asked)], "item long, text string"), "id", "text", "item", "text")
+    assert [(r["doc"], r["n_windows"], r["share"]) for r in got.collect()] == [(1, 9, 1.0)]
+
+
+def test_leaks_equal_brute_force_on_changed_numbers(spark):
+    rng = random.Random(8)
+
+    def plain_windows(text):
+        words = text.split()
+        for i in range(len(words) - 7):
+            window = words[i:i + 8]
+            slots = [w for w in window if w.isdigit()]
+            yield tuple("#" if w.isdigit() else w for w in window), slots
+
+    def holds(text, question):
+        return any(a == b and 2 * len(asked) <= 8 and len(set(zip(asked, slots))) == len(set(asked))
+                   for a, slots in plain_windows(text) for b, asked in plain_windows(question))
+
+    def changed(text, share):
+        return " ".join(str(rng.randint(2, 5)) if w.isdigit() and rng.random() < share else w
+                        for w in text.split())
+
+    words = [a + b for a in "bdfgjk" for b in ("ack", "elt", "orn", "ump")]
+    questions = [" ".join(str(rng.randint(2, 5)) if rng.random() < 0.4 else rng.choice(words)
+                          for _ in range(rng.randint(7, 14))) for _ in range(60)]
+    texts = [" ".join((rng.choice(words), changed(q, share), rng.choice(words)))
+             for q in questions for share in (0, 0.3, 1)]
+    got = decontamination.contaminated(
+        spark.createDataFrame(list(enumerate(texts)), "id long, text string"),
+        spark.createDataFrame(list(enumerate(questions)), "item long, text string"),
+        "id", "text", "item", "text")
+    expected = {(i, j) for i, t in enumerate(texts) for j, q in enumerate(questions) if holds(t, q)}
+    assert {(r["doc"], r["item"]) for r in got.collect()} == expected
+    assert 60 < len(expected) < 170
 
 
 def test_stock_phrases_are_no_leaks(spark, tmp_path):

@@ -45,6 +45,8 @@ def _jobs():
         "saved-tree": (responses.run_saved_tree, ["rules", "input", "output"]),
         "pagerank-resume": (wiki.run_pagerank_resume, ["lists", "output", "#rounds", "state"]),
         "kmeans": (vectors.run_kmeans, ["#k", "#rounds", "input", "output", "state"]),
+        "kmeans-any-width": (vectors.run_kmeans_any_width, ["#k", "#rounds", "input", "output", "centers",
+                                                            "state", "?id_col", "?features"]),
         "knn": (vectors.run_knn_classify, ["test", "output", "train", "#k", "state"]),
         "naive-bayes": (responses.run_naive_bayes, ["+classes", "train", "test", "output", "model",
                                                     "?id_col", "?label", "%attrs"]),

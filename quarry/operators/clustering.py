@@ -10,15 +10,17 @@ their points vanish.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import elementwise_sums, nearest_center
+from quarry.functions.vectors import elementwise_sums, euclidean, nearest_center
 from quarry.operators.vectors import uniform01
-from quarry.sources.store import RoundStore
+from quarry.session import scratch_path
+from quarry.sources.store import RoundStore, fingerprint
 
 Centers = list[tuple[int, list[float]]]
 
@@ -92,6 +94,52 @@ def kmeans(points: DataFrame, centers: Centers, rounds: int, dim: int, store: Ro
     return centers
 
 
+def _as_data(centers: Centers) -> Column:
+    """The centres as one constant array, so that a plan does not grow with their width."""
+    rows = json.dumps([{"id": i, "center": center} for i, center in centers])
+    return F.from_json(F.lit(rows), "array<struct<id:int,center:array<double>>>")
+
+
+def assign_any_width(points: DataFrame, centers: Centers, features: str = "features") -> DataFrame:
+    """Add ``cluster_id``: the centre nearest to the vector, by distance to nine decimals.
+
+    Ties go to the lower id. Vectors may have any width, but one unlike that of the centres is an error.
+    """
+    near = F.array_min(F.transform(_as_data(centers), lambda c: F.struct(
+        F.round(euclidean(F.col(features), c["center"]), 9), c["id"].alias("id"))))
+    return points.withColumn("cluster_id", near["id"])
+
+
+def kmeans_any_width(points: DataFrame, centers: Centers, rounds: int, store: RoundStore,
+                     features: str = "features") -> Centers:
+    """Like :func:`kmeans`, for vectors as wide as the data has them, such as shares per category.
+
+    Equal vectors are counted once and saved, and every round reads only these. A round sends one
+    mean per cluster and coordinate to the driver. Other vectors or starting centres are refused by
+    a store that holds saved rounds.
+    """
+    path = scratch_path(points.sparkSession, "distinct-vectors")
+    points.groupBy(features).agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    distinct = points.sparkSession.read.parquet(path)
+    store.bind({"job": "kmeans of any width", "start": centers, "vectors": fingerprint(distinct)})
+    done = min(store.last_round() or 0, rounds)
+    if done:
+        centers = [(r["cluster_id"], r["center"]) for r in store.load_rows(done)]
+    for r in range(done + 1, rounds + 1):
+        values = assign_any_width(distinct, centers, features).select(
+            "cluster_id", "n", F.posexplode(features).alias("place", "value"))
+        means = values.groupBy("cluster_id", "place").agg(
+            F.sum("n").alias("n"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"))
+        found: dict[int, dict] = {}
+        for m in sorted(means.collect()):
+            row = found.setdefault(m["cluster_id"], {"cluster_id": m["cluster_id"], "n": m["n"], "center": []})
+            row["center"].append(m["mean"])
+        store.save_rows(r, list(found.values()))
+        store.commit(r)
+        centers = [(c["cluster_id"], c["center"]) for c in found.values()]
+    return centers
+
+
 def saved_centers(store: RoundStore, n: int | None = None) -> DataFrame:
     """The centres saved after round ``n`` (default: the last) -> ``cluster_id, n, center``."""
     last = store.last_round() if n is None else n

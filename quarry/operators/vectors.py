@@ -29,6 +29,23 @@ def weighted_vector_mean(df: DataFrame, keys: list[str], dim: int, features: str
     return agg.select(*keys, "n", total.alias("total"), mean.alias("mean"))
 
 
+def share_vectors(df: DataFrame, owner: str, category: str) -> DataFrame:
+    """How each owner's rows spread over the categories -> ``<owner>, n, features``.
+
+    ``features`` has one share per category found in ``df``, in ascending order. Rows without an
+    owner only add their category; rows without a category count in ``n`` alone.
+    """
+    # As many as a vector has elements.
+    places = sorted(r[0] for r in df.select(category).distinct().collect() if r[0] is not None)
+    counts = df.where(F.col(owner).isNotNull()).groupBy(owner, category).agg(F.count(F.lit(1)).alias("n"))
+    entry = F.when(F.col(category).isNotNull(), F.struct(category, "n"))
+    owners = counts.groupBy(owner).agg(F.sum("n").alias("n"),
+                                       F.map_from_entries(F.collect_list(entry)).alias("_counts"))
+    of = F.lit(places) if places else F.array()
+    shares = F.transform(of, lambda c: F.coalesce(F.try_element_at("_counts", c), F.lit(0)) / F.col("n"))
+    return owners.select(owner, "n", shares.alias("features"))
+
+
 def uniform01(seed: int, *cols: Column) -> Column:
     """A reproducible uniform double in [0, 1) from a hash of ``seed`` and ``cols``."""
     h = F.xxhash64(F.lit(seed), *cols)

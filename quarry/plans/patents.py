@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import bayes
 from quarry.operators import citations as ops
+from quarry.operators import clustering as km
 from quarry.operators.graph import pagerank
+from quarry.operators.vectors import share_vectors
 from quarry.session import scratch_path
 from quarry.sources.files import write_lines
 from quarry.sources.store import RoundStore
@@ -135,6 +137,22 @@ FROM s GROUP BY patent_id
 """
 
 
+def assignee_portfolio_clusters(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 20,
+                                store_path: str | None = None) -> DataFrame:
+    """Patent owners in ``k`` groups by the shares of their patents in each technology category.
+
+    The clusters start from the owners with most patents; their final centres stay in the store.
+    """
+    owned = read_table(spark, data_dir, "patents").select("patent_id", "assignee_id", "category").distinct()
+    path = scratch_path(spark, "portfolios")
+    share_vectors(owned, "assignee_id", "category").write.parquet(path)
+    owners = spark.read.parquet(path)
+    largest = owners.orderBy(F.desc("n"), "assignee_id").limit(k).select("features").collect()
+    store = RoundStore(spark, store_path or scratch_path(spark, "portfolio-clusters"), fresh=store_path is None)
+    centers = km.kmeans_any_width(owners, [(i, r[0]) for i, r in enumerate(largest, 1)], rounds, store)
+    return km.assign_any_width(owners, centers).select("assignee_id", F.col("n").alias("patents"), "cluster_id")
+
+
 def citation_pagerank(spark: SparkSession, data_dir: str, rounds: int = 10,
                       store_path: str | None = None) -> DataFrame:
     """Ten PageRank rounds over distinct citation pairs -> ``patent, rank``.

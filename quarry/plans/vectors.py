@@ -142,6 +142,28 @@ def run_kmeans(spark: SparkSession, k: int, rounds: int, input_path: str, output
     return {"invalid": invalid}
 
 
+def run_kmeans_any_width(spark: SparkSession, k: int, rounds: int, input_path: str, output_path: str,
+                         centers_path: str, store_path: str, id_col: str | None = None,
+                         features: str | None = None) -> dict[str, int]:
+    """Entry point: cluster vectors of any one width, write ``id<TAB>cluster_id`` lines and the final centres.
+
+    The first usable vectors by id are the first centres, and the first of them sets the width. Vectors
+    that are null, empty, of another width or with a null element are skipped and counted. Rounds are
+    saved under ``store_path`` and a rerun continues after the last one.
+    """
+    id_col, features = id_col or "vec_id", features or "features"
+    df = spark.read.parquet(input_path).select(id_col, F.col(features).cast("array<double>").alias("features"))
+    whole = df.where("size(features) > 0 and not exists(features, x -> x is null)")
+    first = whole.orderBy(id_col).select(F.size("features")).first()
+    pts = vec.valid_points(df, first[0] if first else 1)
+    store = RoundStore(spark, store_path)
+    centers = km.kmeans_any_width(pts, km.first_rows_as_centers(pts, k, id_col), rounds, store)
+    km.saved_centers(store, rounds).write.mode("overwrite").parquet(centers_path)
+    write_lines(km.assign_any_width(pts, centers).select(F.concat_ws("\t", F.col(id_col), "cluster_id")),
+                output_path)
+    return {"skipped": df.count() - pts.count()}
+
+
 def kmeans_seed_centers(spark: SparkSession, data_dir: str, k: int = 10,
                         seed: int = 42) -> DataFrame:
     """``k`` valid points chosen uniformly and reproducibly from ``seed`` as initial centres."""

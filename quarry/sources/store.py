@@ -119,6 +119,12 @@ class RoundStore:
         return [json.loads(line) for line in text.splitlines() if line.strip()]
 
 
+def fingerprint(rows: DataFrame) -> list[str]:
+    """Number and summed hashes of the rows: equal for equal tables in any order."""
+    each = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).cast("decimal(38,0)")
+    return [str(v) for v in rows.agg(F.count(F.lit(1)), F.sum(each)).first()]
+
+
 def _filesystem(spark: SparkSession, base: str):
     """(Hadoop FileSystem for ``base``, Path class), or None without a local JVM."""
     try:

@@ -1,6 +1,7 @@
 """Multiway decision trees on categorical attributes, split by gain ratio (C4.5 style, unpruned).
 
-The tree grows one level per data pass. Training rows carry the id of the
+Equal training rows are counted and saved once, so the source is read a single
+time. The tree then grows one level per pass over these. They carry the id of the
 open node they sit in; one aggregation per level counts labels for every
 (node, unused attribute, value). Entropies and gain ratios are computed from
 those counts as DataFrame aggregates, and only each node's chosen split and
@@ -11,7 +12,6 @@ rows that reach a leaf leave the data.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from quarry.operators.bayes import unpivot
 from quarry.operators.sizing import broadcast_built, broadcast_if_small
-from quarry.sources.store import RoundStore
+from quarry.session import scratch_path
+from quarry.sources.store import RoundStore, fingerprint
 
 RULE_SCHEMA = T.StructType([
     T.StructField("conditions", T.ArrayType(T.StructType([
@@ -31,6 +32,7 @@ RULE_SCHEMA = T.StructType([
     T.StructField("label", T.StringType())])
 
 _NODE = "__node__"
+_COUNT = "__count__"
 
 
 def _majority(label: Column, n: Column) -> Column:
@@ -39,17 +41,18 @@ def _majority(label: Column, n: Column) -> Column:
 
 
 def node_statistics(data: DataFrame, attrs: Sequence[str], label: str = "label",
-                    node: str = "node", used: str | None = None) -> DataFrame:
+                    node: str = "node", used: str | None = None, weight: str | None = None) -> DataFrame:
     """Label counts per (node, attribute, value) -> ``node, attr, value, label, n``.
 
     With ``used`` (an array column of attribute names), attributes already used
-    on the node's path are left out.
+    on the node's path are left out. With ``weight``, a row stands for that many.
     """
     u = unpivot(data.withColumn(_NODE, F.lit(None).cast("string")) if _NODE in attrs else data,
-                attrs, [node, label] + ([used] if used else []))
+                attrs, [node, label] + [c for c in (used, weight) if c])
     if used:
         u = u.filter(~F.array_contains(F.col(used), F.col("attr")))
-    return (u.groupBy(node, "attr", "value", label).agg(F.count(F.lit(1)).alias("n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    return (u.groupBy(node, "attr", "value", label).agg(n.alias("n"))
             .withColumnRenamed(node, "node").withColumnRenamed(label, "label"))
 
 
@@ -135,7 +138,8 @@ def _move(data: DataFrame, children: tuple[DataFrame, int], attrs: Sequence[str]
 
 
 def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
-             domains: dict[str, list] | None = None) -> DataFrame:
+             domains: dict[str, list] | None = None, tree: str | None = None,
+             weight: str | None = None) -> DataFrame:
     """Grow the tree on rows with a label and return one rule per leaf -> ``conditions, label``.
 
     ``domains`` lists each attribute's values (default: those seen in
@@ -143,39 +147,46 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
     Children are leaves when they have no rows (parent's majority), one label,
     or no attributes left (their majority). Each level is saved as one small
     record of its new rules, its open nodes and its (node, value) -> child
-    edges; a rerun with the same store resumes after the last saved level.
+    edges; a rerun with the same store resumes after the last saved level, and
+    a store with levels from other rows, attributes or domains is refused.
+
+    With ``tree``, one tree is grown for each value of that column, all at the same time, and its
+    rules begin with this value. With ``weight``, a row stands for that many.
     """
     spark = df.sparkSession
-    train = (df.filter(F.col(label).isNotNull())
-             .select(F.col(label).cast("string").alias("label"),
-                     *[F.col(a).cast("string").alias(a) for a in attrs]))
+    keys = [*attrs, tree] if tree else list(attrs)
+    path = scratch_path(spark, "tree-rows")
+    (df.where(F.col(label).isNotNull())
+     .groupBy(F.col(label).cast("string").alias("label"), *[F.col(k).cast("string").alias(k) for k in keys])
+     .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias(_COUNT)).write.parquet(path))
+    rows = spark.read.parquet(path)
+    store.bind({"job": "tree", "attrs": list(attrs), "tree": tree, "domains": domains, "rows": fingerprint(rows)})
     frontier: dict[int, list[tuple[str, str]]] = {0: []}
-    data = train.withColumn("node", F.lit(0).cast("long"))
-    level, next_id = 0, 1
+    data = rows.withColumn("node", F.lit(0).cast("long"))
+    if tree:
+        trees = sorted(r[0] for r in rows.select(tree).distinct().collect() if r[0] is not None)
+        frontier = {i: [(tree, value)] for i, value in enumerate(trees, 1)}
+        data = rows.withColumn("node", F.array_position(F.lit(trees).cast("array<string>"), F.col(tree)))
+    seen = _Domains(rows, tree, domains)
+    next_id = max(frontier, default=0) + 1
     saved: list[list[dict]] = []
-    last = store.last_round()
-    if last is not None:
-        for lv in range(1, last + 1):
-            rows = store.load_rows(lv)
-            saved.append(rows)
-            if lv == 1 and domains is None:
-                domains = _domains_from(rows, attrs)
-            data = _move(data, _edges(spark, rows), attrs)
-            frontier = {int(r["node"]): [tuple(c) for c in r["conditions"]]
-                        for r in rows if r["kind"] == "open"}
-            next_id = max([next_id] + [int(r["node"]) + 1 for r in rows if r["kind"] in ("open", "child")])
-        level = last
+    for level in range(1, (store.last_round() or 0) + 1):
+        saved.append(store.load_rows(level))
+        data = _move(data, _edges(spark, saved[-1]), attrs)
+        frontier = {r["node"]: [tuple(c) for c in r["conditions"]] for r in saved[-1] if r["kind"] == "open"}
+        next_id = max([next_id, *(node + 1 for node in frontier)])
+    previous = None
     while frontier:
         fr = spark.createDataFrame(
             [(n, [a for a, _ in conds]) for n, conds in frontier.items()], "node long, used array<string>")
         cur = (data.join(broadcast_built(fr, len(frontier)), "node")
                .persist(StorageLevel.MEMORY_AND_DISK))
-        node_major, best, summ, seen = _level_decisions(cur, attrs)
+        node_major, best, summ = _level_decisions(cur, attrs)
+        if previous is not None:
+            previous.unpersist()
+        previous = cur
+        seen.find({(_tree_of(frontier[node], tree), a) for node, a in best.items()})
         out: list[dict] = []
-        if level == 0:
-            if domains is None:
-                domains = {a: sorted(seen.get(a, ()), key=lambda v: (v is not None, v)) for a in attrs}
-            out += [{"kind": "domain", "attr": a, "value": v} for a in attrs for v in domains[a]]
         new_frontier: dict[int, list[tuple[str, str]]] = {}
         for node, conds in frontier.items():
             if node not in best:
@@ -184,28 +195,28 @@ def tree_fit(df: DataFrame, label: str, attrs: Sequence[str], store: RoundStore,
                 continue
             a = best[node]
             used = {x for x, _ in conds} | {a}
-            for v in domains[a]:
+            for v in seen.values[_tree_of(conds, tree), a]:
                 path = conds + [(a, v)]
                 n, labels, major = summ.get((node, v), (0, 0, None))
                 if n == 0:
                     out.append({"kind": "rule", "conditions": path, "label": node_major[node]})
-                elif labels == 1 or len(used) == len(attrs):
+                elif labels == 1 or used.issuperset(attrs):
                     out.append({"kind": "rule", "conditions": path, "label": major})
                 else:
                     new_frontier[next_id] = path
                     out.append({"kind": "child", "node": next_id, "parent": node, "attr": a, "value": v})
                     out.append({"kind": "open", "node": next_id, "conditions": path})
                     next_id += 1
-        level += 1
-        store.save_rows(level, out)
-        store.commit(level)
         saved.append(out)
+        store.save_rows(len(saved), out)
+        store.commit(len(saved))
         data = _move(cur.drop("used"), _edges(spark, out), attrs)
-        cur.unpersist()
         frontier = new_frontier
+    if previous is not None:
+        previous.unpersist()
     rules = [([tuple(c) for c in r["conditions"]], r["label"])
-             for rows in saved for r in rows if r["kind"] == "rule"]
-    return spark.createDataFrame([([(a, v) for a, v in c], lab) for c, lab in rules], RULE_SCHEMA)
+             for found in saved for r in found if r["kind"] == "rule"]
+    return spark.createDataFrame(rules, RULE_SCHEMA)
 
 
 def _edges(spark, rows: list[dict]) -> tuple[DataFrame, int]:
@@ -214,96 +225,57 @@ def _edges(spark, rows: list[dict]) -> tuple[DataFrame, int]:
     return spark.createDataFrame(kids, "_parent long, _split string, _value string, _child long"), len(kids)
 
 
-def _domains_from(rows, attrs) -> dict[str, list]:
-    dom: dict[str, list] = {a: [] for a in attrs}
-    for r in rows:
-        if r["kind"] == "domain":
-            dom[r["attr"]].append(r["value"])
-    return {a: sorted(v, key=lambda x: (x is not None, x)) for a, v in dom.items()}
+def _tree_of(conditions: list[tuple[str, str]], tree: str | None) -> str | None:
+    return conditions[0][1] if tree else None
+
 
+class _Domains:
+    """The values of attributes, read from the training rows only for those that split a node."""
 
-# Label-count rows a level may send to the driver; wider levels are scored in Spark.
-DRIVER_STATS_LIMIT = 200_000
+    def __init__(self, rows: DataFrame, tree: str | None, given: dict[str, list] | None):
+        self.rows, self.tree, self.given = rows, tree, given
+        self.values: dict[tuple[str | None, str], list] = {}
+
+    def find(self, wanted: set[tuple[str | None, str]]) -> None:
+        """Add the values of these (tree, attribute) pairs."""
+        new = wanted - self.values.keys()
+        if self.given is not None:
+            self.values |= {(t, a): self.given[a] for t, a in new}
+        elif new:
+            of = F.col(self.tree) if self.tree else F.lit(None).cast("string")
+            pairs = unpivot(self.rows.withColumn(_NODE, of), sorted({a for _, a in new}), [_NODE]).distinct()
+            found: dict[tuple, list] = {}
+            for t, a, value in pairs.collect():
+                found.setdefault((t, a), []).append(value)
+            self.values |= {k: sorted(found[k], key=lambda v: (v is not None, v)) for k in new}
 
 
 def _level_decisions(cur: DataFrame, attrs: Sequence[str]):
-    """One pass over a level's rows -> (node majority, node's best split, child summaries, values seen).
+    """One pass over a level's rows -> (node majority, node's best split, its children's summaries).
 
     Label counts per (node, unused attribute, value) are aggregated in one
     job, with the node's own label counts riding along as a pseudo attribute.
-    Their number depends on the tree (nodes x values x labels), not on the
-    rows. Up to DRIVER_STATS_LIMIT of them are scored where they land; a
-    wider level is scored in Spark with :func:`split_scores` and
-    :func:`child_summaries`, and only the decisions are collected. Both
-    follow the same rules.
+    They are scored where they are; only the decisions reach the driver, and
+    these are no more than the rules that follow from them.
     """
-    stats_df = node_statistics(cur, list(attrs) + [_NODE], "label", "node", "used").persist()
-    if stats_df.limit(DRIVER_STATS_LIMIT + 1).count() > DRIVER_STATS_LIMIT:
-        out = _level_decisions_in_spark(stats_df, attrs)
-        stats_df.unpersist()
-        return out
-    stats = stats_df.collect()
-    stats_df.unpersist()
-    order = {a: i for i, a in enumerate(attrs)}
-    by_node: dict[int, dict] = {}
-    for r in stats:
-        node = by_node.setdefault(int(r["node"]), {})
-        node.setdefault(r["attr"], {}).setdefault(r["value"], {})[r["label"]] = int(r["n"])
-    node_major, chosen, summ = {}, {}, {}
-    seen: dict[str, set] = {}
-    for node, per_attr in by_node.items():
-        for a, groups in per_attr.items():
-            if a != _NODE:
-                seen.setdefault(a, set()).update(groups)
-        labels = per_attr.pop(_NODE)[None]
-        node_major[node] = _py_majority(labels)
-        total = sum(labels.values())
-        h = _entropy(labels.values(), total)
-        best_key, best_attr = None, None
-        for a, groups in per_attr.items():
-            sizes = [sum(g.values()) for g in groups.values()]
-            split = -sum(sv / total * math.log2(sv / total) for sv in sizes)
-            if split == 0:
-                continue
-            cond = sum(sv / total * _entropy(g.values(), sv) for sv, g in zip(sizes, groups.values()))
-            ratio = round((h - cond) / split, 12)
-            key = (-ratio, order[a])
-            if ratio > 0 and (best_key is None or key < best_key):
-                best_key, best_attr = key, a
-        if best_attr is not None:
-            chosen[node] = best_attr
-            for v, g in per_attr[best_attr].items():
-                summ[(node, v)] = (sum(g.values()), len(g), _py_majority(g))
-    return node_major, chosen, summ, seen
-
-
-def _level_decisions_in_spark(stats: DataFrame, attrs: Sequence[str]):
+    # All that follows groups by node and attribute first, so it needs no further shuffle of the counts.
+    stats = node_statistics(cur, [*attrs, _NODE], "label", "node", "used", _COUNT).repartition(
+        "node", "attr").persist(StorageLevel.MEMORY_AND_DISK)
     real = stats.filter(F.col("attr") != _NODE)
     major = (stats.filter(F.col("attr") == _NODE).groupBy("node")
              .agg(_majority(F.col("label"), F.col("n")).alias("node_major")))
     best = split_scores(real, attrs).filter("best").select("node", "attr")
     kids = child_summaries(real).join(best, ["node", "attr"])
-    rows = (major.join(best, "node", "left").join(kids, ["node", "attr"], "left")
+    rows = (major.join(kids, "node", "left")
             .select("node", "node_major", "attr", "value", "n", "labels", "majority").collect())
-    seen_rows = real.select("attr", "value").distinct().collect()
-    node_major, chosen, summ, seen = {}, {}, {}, {}
+    stats.unpersist()
+    node_major, chosen, summ = {}, {}, {}
     for r in rows:
-        node = int(r["node"])
-        node_major[node] = r["node_major"]
+        node_major[r["node"]] = r["node_major"]
         if r["attr"] is not None:
-            chosen[node] = r["attr"]
-            summ[(node, r["value"])] = (int(r["n"]), int(r["labels"]), r["majority"])
-    for r in seen_rows:
-        seen.setdefault(r["attr"], set()).add(r["value"])
-    return node_major, chosen, summ, seen
-
-
-def _entropy(counts, total) -> float:
-    return -sum(c / total * math.log2(c / total) for c in counts if c)
-
-
-def _py_majority(counts: dict) -> str:
-    return min(counts, key=lambda k: (-counts[k], k))
+            chosen[r["node"]] = r["attr"]
+            summ[r["node"], r["value"]] = (r["n"], r["labels"], r["majority"])
+    return node_major, chosen, summ
 
 
 def leaf_labels(stats: DataFrame, scores: DataFrame, node: int = 0) -> DataFrame:

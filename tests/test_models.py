@@ -267,6 +267,7 @@ def test_tree_resumes_from_saved_levels(spark, tmp_path):
     for lv in (1, 2):
         shutil.copy(tmp_path / "full" / "state" / f"round={lv:05d}.json", part / "state" / f"round={lv:05d}.json")
         (part / "_progress" / f"round={lv:05d}").touch()
+    shutil.copytree(tmp_path / "full" / "job", part / "job")
     got = {tuple((c["attr"], c["value"]) for c in r["conditions"]): r["label"]
            for r in tree.tree_fit(df, "answer", responses.ATTRS, RoundStore(spark, str(part))).collect()}
     assert got == want
@@ -309,11 +310,26 @@ def test_tree_on_no_training_rows_is_one_empty_rule(spark, tmp_path):
     assert [(list(r["conditions"]), r["label"]) for r in rules] == [([], None)]
 
 
-def test_tree_scored_in_spark_matches_driver_scoring(spark, tmp_path, monkeypatch):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    df = responses._responses(spark, data_dir)
-    on_driver = tree.tree_fit(df, "answer", responses.ATTRS, RoundStore(spark, str(tmp_path / "a")))
-    monkeypatch.setattr(tree, "DRIVER_STATS_LIMIT", 0)
-    in_spark = tree.tree_fit(df, "answer", responses.ATTRS, RoundStore(spark, str(tmp_path / "b")))
-    key = lambda r: (tuple((c["attr"], c["value"]) for c in r["conditions"]), r["label"])
-    assert sorted(map(key, on_driver.collect()), key=str) == sorted(map(key, in_spark.collect()), key=str)
+def test_saved_tree_levels_belong_to_their_rows_and_attributes(spark, tmp_path):
+    rows = [("x", "y", "1"), ("x", "z", "2"), ("w", "z", "2")]
+    df = spark.createDataFrame(rows, "a string, b string, label string")
+    fit = lambda rows, attrs: tree.tree_fit(rows, "label", attrs, RoundStore(spark, str(tmp_path / "t"))).collect()
+    assert fit(df, ["a", "b"]) == fit(df.orderBy("b"), ["a", "b"])
+    for other, attrs in ((df.limit(2), ["a", "b"]), (df, ["a"])):
+        with pytest.raises(ValueError):
+            fit(other, attrs)
+
+
+def test_trees_grown_together_equal_trees_grown_alone(spark):
+    rng = np.random.default_rng(8)
+    rows = [(int(t), *(f"v{x}" for x in v[:3]), f"l{v[3] if v[3] < 2 else v[0]}", int(v[4]) + 1)
+            for t, v in zip(rng.integers(0, 3, 200), rng.integers(0, 4, (200, 5)))]
+    df = spark.createDataFrame(rows, "t int, a string, b string, c string, label string, n int")
+    store = lambda: RoundStore(spark, scratch_path(spark, "forest-test"), fresh=True)
+    rules = lambda df: {(tuple(map(tuple, r["conditions"])), r["label"]) for r in df.collect()}
+    together = rules(tree.tree_fit(df, "label", ["a", "b", "c"], store(), tree="t", weight="n"))
+    alone = set()
+    for t in range(3):
+        repeated = df.where(F.col("t") == t).withColumn("_", F.explode(F.sequence(F.lit(1), "n")))
+        alone |= {((("t", str(t)), *c), lab) for c, lab in rules(tree.tree_fit(repeated, "label", ["a", "b", "c"], store()))}
+    assert together == alone

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import bayes, tree
 from quarry.operators.similar import similar_groups
+from quarry.operators.validation import cross_validate
 from quarry.session import scratch_path
 from quarry.sources.files import read_lines, write_lines
 from quarry.sources.store import RoundStore
@@ -207,6 +208,15 @@ def tree_apply_rules(spark: SparkSession, data_dir: str, store_path: str | None
     return pred.select("response_id", "prediction")
 
 
+def classifier_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """How often each classifier gives which answer to responses it was not trained on.
+
+    Both naive Bayes classifiers and the tree predict each fold (id modulo ``folds``) from the others.
+    """
+    return cross_validate(_responses(spark, data_dir), "answer", ATTRS, F.pmod("response_id", F.lit(folds)),
+                          folds, CLASSES)
+
+
 def similar_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal unlabelled responses with the labelled groups that differ in at most one attribute."""
     df = _responses(spark, data_dir)

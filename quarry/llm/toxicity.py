@@ -25,6 +25,7 @@ from quarry.llm.memo import Memo
 
 WORDS = re.compile(r"[^\W\d_]+")
 BLOCK = 64  # examples in a block of the index
+COMMON = 8  # a term in at least one of this many places has a row with its weights in all places
 READ_FIRST = 0.98  # share of a query's largest possible product whose terms are read for all examples
 
 
@@ -37,6 +38,30 @@ def ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
 
 
+class Postings:
+    """The weights of terms in ``n`` places, which are examples or blocks of them."""
+
+    def __init__(self, terms: np.ndarray, places: np.ndarray, weights: np.ndarray, n: int, n_terms: int):
+        """Entries come in order of their terms."""
+        self.places, self.weights, self.n = places, weights, n
+        self.starts = np.searchsorted(terms, np.arange(n_terms + 1))
+        common = np.flatnonzero(np.diff(self.starts) * COMMON >= max(n, 1))
+        self.row = np.full(n_terms, -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), n), np.float32)
+        row = self.row[terms]
+        self.rows[row[row >= 0], places[row >= 0]] = weights[row >= 0]
+
+    def products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The inner product of these terms with every place."""
+        row = self.row[terms]
+        common, rare = row >= 0, terms[row < 0]
+        size = self.starts[rare + 1] - self.starts[rare]
+        at = ranges(self.starts[rare], size)
+        some = np.bincount(self.places[at], self.weights[at] * np.repeat(weights[~common], size), self.n)
+        return some + weights[common] @ self.rows[row[common]]
+
+
 class BlockMaxIndex:
     """Exact top-k by inner product over sparse non-negative vectors.
 
@@ -63,24 +88,16 @@ class BlockMaxIndex:
         self.n, self.n_terms = len(self.sizes), n_terms
         self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
         order = np.argsort(self.terms, kind="stable")
-        self.examples = np.repeat(np.arange(self.n, dtype=np.int32), self.sizes)[order]
-        self.by_term = self.weights[order]
-        self.postings = np.searchsorted(self.terms[order], np.arange(n_terms + 1))
+        terms, weights = self.terms[order], self.weights[order]
+        examples = np.repeat(np.arange(self.n, dtype=np.int32), self.sizes)[order]
+        self.of_examples = Postings(terms, examples, weights, self.n, n_terms)
         blocks = max(-(-self.n // BLOCK), 1)
-        cells, first = np.unique(self.terms[order].astype(np.int64) * blocks + self.examples // BLOCK,
-                                 return_index=True)
-        self.maxima = np.maximum.reduceat(self.by_term, first) if len(first) else np.zeros(0)
-        self.block_of = (cells % blocks).astype(np.int32)
-        self.cells = np.searchsorted(cells, np.arange(n_terms + 1) * blocks)
+        cells, first = np.unique(terms.astype(np.int64) * blocks + examples // BLOCK, return_index=True)
+        maxima = np.maximum.reduceat(weights, first) if len(first) else np.zeros(0)
+        self.of_blocks = Postings(cells // blocks, (cells % blocks).astype(np.int32), maxima, blocks, n_terms)
         self.largest = np.zeros(n_terms)
         np.maximum.at(self.largest, self.terms, self.weights)
-
-    def sums(self, offsets: np.ndarray, of: np.ndarray, values: np.ndarray, terms: np.ndarray,
-             weights: np.ndarray, n: int) -> np.ndarray:
-        """For each of ``n`` examples or blocks, the products with these terms."""
-        size = offsets[terms + 1] - offsets[terms]
-        at = ranges(offsets[terms], size)
-        return np.bincount(of[at], values[at] * np.repeat(weights, size), n)
+        self.query = np.zeros(n_terms)  # all zero between searches
 
     def search(self, query: dict[int, float], k: int) -> list[tuple[int, float]]:
         """The ``k`` largest positive products, largest first, ties to the earlier example."""
@@ -92,18 +109,17 @@ class BlockMaxIndex:
         order = np.argsort(-most, kind="stable")
         terms, weights, most = terms[order], weights[order], np.cumsum(most[order])
         cut = int(np.searchsorted(most, READ_FIRST * most[-1])) + 1
-        scores = self.sums(self.postings, self.examples, self.by_term, terms[:cut], weights[:cut], self.n)
+        scores = self.of_examples.products(terms[:cut], weights[:cut])
         least = np.partition(scores, -k)[-k] if k < self.n else 0.0
-        rest = self.sums(self.cells, self.block_of, self.maxima, terms[cut:], weights[cut:],
-                         -(-self.n // BLOCK))
+        rest = self.of_blocks.products(terms[cut:], weights[cut:])
         bounds = scores + np.repeat(rest, BLOCK)[:self.n]
         # A little slack, as sums may round differently from their bound.
         near = np.flatnonzero((bounds > 0) & (bounds >= least - 1e-9))
-        dense = np.zeros(self.n_terms)
-        dense[terms] = weights
+        self.query[terms] = weights
         at = ranges(self.starts[near], self.sizes[near])
         exact = np.bincount(np.repeat(np.arange(len(near)), self.sizes[near]),
-                            dense[self.terms[at]] * self.weights[at], len(near))
+                            self.query[self.terms[at]] * self.weights[at], len(near))
+        self.query[terms] = 0
         top = np.lexsort((near, -exact))[:k]
         return [(i, s) for i, s in zip(near[top].tolist(), exact[top].tolist()) if s > 0]
 
@@ -124,9 +140,10 @@ class ToxicityModel:
                                    len(terms))
 
     def vector(self, counts: Iterable[tuple[int, int]]) -> dict[int, float]:
-        weights = {t: (1 + math.log(n)) * float(self.weights[t]) for t, n in counts}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
+        """The TF-IDF vector, of length 1, of a text with these terms (at least one)."""
+        terms, times = map(list, zip(*counts))
+        weights = (1 + np.log(times)) * self.weights[terms]
+        return dict(zip(terms, (weights / math.sqrt(weights @ weights)).tolist()))
 
     def scorer(self):
         def score(found: tuple[tuple[int, int], ...]) -> dict:
@@ -156,7 +173,7 @@ class ToxicityModel:
                 self._scores = self.scorer()
             scores = self._scores
             return pa.array(
-                [scores[tuple(sorted(Counter(terms[w] for w in words(t) if w in terms).items()))]
+                [scores[tuple(sorted((terms[w], n) for w, n in Counter(words(t)).items() if w in terms))]
                  for t in texts.to_pylist()],
                 pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct(
                     [("example", pa.int64()), ("cosine", pa.float64())])))]))
@@ -205,11 +222,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
         in_toxic[found] += toxic
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[int] = Counter()
+        counts: Counter[str] = Counter()
         for batch in batches:
             for said in batch.column(0).to_pylist():
-                counts.update(terms[w] for w in set(words(said)) if w in terms)
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int32()),
+                counts.update(terms.keys() & set(words(said)))
+        yield pa.RecordBatch.from_arrays([pa.array([terms[w] for w in counts], pa.int32()),
                                           pa.array(counts.values(), pa.int64())], ["term", "n"])
 
     total = docs.count()

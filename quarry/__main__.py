@@ -31,6 +31,7 @@ def _jobs():
         "project": (relations.run_project, ["input", "output", "*columns"]),
         "intersect": (relations.run_intersect, ["input", "output", "first", "second"]),
         "difference": (relations.run_difference, ["input", "output", "keep"]),
+        "roster-changes": (relations.run_roster_changes, ["input", "output", "old", "new"]),
         "natural-join": (relations.run_natural_join, ["a", "b", "output", "column"]),
         "citation-counts": (patents.run_citation_counts, ["input", "output"]),
         "citation-lists": (patents.run_citation_lists, ["input", "output"]),

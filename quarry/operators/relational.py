@@ -71,3 +71,21 @@ def set_op_by_tag(df: DataFrame, columns: list[str], tag: str, all_of: list[str]
             cond = cond & (F.col(f"_n{k}") == 0)
         source = df.filter(F.col(tag).isin(list(all_of) + list(none_of)))
     return source.groupBy(*columns).agg(*flags).filter(cond).select(*columns)
+
+
+def changes(df: DataFrame, key: str, version: str, old: str, new: str, columns: list[str]) -> DataFrame:
+    """Keys that differ between two versions of a table -> ``<key>, change, changed_columns``.
+
+    ``version`` names the version of a row; a key's rows within one version are copies. ``change`` is
+    added, removed or changed. Two nulls are equal. One grouping finds all three kinds, without a join.
+    """
+    def side(name: str) -> Column:
+        return F.max(F.when(F.col(version) == name, F.struct(*columns)))
+
+    both = df.where(F.col(version).isin(old, new)).groupBy(key).agg(side(old).alias("_old"), side(new).alias("_new"))
+    differ = F.filter(F.array(*[F.when(~F.col("_old")[c].eqNullSafe(F.col("_new")[c]), c) for c in columns]),
+                      lambda c: c.isNotNull())
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(F.size(differ) > 0, "changed"))
+    listed = F.when(change == "changed", differ).otherwise(F.array().cast("array<string>"))
+    return both.select(key, change.alias("change"), listed.alias("changed_columns")).where("change is not null")

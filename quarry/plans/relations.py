@@ -81,6 +81,33 @@ def _read_a(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["persons"]).parquet(path)
 
 
+def roster_changes(spark: SparkSession, data_dir: str, old: str = "r1", new: str = "r2") -> DataFrame:
+    """People added to, removed from or changed between two rosters, with the columns that differ."""
+    return ops.changes(_persons(spark, data_dir), "person_id", "roster", old, new, A_COLUMNS[1:])
+
+
+ROSTER_CHANGES_SQL = """
+WITH o AS (SELECT DISTINCT person_id, name, age, weight, true AS there FROM persons WHERE roster = 'r1'),
+n AS (SELECT DISTINCT person_id, name, age, weight, true AS there FROM persons WHERE roster = 'r2'),
+d AS (SELECT coalesce(o.person_id, n.person_id) AS person_id,
+             CASE WHEN o.there IS NULL THEN 'added' WHEN n.there IS NULL THEN 'removed' ELSE 'changed' END AS change,
+             CASE WHEN o.there AND n.there THEN list_filter([
+                 CASE WHEN o.name IS DISTINCT FROM n.name THEN 'name' END,
+                 CASE WHEN o.age IS DISTINCT FROM n.age THEN 'age' END,
+                 CASE WHEN o.weight IS DISTINCT FROM n.weight THEN 'weight' END], lambda c: c IS NOT NULL)
+             ELSE [] END AS changed_columns
+      FROM o FULL JOIN n ON o.person_id = n.person_id)
+SELECT * FROM d WHERE change <> 'changed' OR len(changed_columns) > 0
+"""
+
+
+def run_roster_changes(spark: SparkSession, input_path: str, output_path: str, old: str, new: str) -> None:
+    """Entry point: write ``id<TAB>change<TAB>columns`` lines for people who differ between two rosters."""
+    found = ops.changes(_read_a(spark, input_path), "person_id", "roster", old, new, A_COLUMNS[1:])
+    write_lines(found.select(F.concat_ws("\t", "person_id", "change", F.array_join("changed_columns", ","))),
+                output_path)
+
+
 def run_select(spark: SparkSession, input_path: str, output_path: str,
                column: str, value) -> None:
     """Entry point: write the rows whose ``column`` equals ``value`` as comma-separated lines."""

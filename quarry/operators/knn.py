@@ -1,156 +1,213 @@
-"""Nearest neighbours through a grid index, without pairing every query with every point.
-
-Training points are bucketed into cells over the few coordinates with the
-largest spread, cut at equal-count quantiles so dense regions get narrow
-cells. A query first meets the points of its own cell, then growing shells of
-cells around it, one shell per round. After each round the query's k-th best
-distance is compared with the distance from the query to the nearest face of
-the searched box: no unsearched point can be closer than that face (distance
-in the projection never exceeds the full distance), so once the k-th best is
-strictly closer the answer is exact and the query is done. Only unresolved
-queries go on to the next shell. Each round is an equi-join on the cell id
-(adaptive execution splits a crowded cell) and a per-query top-k that Spark
-trims inside each task before shuffling; candidates that cannot beat a
-query's current k-th best are dropped before that shuffle.
+"""Nearest neighbours through cells of nearby points, without pairing every query with every point.
+
+Space is cut in two again and again, each time at the middle of the coordinate that is spread most,
+until a cell holds a few hundred of the distinct training vectors. The cuts come from a bounded
+sample; every vector is put into its cell. A query is first compared with the points of its own
+cell. Its k-th best distance there then rules out each cell whose bounding box lies farther away, and
+the query visits only the others, all in one second pass. So the answer is exact after two passes,
+however the points are spread, and the driver holds one box per cell, never rows of the tables.
+Of equal training vectors only the k with the smallest ids can be among the nearest, and equal queries
+are answered once, so large groups of copies cost no more than one vector.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
+import json
+from collections.abc import Callable
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import euclidean, euclidean_fixed
 from quarry.sources.store import RoundStore
 
+# An approximate search may miss neighbours beyond this share of the k-th distance found.
+NEAR_ENOUGH = 0.6
+SAMPLE_ROWS = 65_536  # rows that decide where cells are cut
+MAX_CUTS = 12  # cuts from the whole space down to a cell: at most 4096 cells
+QUERIES_AT_ONCE = 20_000  # queries of one cell that a task compares with its points at a time
+_BLOCK = 1_000_000  # distances held at once
 
-def _shell(inner: int, outer: int, p: int) -> list[tuple[int, ...]]:
-    """Cell offsets with Chebyshev radius in (inner, outer]; (0,...,0) when outer is 0."""
-    out = []
-    for off in itertools.product(range(-outer, outer + 1), repeat=p):
-        if outer == 0 or max(abs(x) for x in off) > inner:
-            out.append(off)
-    return out
+_NEAR = pa.list_(pa.struct([("dist", pa.float64()), ("tid", pa.int64()), ("label", pa.int32())]))
+_FOUND = "qid long, features array<double>, near array<struct<dist:double,tid:long,label:int>>, visits array<int>"
 
 
-# An approximate search may miss neighbours beyond this share of the k-th distance found.
-NEAR_ENOUGH = 0.6
+def _comparable(features: str) -> Column:
+    """The vector, or for one with NaN or infinite elements a vector with equal distances to all others.
+
+    Every distance from a NaN is NaN, and beside an infinite element finite ones make no difference.
+    """
+    f = F.col(features)
+    odd = F.exists(f, lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.when(~odd, f).when(F.exists(f, F.isnan), F.transform(f, lambda x: F.lit(float("nan")))).otherwise(
+        F.transform(f, lambda x: F.when(F.abs(x) == float("inf"), x).otherwise(0.0)))
+
+
+def _is_finite(features: str) -> Column:
+    return F.forall(features, lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def _cuts(sample: np.ndarray, depth: int) -> tuple[list[int], list[float]]:
+    """Axis and place of every cut of a complete binary tree; the halves of cut i are 2i + 1 and 2i + 2."""
+    axes, places, members = [], [], [sample]
+    for node in range(2 ** depth - 1):
+        x = members[node]
+        axis = int(np.argmax(np.ptp(x, axis=0))) if len(x) else 0
+        along = x[:, axis]
+        place = float(np.median(along)) if len(x) else 0.0
+        if len(x) and place == along.min() and place < along.max():
+            place = float(along[along > place].min())
+        axes.append(axis)
+        places.append(place)
+        members += [x[along < place], x[along >= place]]
+    return axes, places
+
+
+def _constant(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def _cell(axes: list[int], places: list[float], depth: int) -> Column:
+    """The cell a vector lies in, found by following the cuts."""
+    if not depth:
+        return F.lit(0)
+    axis, place = _constant(axes, "int"), _constant(places, "double")
+
+    def half(node: Column, _: Column) -> Column:
+        above = F.get("features", F.get(axis, node)) >= F.get(place, node)
+        return (node * 2 + F.when(above, 2).otherwise(1)).cast("int")
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), half) - (2 ** depth - 1)
+
+
+def _matrix(rows: pa.ChunkedArray, width: int) -> np.ndarray:
+    return rows.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances of all rows of ``a`` to all of ``b``, summed in the order of the coordinates."""
+    total = np.zeros((len(a), len(b)))
+    for x, y in zip(a.T, b.T):
+        diff = x[:, None] - y
+        diff *= diff
+        total += diff
+    return np.sqrt(total, out=total)
+
+
+def _nearest(dist: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's ``k`` smallest values in order, ties to the first column, NaN last."""
+    if dist.shape[1] <= k or not np.isfinite(dist).all():
+        cols = np.argsort(dist, axis=1, kind="stable")[:, :k]
+        return np.repeat(np.arange(len(dist)), cols.shape[1]), cols.reshape(-1)
+    rows, cols = np.nonzero(dist <= np.partition(dist, k - 1, axis=1)[:, k - 1:k])
+    order = np.lexsort((cols, dist[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return rows[place < k], cols[place < k]
+
+
+def _search(k: int, width: int, boxes: tuple[np.ndarray, np.ndarray, np.ndarray] | None,
+            share: float) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """Compares the queries of a cell with its points; with ``boxes``, also lists the cells left to visit."""
+
+    def search(key: tuple, asked: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("tid")
+        q, t = _matrix(asked["features"], width), _matrix(known["features"], width)
+        tid, label = known["tid"].combine_chunks(), known["label"].combine_chunks()
+        counts, found, dists, visits = [], [], [], []
+        with np.errstate(all="ignore"):
+            step = max(1, _BLOCK // max(1, len(t), len(boxes[0]) if boxes else 0))
+            for at in range(0, len(q), step):
+                part = q[at:at + step]
+                dist = _distances(part, t)
+                rows, cols = _nearest(dist, k)
+                counts.append(np.bincount(rows, minlength=len(part)))
+                found.append(cols)
+                dists.append(dist[rows, cols])
+                if boxes:
+                    cells, low, high = boxes
+                    reach = np.full(len(part), np.inf)
+                    full = counts[-1] >= k
+                    reach[full] = dists[-1][np.cumsum(counts[-1])[full] - 1]
+                    gap = np.zeros((len(part), len(cells)))
+                    for x, lo, hi in zip(part.T, low.T, high.T):
+                        side = np.maximum(np.maximum(lo - x[:, None], x[:, None] - hi), 0.0)
+                        gap += side * side
+                    near = ~(np.sqrt(gap) > share * reach[:, None])  # also where either is NaN
+                    near[~np.isfinite(part).all(axis=1)] = True
+                    near[:, cells == key[0].as_py()] = False
+                    visits += [cells[n] for n in near]
+        ends = np.concatenate([[0], np.cumsum(np.concatenate(counts or [[]]))]).astype(np.int32)
+        cols = pa.array(np.concatenate(found or [[]]).astype(np.int64))
+        near = pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(dists or [[]]).astype(float)), tid.take(cols), label.take(cols)],
+            fields=list(_NEAR.value_type))
+        return pa.table({"qid": asked["qid"], "features": asked["features"],
+                         "near": pa.ListArray.from_arrays(pa.array(ends), near).cast(_NEAR),
+                         "visits": pa.array(visits if boxes else [None] * len(q), pa.list_(pa.int32()))})
+
+    return search
+
+
+def _by_cell(asked: DataFrame, known: DataFrame, search: Callable) -> DataFrame:
+    """Run ``search`` on every cell's queries and points; crowds of queries are dealt over several tasks."""
+    counts = dict(asked.groupBy("cell").agg(F.count("*")).collect())
+    slices = _constant([-(-counts.get(c, 0) // QUERIES_AT_ONCE) for c in range(max(counts, default=0) + 1)], "int")
+    n = F.coalesce(F.get(slices, F.col("cell")), F.lit(0))
+    asked = asked.withColumn("slice", F.pmod(F.xxhash64("qid"), n).cast("int"))
+    known = known.where(n > 0).withColumn("slice", F.explode(F.sequence(F.lit(0), n - 1)))
+    return asked.groupBy("cell", "slice").cogroup(known.groupBy("cell", "slice")).applyInArrow(search, _FOUND)
 
 
 def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: RoundStore,
-                      exact: bool = True, proj_dims: int = 3, per_cell: int = 64,
-                      features: str = "features") -> DataFrame:
+                      exact: bool = True, per_cell: int = 1000, features: str = "features") -> DataFrame:
     """The ``k`` nearest training rows of every query -> ``qid, rank, tid, label, dist``.
 
-    ``queries`` has ``qid, features``; ``train`` has ``tid, features, label``.
-    Order is distance, then ``tid``. The grid uses the ``proj_dims``
-    coordinates with the largest spread, each cut at equal-count quantiles so
-    a cell holds about ``per_cell`` training points even where points crowd.
-    The searched radius grows 0, 1, 3, 7, ... cells, so a query needs few
-    rounds. With ``exact=False`` a query stops once every point outside the
-    searched cells is farther than ``NEAR_ENOUGH`` times its k-th distance.
-    That rule follows distances, so it holds however many points there are.
-    Each round's state is saved in ``store``.
+    ``queries`` has ``qid, features``; ``train`` has ``tid, features, label``. All vectors must have the
+    same width. Order is distance, then ``tid``. A cell holds about ``per_cell`` distinct training
+    vectors, and more once there are 4096 cells. With ``exact=False`` a query leaves out cells farther
+    away than ``NEAR_ENOUGH`` times its k-th distance in its own cell. That rule follows distances, so it
+    holds however many points there are. The vectors and what each pass finds are saved in ``store``.
     """
-    spark = train.sparkSession
-    wr = train.agg(F.min(F.size(features)), F.max(F.size(features))).first()
-    schema = "qid long, rank int, tid long, label int, dist double"
-    width = wr[1]
-    if not width:
-        return spark.createDataFrame([], schema)
-    q_wr = queries.agg(F.min(F.size(features)), F.max(F.size(features))).first()
-    same_width = wr[0] == width and q_wr[0] in (None, width) and q_wr[1] in (None, width)
-    coords = [F.get(F.col(features), d) for d in range(width)]
-    st = train.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.min(coords[d]).alias(f"lo{d}") for d in range(width)],
-                   *[F.max(coords[d]).alias(f"hi{d}") for d in range(width)],
-                   *[F.var_pop(coords[d]).alias(f"v{d}") for d in range(width)]).first()
-    n_train = st["n"]
-    p = min(proj_dims, width)
-    dims = sorted(range(width), key=lambda d: (-(st[f"v{d}"] or 0.0), d))[:p]
-    coord = [coords[d] for d in dims]
-    # Equal-count cut points per projected coordinate: a dense region gets many
-    # narrow cells instead of a few crowded ones.
-    per_dim = max(1, int(math.ceil((n_train / per_cell) ** (1.0 / p))))
-    qs = [i / per_dim for i in range(1, per_dim)]
-    cuts_row = train.agg(*[F.percentile_approx(coord[i], qs, 10_000).alias(f"q{i}")
-                           for i in range(p)]).first() if qs else None
-    cuts = [sorted(set(float(x) for x in (cuts_row[f"q{i}"] or []))) if cuts_row else []
-            for i in range(p)]
-    top = [len(c) for c in cuts]
-    cut_lits = [F.array(*[F.lit(x) for x in c]) if c else F.array().cast("array<double>")
-                for c in cuts]
-    cell_cols = [_cells_below(cut_lits[i], coord[i]).alias(f"c{i}") for i in range(p)]
-    keys = [f"c{i}" for i in range(p)]
-
-    def dist(a, b):
-        return euclidean_fixed(a, b, width) if same_width else euclidean(a, b)
-
-    tr = (train.select("tid", F.col(features).alias("tf"), "label", *cell_cols)
-          .persist(StorageLevel.MEMORY_AND_DISK))
-    empty_best = F.array().cast("array<struct<dist:double,tid:bigint,label:int>>")
-    open_q = queries.select("qid", F.col(features).alias("qf"), *cell_cols).withColumn("best", empty_best)
-    done_parts = []
-    inner, outer, r = -1, 0, 0
-    while True:
-        offs = _shell(max(inner, 0), outer, p) if inner >= 0 else _shell(0, 0, p)
-        off_arr = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offs])
-        # A candidate must beat the query's current k-th best (dist, tid) to matter;
-        # dropping the others before the top-k shuffle keeps later rounds small.
-        bar = F.when(F.size("best") >= k, F.get(F.col("best"), k - 1))
-        probe = (open_q.select("qid", "qf", *keys, bar.alias("_bar"), F.explode(off_arr).alias("_o"))
-                 .select("qid", "qf", "_bar",
-                         *[(F.col(c) + F.col("_o")[i]).alias(c) for i, c in enumerate(keys)]))
-        cand = (probe.join(tr, keys)
-                .select("qid", "_bar", F.struct(dist(F.col("qf"), F.col("tf")).alias("dist"),
-                                                "tid", "label").alias("e"))
-                .filter(F.col("_bar").isNull()
-                        | (F.struct(F.col("e.dist"), F.col("e.tid"))
-                           < F.struct(F.col("_bar.dist"), F.col("_bar.tid"))))
-                .drop("_bar"))
-        allc = cand.unionByName(open_q.select("qid", F.explode("best").alias("e")))
-        wnd = Window.partitionBy("qid").orderBy(F.col("e.dist"), F.col("e.tid"))
-        best = (allc.withColumn("_rk", F.row_number().over(wnd)).filter(F.col("_rk") <= k)
-                .groupBy("qid").agg(F.sort_array(F.collect_list("e")).alias("new_best")))
-        nxt = open_q.join(best, "qid", "left").withColumn(
-            "best", F.coalesce("new_best", F.col("best"))).drop("new_best")
-        # Cell c spans [cut_c, cut_(c+1)) (cut_0 = -inf, cut_top+1 = +inf); the searched
-        # cells c-outer..c+outer end at the cuts below, which bound every unseen point.
-        margin, covered = None, None
-        inf = F.lit(float("inf"))
-        for i, c in enumerate(keys):
-            qd = F.get(F.col("qf"), dims[i])
-            low = F.coalesce(F.try_element_at(cut_lits[i], (F.col(c) - F.lit(outer)).cast("int")), -inf)
-            high = F.coalesce(F.try_element_at(cut_lits[i], (F.col(c) + F.lit(outer + 1)).cast("int")), inf)
-            low = F.when(F.col(c) - F.lit(outer) >= 1, low).otherwise(-inf)
-            m = F.least(qd - low, high - qd)
-            margin = m if margin is None else F.least(margin, m)
-            cv = (F.col(c) - F.lit(outer) <= F.lit(0)) & (F.col(c) + F.lit(outer) >= F.lit(top[i]))
-            covered = cv if covered is None else covered & cv
-        full = F.size("best") >= F.lit(k)
-        kth = F.get(F.col("best"), k - 1)["dist"]
-        resolved = covered | (full & (kth * F.lit(1.0 if exact else NEAR_ENOUGH) < margin))
-        step = store.save(r, nxt.withColumn("_res", resolved), part="step")
-        done_parts.append(step.filter("_res").select("qid", "best"))
-        open_q = step.filter(~F.col("_res")).drop("_res")
-        if open_q.limit(1).count() == 0:
-            break
-        inner, outer, r = outer, 2 * outer + 1, r + 1
-    tr.unpersist()
-    done = done_parts[0]
-    for d in done_parts[1:]:
-        done = done.unionByName(d)
-    return done.select("qid", F.posexplode("best").alias("_i", "e")).select(
-        "qid", (F.col("_i") + 1).cast("int").alias("rank"), F.col("e.tid").alias("tid"),
-        F.col("e.label").alias("label"), F.col("e.dist").alias("dist"))
-
-
-def _cells_below(cuts: Column, x: Column) -> Column:
-    """Index of the cell holding ``x``: the number of cut points at or below it."""
-    return F.size(F.filter(cuts, lambda b: b <= x)).cast("long")
+    copies = Window.partitionBy("features").orderBy("tid")
+    known = store.save(0, train.select("tid", _comparable(features).alias("features"), F.col("label").cast("int"))
+                       .withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k)
+                       .drop("_copy"), "known")
+    asked = store.save(0, queries.where(F.col(features).isNotNull()).groupBy(_comparable(features).alias("features"))
+                       .agg(F.min("qid").alias("qid")), "asked")
+    size = F.size("features")
+    n, width, widest = known.agg(F.count("*"), F.min(size), F.max(size)).first()
+    if not n:
+        return known.sparkSession.createDataFrame([], "qid long, rank int, tid long, label int, dist double")
+    if width != widest or not asked.where(size != width).isEmpty():
+        raise ValueError("vectors of different lengths")
+
+    depth = min(MAX_CUTS, max(0, int(np.ceil(np.log2(n / max(per_cell, k))))))
+    share = min(1.0, SAMPLE_ROWS / n)
+    finite = known.where(_is_finite("features"))
+    sample = finite.sample(share, seed=1).limit(2 * SAMPLE_ROWS).select("features").collect() if depth else []
+    axes, places = _cuts(np.array([r[0] for r in sample]).reshape(-1, width), depth)
+    cell = _cell(axes, places, depth)
+    # Vectors that are not finite are at no finite distance from any other: they share a cell far away.
+    known = known.withColumn("cell", F.when(_is_finite("features"), cell).otherwise(2 ** depth))
+    asked = asked.withColumn("cell", cell)
+    coords = [F.get("features", i) for i in range(width)]
+    boxes = np.array(known.groupBy("cell").agg(*[F.min(c) for c in coords], *[F.max(c) for c in coords]).collect(),
+                     dtype=float).reshape(-1, 1 + 2 * width)
+    boxes[boxes[:, 0] == 2 ** depth, 1:] = np.inf
+    boxes = boxes[:, 0].astype(np.int32), boxes[:, 1:1 + width], boxes[:, 1 + width:]
+
+    own = store.save(1, _by_cell(asked, known, _search(k, width, boxes, 1.0 if exact else NEAR_ENOUGH)), "near")
+    visits = own.select("qid", "features", F.explode("visits").alias("cell"))
+    others = _by_cell(visits, known, _search(k, width, None, 1.0))
+    found = own.select("qid", "near").unionByName(others.select("qid", "near")).select("qid", F.inline("near"))
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy("dist", "tid"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    answers = store.save(2, best.groupBy("qid").agg(F.collect_list(F.struct("rank", "tid", "label", "dist")).alias("e"))
+                         .join(asked.select("qid", "features"), "qid").drop("qid"), "near")
+    return (queries.select("qid", _comparable(features).alias("features")).join(answers, "features")
+            .select("qid", F.inline("e")))
 
 
 def majority_vote(neighbors: DataFrame) -> DataFrame:

@@ -293,6 +293,23 @@ def test_knn_exact_on_a_crowded_cluster(spark):
         assert [got[(i, r)] for r in range(1, 6)] == [j for _, j in d[:5]]
 
 
+def test_knn_of_far_queries_builds_no_larger_plan(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    pts = np.round(rng.uniform(0, 9, size=(2000, 6)), 3)
+    train = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(pts)],
+                                  "tid long, features array<double>, label int")
+    qs = [[40.0] * 6, [40.0] * 6, [float("nan")] * 6, [4.5] * 6]
+    q = spark.createDataFrame(list(enumerate(qs)), "qid long, features array<double>")
+    made, lit = [], F.lit
+    monkeypatch.setattr(knn.F, "lit", lambda v: made.append(v) or lit(v))
+    got = knn.nearest_neighbors(q, train, 3, RoundStore(spark, scratch_path(spark, "knn-far")), per_cell=1)
+    got = {(r["qid"], r["rank"]): r["tid"] for r in got.collect()}
+    assert len(made) < 1000
+    for i, p in enumerate(qs):
+        d = sorted((0.0 if math.isnan(p[0]) else math.dist(p, t), j) for j, t in enumerate(pts))
+        assert [got[(i, r)] for r in (1, 2, 3)] == [j for _, j in d[:3]]
+
+
 def test_round_store_without_a_local_jvm(spark):
     store = RoundStore(spark, scratch_path(spark, "store-test"))
     store._fs = None

@@ -310,6 +310,17 @@ def test_knn_of_far_queries_builds_no_larger_plan(spark, monkeypatch):
         assert [got[(i, r)] for r in (1, 2, 3)] == [j for _, j in d[:3]]
 
 
+def test_knn_votes_of_far_queries_build_no_larger_plan(spark, monkeypatch):
+    train = spark.range(3000).select(F.col("id").alias("tid"), F.array(*[
+        F.rand(i) * 9 for i in range(5)]).alias("features"), F.when(F.col("id") < 3000, 2).alias("label"))
+    q = spark.createDataFrame([(1, [50.0] * 5), (2, [-50.0] * 5)], "qid long, features array<double>")
+    made, lit = [], F.lit
+    monkeypatch.setattr(knn.F, "lit", lambda v: made.append(v) or lit(v))
+    nn = knn.nearest_neighbors(q, train, 5, RoundStore(spark, scratch_path(spark, "knn-far-vote")), per_cell=1)
+    assert as_dict(knn.majority_vote(nn), "qid", "label") == {1: 2, 2: 2}
+    assert len(made) < 1000
+
+
 def test_round_store_without_a_local_jvm(spark):
     store = RoundStore(spark, scratch_path(spark, "store-test"))
     store._fs = None

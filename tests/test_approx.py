@@ -2,7 +2,13 @@
 
 import bisect
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from quarry.operators import knn
 from quarry.plans import patents, text, vectors
+from quarry.session import scratch_path
+from quarry.sources.store import RoundStore
 from tests.compare import duck
 
 TERMS_SQL = r"""
@@ -73,3 +79,25 @@ def test_approximate_neighbours_recall(spark, sf01):
         hits = sum(1 for _, t, _ in rows if t in got[q])
         recalls.append(hits / len(rows))
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_approximate_neighbours_save_two_passes_however_far(spark):
+    rng = np.random.default_rng(4)
+    pts = rng.uniform(0, 100, size=(2000, 8)).round(2)
+    rows = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(pts)],
+                                 "tid long, features array<double>, label int")
+    q = rows.where("tid % 20 = 0").select(F.col("tid").alias("qid"), "features")
+    saved = []
+
+    class Store(RoundStore):
+        def save(self, n, df, part="state"):
+            saved.append(n)
+            return super().save(n, df, part)
+
+    nn = knn.nearest_neighbors(q, rows, 5, Store(spark, scratch_path(spark, "ann-test")), exact=False, per_cell=20)
+    found = {}
+    for r in nn.collect():
+        found.setdefault(r["qid"], set()).add(r["tid"])
+    hits = sum(len(found[i] & set(np.argsort(((pts - pts[i]) ** 2).sum(axis=1))[:5].tolist())) for i in found)
+    assert len(found) == 100 and hits >= 0.9 * 500
+    assert max(saved) == 2

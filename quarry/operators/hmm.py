@@ -712,12 +712,25 @@ def _paths(parts: DataFrame, m: HmmModel) -> DataFrame:
 
 
 def _decoded(parts: DataFrame, m: HmmModel, fn, schema: str) -> DataFrame:
-    """Run ``fn(block, path)`` on every piece with its best path fixed."""
-    def run(b):
+    """Run ``fn(block, path)`` on every piece with its best path fixed.
+
+    A sequence of one piece ends in its own best state, so it is decoded in a single pass.
+    """
+    def whole(b):
         psi, delta = _viterbi_inside(m, b["O"], b["Lr"], b["first"], b["d_in"])
+        path, _ = _backtrack(psi, b["Lr"], _argmax_low(delta, 1))
+        return fn({**b, "before_end": np.full(len(path), -1)}, path)
+
+    def piece(b):
+        psi, _ = _viterbi_inside(m, b["O"], b["Lr"], b["first"], b["d_in"])
         path, _ = _backtrack(psi, b["Lr"], b["end"].astype(np.int64))
         return fn(b, path)
-    return _run_pieces(_paths(parts, m), schema, m, run)
+
+    single = _run_pieces(parts.filter(F.col("n_pieces") == 1), schema, m, whole)
+    multi = parts.filter(F.col("n_pieces") > 1)
+    if multi.limit(1).count() == 0:
+        return single
+    return single.unionByName(_run_pieces(_paths(multi, m), schema, m, piece))
 
 
 def decode(parts: DataFrame, m: HmmModel) -> DataFrame:

@@ -43,7 +43,7 @@ from quarry.sources.store import RoundStore
 
 MODEL_SCHEMA = "kind string, i int, j int, p double"
 PIECE_LEN = 4096
-_BLOCK_CELLS = 400_000
+_BLOCK_CELLS = 50_000  # padded steps advanced together; a step can give S * S rows of output
 
 
 @dataclass

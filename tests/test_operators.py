@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import citations, friends, graph, itemsets, knn, linalg, relational
+from quarry.operators import citations, friends, graph, hmm, itemsets, knn, linalg, relational
 from quarry.operators import text as T
 from quarry.operators import wiki
 from quarry.operators.ordering import exclusive_running_max, with_global_position
-from quarry.operators.skew import pairs_in_groups
+from quarry.operators.skew import members_beside, pairs_in_groups
 from quarry.session import scratch_path
 from quarry.sources.store import RoundStore
 
@@ -321,6 +321,25 @@ def test_knn_votes_of_far_queries_build_no_larger_plan(spark, monkeypatch):
     assert len(made) < 1000
 
 
+def test_short_sequences_are_decoded_in_one_pass(spark, monkeypatch):
+    model = hmm.HmmModel(np.array([0.5, 0.5]), np.array([[0.9, 0.1], [0.1, 0.9]]), np.array([[0.9, 0.1], [0.1, 0.9]]))
+    steps = spark.createDataFrame([(s, t, int(t >= 3), None) for s in (1, 2) for t in range(6)],
+                                  "seq_id long, t int, symbol int, state int")
+    passes, run = [], hmm._run_pieces
+    monkeypatch.setattr(hmm, "_run_pieces", lambda *a: passes.append(1) or run(*a))
+    got = {(r["seq_id"], r["t"]): r["state"] for r in hmm.decode(hmm.pieces(steps, 2, 2), model).collect()}
+    assert got == {(s, t): int(t >= 3) for s in (1, 2) for t in range(6)}
+    assert len(passes) == 1
+
+
+def test_members_come_as_lists_also_from_large_groups(spark):
+    rows = spark.createDataFrame([("g", i) for i in range(7)] + [("h", 1)], "g string, m long")
+    got = members_beside(rows, "g", "m", hot_size=3).collect()
+    assert len(got) > 8 and max(len(r["others"]) for r in got) < 7
+    assert sorted((r["g"], r["m"], o) for r in got for o in r["others"]) == sorted(
+        [("g", a, b) for a in range(7) for b in range(7)] + [("h", 1, 1)])
+
+
 def test_round_store_without_a_local_jvm(spark):
     store = RoundStore(spark, scratch_path(spark, "store-test"))
     store._fs = None

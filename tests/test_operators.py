@@ -109,6 +109,19 @@ def test_matmul_small_and_identity(spark):
         (1, 1): 1, (1, 2): 2, (2, 1): 3, (2, 2): 4}
 
 
+def test_matmul_shuffles_no_products(spark, monkeypatch):
+    monkeypatch.setattr(linalg, "BLOCK_PRODUCTS", 100)
+    m = spark.range(600).selectExpr("id div 20 AS i", "id % 20 AS j", "id % 7 - 3 AS v")
+    n = spark.range(600).selectExpr("id % 20 AS i", "id div 20 AS j", "id % 5 - 2 AS v")
+    product = linalg.matmul(m.union(m), n)
+    a = np.array([x % 7 - 3 for x in range(600)]).reshape(30, 20)
+    b = np.array([x % 5 - 2 for x in range(600)]).reshape(30, 20).T
+    assert {(r["i"], r["j"]): r["v"] for r in product.collect()} == dict(np.ndenumerate(a @ b))
+    plan = product._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert plan.index("Exchange") > plan.index("Generate explode(right"), "products are shuffled"
+
+
 def test_matmul_rejects_conflicting_cells(spark):
     cells = "i long, j long, v long"
     m = spark.createDataFrame([(1, 1, 1), (1, 1, 2)], cells)

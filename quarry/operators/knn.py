@@ -204,9 +204,10 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: Round
     found = own.select("qid", "near").unionByName(others.select("qid", "near")).select("qid", F.inline("near"))
     rank = F.row_number().over(Window.partitionBy("qid").orderBy("dist", "tid"))
     best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    # Equal vectors make small files of large tables, so their size is no reason to broadcast them.
     answers = store.save(2, best.groupBy("qid").agg(F.collect_list(F.struct("rank", "tid", "label", "dist")).alias("e"))
-                         .join(asked.select("qid", "features"), "qid").drop("qid"), "near")
-    return (queries.select("qid", _comparable(features).alias("features")).join(answers, "features")
+                         .join(asked.select("qid", "features").hint("merge"), "qid").drop("qid"), "near")
+    return (queries.select("qid", _comparable(features).alias("features")).join(answers.hint("merge"), "features")
             .select("qid", F.inline("e")))
 
 

@@ -426,3 +426,11 @@ def test_wiki_page_marker_order(spark):
     df = spark.createDataFrame(lines, "dump_line_id long, line string")
     got = {r["dump_line_id"]: (r["title"], r["body"]) for r in wiki.parse_pages(df).filter("well_formed").collect()}
     assert got == {1: ("A", '="p"&gtbody'), 4: ("D_ e", '="p"&gtq'), 5: ("", "")}
+
+
+def test_nearest_neighbours_are_not_broadcast(spark):
+    rows = spark.range(60).selectExpr("id AS tid", "array(double(id % 5), double(id % 3)) AS features", "0 AS label")
+    store = RoundStore(spark, scratch_path(spark, "knn"), fresh=True)
+    got = knn.nearest_neighbors(rows.selectExpr("tid AS qid", "features"), rows, 2, store)
+    assert got.count() == 120
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()

@@ -16,6 +16,15 @@ from quarry.operators.skew import pairs_in_groups
 from quarry.session import checkpoint_root
 
 
+# Citations compress so well that a shuffled partition of ordinary size holds many millions of them.
+# So partitions are made by rows where a task keeps its rows in memory.
+ROWS_PER_TASK = 250_000
+
+
+def _tasks(rows: int | None) -> int:
+    return max(1, -(-int(rows or 0) // ROWS_PER_TASK))
+
+
 def citation_pairs(cites: DataFrame) -> DataFrame:
     return cites.select("citing", "cited").distinct()
 
@@ -64,11 +73,14 @@ def counts_by_year_and_category(cites: DataFrame, patents: DataFrame) -> DataFra
     its citations.
     """
     pat = patents.select("patent_id", "grant_year", "category").dropDuplicates(["patent_id"])
-    by_year = (cites.select("citing", "cited")
+    tasks = _tasks(cites.count())
+    by_year = (cites.select("citing", "cited").repartition(tasks, "citing", "cited").distinct()
+               .repartition(tasks, "citing")
                .join(pat.select(F.col("patent_id").alias("citing"), "grant_year"), "citing")
-               .distinct()
+               .select("grant_year", "cited").repartition(tasks, "grant_year", "cited")
                .groupBy("grant_year", "cited").agg(F.count(F.lit(1)).alias("_n")))
-    return (by_year.join(pat.select(F.col("patent_id").alias("cited"), "category"), "cited")
+    return (by_year.repartition(tasks, "cited")
+            .join(pat.select(F.col("patent_id").alias("cited"), "category"), "cited")
             .groupBy("grant_year", "category").agg(F.sum("_n").alias("n")))
 
 

@@ -3,6 +3,8 @@
 import itertools
 import math
 import os
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -428,6 +430,23 @@ def test_wiki_page_marker_order(spark):
     assert got == {1: ("A", '="p"&gtbody'), 4: ("D_ e", '="p"&gtq'), 5: ("", "")}
 
 
+def _citations_and_patents(spark):
+    cites = spark.range(600).selectExpr("id % 97 AS citing", "id * id % 89 AS cited").union(
+        spark.range(50).selectExpr("id % 97 AS citing", "id * id % 89 AS cited"))
+    patents = spark.range(90).selectExpr("id AS patent_id", "1970 + id % 4 AS grant_year", "id % 3 AS category")
+    return cites, patents, {(r[0], r[1]) for r in cites.collect()}
+
+
+def test_citation_counts_deal_tasks_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(citations, "ROWS_PER_TASK", 50)
+    cites, patents, pairs = _citations_and_patents(spark)
+    got = citations.counts_by_year_and_category(cites, patents)
+    want = Counter((1970 + a % 4, b % 3) for a, b in pairs if a < 90 and b < 90)
+    assert {(r["grant_year"], r["category"]): r["n"] for r in got.collect()} == want
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(grant_year#\d+L?, cited#\d+L?, 13\), REPARTITION_BY_NUM", plan)
+
+
 def test_nearest_neighbours_are_not_broadcast(spark):
     rows = spark.range(60).selectExpr("id AS tid", "array(double(id % 5), double(id % 3)) AS features", "0 AS label")
     store = RoundStore(spark, scratch_path(spark, "knn"), fresh=True)

@@ -85,9 +85,18 @@ def counts_by_year_and_category(cites: DataFrame, patents: DataFrame) -> DataFra
 
 
 def co_citation_pairs(cites: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of patents cited together, with the number of patents citing both."""
-    pairs = pairs_in_groups(citation_pairs(cites), "citing", "cited")
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    """Pairs ``a < b`` of patents cited together, with the number of patents citing both.
+
+    Most pairs occur once, so they go straight to the task that counts them.
+    """
+    checkpoint_root(cites.sparkSession)
+    distinct = (cites.select("citing", "cited").repartition(_tasks(cites.count()), "citing", "cited")
+                .distinct().checkpoint(eager=True))
+    size = F.col("count").cast("double")
+    n_pairs = distinct.groupBy("citing").count().agg(F.sum(size * (size - 1) / 2)).first()[0]
+    tasks = _tasks(n_pairs)
+    return (pairs_in_groups(distinct, "citing", "cited", tasks=tasks).select("a", "b").repartition(tasks, "a", "b")
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
 
 
 def quantiles(values: DataFrame, col: str, qs: list[float], accuracy: int = 100_000) -> DataFrame:

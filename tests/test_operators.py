@@ -447,6 +447,18 @@ def test_citation_counts_deal_tasks_by_rows(spark, monkeypatch):
     assert re.search(r"hashpartitioning\(grant_year#\d+L?, cited#\d+L?, 13\), REPARTITION_BY_NUM", plan)
 
 
+def test_co_citation_deals_tasks_by_pairs(spark, monkeypatch):
+    monkeypatch.setattr(citations, "ROWS_PER_TASK", 50)
+    cites, _, pairs = _citations_and_patents(spark)
+    cited_by = {}
+    for a, b in pairs:
+        cited_by.setdefault(a, set()).add(b)
+    want = Counter(p for group in cited_by.values() for p in itertools.combinations(sorted(group), 2))
+    got = citations.co_citation_pairs(cites)
+    assert {(r["a"], r["b"]): r["n"] for r in got.collect()} == want
+    assert got.rdd.getNumPartitions() == math.ceil(want.total() / 50)
+
+
 def test_nearest_neighbours_are_not_broadcast(spark):
     rows = spark.range(60).selectExpr("id AS tid", "array(double(id % 5), double(id % 3)) AS features", "0 AS label")
     store = RoundStore(spark, scratch_path(spark, "knn"), fresh=True)

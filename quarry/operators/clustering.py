@@ -11,8 +11,10 @@ their points vanish.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -169,13 +171,39 @@ def update_clusters(clusters: DataFrame, new_points: DataFrame, dim: int,
     return j.select("cluster_id", n.alias("n"), center.alias("center"))
 
 
+def _cluster_sums(state: dict[int, Centers],
+                  dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds up a task's vectors by their nearest centre under every k, ties to the lower id, NaN last."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {k: np.zeros((len(centers), dim + 2)) for k, centers in state.items()}
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            for k, centers in state.items():
+                with np.errstate(all="ignore"):
+                    dist = sum((x[:, d, None] - np.array([c[d] for _, c in centers])) ** 2 for d in range(dim))
+                odd = np.isnan(dist)
+                near = np.argmin(np.where(odd, np.inf, dist), axis=1)
+                rows = np.arange(len(x))
+                near = np.where(odd[rows, near], np.argmin(odd, axis=1), near)
+                for at, values in enumerate([np.ones(len(x)), dist[rows, near], *x.T]):
+                    found[k][:, at] += np.bincount(near, values, len(centers))
+        rows = [{"k": k, "cluster_id": i, "n": int(row[0]), "cost": row[1], "sums": row[2:].tolist()}
+                for k, centers in state.items() for (i, _), row in zip(centers, found[k]) if row[0]]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([
+            ("k", pa.int32()), ("cluster_id", pa.int32()), ("n", pa.int64()), ("cost", pa.float64()),
+            ("sums", pa.list_(pa.float64()))]))
+
+    return sums
+
+
 def cost_by_k(points: DataFrame, ks: Sequence[int], checkpoints: Sequence[int], dim: int,
               features: str = "features", order_col: str = "vec_id") -> DataFrame:
     """Within-cluster squared error after each round count in ``checkpoints``, for each k.
 
     All k run side by side: each pass assigns every point under every k's
     centres and aggregates per ``(k, cluster)``, so a pass is one job whatever
-    the number of k. Pass p assigns with the centres after p - 1 rounds, which
+    the number of k. A task sends one row per cluster. Pass p assigns with the centres after p - 1 rounds, which
     gives both the next centres and the cost of the clustering after p - 1
     rounds. -> ``k, rounds, clusters, cost``.
     """
@@ -185,13 +213,10 @@ def cost_by_k(points: DataFrame, ks: Sequence[int], checkpoints: Sequence[int],
     points = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     for p in range(1, max(checkpoints) + 2):
-        choice = F.array(*[F.struct(F.lit(k).alias("k"),
-                                    nearest_center(F.col(features), state[k]).alias("nc"))
-                           for k in ks])
-        a = points.select(features, F.explode(choice).alias("c"))
-        agg = (a.groupBy(F.col("c.k").alias("k"), F.col("c.nc.id").alias("cluster_id"))
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("c.nc.dist2").alias("cost"),
-                    *elementwise_sums(F.col(features), dim)).collect())
+        agg = (points.mapInArrow(_cluster_sums(state, dim),
+                                 "k int, cluster_id int, n long, cost double, sums array<double>")
+               .groupBy("k", "cluster_id").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+                                               *elementwise_sums(F.col("sums"), dim)).collect())
         if p - 1 in checkpoints:
             for k in ks:
                 rows = [r for r in agg if r["k"] == k]

@@ -1,8 +1,10 @@
 """k-means jobs on the sf0.01 vectors against a plain NumPy Lloyd implementation."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from quarry.operators import clustering as km
 from quarry.operators.vectors import valid_points
 from quarry.plans import vectors
 from quarry.sources.tables import read_table
@@ -56,3 +58,14 @@ def test_assignment_is_the_same_for_many_centres(spark, sf01, monkeypatch):
     monkeypatch.setattr(vf, "UNROLL_LIMIT", 10)
     large = {r["vec_id"]: r["cluster_id"] for r in km.assign(pts, centers).collect()}
     assert small == large
+
+
+def test_a_task_sends_one_row_per_cluster():
+    nan = float("nan")
+    points = pa.array([[0.0, 0.0], [1.0, 0.0], [2.0, 0.0], [nan, 1.0]])
+    batch = pa.RecordBatch.from_arrays([points], ["features"])
+    state = {2: [(1, [0.0, 0.0]), (2, [2.0, 0.0])], 3: [(1, [nan, 0.0]), (2, [1.0, 0.0]), (3, [9.0, 9.0])]}
+    [sums] = km._cluster_sums(state, 2)(iter([batch, batch]))
+    got = {(r["k"], r["cluster_id"]): (r["n"], r["cost"]) for r in sums.to_pylist()}
+    assert {c: n for c, (n, _) in got.items()} == {(2, 1): 6, (2, 2): 2, (3, 1): 2, (3, 2): 6}
+    assert got[2, 2][1] == 0 and got[3, 2][1] == 4

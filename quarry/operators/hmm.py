@@ -754,47 +754,43 @@ def decoding_accuracy(parts: DataFrame, m: HmmModel) -> DataFrame:
 
 # ---------------------------------------------------------------- training statistics
 
-_STATS_SCHEMA = "seq_id long, kind string, i int, j int, v double"
+_STATS_SCHEMA = "kind string, i int, j int, v double"
 
 
-def _stat_rows(seq_ids, parts: dict[str, np.ndarray]) -> pd.DataFrame:
+def _stat_rows(parts: dict[str, np.ndarray]) -> pd.DataFrame:
+    """One row per cell of the matrices in ``parts``; a vector is a matrix of one column."""
     frames = []
     for kind, arr in parts.items():
-        a = arr[:, :, None] if arr.ndim == 2 else arr
-        n, I, J = a.shape
-        frames.append(pd.DataFrame({
-            "seq_id": np.repeat(seq_ids, I * J), "kind": kind,
-            "i": np.tile(np.repeat(np.arange(I, dtype=np.int32), J), n),
-            "j": np.tile(np.tile(np.arange(J, dtype=np.int32), I), n),
-            "v": a.reshape(-1)}))
+        a = arr.reshape(len(arr), -1)
+        i, j = np.indices(a.shape, dtype=np.int32)
+        frames.append(pd.DataFrame({"kind": kind, "i": i.reshape(-1), "j": j.reshape(-1), "v": a.reshape(-1)}))
     return pd.concat(frames, ignore_index=True)
 
 
-def _expected_counts(parts: DataFrame, m: HmmModel) -> DataFrame:
-    """Per-sequence expected counts -> ``seq_id, kind, i, j, v`` with kinds pi, An, Ad, Bn, Bd."""
-    K = m.symbols
-
-    def fn(b):
-        n, T = b["O"].shape
-        gamma, xi_in, xi_edge = _posterior_parts(m, b)
-        tt = np.arange(T)
-        valid = (tt[None, :] < b["Lr"][:, None]).astype(float)
-        glob_t = b["start"][:, None] + tt[None, :]
-        not_final = valid * (glob_t < (b["seq_len"] - 1)[:, None])
-        # Transitions (t, t+1) inside the piece, plus the one entering it; the
-        # step before the piece is counted in A's denominator by its own piece.
-        a_num = ((xi_in * valid[:, 1:, None, None]).sum(axis=1) if T > 1
-                 else np.zeros((n, m.states, m.states)))
-        a_num = a_num + xi_edge * (~b["first"])[:, None, None]
-        a_den = (gamma * not_final[:, :, None]).sum(axis=1)
-        onehot = np.eye(K)[b["O"]] * valid[:, :, None]
-        b_num = np.einsum("nts,ntk->nsk", gamma, onehot)
-        b_den = (gamma * valid[:, :, None]).sum(axis=1)
-        g0 = gamma[:, 0] * b["first"][:, None]
-        return _stat_rows(b["seq_id"], {"pi": g0, "An": a_num, "Ad": a_den, "Bn": b_num, "Bd": b_den})
-
-    rows = _run_pieces(_with_inputs(m, parts), _STATS_SCHEMA, m, fn)
-    return rows.groupBy("seq_id", "kind", "i", "j").agg(F.sum("v").alias("v"))
+def _expected_counts(m: HmmModel, b: dict) -> dict[str, np.ndarray]:
+    """Expected counts of every piece in a block, by kind: pi, An, Ad, Bn and Bd."""
+    n, T = b["O"].shape
+    gamma, xi_in, xi_edge = _posterior_parts(m, b)
+    tt = np.arange(T)
+    valid = (tt[None, :] < b["Lr"][:, None]).astype(float)
+    glob_t = b["start"][:, None] + tt[None, :]
+    not_final = valid * (glob_t < (b["seq_len"] - 1)[:, None])
+    # Transitions (t, t+1) inside the piece, plus the one entering it; the
+    # step before the piece is counted in A's denominator by its own piece.
+    a_num = ((xi_in * valid[:, 1:, None, None]).sum(axis=1) if T > 1
+             else np.zeros((n, m.states, m.states)))
+    a_num = a_num + xi_edge * (~b["first"])[:, None, None]
+    a_den = (gamma * not_final[:, :, None]).sum(axis=1)
+    onehot = np.eye(m.symbols)[b["O"]] * valid[:, :, None]
+    b_num = np.einsum("nts,ntk->nsk", gamma, onehot)
+    b_den = (gamma * valid[:, :, None]).sum(axis=1)
+    g0 = gamma[:, 0] * b["first"][:, None]
+    return {"pi": g0, "An": a_num, "Ad": a_den, "Bn": b_num, "Bd": b_den}
+
+
+def _pooled(rows: DataFrame) -> dict[str, np.ndarray]:
+    """The sums of all blocks' statistics; only these few numbers reach the driver."""
+    return _collect_matrix(rows.groupBy("kind", "i", "j").agg(F.sum("v").alias("v")))
 
 
 def _collect_matrix(df: DataFrame) -> dict[str, np.ndarray]:
@@ -817,11 +813,11 @@ def _safe_div(num, den):
 
 def baum_welch_round(parts: DataFrame, m: HmmModel) -> HmmModel:
     """One soft-EM round pooling expected counts over all sequences; 0/0 keeps the old value."""
-    counts = _expected_counts(parts, m)
-    pooled = counts.groupBy("kind", "i", "j").agg(F.sum("v").alias("v"))
-    n_seq = counts.filter(F.col("kind") == "pi").select("seq_id").distinct()
-    st = _collect_matrix(pooled.unionByName(n_seq.agg(F.count(F.lit(1)).cast("double").alias("v")).select(
-        F.lit("n").alias("kind"), F.lit(0).alias("i"), F.lit(0).alias("j"), "v")))
+    def fn(b):
+        counts = {kind: c.sum(axis=0) for kind, c in _expected_counts(m, b).items()}
+        return _stat_rows({**counts, "n": np.array([b["first"].sum()], dtype=float)})
+
+    st = _pooled(_run_pieces(_with_inputs(m, parts), _STATS_SCHEMA, m, fn))
     n = st.get("n", np.zeros((1, 1)))[0, 0]
     if n == 0:
         return m
@@ -843,20 +839,35 @@ def _pad2(a: np.ndarray, r: int, c: int) -> np.ndarray:
 def averaged_em_round(parts: DataFrame, m: HmmModel) -> HmmModel:
     """One round of per-sequence re-estimates, summed over sequences and renormalised per row."""
     S, K = m.states, m.symbols
+    widths = {"pi": (S,), "An": (S, S), "Ad": (S,), "Bn": (S, K), "Bd": (S,)}
+    ends = np.cumsum([int(np.prod(w)) for w in widths.values()])
+
+    def estimated(c: dict[str, np.ndarray]) -> pd.DataFrame:
+        """The estimates of whole sequences, added up."""
+        return _stat_rows({"pi": c["pi"].sum(axis=0),
+                           "A": _safe_div(c["An"], c["Ad"][:, :, None]).sum(axis=0),
+                           "B": _safe_div(c["Bn"], c["Bd"][:, :, None]).sum(axis=0)})
 
-    def estimate(pdf: pd.DataFrame) -> pd.DataFrame:
-        cells = {(k, i, j): v for k, i, j, v in zip(pdf["kind"], pdf["i"], pdf["j"], pdf["v"])}
-        g = np.array([cells.get(("pi", i, 0), 0.0) for i in range(S)])
-        an = np.array([[cells.get(("An", i, j), 0.0) for j in range(S)] for i in range(S)])
-        ad = np.array([cells.get(("Ad", i, 0), 0.0) for i in range(S)])
-        bn = np.array([[cells.get(("Bn", i, k), 0.0) for k in range(K)] for i in range(S)])
-        bd = np.array([cells.get(("Bd", i, 0), 0.0) for i in range(S)])
-        parts_ = {"pi": g[:, None], "A": _safe_div(an, ad[:, None]), "B": _safe_div(bn, bd[:, None])}
-        return _stat_rows(np.array([0]), {k: v[None] for k, v in parts_.items()}).drop(columns="seq_id")
-
-    per_seq = _expected_counts(parts, m).groupBy("seq_id").applyInPandas(
-        estimate, "kind string, i int, j int, v double")
-    st = _collect_matrix(per_seq.groupBy("kind", "i", "j").agg(F.sum("v").alias("v")))
+    def cells(b):
+        """All counts of a piece in one row, to be added to those of its sequence's other pieces."""
+        counts = np.concatenate([c.reshape(len(c), -1) for c in _expected_counts(m, b).values()], axis=1)
+        return pd.DataFrame({"seq_id": b["seq_id"], "c": list(counts)})
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                split = np.split(pdf.drop(columns="seq_id").to_numpy(), ends[:-1], axis=1)
+                yield estimated({k: x.reshape(-1, *w) for (k, w), x in zip(widths.items(), split)})
+
+    # A sequence of one piece is estimated where its counts arise.
+    rows = _run_pieces(parts.filter(F.col("n_pieces") == 1), _STATS_SCHEMA, m,
+                       lambda b: estimated(_expected_counts(m, b)))
+    multi = parts.filter(F.col("n_pieces") > 1)
+    if multi.limit(1).count():
+        counts = _run_pieces(_with_inputs(m, multi), "seq_id long, c array<double>", m, cells)
+        sums = counts.groupBy("seq_id").agg(*[F.sum(F.get("c", i)).alias(f"c{i}") for i in range(ends[-1])])
+        rows = rows.unionByName(sums.mapInPandas(whole, _STATS_SCHEMA))
+    st = _pooled(rows)
     if "pi" not in st:
         return m
     pi_s = _pad2(st["pi"], S, 1)[:, 0]
@@ -873,23 +884,14 @@ def viterbi_round(parts: DataFrame, m: HmmModel, pseudo: float = 1.0) -> HmmMode
     S, K = m.states, m.symbols
 
     def fn(b, path):
-        n, T = b["O"].shape
-        tt = np.arange(T)
-        valid = tt[None, :] < b["Lr"][:, None]
-        inner = tt[None, 1:] < b["Lr"][:, None]
-        a = np.zeros((n, S, S))
-        rows = np.repeat(np.arange(n)[:, None], T - 1, axis=1)
-        if T > 1:
-            np.add.at(a, (rows[inner], path[:, :-1][inner], path[:, 1:][inner]), 1.0)
-        edge = ~b["first"]
-        np.add.at(a, (np.arange(n)[edge], b["before_end"][edge].astype(np.int64), path[edge, 0]), 1.0)
-        e = np.zeros((n, S, K))
-        rows2 = np.repeat(np.arange(n)[:, None], T, axis=1)
-        np.add.at(e, (rows2[valid], path[valid], b["O"][valid]), 1.0)
-        return _stat_rows(b["seq_id"], {"A": a, "B": e})
-
-    counts = _decoded(parts, m, fn, _STATS_SCHEMA)
-    st = _collect_matrix(counts.groupBy("kind", "i", "j").agg(F.sum("v").alias("v")))
+        valid = np.arange(path.shape[1]) < b["Lr"][:, None]
+        inner, edge = valid[:, 1:], ~b["first"]
+        a = np.bincount((path[:, :-1] * S + path[:, 1:])[inner], minlength=S * S)
+        a += np.bincount(b["before_end"][edge].astype(np.int64) * S + path[edge, 0], minlength=S * S)
+        e = np.bincount((path * K + b["O"])[valid], minlength=S * K)
+        return _stat_rows({"A": a.reshape(S, S).astype(float), "B": e.reshape(S, K).astype(float)})
+
+    st = _pooled(_decoded(parts, m, fn, _STATS_SCHEMA))
     a = _pad2(st.get("A", np.zeros((S, S))), S, S)
     b = _pad2(st.get("B", np.zeros((S, K))), S, K)
     A = (a + pseudo) / (a.sum(1, keepdims=True) + S * pseudo)

@@ -333,3 +333,14 @@ def test_trees_grown_together_equal_trees_grown_alone(spark):
         repeated = df.where(F.col("t") == t).withColumn("_", F.explode(F.sequence(F.lit(1), "n")))
         alone |= {((("t", str(t)), *c), lab) for c, lab in rules(tree.tree_fit(repeated, "label", ["a", "b", "c"], store()))}
     assert together == alone
+
+
+def test_hmm_statistics_are_added_up_where_they_arise(spark, monkeypatch):
+    m, rng, made = sequences.model_m0(), np.random.default_rng(5), []
+    many = parts(spark, [rng.integers(0, 6, size=9).tolist() for _ in range(300)], m).coalesce(2)
+    run = hmm._run_pieces
+    monkeypatch.setattr(hmm, "_run_pieces", lambda *a: made.append(run(*a)) or made[-1])
+    for step in (hmm.averaged_em_round, hmm.baum_welch_round, hmm.viterbi_round):
+        made.clear()
+        step(many, m)
+        assert sum(df.count() for df in made) < 300  # fewer rows than sequences

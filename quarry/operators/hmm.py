@@ -294,17 +294,23 @@ def _viterbi_inside(m: HmmModel, O, Lr, first, d_in):
     step (lowest state on ties); for a sequence start it is unused.
     """
     n, T = O.shape
+    S = m.states
     lA, lB, _ = _logs(m)
-    cand0 = d_in[:, :, None] + _first_logmats(m, O, first)
-    psi = np.zeros((n, T, m.states), dtype=np.int64)
-    psi[:, 0] = _argmax_low(cand0, 1)
-    delta = cand0.max(axis=1)
-    for t in range(1, T):
-        cand = delta[:, :, None] + lA[None]
-        psi[:, t] = _argmax_low(cand, 1)
-        nd = cand.max(axis=1) + lB[O[:, t]]
-        delta = np.where((t < Lr)[:, None], nd, delta)
-    return psi, delta
+    # The pieces are the last axis, so that each of the few states is one run of memory.
+    cand = np.ascontiguousarray((d_in[:, :, None] + _first_logmats(m, O, first)).transpose(1, 2, 0))
+    lA, lB, steps = lA[:, :, None], np.ascontiguousarray(lB.T), np.ascontiguousarray(O.T)
+    psi = np.full((T, S, n), S - 1, dtype=np.int16)
+    delta = best = cand.max(axis=0)
+    for t in range(T):
+        if t:
+            cand = delta[:, None] + lA
+            best = cand.max(axis=0)
+            delta = np.where(t < Lr, best + lB.take(steps[t], axis=1), delta)
+        # The same tolerance for ties as in _argmax_low.
+        near = cand >= best - 1e-9 * (np.abs(best) + 1.0)
+        for i in range(S - 2, -1, -1):
+            np.copyto(psi[t], i, where=near[i])
+    return psi.transpose(2, 0, 1), delta.T
 
 
 def _backtrack(psi, Lr, end):

@@ -1,5 +1,6 @@
 """Naive Bayes, decision trees and hidden Markov models against hand-worked and brute-force answers."""
 
+import itertools
 import itertools
 import math
 import os
@@ -344,3 +345,16 @@ def test_hmm_statistics_are_added_up_where_they_arise(spark, monkeypatch):
         made.clear()
         step(many, m)
         assert sum(df.count() for df in made) < 300  # fewer rows than sequences
+
+
+def test_hmm_best_path_equals_trying_all_paths():
+    m, rng = sequences.model_m0(), np.random.default_rng(6)
+    obs, lengths = rng.integers(0, 6, size=(20, 5)), rng.integers(1, 6, size=20)
+    psi, delta = hmm._viterbi_inside(m, obs, lengths, np.ones(20, bool), np.tile(np.log(m.pi), (20, 1)))
+    assert psi.itemsize <= 2  # one for every step and state
+    paths, _ = hmm._backtrack(psi, lengths, hmm._argmax_low(delta, 1))
+    for o, n, path in zip(obs, lengths, paths):
+        def p(states):
+            steps = [m.A[a, b] for a, b in zip(states, states[1:])]
+            return m.pi[states[0]] * np.prod(steps) * np.prod([m.B[s, x] for s, x in zip(states, o)])
+        assert p(path[:n]) == pytest.approx(max(p(s) for s in itertools.product(range(3), repeat=int(n))))

@@ -750,8 +750,8 @@ def decode(parts: DataFrame, m: HmmModel) -> DataFrame:
 def decoding_accuracy(parts: DataFrame, m: HmmModel) -> DataFrame:
     """Viterbi paths against the given states -> ``seq_id, steps, matches, accuracy``."""
     def fn(b, path):
-        matches = np.array([int((path[r, :b["Lr"][r]] == np.asarray(st, dtype=np.int64)).sum())
-                            for r, st in enumerate(b["states"])], dtype=np.int64)
+        given = _pad(b["states"], range(len(path)), path.shape[1])
+        matches = ((path == given) & (np.arange(path.shape[1]) < b["Lr"][:, None])).sum(axis=1)
         return pd.DataFrame({"seq_id": b["seq_id"], "matches": matches, "steps": b["Lr"].astype(np.int64)})
     per_piece = _decoded(parts, m, fn, "seq_id long, matches long, steps long")
     return (per_piece.groupBy("seq_id").agg(F.sum("steps").alias("steps"), F.sum("matches").alias("matches"))

@@ -358,3 +358,13 @@ def test_hmm_best_path_equals_trying_all_paths():
             steps = [m.A[a, b] for a, b in zip(states, states[1:])]
             return m.pi[states[0]] * np.prod(steps) * np.prod([m.B[s, x] for s, x in zip(states, o)])
         assert p(path[:n]) == pytest.approx(max(p(s) for s in itertools.product(range(3), repeat=int(n))))
+
+
+def test_hmm_accuracy_compares_each_step_once(spark):
+    m = sequences.model_m0()
+    steps = spark.createDataFrame([(s, t, (s + t) % 6, t % 3) for s in range(4) for t in range(3 * s + 1)],
+                                  "seq_id long, t int, symbol int, state int")
+    cut = hmm.pieces(steps, 3, 6, piece_len=4)
+    path = {(r[0], r[1]): r[2] for r in hmm.decode(cut, m).collect()}
+    for seq, n, matches, _ in hmm.decoding_accuracy(cut, m).collect():
+        assert n == 3 * seq + 1 and matches == sum(path[seq, t] == t % 3 for t in range(n))

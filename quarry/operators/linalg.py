@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_COLUMNS = 1000  # columns whose numbers are held in one row
 BLOCK_PRODUCTS = 4_000_000  # products of two cells that are worth a task of their own
 BLOCK_CELLS = 1_000_000  # cells of the product that a task adds up at once
 SPREAD = 200  # blocks that a product may have whatever its size
@@ -87,17 +86,14 @@ def matmul(m: DataFrame, n: DataFrame) -> DataFrame:
 def matmul_full(m: DataFrame, n: DataFrame) -> DataFrame:
     """The product of M and N with a cell for every row of M and column of N, 0 where no cells meet.
 
-    Every row of M asks for the blocks of column numbers, and the zeros this gives are added to the
-    sums of the sparse product.
+    One more inner index, which no cell has, holds a 0 for every row of M and every column of N. Its
+    products are the zeros of the grid, so they arise in the tasks that make the product and are not
+    shuffled either.
     """
-    product = matmul(m, n)
-    columns = n.select(F.col("j")).distinct()
-    blocks = -(-columns.count() // BLOCK_COLUMNS)
-    if not blocks:
-        return product
-    held = columns.groupBy(F.pmod(F.xxhash64("j"), F.lit(blocks)).alias("_block")).agg(
-        F.collect_list("j").alias("_columns"))
-    zeros = (m.select("i").distinct()
-             .select("i", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("_block"))
-             .join(held, "_block").select("i", F.explode("_columns").alias("j"), F.lit(0).cast("long").alias("v")))
-    return product.unionByName(zeros).groupBy("i", "j").agg(F.sum("v").alias("v"))
+    # Decimals have room for an index beyond all 64-bit ones.
+    wide, beyond = "decimal(20,0)", F.lit(str(2 ** 63)).cast("decimal(20,0)")
+    zero = F.lit(0).cast("long").alias("v")
+    rows = m.select("i").distinct().select("i", beyond.alias("j"), zero)
+    columns = n.select("j").distinct().select(beyond.alias("i"), "j", zero)
+    return matmul(m.select("i", F.col("j").cast(wide).alias("j"), "v").unionByName(rows),
+                  n.select(F.col("i").cast(wide).alias("i"), "j", "v").unionByName(columns))

@@ -130,7 +130,7 @@ def test_full_grid_adds_zeros_to_a_product_in_blocks(spark, monkeypatch):
         spark.createDataFrame([(99, 77, 5)], "i long, j long, v int"))
     n = spark.range(600).selectExpr("id % 20 AS i", "id div 20 AS j", "2 AS v")
     product = linalg.matmul_full(m, n)
-    assert product._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1, "only the zeros are joined"
+    assert product._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0, "zeros are joined"
     want = {(i, j): 40 if i < 30 else 0 for i in [*range(30), 99] for j in range(30)}
     assert {(r["i"], r["j"]): r["v"] for r in product.collect()} == want
 

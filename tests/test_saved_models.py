@@ -82,7 +82,7 @@ def test_link_lists_keep_their_names_and_ranks(spark, tmp_path):
 
 
 def test_full_product_has_every_cell(spark, monkeypatch):
-    monkeypatch.setattr(linalg, "BLOCK_COLUMNS", 2)
+    monkeypatch.setattr(linalg, "BLOCK_PRODUCTS", 2)
     m = spark.createDataFrame([(1, 1, 2), (2, 2, 3), (2, 2, 3)], "i long, j long, v long")
     n = spark.createDataFrame([(1, j, 5) for j in range(1, 8)] + [(9, 9, 1)], "i long, j long, v long")
     want = {(1, j, 10 if j < 8 else 0) for j in (*range(1, 8), 9)} | {(2, j, 0) for j in (*range(1, 8), 9)}

@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.cells import gaps, matrix, sampled_cuts
 from quarry.sources.store import RoundStore
 
 # An approximate search may miss neighbours beyond this share of the k-th distance found.
 NEAR_ENOUGH = 0.6
-SAMPLE_ROWS = 65_536  # rows that decide where cells are cut
-MAX_CUTS = 12  # cuts from the whole space down to a cell: at most 4096 cells
 QUERIES_AT_ONCE = 20_000  # queries of one cell that a task compares with its points at a time
 _BLOCK = 1_000_000  # distances held at once
 
@@ -48,22 +47,6 @@ def _is_finite(features: str) -> Column:
     return F.forall(features, lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
 
 
-def _cuts(sample: np.ndarray, depth: int) -> tuple[list[int], list[float]]:
-    """Axis and place of every cut of a complete binary tree; the halves of cut i are 2i + 1 and 2i + 2."""
-    axes, places, members = [], [], [sample]
-    for node in range(2 ** depth - 1):
-        x = members[node]
-        axis = int(np.argmax(np.ptp(x, axis=0))) if len(x) else 0
-        along = x[:, axis]
-        place = float(np.median(along)) if len(x) else 0.0
-        if len(x) and place == along.min() and place < along.max():
-            place = float(along[along > place].min())
-        axes.append(axis)
-        places.append(place)
-        members += [x[along < place], x[along >= place]]
-    return axes, places
-
-
 def _constant(values: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
@@ -81,10 +64,6 @@ def _cell(axes: list[int], places: list[float], depth: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), half) - (2 ** depth - 1)
 
 
-def _matrix(rows: pa.ChunkedArray, width: int) -> np.ndarray:
-    return rows.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Euclidean distances of all rows of ``a`` to all of ``b``, summed in the order of the coordinates."""
     total = np.zeros((len(a), len(b)))
@@ -113,7 +92,7 @@ def _search(k: int, width: int, boxes: tuple[np.ndarray, np.ndarray, np.ndarray]
 
     def search(key: tuple, asked: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("tid")
-        q, t = _matrix(asked["features"], width), _matrix(known["features"], width)
+        q, t = matrix(asked["features"], width), matrix(known["features"], width)
         tid, label = known["tid"].combine_chunks(), known["label"].combine_chunks()
         counts, found, dists, visits = [], [], [], []
         with np.errstate(all="ignore"):
@@ -130,11 +109,7 @@ def _search(k: int, width: int, boxes: tuple[np.ndarray, np.ndarray, np.ndarray]
                     reach = np.full(len(part), np.inf)
                     full = counts[-1] >= k
                     reach[full] = dists[-1][np.cumsum(counts[-1])[full] - 1]
-                    gap = np.zeros((len(part), len(cells)))
-                    for x, lo, hi in zip(part.T, low.T, high.T):
-                        side = np.maximum(np.maximum(lo - x[:, None], x[:, None] - hi), 0.0)
-                        gap += side * side
-                    near = ~(np.sqrt(gap) > share * reach[:, None])  # also where either is NaN
+                    near = ~(gaps(part, low, high) > share * reach[:, None])  # also where either is NaN
                     near[~np.isfinite(part).all(axis=1)] = True
                     near[:, cells == key[0].as_py()] = False
                     visits += [cells[n] for n in near]
@@ -183,11 +158,7 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int, store: Round
     if width != widest or not asked.where(size != width).isEmpty():
         raise ValueError("vectors of different lengths")
 
-    depth = min(MAX_CUTS, max(0, int(np.ceil(np.log2(n / max(per_cell, k))))))
-    share = min(1.0, SAMPLE_ROWS / n)
-    finite = known.where(_is_finite("features"))
-    sample = finite.sample(share, seed=1).limit(2 * SAMPLE_ROWS).select("features").collect() if depth else []
-    axes, places = _cuts(np.array([r[0] for r in sample]).reshape(-1, width), depth)
+    axes, places, depth = sampled_cuts(known.where(_is_finite("features")), n, width, max(per_cell, k))
     cell = _cell(axes, places, depth)
     # Vectors that are not finite are at no finite distance from any other: they share a cell far away.
     known = known.withColumn("cell", F.when(_is_finite("features"), cell).otherwise(2 ** depth))

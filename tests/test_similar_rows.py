@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -38,6 +40,16 @@ def test_close_vectors_of_nothing(spark):
     assert similar.pairs_within(df, "id", "v", 3, 1.0).count() == 0
 
 
+def test_close_vectors_save_no_copies_of_points(spark):
+    rng = random.Random(8)
+    rows = [(f"v{i}", [rng.gauss(0, 4) for _ in range(8)]) for i in range(400)]
+    root = urlparse(spark.sparkContext.getCheckpointDir()).path
+    saved = set(Path(root).rglob("*"))
+    got = similar.pairs_within(spark.createDataFrame(rows, "id string, v array<double>"), "id", "v", 8, 6.0, 20)
+    assert {(r["a"], r["b"]) for r in got.collect()} == close(rows, 8, 6.0)
+    assert set(Path(root).rglob("*")) == saved
+
+
 def test_similar_groups_equal_brute_force(spark):
     rng = random.Random(5)
     values = ["x", "X", "x ", None]
